@@ -28,8 +28,9 @@ class StoredClients:
             client_records(customers)
             .groupBy("bk_customer_id")
             .agg(F.max_by(F.struct(*CLIENT_ATTRIBUTES), position).alias("last"), F.min(position).alias("arrival"))
+            .select("bk_customer_id", "last.*", "arrival")
         )
-        upsert(self._table, latest.select("bk_customer_id", "last.*", "arrival"), "sk_client", self._table.next_version())
+        upsert(self._table, latest, "sk_client", self._table.next_version())
 
     def read(self) -> DataFrame:
         """The dimension, with what the last merge did to each client."""

@@ -27,6 +27,6 @@ def forecast_country_revenue(spark: SparkSession, raw_folder: str, cutoff: datet
 def predict_undelivered_orders(
     spark: SparkSession, raw_folder: str, cutoff: datetime.date = CUTOFF, source: str = "access"
 ) -> DataFrame:
-    """The risk of staying undelivered for orders from the cutoff on, in a source that records payment and destination."""
+    """The risk that orders from the cutoff on stay undelivered, in a source that records payment and destination."""
     orders = consolidated_orders(RawZone.at(spark, raw_folder), by_source=True)
     return delivery_risk.predict_undelivered(orders.where(F.col("source") == source), cutoff)

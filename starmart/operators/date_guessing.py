@@ -30,7 +30,7 @@ _ZONE = r"(?:\s?(?:z|utc|gmt))?(?:\s?[+-]\d\d(?::?\d\d)?)?"
 _CLOCK = rf"(?<!\d)(\d\d?)(?=:\d\d|\s?[ap]\.?m\b)(?::(\d\d)(?::(\d\d(?:\.\d+)?))?)?(?:\s?([ap])\.?m\b\.?)?{_ZONE}"
 _COMPACT_TIME = r"^(\d{8})[t ]?(\d\d)(\d\d)(\d\d)(?!\d)"
 _COMPACT_DATE = r"^(\d{4})(\d\d)(\d\d)(?!\d)"
-_FIELD = r"(?U)[^\s,./'-]+"
+_FIELD = r"(?U)[0-9]+|[^0-9\s,./'-]+"
 
 # Where the year, the month and the day stand among a value's fields; a missing day is the first of the month.
 _LAYOUTS = {
@@ -97,8 +97,9 @@ def _date_numbers(date: Column) -> list[Column]:
 
 
 def _clock_numbers(clock: str) -> list[Column]:
-    hour, minute, second = (F.coalesce(empty_to_null(F.regexp_extract(clock, _CLOCK, n)), F.lit("0")) for n in (1, 2, 3))
-    hour, half = hour.cast("int"), F.regexp_extract(clock, _CLOCK, 4)
+    *numbers, half = (F.regexp_extract(clock, _CLOCK, group) for group in (1, 2, 3, 4))
+    hour, minute, second = (F.coalesce(empty_to_null(number), F.lit("0")) for number in numbers)
+    hour = hour.cast("int")
     return [
         F.when((half == "p") & (hour < 12), hour + 12).when((half == "a") & (hour == 12), 0).otherwise(hour),
         minute.cast("int"),

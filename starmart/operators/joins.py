@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when one key holds most of the rows."""
+"""Joins that stay balanced when one key holds most of the rows."""
 
 from collections.abc import Sequence
 
@@ -14,7 +14,7 @@ def match(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inn
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Attach to each row the row of ``table`` with its key. Null matches nothing.
+    """Join each row to the rows of ``table`` with its key. Null matches nothing.
 
     Nothing is broadcast by decree: Spark broadcasts ``table`` only if it finds it small. Otherwise adaptive
     execution splits the partitions of hot keys, which it can do only when both sides were shuffled for this
@@ -26,13 +26,20 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return match(rows, with_keys(table, key), key, how)
 
 
-def lookup_with_suffix(rows: DataFrame, table: DataFrame, key: Sequence[str], suffix: str, how: str = "left") -> DataFrame:
+def lookup_with_suffix(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], suffix: str, how: str = "left"
+) -> DataFrame:
     """:func:`lookup`, adding ``suffix`` to the columns of ``table`` whose names are already taken."""
     taken = set(rows.columns) - set(key)
     renamed = table.withColumnsRenamed({name: name + suffix for name in table.columns if name in taken})
     return lookup(rows, renamed, key, how)
 
 
+def never_broadcast(frame: DataFrame) -> DataFrame:
+    """Mark one side of a join between two large tables, whose size compressed files make Spark underestimate."""
+    return frame.hint("merge")
+
+
 def with_keys(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows in which none of the key columns is null."""
     return frame.where(" AND ".join(f"{name} IS NOT NULL" for name in key))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.execution import materialize
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, never_broadcast
 from starmart.operators.ranking import top_k
 
 BLOCK_SIZE = 64
@@ -57,7 +57,7 @@ def _count_pairs(proposers: DataFrame, block_size: int) -> DataFrame:
     residents = proposers.select(
         "basket", F.pmod(F.xxhash64("item"), blocks).alias("block"), F.col("item").alias("item_b")
     )
-    meetings = visitors.join(residents.hint("merge"), ["basket", "block"]).where("item_a < item_b")
+    meetings = visitors.join(never_broadcast(residents), ["basket", "block"]).where("item_a < item_b")
     return meetings.groupBy("item_a", "item_b").agg(F.count("*").alias("shared"))
 
 

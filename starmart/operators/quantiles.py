@@ -5,38 +5,39 @@ first, and the wanted positions are found by a running count that is spread over
 """
 
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.running import running_totals
 
-MEDIAN = {"median": Decimal("0.5")}
-QUARTILES = {"q1": Decimal("0.25"), **MEDIAN, "q3": Decimal("0.75")}
+MEDIAN = {"median": 50}
+QUARTILES = {"q1": 25, **MEDIAN, "q3": 75}
 
 
-def order_statistics(histogram: DataFrame, within: Sequence[str], shares: Mapping[str, Decimal]) -> DataFrame:
-    """For each group and share ``p``, the two values around the zero-based position ``p * (n - 1)``.
+def order_statistics(
+    histogram: DataFrame, within: Sequence[str], percentiles: Mapping[str, int], largest_group: int | None = None
+) -> DataFrame:
+    """For each group and percentile ``p``, the two values around the zero-based position ``p / 100 * (n - 1)``.
 
-    ``histogram`` has one row per group and non-null ``value``, with its ``count``. Each share gives a struct of
-    ``lower``, ``upper`` and the ``fraction`` of the way from one to the other.
+    ``histogram`` has one row per group and non-null ``value``, with its ``count``. Each percentile gives a
+    struct of ``lower``, ``upper`` and the ``fraction`` of the way from one to the other. ``largest_group`` is
+    as for :func:`running_totals`.
     """
-    counted = running_totals(histogram, within, ["value"], {"_through": F.col("count")})
-    through, value = F.col("_through"), F.col("value")
+    counted = running_totals(histogram, within, ["value"], {"seen": F.col("count")}, largest_group)
 
-    def around(share: Decimal) -> Column:
-        position = (F.col("_through_overall") - 1) * F.lit(share)
-        return F.struct(
-            F.min(F.when(through > F.floor(position), value)).alias("lower"),
-            F.min(F.when(through > F.ceil(position), value)).alias("upper"),
-            F.min(position % 1).alias("fraction"),
-        )
+    def around(percentile: int) -> str:
+        hundredths = f"((seen_overall - 1) * {percentile})"
+        return f"""named_struct(
+            'lower', min(value) FILTER (WHERE seen > {hundredths} DIV 100),
+            'upper', min(value) FILTER (WHERE seen > ({hundredths} + 99) DIV 100),
+            'fraction', CAST(min({hundredths} % 100) AS decimal(2,0)) * 0.01
+        )"""
 
-    return counted.groupBy(*within).agg(*(around(share).alias(name) for name, share in shares.items()))
+    return counted.groupBy(*within).agg(*(F.expr(f"{around(p)} AS {name}") for name, p in percentiles.items()))
 
 
-def exact_quantiles(histogram: DataFrame, within: Sequence[str], shares: Mapping[str, Decimal]) -> DataFrame:
-    """One column per share with the linearly interpolated quantile. Decimal values stay exact."""
-    interpolated = {name: F.expr(f"{name}.lower + ({name}.upper - {name}.lower) * {name}.fraction") for name in shares}
-    return order_statistics(histogram, within, shares).withColumns(interpolated)
+def exact_quantiles(histogram: DataFrame, within: Sequence[str], percentiles: Mapping[str, int]) -> DataFrame:
+    """One column per percentile with the linearly interpolated value. Decimal values stay exact."""
+    interpolated = (f"{name}.lower + ({name}.upper - {name}.lower) * {name}.fraction AS {name}" for name in percentiles)
+    return order_statistics(histogram, within, percentiles).selectExpr(*within, *interpolated)

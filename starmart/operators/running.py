@@ -16,6 +16,7 @@ from starmart.operators.joins import match
 
 # The low bits of monotonically_increasing_id() count the rows of a partition from 0.
 ROW_BITS = 33
+MAX_ROWS_PER_WINDOW = 100_000
 
 _EARLIER, _HERE, _LATER = -1, 0, 1
 
@@ -40,23 +41,35 @@ def number_rows(frame: DataFrame, name: str, order_by: Sequence[Column | str], s
 
 
 def running_totals(
-    frame: DataFrame, within: Sequence[str], order_by: Sequence[Column | str], totals: Mapping[str, Column]
+    frame: DataFrame,
+    within: Sequence[str],
+    order_by: Sequence[Column | str],
+    totals: Mapping[str, Column],
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Add two columns for each entry of ``totals``, whose values must not be null.
 
     ``<name>`` is the sum from the start of the group through this row, and ``<name>_overall`` the sum over the
-    whole group. ``order_by`` must have no ties within a group.
+    whole group. ``order_by`` must have no ties within a group. A caller who has a bound on the rows of the
+    ``largest_group`` may pass it; groups that fit in one task are not sliced.
     """
+    if largest_group is not None and largest_group <= MAX_ROWS_PER_WINDOW:
+        return _sum_windows(frame.withColumns(dict(totals)), within, order_by, list(totals))
     slices = materialize(frame.repartitionByRange(*within, *order_by).withColumn("_slice", F.spark_partition_id()))
     rows = slices.withColumns({**totals, "_place": F.lit(_HERE)})
     # The other slices enter as extra rows. Adding their totals afterwards would cost a wide decimal a digit.
     padded = rows.unionByName(_other_slices(rows, within, list(totals)), allowMissingColumns=True)
-    whole = Window.partitionBy(*within, "_slice")
-    so_far = whole.orderBy("_place", *order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = _sum_windows(padded, [*within, "_slice"], ["_place", *order_by], list(totals))
+    return summed.where(F.col("_place") == _HERE).drop("_slice", "_place")
+
+
+def _sum_windows(
+    rows: DataFrame, within: Sequence[str], order_by: Sequence[Column | str], names: Sequence[str]
+) -> DataFrame:
+    so_far = Window.partitionBy(*within).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = {name: F.sum(name).over(so_far) for name in totals}
-    sums |= {f"{name}_overall": F.sum(name).over(overall) for name in totals}
-    return padded.withColumns(sums).where(F.col("_place") == _HERE).drop("_slice", "_place")
+    sums = {name: F.sum(name).over(so_far) for name in names}
+    return rows.withColumns(sums | {f"{name}_overall": F.sum(name).over(overall) for name in names})
 
 
 def _other_slices(rows: DataFrame, within: Sequence[str], names: Sequence[str]) -> DataFrame:

@@ -3,11 +3,12 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.execution import map_concurrently
-from starmart.plans.extract import EXTRACTED, FAILED, extract_matched
+from starmart.plans.extract import EXTRACTED, FAILED, extract_matched, extraction_report
 from starmart.plans.load import load, unstaged_tables
 from starmart.plans.transform import transform
 from starmart.plans.validate import validate
@@ -51,31 +52,41 @@ class WarehouseBuild:
     priority: Sequence[str] = ()
     by_source: bool = False
 
-    def run(self, start: str = PHASES[0]) -> DataFrame:
-        """Run the phases from ``start`` on and return the validation report.
+    def run(self, start: str = PHASES[0], stop: str = PHASES[-1]) -> DataFrame:
+        """Run the phases from ``start`` through ``stop`` and return the last one's report.
 
         Each phase reads only the zone before it and overwrites its own, so starting again gives the same
         warehouse as an unbroken run. A phase that fails stops the run with a :class:`BuildError`.
         """
-        for phase in PHASES[PHASES.index(start) :]:
+        steps = dict(zip(PHASES, (self.extract, self.transform, self.load, self.validate), strict=True))
+        chosen = PHASES[PHASES.index(start) : PHASES.index(stop) + 1]
+        if not chosen:
+            raise ValueError(f"the {stop} phase comes before the {start} phase")
+        for phase in chosen:
             log.info("starting the %s phase", phase)
             try:
-                report = getattr(self, phase)()
+                report = steps[phase]()
             except Exception as error:
                 raise BuildError(phase, describe(error)) from error
         return report
 
-    def extract(self) -> None:
+    def raw_zone(self) -> RawZone:
+        """The datasets that the raw zone holds now."""
+        return RawZone.at(self.spark, self.zones.raw, self.priority)
+
+    def extract(self) -> DataFrame:
         """Unreachable sources and absent tables are skipped, but a table that broke off would falsify the build."""
-        per_source = map_concurrently(self.spark, lambda source: extract_matched(self.spark, source, self.zones.raw), self.sources)
-        results = [result for results in per_source for result in results]
+        copy = partial(extract_matched, self.spark, raw_folder=self.zones.raw)
+        results = [result for results in map_concurrently(self.spark, copy, self.sources) for result in results]
         if failed := [f"{result.wanted_name} of {result.source}" for result in results if result.status == FAILED]:
             raise RuntimeError(f"could not copy {', '.join(failed)}")
         if not any(result.status == EXTRACTED for result in results):
             raise RuntimeError("no source delivered a table")
+        return extraction_report(self.spark, self.zones.raw, results)
 
     def transform(self) -> DataFrame:
-        raw = RawZone.at(self.spark, self.zones.raw, self.priority)
+        """A raw zone without any dataset is taken for a wrong path, and must not empty the warehouse."""
+        raw = self.raw_zone()
         if not raw.names:
             raise FileNotFoundError(f"{self.zones.raw} holds no dataset")
         return transform(raw, self.zones.staging, self.by_source)
@@ -87,4 +98,5 @@ class WarehouseBuild:
         return load(self.spark, self.zones.staging, self.zones.warehouse)
 
     def validate(self) -> DataFrame:
+        """A warehouse that fails its checks is a finding to report, not an error."""
         return validate(self.spark, self.zones.warehouse)

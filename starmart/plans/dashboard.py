@@ -1,4 +1,4 @@
-"""Refreshing the dashboard: every table behind it, computed from the stored warehouse."""
+"""The tables behind the dashboard, computed from the stored warehouse."""
 
 from collections.abc import Callable
 from functools import partial
@@ -10,13 +10,31 @@ from starmart.execution import map_concurrently
 from starmart.functions.measures import exact_total
 from starmart.operators.columns import find_column, union_all
 from starmart.reports import cube, delivery, revenue
-from starmart.reports.sales import WarehouseSales
+from starmart.reports.sales import ALL_YEARS, WarehouseSales
 from starmart.reports.territories import territory_distribution
 from starmart.sources.datasets import write_parquet
 from starmart.sources.raw_zone import RawZone
 from starmart.warehouse.star import Star
 from starmart.warehouse.territories import TerritoryMap
 
+# What each panel shows for all years, and what it shows for one chosen year.
+PANELS = {
+    "kpis": (partial(delivery.kpi_summary, period=ALL_YEARS), delivery.kpi_summary),
+    "employees": (partial(delivery.employee_delivery, period=ALL_YEARS), delivery.employee_delivery),
+    "clients": (partial(delivery.client_delivery, period=ALL_YEARS), delivery.client_delivery),
+    "regions": (partial(delivery.region_delivery_hierarchy, period=ALL_YEARS), delivery.region_delivery_hierarchy),
+    "timeline": (delivery.delivery_timeline, delivery.delivery_timeline_by_year),
+    "trend": (revenue.revenue_trend_yearly, revenue.revenue_trend_monthly),
+    "cube": (cube.revenue_cube, cube.revenue_cube_for_year),
+}
+
+
+def panel(star: Star, name: str, year: int | None = None) -> DataFrame:
+    """The table behind one of the ``PANELS``, for all years or for the chosen one."""
+    for_all_years, for_one_year = PANELS[name]
+    sales = WarehouseSales(star)
+    return for_all_years(sales) if year is None else for_one_year(sales, year)
+
 
 def refresh(raw: RawZone, warehouse_folder: str, reports_folder: str, year: int) -> DataFrame:
     """Overwrite one dataset per report, and give each one's rows and the total of its main measure.

@@ -7,17 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.execution import map_concurrently
-from starmart.operators.columns import column, find_column
-from starmart.profiling import completeness, frequencies, numeric
+from starmart.profiling import completeness, correlation, frequencies, numeric
 from starmart.profiling.column_types import with_inferred_types
 from starmart.profiling.per_column import Tables
+from starmart.profiling.previews import preview
 from starmart.profiling.quartiles import exact_quartiles
 from starmart.sources.datasets import ROW_NO, write_parquet
 from starmart.sources.raw_zone import RawZone, table_of
 from starmart.warehouse.entities import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS
 
-PREVIEW_ROWS = 3
-
 Reports = dict[str, Callable[[], DataFrame]]
 
 
@@ -48,8 +46,9 @@ def explore(raw: RawZone, profile_folder: str) -> DataFrame:
 
     key = ["table_name", "column_name"]
     outlier_count = F.when(F.col("value_count").isNotNull(), F.coalesce("outlier_count", F.lit(0)))
-    findings = counts.join(statistics, key, "left").join(outliers, key, "left")
-    return findings.select(*key, "row_count", "missing_count", "mean", "median", "std", outlier_count.alias("outlier_count"))
+    joined = counts.join(statistics, key, "left").join(outliers, key, "left")
+    findings = joined.withColumn("outlier_count", outlier_count)
+    return findings.select(*key, "row_count", "missing_count", "mean", "median", "std", "outlier_count")
 
 
 def _reports_on(raw: RawZone, name: str, table: Tables) -> Reports:
@@ -65,7 +64,7 @@ def _reports_on(raw: RawZone, name: str, table: Tables) -> Reports:
     if table_of(name) == ORDER_LINES.table:
         return {
             "order_details_preview": lambda: preview(raw.open(name).in_order(), ROW_NO),
-            "correlation_matrix": partial(numeric.correlation_matrix, table),
+            "correlation_matrix": partial(correlation.correlation_matrix, table),
         }
     if table_of(name) == PRODUCTS.table:
         return {
@@ -74,9 +73,3 @@ def _reports_on(raw: RawZone, name: str, table: Tables) -> Reports:
             "products_per_category": partial(frequencies.products_per_category, table[name]),
         }
     return {}
-
-
-def preview(frame: DataFrame, *order_candidates: str, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """The first few rows by the first of the candidate columns that the frame has, or else by its first column."""
-    order = find_column(frame, *order_candidates) or frame.columns[0]
-    return frame.orderBy(column(order).asc_nulls_last()).limit(rows)

@@ -99,16 +99,14 @@ def _extract(
 
 def extraction_report(spark: SparkSession, raw_folder: str, extractions: Sequence[Extraction]) -> DataFrame:
     """The extractions as a table, with the ``row_count`` read back from each dataset that was written."""
-    schema = ", ".join(f"{name} string" for name in Extraction._fields)
-    unwritten = [(*result, None) for result in extractions if result.status != EXTRACTED]
-    written = [
-        read_csv(spark, _path(raw_folder, result.dataset)).agg(
-            *(F.lit(value).alias(name) for name, value in result._asdict().items()), F.count("*").alias("row_count")
-        )
-        for result in extractions
-        if result.status == EXTRACTED
-    ]
-    return union_all([small_table(spark, unwritten, f"{schema}, row_count bigint"), *written])
+    report = small_table(spark, extractions, ", ".join(f"{name} string" for name in Extraction._fields))
+
+    def count(dataset: str) -> DataFrame:
+        return read_csv(spark, _path(raw_folder, dataset)).groupBy().count().withColumn("dataset", F.lit(dataset))
+
+    counts = map_concurrently(spark, count, [result.dataset for result in extractions if result.dataset])
+    written = union_all([small_table(spark, [], "dataset string, count bigint"), *counts])
+    return report.join(written, "dataset", "left").select(*Extraction._fields, F.col("count").alias("row_count"))
 
 
 def _path(raw_folder: str, dataset: str) -> str:

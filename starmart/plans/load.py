@@ -29,7 +29,9 @@ def unstaged_tables(spark: SparkSession, staging_folder: str, tables: Sequence[T
     return [table for table in tables if not storage.exists(spark, table.staging_path(staging_folder))]
 
 
-def load(spark: SparkSession, staging_folder: str, warehouse_folder: str, tables: Sequence[Table] = TABLES) -> DataFrame:
+def load(
+    spark: SparkSession, staging_folder: str, warehouse_folder: str, tables: Sequence[Table] = TABLES
+) -> DataFrame:
     """Overwrite both copies of each staged table, and report the rows read back from them.
 
     A table that was not staged is reported as missing and left as it is.
@@ -50,8 +52,9 @@ def load(spark: SparkSession, staging_folder: str, warehouse_folder: str, tables
         statements = [create_table_statement(table, frame.schema) for table, frame in staged.items()]
         storage.write_text(spark, f"{warehouse_folder}/{SCHEMA_FILE}", "\n".join(statements))
 
-    absent = small_table(spark, [(table.staging_name, table.name, MISSING, None, None) for table in missing], _REPORT_SCHEMA)
-    return union_all([absent, *(_read_back(table, frame, warehouse_folder) for table, frame in staged.items())])
+    absent = [(table.staging_name, table.name, MISSING, None, None) for table in missing]
+    loaded = [_read_back(table, frame, warehouse_folder) for table, frame in staged.items()]
+    return union_all([small_table(spark, absent, _REPORT_SCHEMA), *loaded])
 
 
 def _read_back(table: Table, staged: DataFrame, warehouse_folder: str) -> DataFrame:

@@ -4,9 +4,10 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.execution import map_concurrently, small_table
-from starmart.operators.columns import quote_name
+from starmart.operators.columns import column
 from starmart.sources import storage
 from starmart.sources.errors import READ_ERRORS, describe
 from starmart.warehouse.star import TABLES, Table
@@ -39,7 +40,10 @@ def validate(spark: SparkSession, warehouse_folder: str) -> DataFrame:
     findings = map_concurrently(spark, lambda table: _inspect(spark, table, warehouse_folder), TABLES)
     verdict = all(finding.passed for finding in findings)
     statuses = ", ".join(f"{finding.table_name} {finding.status}" for finding in findings)
-    log.log(logging.INFO if verdict else logging.WARNING, "validation %s: %s", "passed" if verdict else "failed", statuses)
+    if verdict:
+        log.info("validation passed: %s", statuses)
+    else:
+        log.warning("validation failed: %s", statuses)
     return small_table(spark, [(*finding, finding.passed, verdict) for finding in findings], _REPORT_SCHEMA)
 
 
@@ -50,7 +54,7 @@ def _inspect(spark: SparkSession, table: Table, warehouse_folder: str) -> _Findi
         return _Finding(table.name, MISSING)
     try:
         stored = spark.read.parquet(path)
-        rows, *filled = stored.selectExpr("count(*)", *(f"count({quote_name(name)})" for name in stored.columns)).first()
+        rows, *filled = stored.agg(F.count("*"), *(F.count(column(name)) for name in stored.columns)).first()
     except READ_ERRORS as error:
         log.warning("%s cannot be read: %s", table.name, describe(error))
         return _Finding(table.name, UNREADABLE)

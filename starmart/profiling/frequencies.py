@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import delivery_label, percent
-from starmart.operators.columns import add_absent_columns, cast_columns, normalize_columns, resolve_aliases, union_labelled
+from starmart.operators.columns import (
+    add_absent_columns,
+    cast_columns,
+    normalize_columns,
+    resolve_aliases,
+    union_labelled,
+)
 from starmart.operators.ranking import top_k
 from starmart.profiling.per_column import Tables
 from starmart.warehouse.entities import ORDERS, PRODUCTS, Entity

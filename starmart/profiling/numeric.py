@@ -1,4 +1,4 @@
-"""Statistics, outliers and correlations of numeric columns. Nulls and NaN are skipped, and nothing is rounded."""
+"""Statistics and outliers of numeric columns. Nulls and NaN are skipped, and nothing is rounded."""
 
 from collections.abc import Mapping
 
@@ -9,8 +9,8 @@ from pyspark.sql.types import StructField
 from starmart.execution import materialize
 from starmart.operators.columns import column, find_column, union_labelled
 from starmart.operators.quantiles import MEDIAN, exact_quantiles
-from starmart.profiling.per_column import Tables, number_sql, numeric_fields, summarize_columns
-from starmart.profiling.quartiles import ColumnId, Quartiles, literal_sql
+from starmart.profiling.per_column import Tables, literal_sql, number_sql, numeric_fields, summarize_columns
+from starmart.profiling.quartiles import ColumnId, Quartiles
 
 PRICE_COLUMNS = ("listprice", "unitprice")
 
@@ -21,7 +21,9 @@ def describe_numeric(tables: Tables, quartiles: Mapping[ColumnId, Quartiles]) ->
     def statistics(table: str, field: StructField) -> list[str]:
         value, known = f"double({number_sql(field)})", quartiles.get((table, field.name))
         median = literal_sql(known.median if known else None)
-        return [f"count({value})", f"avg({value})", median, f"stddev_samp({value})", f"min({value})", f"max({value})"]
+        # Measuring from the median keeps the spread of large, close values such as ids from drowning in rounding.
+        deviation = f"stddev_samp({value} - {median})"
+        return [f"count({value})", f"avg({value})", median, deviation, f"min({value})", f"max({value})"]
 
     schema = "value_count bigint, mean double, median double, std double, min_value double, max_value double"
     return summarize_columns(tables, schema, statistics, numeric_fields)
@@ -72,34 +74,3 @@ def price_distribution(tables: Tables) -> DataFrame:
         .join(middles, "table_name", "left")
         .select("table_name", "column_name", "mean", F.col("median").cast("double"), "mode", "std")
     )
-
-
-def correlation_matrix(tables: Tables) -> DataFrame:
-    """The Pearson correlation of every ordered pair of numeric columns, over the rows where both have a value.
-
-    It is null where either column is constant on those rows, which would make Spark's ``corr`` fail.
-    """
-    return union_labelled({table: _correlations(frame) for table, frame in tables.items()}, "table_name")
-
-
-def _correlations(frame: DataFrame) -> DataFrame:
-    fields = numeric_fields(frame)
-    numbers = ", ".join(f"double({number_sql(field)})" for field in fields)
-    rows = frame.selectExpr(f"CAST(array({numbers}) AS array<double>) AS numbers")
-    # One row of nulls changes no statistic, but gives every pair of columns a result even in an empty table.
-    padded = rows.union(frame.sparkSession.range(1, numPartitions=1).selectExpr(f"array_repeat(double(NULL), {len(fields)})"))
-    cells = padded.selectExpr("numbers", "posexplode(numbers) AS (a, x)").selectExpr("a", "x", "posexplode(numbers) AS (b, y)")
-    pairs = cells.where("a <= b").selectExpr("a", "b", "if(y IS NULL, NULL, x) AS x", "if(x IS NULL, NULL, y) AS y")
-
-    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    half = pairs.groupBy("a", "b").agg(F.count("x").alias("pair_count"), F.when(varies, pearson).alias("r"))
-
-    names = F.lit([field.name for field in fields]).cast("array<string>")
-    both_ways = half.withColumn("first", F.explode(F.array_distinct(F.array("a", "b"))))
-    return both_ways.select(
-        F.get(names, "first").alias("column_a"),
-        F.get(names, F.expr("a + b - first")).alias("column_b"),
-        "pair_count",
-        F.expr("CASE WHEN isnan(r) THEN NULL WHEN a = b OR abs(r) > 1 THEN sign(r) ELSE r END").alias("correlation"),
-    )

@@ -1,6 +1,7 @@
 """One pass over each table that yields one row per column."""
 
 from collections.abc import Callable, Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField, StructType
@@ -32,6 +33,13 @@ def number_sql(field: StructField) -> str:
     return f"nanvl({quote_name(field.name)}, NULL)" if is_floating(field) else quote_name(field.name)
 
 
+def literal_sql(number: Decimal | float | None) -> str:
+    """SQL for exactly this number."""
+    if number is None:
+        return "NULL"
+    return f"{number:f}BD" if isinstance(number, Decimal) else f"double('{number!r}')"
+
+
 def summarize_columns(
     tables: Tables,
     schema: str,

@@ -9,18 +9,26 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField
 
-from starmart.execution import map_concurrently, run_concurrently
 from starmart.operators.columns import union_all
 from starmart.operators.quantiles import QUARTILES, order_statistics
-from starmart.profiling.per_column import Tables, is_floating, number_sql, numeric_fields, summarize_columns
+from starmart.profiling.per_column import (
+    Tables,
+    is_floating,
+    literal_sql,
+    number_sql,
+    numeric_fields,
+    summarize_columns,
+)
 
 RANK_ERROR = 0.0005
 
+# One task merges a table's sketches, so no more than this many are made.
+_MAX_SKETCHES = 4096
 # Around each estimate, this share of a column on either side is searched for the exact value.
 _MARGIN = 4 * RANK_ERROR
 # In shorter columns the margin is only a few rows wide, so all their values are searched.
 _MIN_VALUES_TO_NARROW = 10_000
-_EXACT_TYPE = DecimalType(38, 10)
+_PRECISION, _SCALE = 38, 10
 
 # A table's name and one of its columns.
 ColumnId = tuple[str, str]
@@ -36,15 +44,22 @@ class Quartiles(NamedTuple):
 
     def fences(self) -> tuple[Number, Number]:
         """The values one and a half interquartile ranges below the first quartile and above the third."""
-        with localcontext(prec=_EXACT_TYPE.precision):
+        with localcontext(prec=_PRECISION):
             reach = (self.q3 - self.q1) * 3 / 2
             return self.q1 - reach, self.q3 + reach
 
 
-def approximate_quartiles(tables: Tables, rank_error: float = RANK_ERROR) -> dict[ColumnId, Quartiles]:
-    """Quartiles whose rank is off by at most ``rank_error`` of the column, in one pass without a shuffle."""
-    estimates = _estimate(tables, [float(share) for share in QUARTILES.values()], rank_error)
-    return {column: Quartiles(*values) for column, values in estimates.items()}
+class _Sketch(NamedTuple):
+    table: str
+    column: str
+    values: int
+    estimates: list[float]
+
+
+def approximate_quartiles(tables: Tables) -> dict[ColumnId, Quartiles]:
+    """Quartiles whose rank is off by at most ``RANK_ERROR`` of the column, in one pass that shuffles no rows."""
+    sketches = _sketch(tables, [percentile / 100 for percentile in QUARTILES.values()])
+    return {(sketch.table, sketch.column): Quartiles(*sketch.estimates) for sketch in sketches}
 
 
 def exact_quartiles(tables: Tables) -> dict[ColumnId, Quartiles]:
@@ -53,82 +68,74 @@ def exact_quartiles(tables: Tables) -> dict[ColumnId, Quartiles]:
     A sketch first brackets each quartile. Values outside the brackets then only need counting, so about one
     percent of a column's distinct values are shuffled and sorted.
     """
-    spark = next(iter(tables.values())).sparkSession
-    bracket_ends = [float(share) + side * _MARGIN for share in QUARTILES.values() for side in (-1, 1)]
-    brackets, counts = run_concurrently(
-        spark, lambda: _estimate(tables, bracket_ends, RANK_ERROR), lambda: _count_values(tables)
-    )
-    columns = list(brackets)
-    if not columns:
+    bracket_ends = [percentile / 100 + side * _MARGIN for percentile in QUARTILES.values() for side in (-1, 1)]
+    sketches = _sketch(tables, bracket_ends)
+    if not sketches:
         return {}
-    narrowed = {column: ends if counts[column] >= _MIN_VALUES_TO_NARROW else [] for column, ends in brackets.items()}
-    values = union_all(_values(table, tables[table], narrowed) for table in dict(columns))
-    histogram = values.where("rough IS NOT NULL").groupBy("column", "rough", "exact").count()
-    found = order_statistics(histogram.withColumn("value", F.struct("rough", "exact")), ["column"], QUARTILES)
-    return {columns[row.column]: Quartiles(*(_interpolate(row[name]) for name in QUARTILES)) for row in found.collect()}
-
+    values = union_all(_values(table, tables[table], sketches) for table in {sketch.table for sketch in sketches})
+    histogram = _narrow(values, sketches).groupBy("column", "rough", "exact").count()
+    share_kept = len(bracket_ends) * (_MARGIN + RANK_ERROR)
+    largest = _MIN_VALUES_TO_NARROW + math.ceil(share_kept * max(sketch.values for sketch in sketches))
+    found = order_statistics(histogram.withColumn("value", F.struct("rough", "exact")), ["column"], QUARTILES, largest)
+    return {sketches[position][:2]: Quartiles(*map(_interpolate, around)) for position, *around in found.collect()}
 
-def _estimate(tables: Tables, shares: list[float], rank_error: float) -> dict[ColumnId, list[float]]:
-    """``approxQuantile`` merges its sketches in a tree; ``percentile_approx`` would send them all to one task."""
 
-    def estimate(table: str) -> dict[ColumnId, list[float]]:
-        fields = numeric_fields(tables[table])
-        numbers = tables[table].selectExpr(*(f"{number_sql(field)} AS _{index}" for index, field in enumerate(fields)))
-        found = numbers.approxQuantile(numbers.columns, shares, rank_error) if fields else []
-        return {(table, field.name): values for field, values in zip(fields, found, strict=True) if values}
+def _sketch(tables: Tables, shares: Sequence[float]) -> list[_Sketch]:
+    """The number of values and the estimated quantiles of every numeric column that has values."""
 
-    per_table = map_concurrently(next(iter(tables.values())).sparkSession, estimate, tables)
-    return {column: values for estimates in per_table for column, values in estimates.items()}
+    def aggregates(_table: str, field: StructField) -> list[str]:
+        value, wanted = f"double({number_sql(field)})", ", ".join(map(literal_sql, shares))
+        return [f"count({value})", f"percentile_approx({value}, array({wanted}), {round(1 / RANK_ERROR)})"]
 
+    merged = {table: frame.coalesce(_MAX_SKETCHES) for table, frame in tables.items()}
+    found = summarize_columns(merged, "n bigint, estimates array<double>", aggregates, numeric_fields)
+    return [_Sketch(*row) for row in found.collect() if row.n]
 
-def _count_values(tables: Tables) -> dict[ColumnId, int]:
-    counts = summarize_columns(tables, "n bigint", lambda _, field: [f"count({number_sql(field)})"], numeric_fields)
-    return {(table, name): count for table, name, count in counts.collect()}
 
-
-def _values(table: str, frame: DataFrame, brackets: dict[ColumnId, Sequence[float]]) -> DataFrame:
-    """One row per value: its column's position in ``brackets``, a double, and a decimal that breaks its ties."""
-    positions = {column: position for position, column in enumerate(brackets)}
-    entries = [
-        _entry_sql(positions[table, field.name], field, brackets[table, field.name])
-        for field in numeric_fields(frame)
-        if (table, field.name) in brackets
-    ]
-    return frame.selectExpr(f"inline(array({', '.join(entries)}))")
-
-
-def _entry_sql(position: int, field: StructField, ends: Sequence[float]) -> str:
-    """All values between two brackets become one stand-in that sorts where they do."""
-    rough = f"double({number_sql(field)})"
-    exact = f"CAST({number_sql(field) if _fits_exactly(field) else 'NULL'} AS {_EXACT_TYPE.simpleString()})"
-    if ends:
-        brackets = list(zip(ends[::2], ends[1::2], strict=True))
-        inside = " OR ".join(f"{rough} >= {literal_sql(low)} AND {rough} <= {literal_sql(high)}" for low, high in brackets)
-        below = " ".join(
-            f"WHEN {rough} < {literal_sql(low)} THEN {literal_sql(math.nextafter(low, -math.inf))}" for low, _ in brackets
-        )
-        exact = f"if({inside}, {exact}, NULL)"
-        rough = f"CASE WHEN {inside} THEN {rough} {below} WHEN {rough} IS NOT NULL THEN {literal_sql(math.inf)} END"
-    return f"named_struct('column', {position}, 'rough', {rough}, 'exact', {exact})"
+def _values(table: str, frame: DataFrame, sketches: Sequence[_Sketch]) -> DataFrame:
+    """One row per value: the position of its ``column``, a ``rough`` double, and an ``exact`` decimal if it fits."""
+    entries = []
+    for position, sketch in enumerate(sketches):
+        if sketch.table == table:
+            field = frame.schema[sketch.column]
+            exact = f"CAST({number_sql(field) if _fits_exactly(field) else 'NULL'} AS decimal({_PRECISION},{_SCALE}))"
+            entries.append(f"{position}, double({number_sql(field)}), {exact}")
+    stacked = frame.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (column, rough, exact)")
+    return stacked.where("rough IS NOT NULL")
 
 
 def _fits_exactly(field: StructField) -> bool:
     kind = field.dataType
     if isinstance(kind, DecimalType):
-        return kind.scale <= _EXACT_TYPE.scale and kind.precision - kind.scale <= _EXACT_TYPE.precision - _EXACT_TYPE.scale
+        return kind.scale <= _SCALE and kind.precision - kind.scale <= _PRECISION - _SCALE
     return not is_floating(field)
 
 
+def _narrow(values: DataFrame, sketches: Sequence[_Sketch]) -> DataFrame:
+    """Replace all values between two brackets of a column by one stand-in that sorts where they do."""
+    unbounded = [-math.inf, math.inf] * len(QUARTILES)
+    ends = [sketch.estimates if sketch.values >= _MIN_VALUES_TO_NARROW else unbounded for sketch in sketches]
+
+    def of_column(numbers: Sequence[float]) -> str:
+        return f"array({', '.join(map(literal_sql, numbers))})[column]"
+
+    per_end = list(zip(*ends, strict=True))
+    brackets = list(zip(per_end[::2], per_end[1::2], strict=True))
+    inside = " OR ".join(f"rough >= {of_column(lows)} AND rough <= {of_column(highs)}" for lows, highs in brackets)
+    just_below = " ".join(
+        f"WHEN rough < {of_column(lows)} THEN {of_column([math.nextafter(low, -math.inf) for low in lows])}"
+        for lows, _ in brackets
+    )
+    return values.selectExpr("*", f"{inside} AS inside").selectExpr(
+        "column",
+        f"CASE WHEN inside THEN rough {just_below} ELSE {literal_sql(math.inf)} END AS rough",
+        "if(inside, exact, NULL) AS exact",
+    )
+
+
 def _interpolate(around: Row) -> Number:
     lower, upper, fraction = around
     if lower.exact is None:
         return lower.rough if lower == upper else lower.rough + (upper.rough - lower.rough) * float(fraction)
-    with localcontext(prec=_EXACT_TYPE.precision):
+    with localcontext(prec=_PRECISION):
         return (lower.exact + (upper.exact - lower.exact) * fraction).normalize()
-
-
-def literal_sql(number: Number | None) -> str:
-    """SQL for exactly this number."""
-    if number is None:
-        return "NULL"
-    return f"{number:f}BD" if isinstance(number, Decimal) else f"double('{number!r}')"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.profiling import completeness, frequencies, numeric, sketches
+from starmart.profiling import completeness, correlation, frequencies, numeric, previews, sketches
 from starmart.profiling.column_types import with_inferred_types
 from starmart.profiling.per_column import Tables
 from starmart.profiling.quartiles import approximate_quartiles, exact_quartiles
@@ -55,7 +55,7 @@ def approx_iqr_outliers(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The Pearson correlation of every pair of numeric columns of the order lines."""
-    return numeric.correlation_matrix(_typed_datasets(spark, raw_folder, ORDER_LINES))
+    return correlation.correlation_matrix(_typed_datasets(spark, raw_folder, ORDER_LINES))
 
 
 def orders_per_customer(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -99,3 +99,8 @@ def approx_frequent_keys(spark: SparkSession, raw_folder: str) -> DataFrame:
             "product": lines.select("productid"),
         }
     )
+
+
+def preview_raw_tables(spark: SparkSession, raw_folder: str, rows: int = previews.PREVIEW_ROWS) -> DataFrame:
+    """The first few rows of every dataset, as JSON."""
+    return previews.preview_zone(RawZone.at(spark, raw_folder), rows)

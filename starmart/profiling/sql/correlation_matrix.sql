@@ -6,10 +6,12 @@ WITH cells AS (
     UNION ALL
     SELECT 'sql_order_details', * FROM (SELECT row_no, COLUMNS(* EXCLUDE (row_no))::DOUBLE FROM sql_order_details)
     UNPIVOT (value FOR column_name IN (COLUMNS(* EXCLUDE (row_no))))
+), shifted AS (
+    SELECT * REPLACE (value - min(value) OVER (PARTITION BY table_name, column_name) AS value) FROM cells
 ), measured AS (
     SELECT table_name, a.column_name AS column_a, b.column_name AS column_b, count(*) AS pair_count,
            CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value) THEN corr(a.value, b.value) END AS r
-    FROM cells AS a JOIN cells AS b USING (table_name, row_no)
+    FROM shifted AS a JOIN shifted AS b USING (table_name, row_no)
     GROUP BY ALL
 ), grid AS (
     SELECT table_name, a.column_name AS column_a, b.column_name AS column_b

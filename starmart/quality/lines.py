@@ -1,21 +1,17 @@
 """Audits of order lines: where each one ends up, and which ones look mistyped."""
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.execution import materialize
 from starmart.functions.measures import exact_total
 from starmart.operators.aggregates import sums
-from starmart.operators.joins import lookup, with_keys
-from starmart.operators.quantiles import QUARTILES, exact_quantiles
+from starmart.operators.joins import lookup, never_broadcast, with_keys
+from starmart.operators.quantiles import exact_quantiles
 from starmart.sources.raw_zone import RawZone
 from starmart.warehouse.consolidation import conform, consolidated_lines, with_line_amount
 from starmart.warehouse.entities import ORDER_LINES, ORDERS
 
-FENCE_REACH = Decimal("1.5")
-
 _TALLIES = ("line_count", "null_amounts", "amount")
 
 
@@ -27,12 +23,13 @@ def reconcile_lines(raw: RawZone) -> DataFrame:
     """
     order_ids = conform(raw, ORDERS).select("orderid").distinct().withColumn("outcome", F.lit("loaded"))
     per_order = _tally(consolidated_lines(raw), "source", "orderid")
-    judged = per_order.join(order_ids, "orderid", "left").fillna({"outcome": "no_order"})
+    judged = per_order.join(never_broadcast(order_ids), "orderid", "left").fillna({"outcome": "no_order"})
     kept = F.struct("outcome", *_TALLIES)
     taken_off = F.struct(F.lit("repeated").alias("outcome"), *((-F.col(name)).alias(name) for name in _TALLIES))
-    winners = judged.groupBy("source", "outcome").agg(*sums(*_TALLIES)).select("source", F.inline(F.array(kept, taken_off)))
+    winners = judged.groupBy("source", "outcome").agg(*sums(*_TALLIES))
     everything = _tally(with_line_amount(conform(raw, ORDER_LINES)), "source").withColumn("outcome", F.lit("repeated"))
-    return winners.unionByName(everything).groupBy("source", "outcome").agg(*sums(*_TALLIES)).where("line_count > 0")
+    entries = winners.select("source", F.inline(F.array(kept, taken_off))).unionByName(everything)
+    return entries.groupBy("source", "outcome").agg(*sums(*_TALLIES)).where("line_count > 0")
 
 
 def _tally(lines: DataFrame, *by: str) -> DataFrame:
@@ -45,15 +42,24 @@ def _tally(lines: DataFrame, *by: str) -> DataFrame:
 
 def outlier_lines(lines: DataFrame) -> DataFrame:
     """One row per line and measure, quantity or unit price, that lies outside its own product's exact fences."""
-    identity = ["source", "row_no", "orderid", "productid"]
-    measured = with_keys(lines, ["productid"]).select(*identity, F.col("quantity").cast("decimal(19,4)"), "unit_price")
-    values = materialize(measured).unpivot(identity, None, "measure", "value").where("value IS NOT NULL")
-
-    group = ["productid", "measure"]
-    reach = (F.col("q3") - F.col("q1")) * F.lit(FENCE_REACH)
-    fences = exact_quantiles(values.groupBy(*group, "value").count(), group, QUARTILES).select(
-        *group, (F.col("q1") - reach).alias("lower_fence"), (F.col("q3") + reach).alias("upper_fence")
+    identity, measures = ["source", "row_no", "orderid", "productid"], ["quantity", "unit_price"]
+    as_values = [F.col(name).cast("decimal(19,4)") for name in measures]
+    measured = materialize(with_keys(lines, ["productid"]).select(*identity, *as_values))
+
+    values = measured.unpivot("productid", measures, "measure", "value").where("value IS NOT NULL")
+    quartiles = exact_quantiles(values.groupBy(*values.columns).count(), ["productid", "measure"], {"q1": 25, "q3": 75})
+    fence = F.expr("struct(q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper)")
+    by_measure = F.map_from_entries(F.collect_list(F.struct("measure", fence))).alias("fences")
+
+    fenced = lookup(measured, quartiles.groupBy("productid").agg(by_measure), ["productid"], "inner")
+    judged = fenced.unpivot([*identity, "fences"], measures, "measure", "value")
+    return judged.where("value < fences[measure].lower OR value > fences[measure].upper").selectExpr(
+        "source",
+        "row_no",
+        "measure",
+        "orderid",
+        "productid",
+        "value",
+        "double(fences[measure].lower) AS lower_fence",
+        "double(fences[measure].upper) AS upper_fence",
     )
-    outliers = lookup(values, fences, group, "inner").where("value < lower_fence OR value > upper_fence")
-    as_doubles = (F.col(name).cast("double") for name in ("lower_fence", "upper_fence"))
-    return outliers.select("source", "row_no", "measure", "orderid", "productid", "value", *as_doubles)

@@ -34,5 +34,7 @@ def match_clients(customers: DataFrame) -> DataFrame:
 
     linked = clients.join(connected_groups(links, "bk_customer_id", "link"), "bk_customer_id", "left")
     members = materialize(linked.select("bk_customer_id", F.coalesce("component", "bk_customer_id").alias("component")))
-    groups = members.groupBy("component").agg(F.min("bk_customer_id").alias("group_key"), F.count("*").alias("group_size"))
+    groups = members.groupBy("component").agg(
+        F.min("bk_customer_id").alias("group_key"), F.count("*").alias("group_size")
+    )
     return lookup(members, groups, ["component"]).drop("component")

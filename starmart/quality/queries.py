@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.quality import keys, lines, matching, repeats
+from starmart.quality import keys, lines, matching, repeats, rules
 from starmart.sources.raw_zone import RawZone
-from starmart.warehouse.consolidation import consolidate, consolidated_lines
-from starmart.warehouse.entities import CUSTOMERS
+from starmart.warehouse.consolidation import conform, consolidate, consolidated_lines, consolidated_orders
+from starmart.warehouse.entities import CUSTOMERS, ORDERS
 from starmart.warehouse.star import Star
 
 
@@ -24,7 +24,9 @@ def duplicate_key_audit(spark: SparkSession, raw_folder: str) -> DataFrame:
     return repeats.duplicate_key_audit(RawZone.at(spark, raw_folder))
 
 
-def employee_id_conflicts(spark: SparkSession, raw_folder: str, winner: str = "access", loser: str = "sql") -> DataFrame:
+def employee_id_conflicts(
+    spark: SparkSession, raw_folder: str, winner: str = "access", loser: str = "sql"
+) -> DataFrame:
     """Employee ids that name different people in two sources, and the orders a shared key would miscredit."""
     return repeats.employee_id_conflicts(RawZone.at(spark, raw_folder, priority=(winner, loser)), winner, loser)
 
@@ -42,3 +44,14 @@ def outlier_order_lines(spark: SparkSession, raw_folder: str) -> DataFrame:
 def match_clients_across_sources(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The customer keys that stand for one company, by shared phone or shared name and city."""
     return matching.match_clients(consolidate(RawZone.at(spark, raw_folder), CUSTOMERS))
+
+
+def business_rule_violations(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Per source, the consolidated orders and lines that load without error but cannot be right."""
+    raw = RawZone.at(spark, raw_folder)
+    return rules.rule_violations(consolidated_orders(raw), consolidated_lines(raw))
+
+
+def order_date_gaps(spark: SparkSession, raw_folder: str, min_days: int = rules.MIN_GAP_DAYS) -> DataFrame:
+    """The stretches in which a source recorded no order at all, which point to lost or partial extracts."""
+    return rules.order_date_gaps(conform(RawZone.at(spark, raw_folder), ORDERS), min_days)

@@ -52,7 +52,8 @@ def employee_id_conflicts(raw: RawZone, winner: str, loser: str) -> DataFrame:
         )
         for source in (winner, loser)
     )
-    conflicts = winning.join(losing, "employeeid").where(normalize_key(f"{winner}_name") != normalize_key(f"{loser}_name"))
+    names_differ = normalize_key(f"{winner}_name") != normalize_key(f"{loser}_name")
+    conflicts = winning.join(losing, "employeeid").where(names_differ)
     orders = consolidate(raw, ORDERS).where(F.col("source") == loser)
     counts = orders.groupBy("employeeid").agg(F.count("*").alias("miscredited_orders"))
     return densify(conflicts, counts, ["employeeid"], {"miscredited_orders": 0})

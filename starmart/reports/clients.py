@@ -72,8 +72,8 @@ def client_revenue_concentration(sales: Sales) -> DataFrame:
         order_by=[F.desc("revenue"), "bk_customer_id"],
         totals={"client_rank": F.lit(1), "cumulative_revenue": F.col("revenue")},
     )
-    share = percent(F.col("cumulative_revenue"), F.col("cumulative_revenue_overall"))
-    return ranked.select("bk_customer_id", "revenue", "client_rank", "cumulative_revenue", share.alias("cumulative_pct"))
+    share = percent(F.col("cumulative_revenue"), F.col("cumulative_revenue_overall")).alias("cumulative_pct")
+    return ranked.select("bk_customer_id", "revenue", "client_rank", "cumulative_revenue", share)
 
 
 def client_cohort_retention(sales: Sales) -> DataFrame:

@@ -8,7 +8,8 @@ from starmart.functions.dates import calendar_parts, month_index, month_start, p
 from starmart.functions.measures import NOT_DELIVERED, is_delivered, percent
 from starmart.operators.aggregates import subtotals, sums
 from starmart.operators.grids import densify, expand, fill_gaps, full_range
-from starmart.reports.sales import Period, Sales, period_totals, totals
+from starmart.operators.ranking import sort_small
+from starmart.reports.sales import UNKNOWN_CLIENT, Period, Sales, period_totals, totals
 
 _EMPTY_MONTH = {"delivery_status": NOT_DELIVERED, "orders": 0}
 
@@ -33,11 +34,12 @@ def employee_delivery(sales: Sales, period: Period = None) -> DataFrame:
     return _orders_per_name(sales.with_employees(per_employee), "employee_name", period)
 
 
-def client_delivery(sales: Sales, period: Period = None) -> DataFrame:
-    """Orders per company name and delivery status, fewest first. Unknown and nameless clients are left out."""
-    per_client = totals(sales.orders(period), "client", "year", "delivery_status")
-    named = sales.with_clients(per_client, "inner").where("company_name IS NOT NULL")
-    return _orders_per_name(named, "company_name", period)
+def client_delivery(sales: Sales, period: Period = None, include_unknown: bool = False) -> DataFrame:
+    """Orders per company name and delivery status, fewest first. Unknown and nameless clients count only if asked."""
+    per_client = sales.with_clients(totals(sales.orders(period), "client", "year", "delivery_status"))
+    if include_unknown:
+        per_client = per_client.fillna({"company_name": UNKNOWN_CLIENT})
+    return _orders_per_name(per_client.where("company_name IS NOT NULL"), "company_name", period)
 
 
 def _orders_per_name(rows: DataFrame, name: str, period: Period) -> DataFrame:
@@ -58,7 +60,7 @@ def delivery_timeline(sales: Sales) -> DataFrame:
     monthly = _monthly_orders(sales, None)
     timeline = densify(full_range(monthly, "month_index"), monthly, ["month_index"], _EMPTY_MONTH)
     label = year_month(month_start(F.col("month_index"))).alias("year_month")
-    return timeline.select(label, "delivery_status", "orders").orderBy("year_month", "delivery_status")
+    return sort_small(timeline.select(label, "delivery_status", "orders"), "year_month", "delivery_status")
 
 
 def delivery_timeline_by_year(sales: Sales, year: int | None = None) -> DataFrame:
@@ -67,11 +69,9 @@ def delivery_timeline_by_year(sales: Sales, year: int | None = None) -> DataFram
     years = full_range(monthly, "year") if year is None else small_table(monthly.sparkSession, [[year]], "year int")
     months = expand(years, month_index=F.expr("sequence(year * 12, year * 12 + 11)")).drop("year")
     timeline = densify(months, monthly, ["month_index"], _EMPTY_MONTH)
-    return (
-        timeline.withColumns(calendar_parts(month_start(F.col("month_index"))))
-        .select("year", "month", "month_name", "delivery_status", "orders")
-        .orderBy("year", "month", "delivery_status")
-    )
+    named = timeline.withColumns(calendar_parts(month_start(F.col("month_index"))))
+    key = ("year", "month", "month_name", "delivery_status")
+    return sort_small(named.select(*key, "orders"), *key)
 
 
 def _monthly_orders(sales: Sales, year: int | None) -> DataFrame:
@@ -88,8 +88,9 @@ def open_order_backlog(orders: DataFrame) -> DataFrame:
     opening = F.unix_date(F.col("order_ts").cast("date"))
     closing = F.when(is_delivered() & opening.isNotNull(), F.greatest(opening, F.unix_date(parse_date("shippeddate"))))
     events = orders.select(opening.alias("opened"), closing.alias("closed")).unpivot([], None, "event", "day")
-    daily = events.groupBy("day").agg(*(F.count_if(F.col("event") == name).alias(name) for name in ("opened", "closed")))
-    calendar = fill_gaps(daily.where("day IS NOT NULL"), [], "day", ["opened", "closed"])
+    kinds = ["opened", "closed"]
+    daily = events.groupBy("day").agg(*(F.count_if(F.col("event") == kind).alias(kind) for kind in kinds))
+    calendar = fill_gaps(daily.where("day IS NOT NULL"), [], "day", kinds)
     backlog = F.sum(F.col("opened") - F.col("closed")).over(Window.orderBy("day"))
-    days = calendar.select(F.date_from_unix_date("day").alias("full_date"), "opened", "closed", backlog.alias("backlog"))
+    days = calendar.select(F.date_from_unix_date("day").alias("full_date"), *kinds, backlog.alias("backlog"))
     return days.orderBy("full_date")

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.execution import materialize
-from starmart.operators.aggregates import overall
-from starmart.operators.joins import lookup
+from starmart.functions.measures import exact_total, percent
+from starmart.functions.text import normalize_key
+from starmart.operators.aggregates import overall, sums
+from starmart.operators.joins import lookup, never_broadcast
 from starmart.operators.pairs import frequent_pairs
+from starmart.warehouse.entities import UNKNOWN
 
 MIN_PAIR_ORDERS = 3
 
@@ -14,7 +17,7 @@ MIN_PAIR_ORDERS = 3
 def products_bought_together(lines: DataFrame, orders: DataFrame, min_orders: int = MIN_PAIR_ORDERS) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` known orders, and their lift over chance."""
     ordered = lines.select("orderid", "productid").dropna().distinct()
-    known = lookup(ordered, orders.select("orderid").distinct(), ["orderid"], "inner")
+    known = lookup(ordered, never_broadcast(orders.select("orderid").distinct()), ["orderid"], "inner")
     contents = materialize(known.toDF("basket", "item"))
     baskets = overall(contents, F.count_distinct("basket")).cast("double")
     return frequent_pairs(contents, min_orders).select(
@@ -25,3 +28,29 @@ def products_bought_together(lines: DataFrame, orders: DataFrame, min_orders: in
         F.col("baskets_b").alias("orders_b"),
         (baskets * F.col("shared") / F.col("baskets_a") / F.col("baskets_b")).alias("lift"),
     )
+
+
+def revenue_by_category(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Yearly lines, quantity and revenue per product category, beside what the lines were worth at list price.
+
+    Categories are compared without case and padding, and products without one count as ``Unknown``.
+    ``realized_pct`` is revenue over list value, for the lines that have both.
+    """
+    years = orders.select("orderid", F.year("order_ts").alias("year"))
+    sold = lookup(lines, never_broadcast(years), ["orderid"], "inner").where("year IS NOT NULL")
+    per_product = sold.groupBy("year", "productid").agg(
+        F.count("*").alias("line_count"),
+        F.sum("quantity").alias("quantity"),
+        F.sum(F.when(F.col("total_amount").isNotNull(), F.col("quantity"))).alias("priced_quantity"),
+        exact_total("total_amount").alias("revenue"),
+    )
+    catalogue = products.select("productid", "listprice", normalize_key("category").alias("category"))
+    described = lookup(per_product, catalogue, ["productid"]).fillna({"category": UNKNOWN})
+    list_value = F.col("priced_quantity") * F.col("listprice")
+    return described.groupBy("year", "category").agg(
+        *sums("line_count"),
+        exact_total("quantity").alias("quantity"),
+        *sums("revenue"),
+        exact_total(list_value).alias("list_value"),
+        percent(F.sum(F.when(list_value.isNotNull(), F.col("revenue"))), F.sum(list_value)).alias("realized_pct"),
+    )

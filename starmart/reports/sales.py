@@ -11,11 +11,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.execution import materialize
-from starmart.functions.dates import UNKNOWN_DATE, date_key, parse_date
+from starmart.execution import materialize, run_concurrently
+from starmart.functions.dates import UNKNOWN_DATE, date_key
 from starmart.functions.measures import exact_total, is_delivered
 from starmart.operators.aggregates import sums
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, never_broadcast
 from starmart.sources.raw_zone import RawZone
 from starmart.warehouse.consolidation import conform, consolidate, consolidated_lines, consolidated_orders
 from starmart.warehouse.dimensions import client_records, employee_records
@@ -29,6 +29,7 @@ UNKNOWN_CLIENT = "Unknown Client"
 # An order year, ALL_YEARS, or None for all of these side by side.
 Period = int | str | None
 
+_ORDER_ATTRIBUTES = ("client", "employee", "full_date", "delivery_status")
 _MEASURES = ("orders", "delivered", "fact_rows", "revenue")
 
 
@@ -69,7 +70,7 @@ class Sales(ABC):
             in_year = F.col("sk_date").between(int(period) * 10000, int(period) * 10000 + 1231)
             orders = dated(orders.where(in_year))
         derived = {"year": F.year("full_date"), "orders": F.lit(1), "delivered": is_delivered().cast("int")}
-        return orders.withColumns(derived).select("client", "employee", "full_date", "delivery_status", *derived, *amounts)
+        return orders.withColumns(derived).select(*_ORDER_ATTRIBUTES, *derived, *amounts)
 
     @abstractmethod
     def _orders(self, with_amounts: bool) -> DataFrame: ...
@@ -109,22 +110,27 @@ class RawSales(Sales):
         self._raw = raw
 
     def _orders(self, with_amounts: bool) -> DataFrame:
-        if with_amounts:
-            lines = consolidated_lines(self._raw).groupBy("orderid").agg(*_line_totals())
-        else:
-            lines = conform(self._raw, ORDER_LINES).select("orderid").distinct()
-        orders = consolidated_orders(self._raw).withColumn("full_date", F.col("order_ts").cast("date"))
-        if self._has_order_on_placeholder_date(orders):
+        orders, lines, mentions_placeholder_year = run_concurrently(
+            self._raw.spark, self._headers, lambda: self._lines_per_order(with_amounts), self._mentions_placeholder_year
+        )
+        if mentions_placeholder_year and not orders.where(F.col("full_date") == UNKNOWN_DATE).isEmpty():
+            # That order gives the key of unreadable dates a row in the date dimension, which dates them too.
             orders = orders.withColumn("full_date", F.coalesce("full_date", F.lit(UNKNOWN_DATE)))
-        keyed = orders.withColumnsRenamed({"customerid": "client", "employeeid": "employee"})
-        return keyed.withColumn("sk_date", date_key("full_date")).join(lines, "orderid")
+        return orders.withColumn("sk_date", date_key("full_date")).join(never_broadcast(lines), "orderid")
+
+    def _headers(self) -> DataFrame:
+        keys = ("orderid", "customerid AS client", "employeeid AS employee")
+        return consolidated_orders(self._raw).selectExpr(*keys, "date(order_ts) AS full_date", "delivery_status")
+
+    def _lines_per_order(self, with_amounts: bool) -> DataFrame:
+        """Whether an order has lines does not depend on which of their repeats win."""
+        if with_amounts:
+            return consolidated_lines(self._raw).groupBy("orderid").agg(*_line_totals())
+        return conform(self._raw, ORDER_LINES).select("orderid").distinct()
 
-    def _has_order_on_placeholder_date(self, orders: DataFrame) -> bool:
-        """Whether the key of unreadable dates has a row in the date dimension, which then dates those orders too."""
+    def _mentions_placeholder_year(self) -> bool:
         mentions = conform(self._raw, ORDERS).where(F.col("orderdate").contains(str(UNKNOWN_DATE.year)))
-        if mentions.where(parse_date("orderdate") == UNKNOWN_DATE).count() == 0:
-            return False
-        return not orders.where(F.col("full_date") == UNKNOWN_DATE).isEmpty()
+        return mentions.count() > 0
 
     def _clients(self) -> DataFrame:
         return client_records(consolidate(self._raw, CUSTOMERS)).withColumn("client", F.col("bk_customer_id"))

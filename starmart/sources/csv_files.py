@@ -2,11 +2,10 @@
 
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DecimalType, DoubleType, FloatType, StringType, StructField, StructType
 
-from starmart.operators.columns import column, normalize_names
+from starmart.operators.columns import normalize_names, quote_name
 from starmart.sources import storage
 from starmart.sources.errors import UnreadableDatasetError
 
@@ -15,6 +14,9 @@ SCHEMA_FILE = "_schema.json"
 # A file with quoted line breaks cannot be split among tasks, so files are kept short instead.
 ROWS_PER_FILE = 1_000_000
 
+# The CSV writer would spell small decimals with more places than this as 1E-10.
+_MAX_PLAIN_SCALE = 6
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -33,16 +35,20 @@ READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
 
 
 def write_csv(frame: DataFrame, path: str, declare_schema: bool = True) -> None:
-    """Overwrite a CSV dataset, by default with its schema beside the data. Null, NaN and empty text are empty fields."""
-    floating = {name: _nan_to_null(column(name)) for name, kind in frame.dtypes if kind in ("float", "double")}
-    frame.withColumns(floating).write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    """Overwrite a CSV dataset, by default along with its schema. Null, NaN and empty text are empty fields."""
+    frame.selectExpr(*map(_field_sql, frame.schema)).write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
     if declare_schema:
         declared = StructType([StructField(field.name, field.dataType) for field in frame.schema])
         storage.write_text(frame.sparkSession, f"{path}/{SCHEMA_FILE}", declared.json())
 
 
-def _nan_to_null(value: Column) -> Column:
-    return F.when(~F.isnan(value), value)
+def _field_sql(field: StructField) -> str:
+    name, kind = quote_name(field.name), field.dataType
+    if isinstance(kind, FloatType | DoubleType):
+        return f"if(isnan({name}), NULL, {name}) AS {name}"
+    if isinstance(kind, DecimalType) and kind.scale > _MAX_PLAIN_SCALE:
+        return f"try_cast({name} AS string) AS {name}"
+    return name
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

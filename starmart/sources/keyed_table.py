@@ -5,20 +5,21 @@ it. A writer that dies leaves nothing visible, and a version that is written aga
 That is what lets merges and streams be retried. There must be one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.execution import small_table
+from starmart.execution import materialize, small_table
 from starmart.operators.joins import match
 from starmart.operators.ranking import keep_first
 from starmart.sources import storage
 
 # Changes are folded into a new snapshot when they outweigh the last one, or when there are this many.
 MAX_PENDING_VERSIONS = 200
+MAX_BROADCAST_KEYS = 2_000_000
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
@@ -59,16 +60,16 @@ class KeyedTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those from before a version.
 
-        ``matching`` has some or all of the key columns and restricts the result to those values. It is applied
-        at the scans, so looking up a small batch does not shuffle the table.
+        ``matching`` has some or all of the key columns and restricts the result to those values.
         """
         parts = self._live_parts(before)
         if not parts:
             return small_table(self.spark, [], self._schema)
-        base = self._scan(parts[:1], matching).drop("_version")
+        restrict = _restriction(matching)
+        base = restrict(self._scan(parts[:1])).drop("_version")
         if len(parts) == 1:
             return base
-        newer = keep_first(self._scan(parts[1:], matching), self.key, [F.desc("_version")]).drop("_version")
+        newer = keep_first(restrict(self._scan(parts[1:])), self.key, [F.desc("_version")]).drop("_version")
         return match(base, newer.select(*self.key), self.key, "left_anti").unionByName(newer)
 
     def commit(self, rows: DataFrame, version: int) -> DataFrame:
@@ -96,11 +97,10 @@ class KeyedTable:
         typed = rows.to(StructType.fromDDL(self._schema)).withColumn("_version", F.lit(version).cast("bigint"))
         typed.write.mode("overwrite").parquet(self._path(part))
         storage.write_text(self.spark, f"{self.folder}/_committed/{part.name}", "")
-        return self._scan([part], None)
+        return self._scan([part])
 
-    def _scan(self, parts: Sequence[_Part], matching: DataFrame | None) -> DataFrame:
-        rows = self.spark.read.schema(f"{self._schema}, _version bigint").parquet(*map(self._path, parts))
-        return rows if matching is None else match(rows, matching.distinct(), matching.columns, "left_semi")
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        return self.spark.read.schema(f"{self._schema}, _version bigint").parquet(*map(self._path, parts))
 
     def _live_parts(self, before: int | None) -> list[_Part]:
         """The newest snapshot, or else the first version, followed by the last attempt of every later version."""
@@ -113,3 +113,19 @@ class KeyedTable:
 
     def _path(self, part: _Part) -> str:
         return f"{self.folder}/{part.name}"
+
+
+def _restriction(matching: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+    """A filter for scans of the table that keeps the rows with the given keys.
+
+    The keys' range lets Parquet skip files and pages. Up to a counted number of keys are broadcast, so that an
+    ordinary batch does not shuffle the table; more than that are joined by shuffle.
+    """
+    if matching is None:
+        return lambda rows: rows
+    keys, name = materialize(matching.distinct()), matching.columns[0]
+    count, filled, lowest, highest = keys.agg(F.count("*"), F.count(name), F.min(name), F.max(name)).first()
+    in_range = F.col(name).between(lowest, highest) | (F.col(name).isNull() & F.lit(filled < count))
+    if count <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return lambda rows: match(rows.where(in_range), keys, keys.columns, "left_semi")

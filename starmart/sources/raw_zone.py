@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 
 def dataset_name(source: str, table: str) -> str:
     """The name under which a source's table is kept, such as ``sql_order_details`` for ``Order Details``."""
+    if not source.isalnum():
+        raise ValueError(f"a source's name may hold only letters and digits, unlike {source!r}")
     return "_".join([source, *table.lower().split(" ")])
 
 

@@ -76,7 +76,8 @@ class Database:
             key = self._split_column(connection, table)
             ranges = self._ranges(connection, qualified, _quote(connection, key)) if key else None
         options = {"fetchsize": _FETCH_ROWS, "preferTimestampNTZ": "true", **self.properties}
-        return spark.read.jdbc(self.url, qualified, predicates=ranges, properties=options).coalesce(self.max_connections)
+        rows = spark.read.jdbc(self.url, qualified, predicates=ranges, properties=options)
+        return rows.coalesce(self.max_connections)
 
     def _connect(self, spark: SparkSession):
         settings = spark._jvm.java.util.Properties()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.aggregates import sums
+from starmart.operators.columns import union_all
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.raw_zone import FILES_PER_BATCH, RawZone
 
@@ -52,6 +53,6 @@ class LiveTable(ABC):
 def add_to_totals(totals: KeyedTable, deltas: DataFrame, version: int) -> None:
     """Add signed amounts to the stored totals of their keys. Totals that reach zero stay as rows of zeros."""
     measures = [name for name in totals.columns if name not in totals.key]
-    entries = totals.read(before=version).unionByName(deltas.selectExpr("*", "true AS _touched"), allowMissingColumns=True)
+    entries = union_all([totals.read(before=version), deltas.withColumn("_touched", F.lit(True))])
     updated = entries.groupBy(*totals.key).agg(*sums(*measures), F.bool_or("_touched").alias("_touched"))
     totals.commit(updated.where("_touched"), version)

@@ -42,7 +42,7 @@ class LiveDailyDelivery(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._states = KeyedTable(spark, f"{folder}/orders", _STATE_SCHEMA, ["source", "orderid"])
+        self._states = KeyedTable(spark, f"{folder}/orders", _STATE_SCHEMA, ["orderid", "source"])
         self._counts = KeyedTable(spark, f"{folder}/counts", _COUNTS_SCHEMA, ["source", "sk_date"])
 
     def arrivals(self, raw: RawZone) -> DataFrame:

@@ -1,5 +1,7 @@
 """Merging one table's extracts from all sources: stack them, conform them, keep the first row per key."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ ORIGIN = ("source", *ROW_ORDER)
 ORDER_COLUMNS = ("source", ROW_NO, "orderid", "customerid", "employeeid", "order_ts", "delivery_status")
 LINE_COLUMNS = ("source", ROW_NO, "orderid", "productid", "quantity", "unit_price", "discount", "total_amount")
 
+log = logging.getLogger(__name__)
+
 
 def scoped(by_source: bool, *key: str) -> list[str]:
     """The key as it is, or preceded by ``source`` where equal ids in two systems are different things."""
@@ -41,7 +45,11 @@ def stack(raw: RawZone, entity: Entity) -> DataFrame:
         aligned.append(typed.withColumns({"source": F.lit(source), "source_rank": F.lit(raw.sources.index(source))}))
     if not aligned:
         return small_table(raw.spark, [], f"source string, source_rank int, {ROW_NO} bigint")
-    return union_aligned(aligned)
+    stacked = union_aligned(aligned)
+    if lacking := [name for name in entity.required if name not in stacked.columns]:
+        log.warning("ignoring %s, because no source has %s", entity.table, ", ".join(lacking))
+        return stacked.where("false")
+    return stacked
 
 
 def conform(raw: RawZone, entity: Entity) -> DataFrame:
@@ -60,7 +68,9 @@ def consolidate(raw: RawZone, entity: Entity, by_source: bool = False) -> DataFr
 
 
 def _normalize_keys(stacked: DataFrame) -> DataFrame:
-    return stacked.withColumn("customerid", normalize_key("customerid")) if "customerid" in stacked.columns else stacked
+    if "customerid" not in stacked.columns:
+        return stacked
+    return stacked.withColumn("customerid", normalize_key("customerid"))
 
 
 def _first_rows(stacked: DataFrame, entity: Entity, by_source: bool) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import calendar_parts, date_key
 from starmart.functions.text import full_name
+from starmart.operators.ranking import sort_small
 from starmart.operators.running import number_rows
 from starmart.warehouse.consolidation import ORIGIN, ROW_ORDER, scoped
 from starmart.warehouse.territories import TerritoryMap
@@ -16,7 +17,7 @@ EMPLOYEE_ATTRIBUTES = ("employee_name", "title", "city", "country")
 def date_dimension(orders: DataFrame) -> DataFrame:
     """One row per calendar date on which an order was placed."""
     dates = orders.select(F.col("order_ts").cast("date").alias("full_date")).distinct().dropna()
-    return dates.withColumns({"sk_date": date_key("full_date"), **calendar_parts("full_date")}).orderBy("full_date")
+    return sort_small(dates.withColumns({"sk_date": date_key("full_date"), **calendar_parts("full_date")}), "full_date")
 
 
 def client_records(customers: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ class Entity:
     """A table that order systems deliver.
 
     ``types`` declares the columns the warehouse uses; sources may have more or fewer. ``aliases`` lists other
-    names that a source may use for a column, and ``defaults`` fills a column that no source has at all.
+    names that a source may use for a column, and ``defaults`` fills a column that no source has at all. If no
+    source has a ``required`` column, the rows are of no use and the table counts as empty.
     """
 
     table: str
@@ -19,6 +20,7 @@ class Entity:
     types: Mapping[str, str]
     aliases: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
+    required: tuple[str, ...] = ()
 
 
 def _text(*names: str) -> dict[str, str]:
@@ -40,6 +42,7 @@ ORDER_LINES = Entity(
         "quantity": "decimal(10,2)",
         "discount": "decimal(5,4)",
     },
+    required=("unitprice",),
 )
 CUSTOMERS = Entity(
     "customers",

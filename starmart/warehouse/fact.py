@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, never_broadcast
 from starmart.operators.running import number_rows
 from starmart.warehouse.consolidation import ROW_ORDER, scoped
 
@@ -44,6 +44,6 @@ def sales_fact(
     headers = with_dimension_keys(orders, clients, employees, by_source).select(
         *order_key, "sk_client", "sk_employee", "sk_date", "delivery_status"
     )
-    facts = lookup(lines.select(*ROW_ORDER, *order_key, *LINE_MEASURES), headers, order_key, "inner")
+    facts = lookup(lines.select(*ROW_ORDER, *order_key, *LINE_MEASURES), never_broadcast(headers), order_key, "inner")
     numbered = number_rows(facts.withColumnRenamed("orderid", "bk_order_id"), "fact_id", ROW_ORDER)
     return numbered.select("fact_id", *FACT_VALUES, *scoped(by_source))

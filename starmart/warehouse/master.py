@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from starmart.operators.joins import lookup_with_suffix
+from starmart.operators.joins import lookup_with_suffix, never_broadcast
 from starmart.warehouse.consolidation import ORIGIN
 
 
@@ -17,7 +17,7 @@ def master_table(
 
     A column whose name is already taken gets the suffix ``_order``, ``_cust``, ``_emp`` or ``_prod``.
     """
-    master = lookup_with_suffix(lines, orders.drop(*ORIGIN), ["orderid"], "_order", "inner")
+    master = lookup_with_suffix(lines, never_broadcast(orders.drop(*ORIGIN)), ["orderid"], "_order", "inner")
     optional = ((customers, "customerid", "_cust"), (employees, "employeeid", "_emp"), (products, "productid", "_prod"))
     for table, key, suffix in optional:
         if table is not None:

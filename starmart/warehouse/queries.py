@@ -28,7 +28,7 @@ from starmart.warehouse.dimensions import (
 )
 from starmart.warehouse.entities import CUSTOMERS, EMPLOYEES, ORDER_LINES, ORDERS, PRODUCTS
 from starmart.warehouse.fact import sales_fact
-from starmart.warehouse.star import Star, clients_and_roster
+from starmart.warehouse.star import Star, fact_inputs
 from starmart.warehouse.territories import TerritoryMap
 
 _LEADING_CUSTOMER_COLUMNS = ("customerid", "companyname", "address", "city", "region", "country")
@@ -96,15 +96,12 @@ def dim_employee(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The sales fact: one row per order line, with net amount, delivery status and dimension keys."""
-    raw = RawZone.at(spark, raw_folder)
-    return sales_fact(consolidated_orders(raw), consolidated_lines(raw), *clients_and_roster(raw))
+    return sales_fact(*fact_inputs(RawZone.at(spark, raw_folder)))
 
 
 def fact_sales_by_source(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The sales fact with every id valid only within its source, beside the name of the employee credited."""
-    raw = RawZone.at(spark, raw_folder)
-    clients, roster = clients_and_roster(raw, by_source=True)
-    orders, lines = consolidated_orders(raw, by_source=True), consolidated_lines(raw, by_source=True)
+    orders, lines, clients, roster = fact_inputs(RawZone.at(spark, raw_folder), by_source=True)
     facts = sales_fact(orders, lines, clients, roster, by_source=True)
     return lookup(facts, roster.select("sk_employee", "employee_name"), ["sk_employee"])
 

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.execution import map_concurrently, run_concurrently
 from starmart.functions.dates import year_month
@@ -54,6 +55,17 @@ def clients_and_roster(raw: RawZone, by_source: bool = False) -> list[DataFrame]
     )
 
 
+def fact_inputs(raw: RawZone, by_source: bool = False) -> list[DataFrame]:
+    """Consolidated orders and lines, the client dimension and the employee roster."""
+    orders, lines, dimensions = run_concurrently(
+        raw.spark,
+        lambda: consolidated_orders(raw, by_source),
+        lambda: consolidated_lines(raw, by_source),
+        lambda: clients_and_roster(raw, by_source),
+    )
+    return [orders, lines, *dimensions]
+
+
 class Star(NamedTuple):
     """The three dimensions and the fact, in the order of ``TABLES``."""
 
@@ -69,26 +81,26 @@ class Star(NamedTuple):
         By default equal ids in two sources are one order, customer or employee. With ``by_source`` every key
         is valid only within its source, and clients, employees and facts get a ``source`` column.
         """
-        orders = consolidated_orders(raw, by_source)
-        clients, roster = clients_and_roster(raw, by_source)
-        employees, facts = run_concurrently(
+        orders, lines, clients, roster = fact_inputs(raw, by_source)
+        dates, employees, facts = run_concurrently(
             raw.spark,
+            lambda: date_dimension(orders),
             lambda: employee_dimension(roster, TerritoryMap(raw, by_source)),
-            lambda: sales_fact(orders, consolidated_lines(raw, by_source), clients, roster, by_source),
+            lambda: sales_fact(orders, lines, clients, roster, by_source),
         )
-        return cls(date_dimension(orders), clients, employees, facts)
+        return cls(dates, clients, employees, facts)
 
     @classmethod
     def read(cls, spark: SparkSession, warehouse_folder: str) -> "Star":
         """Open a stored warehouse. The date dimension may call its key ``date_key``."""
-        star = cls(*map_concurrently(spark, lambda table: spark.read.parquet(table.parquet_path(warehouse_folder)), TABLES))
+        paths = [table.parquet_path(warehouse_folder) for table in TABLES]
+        star = cls(*map_concurrently(spark, lambda path: spark.read.parquet(path), paths))
         return star._replace(dates=resolve_aliases(star.dates, {"sk_date": ("date_key",)}))
 
     def write(self, warehouse_folder: str) -> None:
         """Overwrite the four Parquet tables of a warehouse."""
-        frames = self.tables()
-        spark = self.facts.sparkSession
-        map_concurrently(spark, lambda table: write_parquet(frames[table], table.parquet_path(warehouse_folder)), TABLES)
+        frames = {table.parquet_path(warehouse_folder): frame for table, frame in self.tables().items()}
+        map_concurrently(self.facts.sparkSession, lambda path: write_parquet(frames[path], path), frames)
 
     def tables(self) -> dict[Table, DataFrame]:
         """The four frames by table."""
@@ -99,7 +111,7 @@ class Star(NamedTuple):
         roles = {"title": "emp_title", "city": "emp_city", "country": "emp_country"}
         employees = self.employees.drop("source").withColumnsRenamed(roles)
         clients = self.clients.drop("source").withColumnRenamed("region", "client_region")
-        wide = self.facts
-        for dimension, key in ((self.dates, "sk_date"), (employees, "sk_employee"), (clients, "sk_client")):
-            wide = lookup(wide, dimension, [key])
+        # The date dimension has at most one row per calendar day, however many facts there are.
+        dated = lookup(self.facts, F.broadcast(self.dates), ["sk_date"])
+        wide = lookup(lookup(dated, employees, ["sk_employee"]), clients, ["sk_client"])
         return wide.fillna({"employee_name": UNKNOWN_EMPLOYEE}).withColumn("year_month", year_month("full_date"))
