@@ -44,6 +44,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_large(frame: DataFrame) -> DataFrame:
+    """:func:`materialize` for frames as long as a fact table: Parquet is far smaller and is read by column."""
+    path = work_folder(frame.sparkSession, "intermediate")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``action`` on all items at once, so that small Spark jobs do not leave the cluster idle.
 

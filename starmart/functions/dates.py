@@ -16,8 +16,8 @@ UNKNOWN_DATE_KEY = 19000101
 
 # Years 1678 to 2261. Anything outside is a placeholder such as 9999-12-31.
 YEAR_PATTERN = r"(167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
+ISO_PATTERN = rf"^{YEAR_PATTERN}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\z"
 
-_ISO = rf"^{YEAR_PATTERN}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\z"
 _MONTH_FIRST = rf"^(0?[1-9]|1[0-2])/(\d\d?)/{YEAR_PATTERN}\z"
 _DAY_FIRST = rf"^(\d\d?)/(\d\d?)/{YEAR_PATTERN}\z"
 
@@ -30,10 +30,10 @@ def parse_timestamp(name: str) -> Column:
     """
     written, value = F.col(name), strip_text(name)
     iso = (
-        F.when(written.rlike(_ISO), written)
+        F.when(written.rlike(ISO_PATTERN), written)
         .when(value.rlike(_MONTH_FIRST), F.regexp_replace(value, _MONTH_FIRST, "$3-$1-$2"))
         .when(value.rlike(_DAY_FIRST), F.regexp_replace(value, _DAY_FIRST, "$3-$2-$1"))
-        .when(value.rlike(_ISO), value)
+        .when(value.rlike(ISO_PATTERN), value)
     )
     return iso.try_cast("timestamp_ntz")
 

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.execution import materialize
+from starmart.execution import materialize, materialize_large
 from starmart.functions.measures import is_delivered
 from starmart.operators.columns import add_absent_columns, resolve_aliases
 from starmart.operators.joins import match
@@ -29,7 +29,7 @@ def predict_undelivered(orders: DataFrame, cutoff: datetime.date) -> DataFrame:
     Each category is replaced by the smoothed rate of undelivered orders for its value, which works for any
     number of customers or cities, and a logistic regression weighs those rates.
     """
-    examples = materialize(_examples(orders, cutoff))
+    examples = materialize_large(_examples(orders, cutoff))
     known, undelivered = examples.agg(F.count("label"), F.count_if(F.col("label") == 1)).first()
     base_rate = (undelivered + 1) / (known + 2)
     if undelivered in (0, known):

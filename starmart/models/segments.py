@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from starmart.execution import materialize
 
 SEGMENTS = 5
-CLIENTS_PER_PARTITION = 50_000
+CLIENTS_PER_PARTITION = 500_000
 
+_MIN_PARTITIONS = 8
 _SEED = 7
+_SEEDING_STEPS = 3
 _MAX_ITERATIONS = 100
 # Training stops when no centre moves further than this, in standard deviations.
 _TOLERANCE = 0.01
@@ -37,10 +39,11 @@ def segment_clients(patterns: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         (value - mean) / deviation if varies else F.lit(0.0)
         for value, (mean, deviation, varies) in zip(_features(), scales, strict=True)
     ]
-    partitions = count // CLIENTS_PER_PARTITION + 1
+    partitions = max(count // CLIENTS_PER_PARTITION, _MIN_PARTITIONS)
     laid_out = clients.repartition(partitions, "bk_customer_id").sortWithinPartitions("bk_customer_id")
     training = materialize(laid_out.withColumn("features", array_to_vector(F.array(*scaled))))
-    model = KMeans(k=segments, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE).fit(training)
+    k_means = KMeans(k=segments, seed=_SEED, initSteps=_SEEDING_STEPS, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+    model = k_means.fit(training)
 
     spend = [centre[-1] for centre in model.clusterCenters()]
     by_spend = F.lit(sorted(range(len(spend)), key=lambda cluster: -spend[cluster]))

@@ -8,7 +8,7 @@ and ``Tuesday, March 9th, 2021 at 2:05 PM`` alike, with built-in expressions onl
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import YEAR_PATTERN
+from starmart.functions.dates import ISO_PATTERN, YEAR_PATTERN
 from starmart.functions.text import empty_to_null, strip_text
 
 # Two-digit years below this lie in the 2000s and the others in the 1900s, as in POSIX.
@@ -46,19 +46,22 @@ def guess_timestamps(frame: DataFrame, text: str, timestamp: str, layout: str, d
     """Add the ``timestamp`` that the column ``text`` spells and the ``layout`` it was read in; null if it is no date.
 
     ``3/9/2021`` is read month first unless ``day_first`` is set. A time zone is ignored, which keeps the local
-    time that was written.
+    time that was written. Plain ISO values are only cast, and so cost next to nothing.
     """
-    spelled = F.regexp_replace(F.lower(strip_text(text)), _COMPACT_TIME, "$1 $2:$3:$4")
+    plain = F.col("_plain")
+    spelled = F.regexp_replace(F.lower(strip_text(F.when(~plain, F.col(text)))), _COMPACT_TIME, "$1 $2:$3:$4")
     date_part = F.regexp_replace("_spelled", f"{_CLOCK}|{_FILLER}", " ")
+    assembled = F.try_make_timestamp_ntz(*_date_numbers(F.col("_date")), *_clock_numbers("_clock"))
     return (
-        frame.withColumn("_spelled", F.regexp_replace(spelled, _COMPACT_DATE, "$1-$2-$3"))
+        frame.withColumn("_plain", F.col(text).rlike(ISO_PATTERN))
+        .withColumn("_spelled", F.regexp_replace(spelled, _COMPACT_DATE, "$1-$2-$3"))
         .withColumn("_clock", F.regexp_extract("_spelled", _CLOCK, 0))
         .withColumn("_fields", F.regexp_extract_all(date_part, F.lit(_FIELD), 0))
-        .withColumn(layout, _guess_layout(F.col("_fields"), day_first))
+        .withColumn(layout, F.when(plain, "year-month-day").otherwise(_guess_layout(F.col("_fields"), day_first)))
         .withColumn("_date", _arrange(F.col("_fields"), F.col(layout)))
-        .withColumn(timestamp, F.try_make_timestamp_ntz(*_date_numbers(F.col("_date")), *_clock_numbers("_clock")))
+        .withColumn(timestamp, F.when(plain, F.col(text).try_cast("timestamp_ntz")).otherwise(assembled))
         .withColumn(layout, F.when(F.col(timestamp).isNotNull(), F.col(layout)))
-        .drop("_spelled", "_clock", "_fields", "_date")
+        .drop("_plain", "_spelled", "_clock", "_fields", "_date")
     )
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.columns import quote_name
+
 
 def match(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null matching null. The key columns appear once."""
@@ -42,4 +44,4 @@ def never_broadcast(frame: DataFrame) -> DataFrame:
 
 def with_keys(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows in which none of the key columns is null."""
-    return frame.where(" AND ".join(f"{name} IS NOT NULL" for name in key))
+    return frame.where(" AND ".join(f"{quote_name(name)} IS NOT NULL" for name in key))

@@ -19,11 +19,3 @@ def top_k(frame: DataFrame, k: int, within: Sequence[str], order_by: Sequence[Co
 def keep_first(frame: DataFrame, key: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
     """The first whole row for each key. Null is a key value like any other."""
     return top_k(frame, 1, key, order_by, "_rank").drop("_rank")
-
-
-def sort_small(frame: DataFrame, *order_by: Column | str) -> DataFrame:
-    """Sort a result that the schema or the calendar bounds, such as one row per column or per month.
-
-    ``orderBy`` would compute the last stage twice, once only to sample it for range boundaries.
-    """
-    return frame.repartition(1).orderBy(*order_by)

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.execution import materialize
+from starmart.execution import materialize, materialize_large
 from starmart.operators.joins import match
 
 # The low bits of monotonically_increasing_id() count the rows of a partition from 0.
@@ -31,7 +31,7 @@ def number_rows(frame: DataFrame, name: str, order_by: Sequence[Column | str], s
 
     Only one count per partition is collected.
     """
-    slices = materialize(
+    slices = materialize_large(
         frame.orderBy(*order_by).withColumns({"_slice": F.spark_partition_id(), name: position_in_partition()})
     )
     sizes = dict(slices.groupBy("_slice").count().collect())

@@ -44,13 +44,14 @@ class Zones:
 
 @dataclass(frozen=True)
 class WarehouseBuild:
-    """A build's settings. ``priority`` is as for :class:`RawZone`, and ``by_source`` as for :meth:`Star.build`."""
+    """A build's settings. ``priority`` is as for :class:`RawZone`, and the two switches as for :meth:`Star.build`."""
 
     spark: SparkSession
     zones: Zones
     sources: Sequence[SourceSystem] = ()
     priority: Sequence[str] = ()
     by_source: bool = False
+    guess_dates: bool = False
 
     def run(self, start: str = PHASES[0], stop: str = PHASES[-1]) -> DataFrame:
         """Run the phases from ``start`` through ``stop`` and return the last one's report.
@@ -89,7 +90,7 @@ class WarehouseBuild:
         raw = self.raw_zone()
         if not raw.names:
             raise FileNotFoundError(f"{self.zones.raw} holds no dataset")
-        return transform(raw, self.zones.staging, self.by_source)
+        return transform(raw, self.zones.staging, self.by_source, self.guess_dates)
 
     def load(self) -> DataFrame:
         """Loading only some tables would mix the surrogate keys of two builds, so all four must be staged."""

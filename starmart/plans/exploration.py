@@ -28,7 +28,7 @@ def explore(raw: RawZone, profile_folder: str) -> DataFrame:
     datasets = raw.first_available(ORDERS.table, ORDER_LINES.table, CUSTOMERS.table, PRODUCTS.table)
     if not datasets:
         raise FileNotFoundError("the raw zone has no orders, lines, customers or products to explore")
-    tables = with_inferred_types(datasets)
+    tables = with_inferred_types(raw, datasets)
     quartiles = exact_quartiles(tables)
     reports: Reports = {
         "numeric_statistics": partial(numeric.describe_numeric, tables, quartiles),

@@ -87,7 +87,8 @@ def _extract(
             log.info("source %s has no table %s", source.name, wanted)
             return Extraction(source.name, wanted, NOT_FOUND)
         try:
-            write_csv(source.read(spark, table), _path(raw_folder, dataset))
+            delivered = source.read(spark, table)
+            write_csv(delivered.rows, _path(raw_folder, dataset), declare_schema=delivered.has_types)
         except READ_ERRORS as error:
             log.warning("could not extract %s from %s: %s", table, source.name, describe(error))
             return Extraction(source.name, wanted, FAILED, table, error=describe(error))

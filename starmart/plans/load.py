@@ -13,7 +13,6 @@ from starmart.operators.columns import union_all
 from starmart.plans.ddl import create_table_statement
 from starmart.sources import storage
 from starmart.sources.csv_files import read_csv, write_csv
-from starmart.sources.datasets import write_parquet
 from starmart.warehouse.star import TABLES, Table
 
 SCHEMA_FILE = "schema.sql"
@@ -46,7 +45,7 @@ def load(
     run_concurrently(
         spark,
         *(partial(write_csv, frame, table.csv_path(warehouse_folder)) for table, frame in staged.items()),
-        *(partial(write_parquet, frame, table.parquet_path(warehouse_folder)) for table, frame in staged.items()),
+        *(partial(table.store, frame, warehouse_folder) for table, frame in staged.items()),
     )
     if staged:
         statements = [create_table_statement(table, frame.schema) for table, frame in staged.items()]

@@ -1,5 +1,8 @@
 """Publishing the warehouse as SQL tables with declared column types and checked primary keys."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +26,15 @@ def publish(star: Star, folder: str, database: str | None = None) -> DataFrame:
     replaced if one is broken.
     """
     spark, frames = star.facts.sparkSession, star.tables()
+    names = {table: ".".join(quote_name(part) for part in (database, table.name) if part) for table in TABLES}
     map_concurrently(spark, lambda table: _check_primary_key(table, frames[table]), TABLES)
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)}")
-    return union_all(map_concurrently(spark, lambda table: _publish(table, frames[table], folder, database), TABLES))
+    for name in names.values():
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise FileExistsError(f"{name} was not published by this job, and dropping it could delete its data")
+    reports = map_concurrently(spark, lambda table: _publish(table, frames[table], names[table], folder), TABLES)
+    return union_all(reports)
 
 
 def _check_primary_key(table: Table, rows: DataFrame) -> None:
@@ -35,19 +43,19 @@ def _check_primary_key(table: Table, rows: DataFrame) -> None:
         raise PrimaryKeyError(f"{table.name}.{key} has {broken} null or repeated values")
 
 
-def _publish(table: Table, rows: DataFrame, folder: str, database: str | None) -> DataFrame:
+def _publish(table: Table, rows: DataFrame, name: str, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    name = ".".join(quote_name(part) for part in (database, table.name) if part)
     columns = ", ".join(f"{quote_name(field.name)} {sql_type(field.dataType)}" for field in rows.schema)
     location = f"{folder}/tables/{table.name}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {{location}}", location=location)
 
-    lengths = [F.length(name) for name, kind in rows.dtypes if kind == "string"]
-    too_long = F.greatest(F.lit(0), F.lit(0), *lengths) > MAX_TEXT_LENGTH
+    texts = [column for column, kind in rows.dtypes if kind == "string"]
+    too_long = reduce(or_, (F.length(text) > MAX_TEXT_LENGTH for text in texts), F.lit(False)).eqNullSafe(True)
     rows.where(~too_long).write.insertInto(name, overwrite=True)
     rejected = write_parquet(rows.where(too_long), f"{folder}/rejected/{table.name}")
-    return spark.table(name).agg(F.count("*").alias("published_rows")).select(
+    published = spark.table(name).agg(F.count("*").alias("published_rows"))
+    return published.select(
         F.lit(table.name).alias("table_name"),
         F.lit(table.primary_key).alias("primary_key"),
         "published_rows",

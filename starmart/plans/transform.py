@@ -11,12 +11,12 @@ from starmart.sources.raw_zone import RawZone
 from starmart.warehouse.star import FACT_SALES, TABLES, Star, Table
 
 
-def transform(raw: RawZone, staging_folder: str, by_source: bool = False) -> DataFrame:
+def transform(raw: RawZone, staging_folder: str, by_source: bool = False, guess_dates: bool = False) -> DataFrame:
     """Overwrite the four staging datasets, and describe each as written: its rows, key range and revenue.
 
     A table that no source delivered counts as empty, and the outputs keep their schemas regardless.
     """
-    frames = Star.build(raw, by_source).tables()
+    frames = Star.build(raw, by_source, guess_dates).tables()
 
     def stage(table: Table) -> DataFrame:
         staged = write_parquet(frames[table], table.staging_path(staging_folder))

@@ -1,10 +1,11 @@
 """Working out the types of columns that arrived as text."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StructField
 
 from starmart.operators.columns import cast_columns, quote_name
-from starmart.profiling.per_column import Tables, data_fields, summarize_columns
+from starmart.profiling.per_column import Tables, summarize_columns
+from starmart.sources.raw_zone import RawZone
 
 _INTEGER = "-?(0|[1-9][0-9]*)"
 _FLOAT = rf"{_INTEGER}(\.[0-9]+)?([eE][-+]?[0-9]+)?"
@@ -20,20 +21,16 @@ def infer_column_types(tables: Tables) -> DataFrame:
     return _examine_fields(tables).drop("longest")
 
 
-def with_inferred_types(tables: Tables) -> dict[str, DataFrame]:
-    """The tables with numbers cast as such in those that hold nothing but text, as CSV without a schema does."""
-    untyped = {
-        table: frame
-        for table, frame in tables.items()
-        if all(isinstance(field.dataType, StringType) for field in data_fields(frame))
-    }
-    types: dict[str, dict[str, str]] = {table: {} for table in tables}
+def with_inferred_types(raw: RawZone, tables: Tables) -> dict[str, DataFrame]:
+    """The given datasets of a zone, with numbers cast as such in those that came without types."""
+    untyped = {name: frame for name, frame in tables.items() if not raw.open(name).has_types}
+    types: dict[str, dict[str, str]] = {name: {} for name in tables}
     for found in _examine_fields(untyped).collect() if untyped else []:
         if found.inferred_type == "integer":
             types[found.table_name][found.column_name] = _integer_type(found.longest)
         elif found.inferred_type == "float":
             types[found.table_name][found.column_name] = "double"
-    return {table: cast_columns(frame, types[table]) for table, frame in tables.items()}
+    return {name: cast_columns(frame, types[name]) for name, frame in tables.items()}
 
 
 def _integer_type(digits: int) -> str:

@@ -6,7 +6,6 @@ from pyspark.sql.types import StringType, StructField
 
 from starmart.functions.measures import percent
 from starmart.operators.columns import quote_name
-from starmart.operators.ranking import sort_small
 from starmart.profiling.per_column import Tables, number_sql, summarize_columns
 
 
@@ -25,4 +24,4 @@ def missing_values(counts: DataFrame) -> DataFrame:
     """The columns of :func:`count_missing` that miss any value, with the share missing, worst first per table."""
     share = percent(F.col("missing_count"), F.col("row_count")).alias("missing_pct")
     incomplete = counts.where("missing_count > 0").select("table_name", "column_name", "missing_count", share)
-    return sort_small(incomplete, "table_name", F.desc("missing_pct"), "column_name")
+    return incomplete.orderBy("table_name", F.desc("missing_pct"), "column_name")

@@ -11,21 +11,17 @@ from starmart.warehouse.consolidation import conform, stack
 from starmart.warehouse.entities import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, Entity
 
 
-def _datasets(spark: SparkSession, raw_folder: str, *entities: Entity) -> Tables:
-    tables = [entity.table for entity in entities]
-    datasets = RawZone.at(spark, raw_folder).datasets(*tables)
+def _datasets(spark: SparkSession, raw_folder: str, *entities: Entity, typed: bool = False) -> Tables:
+    raw, tables = RawZone.at(spark, raw_folder), [entity.table for entity in entities]
+    datasets = raw.datasets(*tables)
     if not datasets:
         raise FileNotFoundError(f"{raw_folder} has no readable dataset of {', '.join(tables)}")
-    return datasets
-
-
-def _typed_datasets(spark: SparkSession, raw_folder: str, *entities: Entity) -> Tables:
-    return with_inferred_types(_datasets(spark, raw_folder, *entities))
+    return with_inferred_types(raw, datasets) if typed else datasets
 
 
 def describe_numeric(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Count, mean, exact median, standard deviation and range of the numbers in orders, lines and products."""
-    tables = _typed_datasets(spark, raw_folder, ORDERS, ORDER_LINES, PRODUCTS)
+    tables = _datasets(spark, raw_folder, ORDERS, ORDER_LINES, PRODUCTS, typed=True)
     return numeric.describe_numeric(tables, exact_quartiles(tables))
 
 
@@ -42,20 +38,20 @@ def missing_values(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def iqr_outliers(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The values outside the exact interquartile fences, per numeric column of lines and products."""
-    tables = _typed_datasets(spark, raw_folder, ORDER_LINES, PRODUCTS)
+    tables = _datasets(spark, raw_folder, ORDER_LINES, PRODUCTS, typed=True)
     return numeric.iqr_outliers(tables, exact_quartiles(tables))
 
 
 def approx_iqr_outliers(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Estimated quartiles, and the exact number of values outside their fences, for orders and lines."""
-    tables = _typed_datasets(spark, raw_folder, ORDERS, ORDER_LINES)
+    tables = _datasets(spark, raw_folder, ORDERS, ORDER_LINES, typed=True)
     screened = numeric.count_outliers(tables, approximate_quartiles(tables))
     return screened.where("value_count > 0").drop("min_outlier", "max_outlier")
 
 
 def correlation_matrix(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The Pearson correlation of every pair of numeric columns of the order lines."""
-    return correlation.correlation_matrix(_typed_datasets(spark, raw_folder, ORDER_LINES))
+    return correlation.correlation_matrix(_datasets(spark, raw_folder, ORDER_LINES, typed=True))
 
 
 def orders_per_customer(spark: SparkSession, raw_folder: str) -> DataFrame:

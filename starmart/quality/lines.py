@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.execution import materialize
+from starmart.execution import materialize_large
 from starmart.functions.measures import exact_total
 from starmart.operators.aggregates import sums
 from starmart.operators.joins import lookup, never_broadcast, with_keys
@@ -44,7 +44,7 @@ def outlier_lines(lines: DataFrame) -> DataFrame:
     """One row per line and measure, quantity or unit price, that lies outside its own product's exact fences."""
     identity, measures = ["source", "row_no", "orderid", "productid"], ["quantity", "unit_price"]
     as_values = [F.col(name).cast("decimal(19,4)") for name in measures]
-    measured = materialize(with_keys(lines, ["productid"]).select(*identity, *as_values))
+    measured = materialize_large(with_keys(lines, ["productid"]).select(*identity, *as_values))
 
     values = measured.unpivot("productid", measures, "measure", "value").where("value IS NOT NULL")
     quartiles = exact_quantiles(values.groupBy(*values.columns).count(), ["productid", "measure"], {"q1": 25, "q3": 75})

@@ -8,7 +8,6 @@ from starmart.functions.dates import calendar_parts, month_index, month_start, p
 from starmart.functions.measures import NOT_DELIVERED, is_delivered, percent
 from starmart.operators.aggregates import subtotals, sums
 from starmart.operators.grids import densify, expand, fill_gaps, full_range
-from starmart.operators.ranking import sort_small
 from starmart.reports.sales import UNKNOWN_CLIENT, Period, Sales, period_totals, totals
 
 _EMPTY_MONTH = {"delivery_status": NOT_DELIVERED, "orders": 0}
@@ -60,7 +59,7 @@ def delivery_timeline(sales: Sales) -> DataFrame:
     monthly = _monthly_orders(sales, None)
     timeline = densify(full_range(monthly, "month_index"), monthly, ["month_index"], _EMPTY_MONTH)
     label = year_month(month_start(F.col("month_index"))).alias("year_month")
-    return sort_small(timeline.select(label, "delivery_status", "orders"), "year_month", "delivery_status")
+    return timeline.select(label, "delivery_status", "orders").orderBy("year_month", "delivery_status")
 
 
 def delivery_timeline_by_year(sales: Sales, year: int | None = None) -> DataFrame:
@@ -71,7 +70,7 @@ def delivery_timeline_by_year(sales: Sales, year: int | None = None) -> DataFram
     timeline = densify(months, monthly, ["month_index"], _EMPTY_MONTH)
     named = timeline.withColumns(calendar_parts(month_start(F.col("month_index"))))
     key = ("year", "month", "month_name", "delivery_status")
-    return sort_small(named.select(*key, "orders"), *key)
+    return named.select(*key, "orders").orderBy(*key)
 
 
 def _monthly_orders(sales: Sales, year: int | None) -> DataFrame:

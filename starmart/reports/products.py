@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.execution import materialize
+from starmart.execution import materialize_large
 from starmart.functions.measures import exact_total, percent
 from starmart.functions.text import normalize_key
 from starmart.operators.aggregates import overall, sums
@@ -18,7 +18,7 @@ def products_bought_together(lines: DataFrame, orders: DataFrame, min_orders: in
     """Pairs of products that share at least ``min_orders`` known orders, and their lift over chance."""
     ordered = lines.select("orderid", "productid").dropna().distinct()
     known = lookup(ordered, never_broadcast(orders.select("orderid").distinct()), ["orderid"], "inner")
-    contents = materialize(known.toDF("basket", "item"))
+    contents = materialize_large(known.toDF("basket", "item"))
     baskets = overall(contents, F.count_distinct("basket")).cast("double")
     return frequent_pairs(contents, min_orders).select(
         F.col("item_a").alias("product_a"),

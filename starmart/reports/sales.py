@@ -11,7 +11,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.execution import materialize, run_concurrently
+from starmart.execution import materialize_large, run_concurrently
 from starmart.functions.dates import UNKNOWN_DATE, date_key
 from starmart.functions.measures import exact_total, is_delivered
 from starmart.operators.aggregates import sums
@@ -91,7 +91,7 @@ class WarehouseSales(Sales):
         header = ("source", "bk_order_id", "client", "employee", "sk_date", "delivery_status")
         orders = facts.groupBy(*(name for name in header if name in facts.columns)).agg(*_line_totals())
         orders = lookup(orders, star.dates.select("sk_date", F.col("full_date").cast("date")), ["sk_date"])
-        self._order_rows = materialize(orders) if shared else orders
+        self._order_rows = materialize_large(orders) if shared else orders
 
     def _orders(self, with_amounts: bool) -> DataFrame:
         return self._order_rows

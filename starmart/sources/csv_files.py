@@ -52,16 +52,17 @@ def _field_sql(field: StructField) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read a CSV file or folder with ``schema``, by default that of :func:`csv_schema`."""
-    return spark.read.options(**READ_OPTIONS).schema(schema or csv_schema(spark, path)).csv(path)
+    """Read a CSV file or folder with ``schema``, or else with the one it declares, or else as text."""
+    schema = schema or declared_schema(spark, path) or text_schema(spark, path)
+    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
 
 
-def csv_schema(spark: SparkSession, path: str) -> StructType:
-    """The schema that a dataset declares or, if it declares none, its :func:`text_schema`."""
+def declared_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The schema that :func:`write_csv` left beside the data, if there is one."""
     declaration = f"{path}/{SCHEMA_FILE}"
-    if storage.is_folder(spark, path) and storage.exists(spark, declaration):
-        return StructType.fromJson(json.loads(storage.read_text(spark, declaration)))
-    return text_schema(spark, path)
+    if not (storage.is_folder(spark, path) and storage.exists(spark, declaration)):
+        return None
+    return StructType.fromJson(json.loads(storage.read_text(spark, declaration)))
 
 
 def text_schema(spark: SparkSession, path: str) -> StructType:

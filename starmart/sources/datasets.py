@@ -1,14 +1,15 @@
 """One stored table, as a file or a folder of Parquet or CSV files."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.execution import small_table
+from starmart.operators.columns import cast_columns
 from starmart.operators.running import ROW_BITS, position_in_partition
 from starmart.sources import storage
-from starmart.sources.csv_files import READ_OPTIONS, read_csv
+from starmart.sources.csv_files import READ_OPTIONS, declared_schema, read_csv
 
 ROW_NO = "row_no"
 
@@ -24,18 +25,21 @@ def write_parquet(frame: DataFrame, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dataset:
-    """A table's rows, and where and in which format they are stored, if they are."""
+    """A table's rows, and where and in which format they are stored. Bare CSV has no types, only text."""
 
     rows: DataFrame
     path: str | None = None
     file_format: str | None = None
+    has_types: bool = True
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Dataset":
         """Open the file or folder, telling its format from its extension or from those of its files."""
-        if _holds_csv(spark, path):
-            return cls(read_csv(spark, path), path, "csv")
-        return cls(spark.read.parquet(path), path, "parquet")
+        if not _holds_csv(spark, path):
+            return cls(spark.read.parquet(path), path, "parquet")
+        declared = declared_schema(spark, path)
+        rows = cast_columns(read_csv(spark, path, declared), {ROW_NO: "bigint"})
+        return cls(rows, path, "csv", has_types=declared is not None)
 
     def in_order(self) -> DataFrame:
         """The rows with a ``row_no`` that rises in extract order: their own, or else by file name and line."""
@@ -65,7 +69,7 @@ class Dataset:
             reader = reader.options(**READ_OPTIONS)
         # A file stream wants a folder or a pattern, so a single file is named by a pattern that only it matches.
         pattern = self.path if storage.is_folder(spark, self.path) else f"{self.path[:-1]}[{self.path[-1]}]"
-        return Dataset(reader.load(pattern), self.path, self.file_format)
+        return replace(self, rows=reader.load(pattern))
 
 
 def _holds_csv(spark: SparkSession, path: str) -> bool:

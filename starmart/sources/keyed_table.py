@@ -74,7 +74,7 @@ class KeyedTable:
 
     def commit(self, rows: DataFrame, version: int) -> DataFrame:
         """Upsert rows, at most one per key, as the next version or again as the newest. Returns them as stored."""
-        if version < self.next_version() - 1:
+        if any(part[:2] > (version, _CHANGES) for part in self._parts()):
             raise ValueError(f"version {version} of {self.folder} already has successors")
         self._fold_changes(before=version)
         return self._write(rows, version, _CHANGES).drop("_version")

@@ -2,13 +2,14 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import closing
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
 
 from starmart.sources import storage
-from starmart.sources.datasets import ROW_NO
+from starmart.sources.datasets import ROW_NO, Dataset
 from starmart.sources.errors import UnreadableDatasetError
 from starmart.sources.raw_zone import RawZone, dataset_name, source_of, table_of
 
@@ -25,7 +26,7 @@ class SourceSystem(Protocol):
     def table_names(self, spark: SparkSession) -> list[str]:
         """The tables in the system's own catalog. Raises if the system cannot be reached."""
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
+    def read(self, spark: SparkSession, table: str) -> Dataset:
         """Every row and column of a table."""
 
 
@@ -47,8 +48,9 @@ class ExportFolder:
         own = (name for name in RawZone.at(spark, self.folder).names if source_of(name) == self.name)
         return [table_of(name).replace("_", " ") for name in own]
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return RawZone.at(spark, self.folder).open(dataset_name(self.name, table)).in_order()
+    def read(self, spark: SparkSession, table: str) -> Dataset:
+        export = RawZone.at(spark, self.folder).open(dataset_name(self.name, table))
+        return replace(export, rows=export.in_order())
 
 
 @dataclass(frozen=True)
@@ -70,22 +72,22 @@ class Database:
             found = connection.getMetaData().getTables(connection.getCatalog(), self.schema, "%", None)
             return [name for name, kind in _rows(found, "TABLE_NAME", "TABLE_TYPE") if kind in ("TABLE", "BASE TABLE")]
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
+    def read(self, spark: SparkSession, table: str) -> Dataset:
         with closing(self._connect(spark)) as connection:
             qualified = ".".join(_quote(connection, part) for part in (self.schema, table) if part)
             key = self._split_column(connection, table)
             ranges = self._ranges(connection, qualified, _quote(connection, key)) if key else None
         options = {"fetchsize": _FETCH_ROWS, "preferTimestampNTZ": "true", **self.properties}
         rows = spark.read.jdbc(self.url, qualified, predicates=ranges, properties=options)
-        return rows.coalesce(self.max_connections)
+        return Dataset(rows.coalesce(self.max_connections))
 
-    def _connect(self, spark: SparkSession):
+    def _connect(self, spark: SparkSession) -> JavaObject:
         settings = spark._jvm.java.util.Properties()
         for name, value in self.properties.items():
             settings.setProperty(name, value)
         return spark._jvm.java.sql.DriverManager.getConnection(self.url, settings)
 
-    def _split_column(self, connection, table: str) -> str | None:
+    def _split_column(self, connection: JavaObject, table: str) -> str | None:
         """An integer column to divide the table by, preferring one whose values do not repeat."""
         catalog = connection.getMetaData()
         described = _rows(catalog.getColumns(None, self.schema, table, "%"), "TABLE_NAME", "COLUMN_NAME", "DATA_TYPE")
@@ -93,7 +95,7 @@ class Database:
         primary = [name for (name,) in _rows(catalog.getPrimaryKeys(None, self.schema, table), "COLUMN_NAME")]
         return next((name for name in (ROW_NO, *primary, *integers) if name in integers), None)
 
-    def _ranges(self, connection, table: str, key: str) -> list[str] | None:
+    def _ranges(self, connection: JavaObject, table: str, key: str) -> list[str] | None:
         """Conditions that cover every row exactly once, null keys and rows added meanwhile included."""
         cuts = list(self._cuts(connection, table, key, f"{key} IS NOT NULL"))
         if not cuts:
@@ -101,7 +103,7 @@ class Database:
         between = [f"{key} > {low} AND {key} <= {high}" for low, high in zip(cuts, cuts[1:], strict=False)]
         return [f"{key} <= {cuts[0]}", *between, f"{key} > {cuts[-1]}", f"{key} IS NULL"]
 
-    def _cuts(self, connection, table: str, key: str, condition: str) -> Iterator[int]:
+    def _cuts(self, connection: JavaObject, table: str, key: str, condition: str) -> Iterator[int]:
         """Halve a range of keys until it has few enough rows. Ranges of equal width would fail on clustered ids."""
         with closing(connection.createStatement()) as statement:
             found = statement.executeQuery(f"SELECT COUNT(*), MIN({key}), MAX({key}) FROM {table} WHERE {condition}")
@@ -113,12 +115,12 @@ class Database:
             yield from self._cuts(connection, table, key, f"{key} BETWEEN {middle + 1} AND {high}")
 
 
-def _quote(connection, name: str) -> str:
+def _quote(connection: JavaObject, name: str) -> str:
     mark = connection.getMetaData().getIdentifierQuoteString().strip()
     return mark + name.replace(mark, mark * 2) + mark
 
 
-def _rows(result_set, *columns: str | int) -> list[tuple[str, ...]]:
+def _rows(result_set: JavaObject, *columns: str | int) -> list[tuple[str, ...]]:
     """The chosen columns of a short JDBC result, as text."""
     rows = []
     with closing(result_set):

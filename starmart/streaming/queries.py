@@ -5,7 +5,7 @@ A table starts empty, unless it is given the ``table_folder`` of an earlier run;
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.execution import materialize, work_folder
+from starmart.execution import materialize_large, work_folder
 from starmart.sources.raw_zone import RawZone
 from starmart.streaming.orders import LiveDailyDelivery, LiveOrders
 from starmart.streaming.sales import LiveFacts, LiveMonthlyRevenue
@@ -34,5 +34,5 @@ def stream_fact_sales(spark: SparkSession, raw_folder: str) -> DataFrame:
 def stream_monthly_revenue(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Monthly revenue, kept current while order lines arrive repeated and late."""
     raw = RawZone.at(spark, raw_folder)
-    orders = materialize(consolidated_orders(raw).select("orderid", "order_ts"))
+    orders = materialize_large(consolidated_orders(raw).select("orderid", "order_ts"))
     return LiveMonthlyRevenue(spark, work_folder(spark, "live-revenue"), orders).catch_up(raw)

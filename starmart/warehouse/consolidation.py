@@ -16,6 +16,7 @@ from starmart.operators.columns import (
     resolve_aliases,
     union_aligned,
 )
+from starmart.operators.date_guessing import guess_timestamps
 from starmart.operators.ranking import keep_first
 from starmart.sources.datasets import ROW_NO
 from starmart.sources.raw_zone import RawZone
@@ -28,6 +29,9 @@ ORIGIN = ("source", *ROW_ORDER)
 ORDER_COLUMNS = ("source", ROW_NO, "orderid", "customerid", "employeeid", "order_ts", "delivery_status")
 LINE_COLUMNS = ("source", ROW_NO, "orderid", "productid", "quantity", "unit_price", "discount", "total_amount")
 
+# An extract may have a column called source of its own.
+_MAKE_ROOM_FOR_ORIGIN = {"own_source": ("source",)}
+
 log = logging.getLogger(__name__)
 
 
@@ -40,7 +44,7 @@ def stack(raw: RawZone, entity: Entity) -> DataFrame:
     """All rows of all sources under common column names and types, with their origin. Values are unchanged."""
     aligned = []
     for source, extract in raw.extracts(entity.table).items():
-        named = resolve_aliases(normalize_columns(extract, keep=[ROW_NO]), entity.aliases)
+        named = resolve_aliases(normalize_columns(extract, keep=[ROW_NO]), {**entity.aliases, **_MAKE_ROOM_FOR_ORIGIN})
         typed = cast_columns(named, {**entity.types, ROW_NO: "bigint"})
         aligned.append(typed.withColumns({"source": F.lit(source), "source_rank": F.lit(raw.sources.index(source))}))
     if not aligned:
@@ -94,9 +98,10 @@ def with_line_amount(lines: DataFrame) -> DataFrame:
     return lines.withColumnRenamed("unitprice", "unit_price").withColumn("total_amount", amount)
 
 
-def consolidated_orders(raw: RawZone, by_source: bool = False) -> DataFrame:
-    """One row per order, with its timestamp and delivery status."""
-    return with_order_state(consolidate(raw, ORDERS, by_source))
+def consolidated_orders(raw: RawZone, by_source: bool = False, guess_dates: bool = False) -> DataFrame:
+    """One row per order, with its timestamp and delivery status. ``guess_dates`` accepts dates of any format."""
+    orders = with_order_state(consolidate(raw, ORDERS, by_source))
+    return guess_timestamps(orders, "orderdate", "order_ts", "date_layout") if guess_dates else orders
 
 
 def consolidated_lines(raw: RawZone, by_source: bool = False) -> DataFrame:

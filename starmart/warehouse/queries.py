@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.dates import date_key
-from starmart.operators.columns import add_absent_columns
+from starmart.operators.columns import add_absent_columns, column
 from starmart.operators.date_guessing import guess_timestamps
 from starmart.operators.joins import lookup, with_keys
 from starmart.sources.raw_zone import RawZone
@@ -46,7 +46,7 @@ def union_customer_sources(spark: SparkSession, raw_folder: str) -> DataFrame:
     customers = stack(RawZone.at(spark, raw_folder), CUSTOMERS)
     leading = [name for name in _LEADING_CUSTOMER_COLUMNS if name in customers.columns]
     others = [name for name in customers.columns if name not in (*ORIGIN, *leading)]
-    return customers.select("source", "row_no", *leading, *others)
+    return customers.select("source", "row_no", *leading, *map(column, others))
 
 
 def parse_order_dates(spark: SparkSession, raw_folder: str) -> DataFrame:

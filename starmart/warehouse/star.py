@@ -23,11 +23,12 @@ UNKNOWN_EMPLOYEE = "Unknown Employee"
 
 @dataclass(frozen=True)
 class Table:
-    """A warehouse table's name, its name in the staging zone and its primary key."""
+    """A warehouse table's name, its name in the staging zone, its primary key, and how its files are sorted."""
 
     name: str
     staging_name: str
     primary_key: str
+    sorted_by: str | None = None
 
     def staging_path(self, staging_folder: str) -> str:
         return f"{staging_folder}/{self.staging_name}.parquet"
@@ -38,11 +39,16 @@ class Table:
     def csv_path(self, warehouse_folder: str) -> str:
         return f"{warehouse_folder}/{self.name}.csv"
 
+    def store(self, rows: DataFrame, warehouse_folder: str) -> None:
+        """Overwrite the Parquet table. Sorting within files needs no shuffle and lets range filters skip pages."""
+        arranged = rows.sortWithinPartitions(self.sorted_by, self.primary_key) if self.sorted_by else rows
+        write_parquet(arranged, self.parquet_path(warehouse_folder))
+
 
 DIM_DATE = Table("DimDate", "cleaned_date", "sk_date")
 DIM_CLIENT = Table("DimClient", "cleaned_clients", "sk_client")
 DIM_EMPLOYEE = Table("DimEmployee", "cleaned_employees", "sk_employee")
-FACT_SALES = Table("FactSales", "cleaned_sales", "fact_id")
+FACT_SALES = Table("FactSales", "cleaned_sales", "fact_id", sorted_by="sk_date")
 TABLES = (DIM_DATE, DIM_CLIENT, DIM_EMPLOYEE, FACT_SALES)
 
 
@@ -55,11 +61,11 @@ def clients_and_roster(raw: RawZone, by_source: bool = False) -> list[DataFrame]
     )
 
 
-def fact_inputs(raw: RawZone, by_source: bool = False) -> list[DataFrame]:
+def fact_inputs(raw: RawZone, by_source: bool = False, guess_dates: bool = False) -> list[DataFrame]:
     """Consolidated orders and lines, the client dimension and the employee roster."""
     orders, lines, dimensions = run_concurrently(
         raw.spark,
-        lambda: consolidated_orders(raw, by_source),
+        lambda: consolidated_orders(raw, by_source, guess_dates),
         lambda: consolidated_lines(raw, by_source),
         lambda: clients_and_roster(raw, by_source),
     )
@@ -75,13 +81,14 @@ class Star(NamedTuple):
     facts: DataFrame
 
     @classmethod
-    def build(cls, raw: RawZone, by_source: bool = False) -> "Star":
+    def build(cls, raw: RawZone, by_source: bool = False, guess_dates: bool = False) -> "Star":
         """Model a raw zone.
 
         By default equal ids in two sources are one order, customer or employee. With ``by_source`` every key
-        is valid only within its source, and clients, employees and facts get a ``source`` column.
+        is valid only within its source, and clients, employees and facts get a ``source`` column. With
+        ``guess_dates`` order dates may have any format, not only the known ones.
         """
-        orders, lines, clients, roster = fact_inputs(raw, by_source)
+        orders, lines, clients, roster = fact_inputs(raw, by_source, guess_dates)
         dates, employees, facts = run_concurrently(
             raw.spark,
             lambda: date_dimension(orders),
@@ -99,8 +106,8 @@ class Star(NamedTuple):
 
     def write(self, warehouse_folder: str) -> None:
         """Overwrite the four Parquet tables of a warehouse."""
-        frames = {table.parquet_path(warehouse_folder): frame for table, frame in self.tables().items()}
-        map_concurrently(self.facts.sparkSession, lambda path: write_parquet(frames[path], path), frames)
+        frames = self.tables()
+        map_concurrently(self.facts.sparkSession, lambda table: table.store(frames[table], warehouse_folder), TABLES)
 
     def tables(self) -> dict[Table, DataFrame]:
         """The four frames by table."""
@@ -113,5 +120,8 @@ class Star(NamedTuple):
         clients = self.clients.drop("source").withColumnRenamed("region", "client_region")
         # The date dimension has at most one row per calendar day, however many facts there are.
         dated = lookup(self.facts, F.broadcast(self.dates), ["sk_date"])
-        wide = lookup(lookup(dated, employees, ["sk_employee"]), clients, ["sk_client"])
-        return wide.fillna({"employee_name": UNKNOWN_EMPLOYEE}).withColumn("year_month", year_month("full_date"))
+        # Employees come last, so that no shuffle carries a territory list for every fact.
+        wide = lookup(lookup(dated, clients, ["sk_client"]), employees, ["sk_employee"])
+        columns = dict.fromkeys([*dated.columns, *employees.columns, *clients.columns])
+        named = wide.fillna({"employee_name": UNKNOWN_EMPLOYEE})
+        return named.select(*columns, year_month("full_date").alias("year_month"))

@@ -155,6 +155,14 @@ def test_a_broken_primary_key_publishes_nothing(star, tmp_path, key):
     assert not list(tmp_path.iterdir())
 
 
+def test_publishing_never_drops_a_table_that_owns_its_data(spark, star, tmp_path):
+    spark.sql("CREATE DATABASE occupied")
+    spark.range(5).write.saveAsTable("occupied.FactSales")
+    with pytest.raises(FileExistsError):
+        publish(star, str(tmp_path), "occupied")
+    assert spark.table("occupied.FactSales").count() == 5
+
+
 def test_the_date_key_may_have_its_other_name(spark, star, tmp_path):
     star._replace(dates=star.dates.withColumnRenamed("sk_date", "date_key")).write(str(tmp_path))
     assert Star.read(spark, str(tmp_path)).dates.columns == star.dates.columns

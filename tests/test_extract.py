@@ -60,6 +60,6 @@ def test_an_unreachable_source_is_reported_and_skipped(spark, url, tmp_path):
 
 
 def test_parallel_reads_stay_small_on_clustered_ids_and_lose_no_row(spark, url):
-    orders = Database("shop", url, schema="APP", rows_per_task=10).read(spark, "ORDERS")
+    orders = Database("shop", url, schema="APP", rows_per_task=10).read(spark, "ORDERS").rows
     assert_same_rows(rows_of(orders), [(number,) for number in CLUSTERED_IDS])
     assert max(count for _, count in orders.groupBy(F.spark_partition_id()).count().collect()) <= 10

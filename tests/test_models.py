@@ -1,5 +1,6 @@
 """The models' accuracy on held-out data, and that they learn only from the past."""
 
+import random
 from collections import Counter
 from datetime import date
 
@@ -19,6 +20,8 @@ from starmart.sources.raw_zone import RawZone
 from starmart.warehouse.consolidation import consolidated_orders
 from tests.samples import line, zone_of
 
+PATTERNS_SCHEMA = "bk_customer_id string, recency_days int, orders int, revenue int"
+
 
 def test_segments_are_compact_and_do_not_depend_on_row_order(spark, medium_zone):
     result = queries.segment_clients(spark, medium_zone)
@@ -35,10 +38,22 @@ def test_segments_are_compact_and_do_not_depend_on_row_order(spark, medium_zone)
     assert sorted(segment_clients(result.repartition(5, "orders")).collect()) == sorted(rows)
 
 
+def test_planted_segments_are_recovered(spark):
+    rng = random.Random(6)
+    kinds = [(5, 900, 10**7), (10, 30, 10**5), (2000, 30, 10**4), (10, 1, 100), (2000, 1, -50)]
+    rows = [
+        (f"{kind}-{number}", recency + rng.randrange(20), orders, int(revenue * rng.uniform(0.9, 1.1)))
+        for kind, (recency, orders, revenue) in enumerate(kinds)
+        for number in range(40)
+    ]
+    found = segment_clients(small_table(spark, rows, PATTERNS_SCHEMA)).collect()
+    assert all(row.bk_customer_id.startswith(f"{row.segment}-") for row in found)
+
+
 @pytest.mark.parametrize(("orders", "segments"), [([], 0), ([1, 1], 1), ([1, 1, 9], 2)])
 def test_fewer_kinds_of_clients_than_segments(spark, orders, segments):
     rows = [(str(number), 0, count, -5) for number, count in enumerate(orders)]
-    patterns = small_table(spark, rows, "bk_customer_id string, recency_days int, orders int, revenue int")
+    patterns = small_table(spark, rows, PATTERNS_SCHEMA)
     assert {row.segment for row in segment_clients(patterns).collect()} == set(range(segments))
 
 
@@ -76,10 +91,25 @@ def risks(spark, medium_zone):
     return queries.predict_undelivered_orders(spark, medium_zone).collect()
 
 
+def area_under_curve(scored):
+    failed, shipped = (np.array([row.risk for row in scored if row.undelivered == state]) for state in (True, False))
+    return (np.sign(failed[:, None] - shipped).mean() + 1) / 2
+
+
 def test_undelivered_orders_rank_higher_than_delivered_ones(risks):
-    failed, shipped = (np.array([row.risk for row in risks if row.undelivered == state]) for state in (True, False))
-    assert all(0 <= row.risk <= 1 for row in risks)
-    assert (np.sign(failed[:, None] - shipped).mean() + 1) / 2 >= 0.6
+    assert all(0 <= row.risk <= 1 for row in risks) and area_under_curve(risks) >= 0.6
+
+
+def test_a_planted_risk_is_learned_among_odd_rows(spark):
+    rng, failure_rates = random.Random(7), {None: 0.9, 1: 0.9, 2: 0.1, 3: 0.1}
+    orders = [
+        (number, f"c{number}", employee, f"{2023 + number % 2}-05-05", " " if rng.random() < rate else "sent")
+        for number, (employee, rate) in enumerate(rng.choices(list(failure_rates.items()), k=600))
+    ]
+    odd = [(None, None, 1, "2024-05-05", None), (900, None, 1, "junk", None), orders[1]]
+    scored = predict_undelivered(consolidated_orders(zone_of(spark, a_orders=orders + odd)), queries.CUTOFF).collect()
+    assert sorted(row.order_id for row in scored) == list(range(1, 600, 2))
+    assert area_under_curve(scored) >= 0.8
 
 
 def test_what_happened_to_a_scored_order_does_not_change_any_risk(spark, medium_zone, risks):

@@ -15,6 +15,7 @@ from starmart.profiling.correlation import correlation_matrix
 from starmart.profiling.numeric import describe_numeric, iqr_outliers, price_distribution
 from starmart.profiling.quartiles import exact_quartiles
 from starmart.profiling.sketches import frequent_keys
+from starmart.sources.csv_files import write_csv
 from starmart.sources.raw_zone import RawZone
 from starmart.warehouse.consolidation import conform, with_order_state
 from starmart.warehouse.entities import ORDER_LINES, ORDERS
@@ -67,21 +68,34 @@ def test_constant_and_empty_columns_have_no_correlation(spark):
     assert dict(with_id.collect()) == {"id": 1, "minus": pytest.approx(-1), "constant": None, "nothing": None}
 
 
-def test_the_least_numeric_value_decides_a_type(spark):
+def test_the_least_numeric_value_decides_a_type(spark, tmp_path):
     cases = {"-12": "integer", "0.50": "float", "1E-4": "float", "00420": "text", "7 ": "text", "7\n": "text"}
     rows = [["1"] * len(cases) + [None], [None] * (len(cases) + 1), [*cases, ""]]
-    tables = {"t": small_table(spark, rows, ", ".join(f"`it's {n}` string" for n in range(len(cases) + 1)))}
-    assert [row.inferred_type for row in infer_column_types(tables).collect()] == [*cases.values(), "empty"]
-    assert rows_of(with_inferred_types(tables)["t"])[-1] == (-12, 0.5, 0.0001, "00420", "7 ", "7\n", "")
-
-
-def test_approximate_quartiles_keep_their_rank_error(spark, medium_zone):
-    tables = {name: rows.collect() for name, rows in RawZone.at(spark, medium_zone).datasets("order_details").items()}
-    screened = queries.approx_iqr_outliers(spark, medium_zone).where(F.col("table_name").isin(*tables)).collect()
-    assert len(screened) == 14
+    texts = small_table(spark, rows, ", ".join(f"`it's {n}` string" for n in range(len(cases) + 1)))
+    write_csv(texts, f"{tmp_path}/a_bare", declare_schema=False)
+    write_csv(texts, f"{tmp_path}/a_declared")
+    raw = RawZone.at(spark, str(tmp_path))
+    inferred = infer_column_types(raw.datasets("bare"))
+    assert [row.inferred_type for row in inferred.collect()] == [*cases.values(), "empty"]
+    typed = with_inferred_types(raw, raw.datasets())
+    assert (-12, 0.5, 0.0001, "00420", "7 ", "7\n", None) in rows_of(typed["a_bare"])
+    assert typed["a_declared"].dtypes == texts.dtypes
+
+
+@pytest.fixture(params=["odd_zone", "medium_zone"])
+def zone(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_approximate_quartiles_keep_their_rank_error(spark, zone):
+    tables = {name: rows.collect() for name, rows in RawZone.at(spark, zone).datasets("order_details").items()}
+    screened = queries.approx_iqr_outliers(spark, zone).where(F.col("table_name").isin(*tables)).collect()
+    cells = ((table, *cell) for table, rows in tables.items() for row in rows for cell in row.asDict().items())
+    numeric = {(table, name) for table, name, value in cells if isinstance(value, int | Decimal) and name != "row_no"}
+    assert {row[:2] for row in screened} == numeric
     for found in screened:
-        cells = [row[found.column_name] for row in tables[found.table_name]]
-        values = [float(cell) for cell in cells if cell is not None]
+        column = [row[found.column_name] for row in tables[found.table_name]]
+        values = [float(value) for value in column if value is not None]
         assert found.value_count == len(values)
         for share, estimate in ((0.25, found.q1), (0.5, found.median), (0.75, found.q3)):
             assert sum(value < estimate for value in values) <= (share + 0.001) * len(values) + 1
@@ -90,12 +104,12 @@ def test_approximate_quartiles_keep_their_rank_error(spark, medium_zone):
         assert found.outlier_count == sum(not found.q1 - reach <= value <= found.q3 + reach for value in values)
 
 
-def test_distinct_counts_are_within_five_percent(spark, medium_zone):
+def test_distinct_counts_are_within_five_percent(spark, zone):
     periods = defaultdict(list)
-    for order in with_order_state(conform(RawZone.at(spark, medium_zone), ORDERS)).collect():
+    for order in with_order_state(conform(RawZone.at(spark, zone), ORDERS)).collect():
         for period in ["All Years", *([f"{order.order_ts:%Y}", f"{order.order_ts:%Y-%m}"] if order.order_ts else [])]:
             periods[period].append(order)
-    estimates = {row.period: row for row in queries.approx_active_clients(spark, medium_zone).collect()}
+    estimates = {row.period: row for row in queries.approx_active_clients(spark, zone).collect()}
     assert estimates.keys() == periods.keys()
     for period, orders in periods.items():
         exact = [len({order[name] for order in orders} - {None}) for name in ("customerid", "orderid")]
@@ -112,8 +126,8 @@ def assert_dominant_values(found, values):
         assert counts[value] >= total * 0.005 and abs(estimate - counts[value]) <= total * 0.0025
 
 
-def test_frequent_keys_of_the_raw_zone(spark, medium_zone):
-    raw, found = RawZone.at(spark, medium_zone), queries.approx_frequent_keys(spark, medium_zone).collect()
+def test_frequent_keys_of_the_raw_zone(spark, zone):
+    raw, found = RawZone.at(spark, zone), queries.approx_frequent_keys(spark, zone).collect()
     for kind, entity in (("customer", ORDERS), ("employee", ORDERS), ("product", ORDER_LINES)):
         values = [value for (value,) in conform(raw, entity).select(f"{kind}id").collect()]
         assert_dominant_values([row for row in found if row.key_kind == kind], values)

@@ -74,6 +74,17 @@ def test_a_zone_without_datasets_keeps_the_schemas(spark, star):
         assert empty.dtypes == full.dtypes and empty.isEmpty()
 
 
+def test_unknown_date_formats_are_read_only_if_asked(spark):
+    raw = zone_of(spark, a_orders=[(1, None, None, "9 March 2021", None)], a_order_details=[line(1)])
+    assert [Star.build(raw, guess_dates=guess).facts.first().sk_date for guess in (False, True)] == [19000101, 20210309]
+
+
+def test_an_extracts_own_source_column_survives(spark):
+    orders = spark.range(1).selectExpr("id AS row_no", "id AS orderid", "'trade fair' AS Source")
+    order = consolidate(RawZone.of(spark, {"a_orders": orders}), ORDERS).first()
+    assert (order.source, order.own_source) == ("a", "trade fair")
+
+
 def test_only_absent_geography_is_unknown(spark):
     raw = without(zone_of(spark, **SALES), "a_customers", "companyname")
     first = client_dimension(consolidate(raw, CUSTOMERS)).where("sk_client = 1")
