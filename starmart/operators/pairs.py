@@ -35,7 +35,10 @@ def frequent_pairs(contents: DataFrame, minimum: int, block_size: int = BLOCK_SI
     proposed = _count_pairs(proposers, block_size)
     for side in "ab":
         proposed = lookup(proposed, items.toDF(*(f"{name}_{side}" for name in items.columns)), [f"item_{side}"])
-    candidates = proposed.withColumn("unchecked", F.array_union("sat_out_a", "sat_out_b"))
+    # An item that sat out nothing is in no large basket, so the other item's need no checking.
+    both_sat_out = (F.size("sat_out_a") > 0) & (F.size("sat_out_b") > 0)
+    unchecked = F.when(both_sat_out, F.array_union("sat_out_a", "sat_out_b")).otherwise(F.array())
+    candidates = proposed.withColumn("unchecked", unchecked)
     reachable = candidates.where(F.col("shared") + F.size("unchecked") >= minimum)
     return _add_unchecked(reachable, sized.where("size IS NOT NULL")).where(F.col("shared") >= minimum)
 
@@ -63,10 +66,9 @@ def _count_pairs(proposers: DataFrame, block_size: int) -> DataFrame:
 
 def _add_unchecked(candidates: DataFrame, large_contents: DataFrame) -> DataFrame:
     """Add to each pair's count the baskets that one of its items sat out and that hold both."""
-    probes = candidates.withColumn("basket", F.explode_outer("unchecked"))
-    for side in "ab":
-        held = large_contents.select("basket", F.col("item").alias(f"item_{side}"), F.lit(True).alias(f"holds_{side}"))
-        probes = lookup(probes, held, ["basket", f"item_{side}"])
-    return probes.groupBy("item_a", "item_b", "baskets_a", "baskets_b").agg(
-        (F.max("shared") + F.count_if(F.col("holds_a") & F.col("holds_b"))).alias("shared")
+    other_item = F.when(F.array_contains("sat_out_a", F.col("basket")), F.col("item_b")).otherwise(F.col("item_a"))
+    probes = candidates.withColumn("basket", F.explode_outer("unchecked")).withColumn("item", other_item)
+    answered = lookup(probes, large_contents, ["basket", "item"])
+    return answered.groupBy("item_a", "item_b", "baskets_a", "baskets_b").agg(
+        (F.max("shared") + F.count("size")).alias("shared")
     )

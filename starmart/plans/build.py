@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.execution import map_concurrently
 from starmart.plans.extract import EXTRACTED, FAILED, extract_matched, extraction_report
 from starmart.plans.load import load, unstaged_tables
-from starmart.plans.transform import transform
+from starmart.plans.transform import transform, was_interrupted
 from starmart.plans.validate import validate
 from starmart.sources.errors import describe
 from starmart.sources.raw_zone import RawZone
@@ -94,6 +94,8 @@ class WarehouseBuild:
 
     def load(self) -> DataFrame:
         """Loading only some tables would mix the surrogate keys of two builds, so all four must be staged."""
+        if was_interrupted(self.spark, self.zones.staging):
+            raise RuntimeError("the last transform did not finish; start again from that phase")
         if missing := unstaged_tables(self.spark, self.zones.staging):
             raise FileNotFoundError(f"not staged: {', '.join(table.staging_name for table in missing)}")
         return load(self.spark, self.zones.staging, self.zones.warehouse)

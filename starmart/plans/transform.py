@@ -1,15 +1,18 @@
 """The transform phase: consolidate the raw zone and write three dimensions and the fact to staging."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.execution import map_concurrently
 from starmart.functions.measures import TOTAL_TYPE, exact_total
 from starmart.operators.columns import union_all
+from starmart.sources import storage
 from starmart.sources.datasets import write_parquet
 from starmart.sources.raw_zone import RawZone
 from starmart.warehouse.star import FACT_SALES, TABLES, Star, Table
 
+_STATE_FILE, _COMPLETE = "_state", "complete"
+
 
 def transform(raw: RawZone, staging_folder: str, by_source: bool = False, guess_dates: bool = False) -> DataFrame:
     """Overwrite the four staging datasets, and describe each as written: its rows, key range and revenue.
@@ -29,4 +32,13 @@ def transform(raw: RawZone, staging_folder: str, by_source: bool = False, guess_
             revenue.alias("revenue"),
         )
 
-    return union_all(map_concurrently(raw.spark, stage, TABLES))
+    storage.write_text(raw.spark, f"{staging_folder}/{_STATE_FILE}", "writing")
+    summaries = map_concurrently(raw.spark, stage, TABLES)
+    storage.write_text(raw.spark, f"{staging_folder}/{_STATE_FILE}", _COMPLETE)
+    return union_all(summaries)
+
+
+def was_interrupted(spark: SparkSession, staging_folder: str) -> bool:
+    """Whether the last transform stopped while writing, so that the datasets may be those of two builds."""
+    state = f"{staging_folder}/{_STATE_FILE}"
+    return storage.exists(spark, state) and storage.read_text(spark, state) != _COMPLETE

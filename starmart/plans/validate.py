@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmart.execution import map_concurrently, small_table
 from starmart.operators.columns import column
 from starmart.sources import storage
-from starmart.sources.errors import READ_ERRORS, describe
+from starmart.sources.errors import READ_ERRORS, describe, is_damage
 from starmart.warehouse.star import TABLES, Table
 
 OK, WARNING, EMPTY, UNREADABLE, MISSING = "ok", "warning", "empty", "unreadable", "missing"
@@ -56,6 +56,8 @@ def _inspect(spark: SparkSession, table: Table, warehouse_folder: str) -> _Findi
         stored = spark.read.parquet(path)
         rows, *filled = stored.agg(F.count("*"), *(F.count(column(name)) for name in stored.columns)).first()
     except READ_ERRORS as error:
+        if not is_damage(error):
+            raise
         log.warning("%s cannot be read: %s", table.name, describe(error))
         return _Finding(table.name, UNREADABLE)
     nulls = sum(rows - count for count in filled)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.execution import map_concurrently
 from starmart.functions.text import normalize_key
 from starmart.operators.columns import cast_columns, column, find_column, union_all
 from starmart.sources.raw_zone import RawZone
@@ -24,15 +25,15 @@ from starmart.warehouse.star import DIM_CLIENT, DIM_EMPLOYEE, FACT_SALES, Star
 
 PRIMARY, BUSINESS, FOREIGN = "primary", "business", "foreign"
 
-# Each entity with the entities whose rows refer to it.
-_REFERRED_BY = (
-    (ORDERS, (ORDER_LINES,)),
-    (PRODUCTS, (ORDER_LINES,)),
-    (CUSTOMERS, (ORDERS,)),
-    (EMPLOYEES, (ORDERS, ASSIGNMENTS)),
-    (TERRITORIES, (ASSIGNMENTS,)),
-    (REGIONS, (TERRITORIES,)),
-)
+# For each table, the entities whose rows refer to it.
+_REFERRERS = {
+    ORDERS.table: (ORDER_LINES,),
+    PRODUCTS.table: (ORDER_LINES,),
+    CUSTOMERS.table: (ORDERS,),
+    EMPLOYEES.table: (ORDERS, ASSIGNMENTS),
+    TERRITORIES.table: (ASSIGNMENTS,),
+    REGIONS.table: (TERRITORIES,),
+}
 
 
 @dataclass(frozen=True)
@@ -102,13 +103,16 @@ def _business_keys(dimension: DataFrame, key: str) -> DataFrame:
 
 def dangling_keys(raw: RawZone) -> DataFrame:
     """For each raw column that points to another table, its null rows and the values that no source lists."""
-    raw.datasets()
-    audits = []
-    for target, referrers in _REFERRED_BY:
+
+    def key_columns(target: Entity) -> list[KeyColumn]:
         (key,) = target.key
-        pointing = [found for entity in referrers for found in _raw_key_columns(raw, entity, key, FOREIGN)]
-        if pointing:
-            audits.append(audit_key([*pointing, *_raw_key_columns(raw, target, key, PRIMARY)]))
+        roles = [(target, PRIMARY), *((entity, FOREIGN) for entity in _REFERRERS[target.table])]
+        return [found for entity, kind in roles for found in _raw_key_columns(raw, entity, key, kind)]
+
+    per_key = map_concurrently(raw.spark, key_columns, (ORDERS, PRODUCTS, CUSTOMERS, EMPLOYEES, TERRITORIES, REGIONS))
+    if not any(per_key):
+        raise FileNotFoundError("the raw zone has no dataset with a key to check")
+    audits = map_concurrently(raw.spark, audit_key, filter(None, per_key))
     return union_all(audits).where(F.col("key_kind") == FOREIGN).drop("key_kind", "duplicate_values")
 
 

@@ -1,8 +1,11 @@
 """What keeping the first row per key discards, and where it credits the wrong person."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.execution import map_concurrently
 from starmart.functions.measures import total_count
 from starmart.functions.text import normalize_key
 from starmart.operators.columns import column, union_labelled
@@ -16,18 +19,18 @@ from starmart.warehouse.entities import EMPLOYEES, ORDERS, STAR_ENTITIES, Entity
 
 def duplicate_key_audit(raw: RawZone) -> DataFrame:
     """Per entity: rows kept and dropped, keys that repeat, keys in several sources, and repeats that disagree."""
-    raw.datasets(*(entity.table for entity in STAR_ENTITIES))
-    return union_labelled({entity.table: _audit(conform(raw, entity), entity) for entity in STAR_ENTITIES}, "entity")
+    audits = map_concurrently(raw.spark, partial(_audit, raw), STAR_ENTITIES)
+    return union_labelled({entity.table: audit for entity, audit in zip(STAR_ENTITIES, audits, strict=True)}, "entity")
 
 
-def _audit(rows: DataFrame, entity: Entity) -> DataFrame:
+def _audit(raw: RawZone, entity: Entity) -> DataFrame:
     """A key is in conflict when it has more distinct versions than sources, so that some source has two."""
+    rows = conform(raw, entity)
     content = [column(name) for name in rows.columns if name not in (ROW_NO, "source")]
     versions = rows.groupBy(*content).agg(F.count("*").alias("_copies"))
+    in_source = [F.max((F.col("source_rank") == rank).cast("int")) for rank in range(len(raw.sources))]
     keys = versions.groupBy(*entity.key).agg(
-        F.sum("_copies").alias("copies"),
-        F.count("*").alias("versions"),
-        F.size(F.collect_set("source_rank")).alias("sources"),
+        F.sum("_copies").alias("copies"), F.count("*").alias("versions"), sum(in_source, F.lit(0)).alias("sources")
     )
     return keys.agg(
         total_count("copies").alias("raw_rows"),

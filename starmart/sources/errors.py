@@ -10,6 +10,14 @@ class UnreadableDatasetError(Exception):
 
 READ_ERRORS = (UnreadableDatasetError, PySparkException, Py4JJavaError)
 
+# Spark's error conditions that blame the files and not the cluster.
+_DAMAGE = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND")
+
+
+def is_damage(error: Exception) -> bool:
+    """Whether the data is at fault. A cancelled job or lost executors must not make a sound table look broken."""
+    return isinstance(error, UnreadableDatasetError) or any(condition in str(error) for condition in _DAMAGE)
+
 
 def describe(error: Exception) -> str:
     """The first line of an error's message, without the JVM's stack trace."""

@@ -12,7 +12,7 @@ from starmart.execution import map_concurrently, small_table
 from starmart.operators.columns import union_all
 from starmart.sources import storage
 from starmart.sources.datasets import ROW_NO, Dataset
-from starmart.sources.errors import READ_ERRORS, UnreadableDatasetError, describe
+from starmart.sources.errors import READ_ERRORS, UnreadableDatasetError, describe, is_damage
 
 FILES_PER_BATCH = 10_000
 
@@ -42,7 +42,7 @@ class RawZone:
     """The extracts of all source systems, each opened when it is first needed.
 
     Sources rank in the order of ``priority``, then alphabetically; the best rank wins where they share a key.
-    A dataset that cannot be opened is logged, noted in ``skipped`` and treated as absent.
+    A dataset too damaged to open is logged, noted in ``skipped`` and treated as absent.
     """
 
     def __init__(self, spark: SparkSession, openers: Mapping[str, Callable[[], Dataset]], priority: Sequence[str] = ()):
@@ -122,5 +122,7 @@ class RawZone:
         try:
             self.open(name)
         except READ_ERRORS as error:
+            if not is_damage(error):
+                raise
             self.skipped[name] = describe(error)
             log.warning("skipping unreadable dataset %s: %s", name, self.skipped[name])

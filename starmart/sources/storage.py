@@ -9,7 +9,7 @@ def _hadoop(spark: SparkSession, class_name: str) -> JavaClass:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = _hadoop(spark, "fs.Path")(path)
+    location = _hadoop(spark, "fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

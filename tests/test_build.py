@@ -1,5 +1,6 @@
 """The build's phases, publishing, the dashboard and the command line, from files as two systems export them."""
 
+import shutil
 import sqlite3
 from pathlib import Path
 
@@ -121,6 +122,16 @@ def test_a_failed_phase_stops_the_run(spark, tmp_path, phase):
     assert failure.value.phase == phase and not (tmp_path / "warehouse").exists()
 
 
+def test_a_transform_that_died_while_writing_cannot_be_loaded(spark, build, tmp_path, monkeypatch):
+    shutil.copytree(build.zones.staging, tmp_path / "staging")
+    rerun = WarehouseBuild(spark, Zones(build.zones.raw, f"{tmp_path}/staging", f"{tmp_path}/warehouse"))
+    monkeypatch.setattr("starmart.plans.transform.write_parquet", lambda *_: 1 / 0)
+    with pytest.raises(BuildError, match="division by zero"):
+        rerun.run(start="transform")
+    with pytest.raises(BuildError, match="did not finish"):
+        rerun.run(start="load")
+
+
 def test_loading_reports_what_was_not_staged(spark, star, tmp_path):
     star.clients.write.parquet(DIM_CLIENT.staging_path(str(tmp_path)))
     report = load(spark, str(tmp_path), f"{tmp_path}/warehouse").select("status", "parquet_rows", "csv_rows")

@@ -71,6 +71,14 @@ def test_unreadable_datasets_are_reported_and_skipped(spark, tmp_path):
     assert rows_of(raw.inventory()) == [("c_orders", 1, 1)]
 
 
+def test_a_failure_of_the_cluster_is_not_taken_for_a_damaged_dataset(spark):
+    def failing_job():
+        spark.range(1).selectExpr("raise_error('lost executor')").collect()
+
+    with pytest.raises(READ_ERRORS, match="lost executor"):
+        RawZone(spark, {"a_orders": failing_job}).datasets()
+
+
 @pytest.mark.parametrize("header", ["Order ID,order_id", "id,ID"])
 def test_headers_that_become_equal_are_rejected(spark, tmp_path, header):
     with pytest.raises(ColumnClashError):
