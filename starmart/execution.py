@@ -39,18 +39,25 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder, where it survives the loss of any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
-
+    """Compute a frame once into a Parquet table in the shared folder, where it survives the loss of any executor.
 
-def materialize_large(frame: DataFrame) -> DataFrame:
-    """:func:`materialize` for frames as long as a fact table: Parquet is far smaller and is read by column."""
+    The table is compact, is read by column, and gives the optimizer its true size.
+    """
     path = work_folder(frame.sparkSession, "intermediate")
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but quicker for a short frame, and keeping the frame's partitions as they are.
+
+    Not for loops: a checkpoint inherits the optimizer's size estimate, which every join multiplies. After a
+    dozen passes that number has millions of digits, and planning stalls.
+    """
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``action`` on all items at once, so that small Spark jobs do not leave the cluster idle.
 

@@ -27,8 +27,10 @@ ORDER_SCHEMA = (
     "source string, row_no bigint, orderid bigint, customerid string, employeeid bigint, "
     "order_ts timestamp_ntz, delivery_status string"
 )
-MEASURES_SCHEMA = "quantity decimal(10,2), unit_price decimal(19,4), discount decimal(5,4), total_amount decimal(37,10)"
-LINE_SCHEMA = f"source string, row_no bigint, orderid bigint, productid bigint, {MEASURES_SCHEMA}"
+_PRICING_SCHEMA = "quantity decimal(10,2), unit_price decimal(19,4), discount decimal(5,4)"
+MEASURES_SCHEMA = f"{_PRICING_SCHEMA}, total_amount decimal(37,10)"
+# The amount is the widest column and follows from the others, so lines are shuffled and stored without it.
+LINE_SCHEMA = f"source string, row_no bigint, orderid bigint, productid bigint, {_PRICING_SCHEMA}"
 
 
 def order_rows(raw: RawZone) -> DataFrame:
@@ -38,7 +40,7 @@ def order_rows(raw: RawZone) -> DataFrame:
 
 def line_rows(raw: RawZone) -> DataFrame:
     """Every line of a zone, repeats included, in the columns of ``LINE_SCHEMA``."""
-    return with_line_amount(conform(raw, ORDER_LINES)).select(*LINE_COLUMNS)
+    return with_line_amount(conform(raw, ORDER_LINES)).select(*LINE_COLUMNS).drop("total_amount")
 
 
 def precedence(priority: Sequence[str] = ()) -> list[Column]:
@@ -52,8 +54,8 @@ def precedence(priority: Sequence[str] = ()) -> list[Column]:
 
 def keep_winners(table: KeyedTable, candidates: DataFrame, order_by: Sequence[Column], version: int) -> DataFrame:
     """Commit the candidates that come before the stored row of their key, and return just those."""
-    stored = table.read(before=version, matching=candidates.select(*table.key))
-    field = stored.withColumn("_new", F.lit(False)).unionByName(candidates.withColumn("_new", F.lit(True)))
+    stored = table.read(before=version, matching=candidates.select(*table.key)).withColumn("_new", F.lit(False))
+    field = stored.unionByName(candidates.select(*table.columns, F.lit(True).alias("_new")))
     return table.commit(keep_first(field, table.key, [*order_by, "_new"]).where("_new"), version)
 
 
@@ -86,7 +88,7 @@ class Ledger:
         )
         affected = self._beside(new_lines, self._lines, new_orders, version)
         headers = self._beside(new_orders, self._orders, new_lines, version)
-        return lookup(affected, headers.drop("source", "row_no"), ["orderid"], "inner")
+        return with_line_amount(lookup(affected, headers.drop("source", "row_no"), ["orderid"], "inner"))
 
     @staticmethod
     def _beside(new_rows: DataFrame, table: KeyedTable, counterparts: DataFrame, version: int) -> DataFrame:

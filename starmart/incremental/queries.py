@@ -5,15 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.execution import work_folder
 from starmart.incremental.shipments import apply_shipments, fact_table, shipped_orders
 from starmart.sources.raw_zone import RawZone
-from starmart.warehouse.consolidation import conform, consolidated_lines, consolidated_orders
+from starmart.warehouse.consolidation import conform, consolidated_orders
 from starmart.warehouse.entities import ORDERS
 from starmart.warehouse.fact import sales_fact
+from starmart.warehouse.lines import OrderLines
 
 
 def apply_late_shipments(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Store the fact, then update it with the shipments that only later extracts of its orders show."""
     raw = RawZone.at(spark, raw_folder)
     facts = fact_table(spark, work_folder(spark, "facts"))
-    facts.commit(sales_fact(consolidated_orders(raw), consolidated_lines(raw)), version=0)
+    facts.commit(sales_fact(consolidated_orders(raw), OrderLines(raw)), version=0)
     updated = apply_shipments(facts, shipped_orders(conform(raw, ORDERS)))
     return updated.select("fact_id", "bk_order_id", "sk_date", "total_amount", "delivery_status", "changed")

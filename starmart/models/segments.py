@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.execution import materialize
+from starmart.execution import checkpoint
 
 SEGMENTS = 5
 CLIENTS_PER_PARTITION = 500_000
@@ -41,7 +41,7 @@ def segment_clients(patterns: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     ]
     partitions = max(count // CLIENTS_PER_PARTITION, _MIN_PARTITIONS)
     laid_out = clients.repartition(partitions, "bk_customer_id").sortWithinPartitions("bk_customer_id")
-    training = materialize(laid_out.withColumn("features", array_to_vector(F.array(*scaled))))
+    training = checkpoint(laid_out.withColumn("features", array_to_vector(F.array(*scaled))))
     k_means = KMeans(k=segments, seed=_SEED, initSteps=_SEEDING_STEPS, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
     model = k_means.fit(training)
 

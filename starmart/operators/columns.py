@@ -61,14 +61,15 @@ def resolve_aliases(frame: DataFrame, aliases: Mapping[str, Sequence[str]]) -> D
 def cast_columns(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast those of the named columns that exist. A value that does not fit becomes null."""
     casts = {
-        name: _lenient_cast(column(name), current, types[name])
+        name: lenient_cast(column(name), current, types[name])
         for name, current in frame.dtypes
         if types.get(name, current) != current
     }
     return frame.withColumns(casts) if casts else frame
 
 
-def _lenient_cast(value: Column, current: str, wanted: str) -> Column:
+def lenient_cast(value: Column, current: str, wanted: str) -> Column:
+    """A value of the type ``current`` as the type ``wanted``, or null if it does not fit."""
     if current == "string" and wanted in _INTEGER_TYPES:
         # Exports write ids as 2.0 once a column holds a null. Going through a double would corrupt 64-bit ids.
         return F.regexp_replace(value, r"\.0*\s*\z", "").try_cast(wanted)
@@ -86,6 +87,14 @@ def add_absent_columns(
     return frame.withColumns(absent) if absent else frame
 
 
+def replace_with_null(frame: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """Turn the text fields that equal one of ``texts`` into null."""
+    if not texts:
+        return frame
+    names = [name for name, kind in frame.dtypes if kind == "string"]
+    return frame.withColumns({name: F.when(~column(name).isin(*texts), column(name)) for name in names})
+
+
 def numeric_columns(frame: DataFrame) -> list[str]:
     """Names of the integer, decimal and floating-point columns."""
     return [field.name for field in frame.schema if isinstance(field.dataType, NumericType)]

@@ -1,8 +1,8 @@
 """Groups of members that are connected by chains of shared links.
 
-The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020): in each pass every node merges into its neighbour with the lowest hash. That takes a number of
-passes logarithmic in the size of the largest group, even for long chains, and the graph never grows.
+The graph is shrunk by local contraction (Łącki, Mirrokni and Włodarczyk, "Connected components at scale via
+local contractions", 2018): in each pass every node merges into the node with the lowest hash within two steps of
+it. A star collapses at once, a chain shrinks to about a third, and the graph never grows.
 """
 
 from pyspark.sql import DataFrame
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _simplified(edges)
     merges: list[DataFrame] = []
     while not edges.isEmpty():
-        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
+        merges.append(materialize(_lowest_within_two_steps(edges, seed=len(merges))))
         edges = _simplified(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1]))
     if not merges:
         return edges.toDF("node", "component")
@@ -44,11 +44,13 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the lowest hash."""
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer").getField("id").alias("component"))
+def _lowest_within_two_steps(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the ``component`` it merges into."""
+    a, b = (f"struct(xxhash64({seed}, {end}) AS hash, {end} AS id)" for end in "ab")
+    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", f"least({a}, {b}) AS lowest")
+    within_one_step = arcs.groupBy("neighbour").agg(F.min("lowest").alias("lowest"))
+    offers = lookup(arcs.drop("lowest"), within_one_step, ["neighbour"])
+    return offers.groupBy("node").agg(F.min("lowest").getField("id").alias("component"))
 
 
 def _follow(frame: DataFrame, name: str, merges: DataFrame) -> DataFrame:

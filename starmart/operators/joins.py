@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,31 +10,40 @@ from starmart.operators.columns import quote_name
 
 def match(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null matching null. The key columns appear once."""
-    theirs = {name: f"_their_{name}" for name in key}
-    condition = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]
-    return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+    return _join(rows, table, key, how, "{ours} <=> {theirs}")
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join each row to the rows of ``table`` with its key. Null matches nothing.
 
     Nothing is broadcast by decree: Spark broadcasts ``table`` only if it finds it small. Otherwise adaptive
-    execution splits the partitions of hot keys, which it can do only when both sides were shuffled for this
-    very join. A plain equality would reuse the partitioning left by deduplicating ``table`` and so pin a hot
-    key to one task; the null-safe comparison always gets shuffles of its own.
+    execution splits the partitions of hot keys, but only if the join shares its partitioning with no step before
+    or after it. ``greatest(key, key)`` is the key under another expression, so the join gets shuffles of its own.
     """
     if how in ("inner", "left_semi"):
         rows = with_keys(rows, key)
-    return match(rows, with_keys(table, key), key, how)
+    return _join(rows, with_keys(table, key), key, how, "greatest({ours}, {ours}) = greatest({theirs}, {theirs})")
 
 
-def lookup_with_suffix(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], suffix: str, how: str = "left"
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], hot_values: Mapping[object, int], spread_by: str
 ) -> DataFrame:
-    """:func:`lookup`, adding ``suffix`` to the columns of ``table`` whose names are already taken."""
-    taken = set(rows.columns) - set(key)
-    renamed = table.withColumnsRenamed({name: name + suffix for name in table.columns if name in taken})
-    return lookup(rows, renamed, key, how)
+    """An inner join of two large tables whose hot keys are known, and so are split whatever the session's settings.
+
+    ``hot_values`` gives a number of parts for some values of the last key column. Their ``rows`` are dealt to the
+    parts by the column ``spread_by``, and their rows of ``table`` are repeated in each part.
+    """
+    known = F.create_map(*(F.lit(entry) for pair in hot_values.items() for entry in pair))
+    parts = F.coalesce(F.try_element_at(known, F.col(key[-1])), F.lit(1))
+    dealt = rows.withColumn("_part", F.pmod(F.hash(spread_by), parts))
+    repeated = table.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.join(never_broadcast(repeated), [*key, "_part"]).drop("_part")
+
+
+def _join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, comparison: str) -> DataFrame:
+    theirs = {name: f"_their_{name}" for name in key}
+    equal = (comparison.format(ours=quote_name(name), theirs=quote_name(other)) for name, other in theirs.items())
+    return rows.join(table.withColumnsRenamed(theirs), F.expr(" AND ".join(equal)), how).drop(*theirs.values())
 
 
 def never_broadcast(frame: DataFrame) -> DataFrame:

@@ -28,19 +28,14 @@ def frequent_pairs(contents: DataFrame, minimum: int, block_size: int = BLOCK_SI
     if minimum < 1:
         raise ValueError("a pair must share at least one basket")
     large = contents.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > block_size)
-    sized = lookup(contents, large, ["basket"])
+    sized = lookup(contents, materialize(large), ["basket"])
     items = materialize(_frequent_items(sized, minimum))
 
     proposers = lookup(sized, items, ["item"], "inner").where(~F.array_contains("sat_out", F.col("basket")))
-    proposed = _count_pairs(proposers, block_size)
+    candidates = _count_pairs(proposers, block_size).where(F.col("shared") + F.col("uncounted") >= minimum)
     for side in "ab":
-        proposed = lookup(proposed, items.toDF(*(f"{name}_{side}" for name in items.columns)), [f"item_{side}"])
-    # An item that sat out nothing is in no large basket, so the other item's need no checking.
-    both_sat_out = (F.size("sat_out_a") > 0) & (F.size("sat_out_b") > 0)
-    unchecked = F.when(both_sat_out, F.array_union("sat_out_a", "sat_out_b")).otherwise(F.array())
-    candidates = proposed.withColumn("unchecked", unchecked)
-    reachable = candidates.where(F.col("shared") + F.size("unchecked") >= minimum)
-    return _add_unchecked(reachable, sized.where("size IS NOT NULL")).where(F.col("shared") >= minimum)
+        candidates = lookup(candidates, items.toDF(*(f"{name}_{side}" for name in items.columns)), [f"item_{side}"])
+    return _add_uncounted(candidates, sized.where("size IS NOT NULL")).where(F.col("shared") >= minimum)
 
 
 def _frequent_items(sized: DataFrame, minimum: int) -> DataFrame:
@@ -52,22 +47,27 @@ def _frequent_items(sized: DataFrame, minimum: int) -> DataFrame:
 
 
 def _count_pairs(proposers: DataFrame, block_size: int) -> DataFrame:
-    """Count pairs by sending each item to every block of its basket; no block has many more than ``block_size``."""
-    blocks = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
-    visitors = proposers.select(
-        "basket", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("item").alias("item_a")
-    )
-    residents = proposers.select(
-        "basket", F.pmod(F.xxhash64("item"), blocks).alias("block"), F.col("item").alias("item_b")
+    """Each proposed pair's ``shared`` baskets, and how many more may have gone ``uncounted``.
+
+    Each item is sent to every block of its basket; no block has many more than ``block_size`` items.
+    """
+    blocks, skipped = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1)), F.size("sat_out")
+    visitors = proposers.select("basket", F.explode(F.sequence(F.lit(0), blocks - 1)), "item", skipped)
+    residents = proposers.select("basket", F.pmod(F.xxhash64("item"), blocks), "item", skipped)
+    meetings = visitors.toDF("basket", "block", "item_a", "skipped_a").join(
+        never_broadcast(residents.toDF("basket", "block", "item_b", "skipped_b")), ["basket", "block"]
     )
-    meetings = visitors.join(never_broadcast(residents), ["basket", "block"]).where("item_a < item_b")
-    return meetings.groupBy("item_a", "item_b").agg(F.count("*").alias("shared"))
+    # An item that sat out nothing is in no large basket, so it is in none that the other item sat out.
+    uncounted = F.expr("if(skipped_a > 0 AND skipped_b > 0, skipped_a + skipped_b, 0)")
+    pairs = meetings.where("item_a < item_b").groupBy("item_a", "item_b")
+    return pairs.agg(F.count("*").alias("shared"), F.max(uncounted).alias("uncounted"))
 
 
-def _add_unchecked(candidates: DataFrame, large_contents: DataFrame) -> DataFrame:
+def _add_uncounted(candidates: DataFrame, large_contents: DataFrame) -> DataFrame:
     """Add to each pair's count the baskets that one of its items sat out and that hold both."""
+    sat_out = F.when(F.col("uncounted") > 0, F.array_union("sat_out_a", "sat_out_b"))
     other_item = F.when(F.array_contains("sat_out_a", F.col("basket")), F.col("item_b")).otherwise(F.col("item_a"))
-    probes = candidates.withColumn("basket", F.explode_outer("unchecked")).withColumn("item", other_item)
+    probes = candidates.withColumn("basket", F.explode_outer(sat_out)).withColumn("item", other_item)
     answered = lookup(probes, large_contents, ["basket", "item"])
     return answered.groupBy("item_a", "item_b", "baskets_a", "baskets_b").agg(
         (F.max("shared") + F.count("size")).alias("shared")

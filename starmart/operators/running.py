@@ -11,11 +11,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.execution import materialize, materialize_large
+from starmart.execution import materialize
 from starmart.operators.joins import match
 
 # The low bits of monotonically_increasing_id() count the rows of a partition from 0.
-ROW_BITS = 33
+_ROW_BITS = 33
 MAX_ROWS_PER_WINDOW = 100_000
 
 _EARLIER, _HERE, _LATER = -1, 0, 1
@@ -23,17 +23,17 @@ _EARLIER, _HERE, _LATER = -1, 0, 1
 
 def position_in_partition() -> Column:
     """The row's zero-based position within its partition."""
-    return F.monotonically_increasing_id().bitwiseAND((1 << ROW_BITS) - 1)
+    return F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
 
 
 def number_rows(frame: DataFrame, name: str, order_by: Sequence[Column | str], start: int = 1) -> DataFrame:
-    """Add the bigint column ``name``, counting from ``start`` without gaps. ``order_by`` must have no ties.
+    """Add the bigint column ``name``, counting from ``start`` without gaps. ``order_by`` must have no ties."""
+    return number_sorted(frame.orderBy(*order_by), name, start)
 
-    Only one count per partition is collected.
-    """
-    slices = materialize_large(
-        frame.orderBy(*order_by).withColumns({"_slice": F.spark_partition_id(), name: position_in_partition()})
-    )
+
+def number_sorted(frame: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """:func:`number_rows` for a frame that has just been sorted. Only one count per partition is collected."""
+    slices = materialize(frame.withColumns({"_slice": F.spark_partition_id(), name: position_in_partition()}))
     sizes = dict(slices.groupBy("_slice").count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
     first_of_slice = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[_slice]")

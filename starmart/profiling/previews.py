@@ -22,5 +22,7 @@ def preview_zone(raw: RawZone, rows: int = PREVIEW_ROWS) -> DataFrame:
     for name, frame in raw.datasets().items():
         first = preview(frame, ROW_NO, rows=rows).drop(ROW_NO)
         previews[name] = first.selectExpr("monotonically_increasing_id() AS place", "to_json(struct(*)) AS record")
+    if not previews:
+        raise FileNotFoundError("the raw zone has no dataset to preview")
     numbered = top_k(union_labelled(previews, "dataset"), rows, ["dataset"], ["place"], "position")
     return numbered.select("dataset", "position", "record")

@@ -29,6 +29,8 @@ _MARGIN = 4 * RANK_ERROR
 # In shorter columns the margin is only a few rows wide, so all their values are searched.
 _MIN_VALUES_TO_NARROW = 10_000
 _PRECISION, _SCALE = 38, 10
+# A number of at most this many digits is recovered exactly from the nearest double.
+_DIGITS_OF_A_DOUBLE = 15
 
 # A table's name and one of its columns.
 ColumnId = tuple[str, str]
@@ -77,7 +79,12 @@ def exact_quartiles(tables: Tables) -> dict[ColumnId, Quartiles]:
     share_kept = len(bracket_ends) * (_MARGIN + RANK_ERROR)
     largest = _MIN_VALUES_TO_NARROW + math.ceil(share_kept * max(sketch.values for sketch in sketches))
     found = order_statistics(histogram.withColumn("value", F.struct("rough", "exact")), ["column"], QUARTILES, largest)
-    return {sketches[position][:2]: Quartiles(*map(_interpolate, around)) for position, *around in found.collect()}
+    quartiles = {}
+    for position, *neighbours in found.collect():
+        table, column = sketches[position][:2]
+        exact = _fits_exactly(tables[table].schema[column])
+        quartiles[table, column] = Quartiles(*(_interpolate(*around, exact) for around in neighbours))
+    return quartiles
 
 
 def _sketch(tables: Tables, shares: Sequence[float]) -> list[_Sketch]:
@@ -93,17 +100,25 @@ def _sketch(tables: Tables, shares: Sequence[float]) -> list[_Sketch]:
 
 
 def _values(table: str, frame: DataFrame, sketches: Sequence[_Sketch]) -> DataFrame:
-    """One row per value: the position of its ``column``, a ``rough`` double, and an ``exact`` decimal if it fits."""
+    """One row per value: the position of its ``column``, a ``rough`` double, and the ``exact`` value if needed."""
     entries = []
     for position, sketch in enumerate(sketches):
         if sketch.table == table:
             field = frame.schema[sketch.column]
-            exact = f"CAST({number_sql(field) if _fits_exactly(field) else 'NULL'} AS decimal({_PRECISION},{_SCALE}))"
-            entries.append(f"{position}, double({number_sql(field)}), {exact}")
+            entries.append(f"{position}, double({number_sql(field)}), {_beyond_doubles_sql(field)}")
     stacked = frame.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (column, rough, exact)")
     return stacked.where("rough IS NOT NULL")
 
 
+def _beyond_doubles_sql(field: StructField) -> str:
+    """SQL for the value as a wide decimal, which is slow, only where it has too many digits for a double."""
+    wide = f"decimal({_PRECISION},{_SCALE})"
+    if not _fits_exactly(field):
+        return f"CAST(NULL AS {wide})"
+    value, scale = number_sql(field), getattr(field.dataType, "scale", 0)
+    return f"if(abs(double({value})) < 1e{_DIGITS_OF_A_DOUBLE - scale}, NULL, CAST({value} AS {wide}))"
+
+
 def _fits_exactly(field: StructField) -> bool:
     kind = field.dataType
     if isinstance(kind, DecimalType):
@@ -133,9 +148,9 @@ def _narrow(values: DataFrame, sketches: Sequence[_Sketch]) -> DataFrame:
     )
 
 
-def _interpolate(around: Row) -> Number:
-    lower, upper, fraction = around
-    if lower.exact is None:
+def _interpolate(lower: Row, upper: Row, fraction: Decimal, exact: bool) -> Number:
+    if not exact:
         return lower.rough if lower == upper else lower.rough + (upper.rough - lower.rough) * float(fraction)
+    low, high = (end.exact or Decimal(repr(end.rough)) for end in (lower, upper))
     with localcontext(prec=_PRECISION):
-        return (lower.exact + (upper.exact - lower.exact) * fraction).normalize()
+        return (low + (high - low) * fraction).normalize()

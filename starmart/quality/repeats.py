@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.execution import map_concurrently
 from starmart.functions.measures import total_count
-from starmart.functions.text import normalize_key
+from starmart.functions.text import strip_text
 from starmart.operators.columns import column, union_labelled
 from starmart.operators.grids import densify
 from starmart.sources.datasets import ROW_NO
@@ -55,7 +55,7 @@ def employee_id_conflicts(raw: RawZone, winner: str, loser: str) -> DataFrame:
         )
         for source in (winner, loser)
     )
-    names_differ = normalize_key(f"{winner}_name") != normalize_key(f"{loser}_name")
+    names_differ = F.upper(strip_text(f"{winner}_name")) != F.upper(strip_text(f"{loser}_name"))
     conflicts = winning.join(losing, "employeeid").where(names_differ)
     orders = consolidate(raw, ORDERS).where(F.col("source") == loser)
     counts = orders.groupBy("employeeid").agg(F.count("*").alias("miscredited_orders"))

@@ -3,7 +3,7 @@
 Every window here runs over one row per client and day or month, so the calendar bounds its size.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.execution import materialize
@@ -15,27 +15,27 @@ from starmart.operators.running import running_totals
 from starmart.reports.sales import Sales, dated, totals
 
 
-def _known_clients_by(sales: Sales, time: Column | str) -> DataFrame:
-    """Totals of dated orders per known client and unit of time."""
-    return sales.with_clients(totals(dated(sales.order_amounts()), "client", time), "inner")
-
-
 def _client_months(sales: Sales) -> DataFrame:
-    return _known_clients_by(sales, month_index("full_date").alias("month_index"))
+    """Totals of dated orders per known client and month. A client has few months, so no key is hot in the join."""
+    monthly = totals(dated(sales.order_amounts()), "client", month_index("full_date").alias("month_index"))
+    return monthly.join(sales.clients(), "client")
 
 
 def client_purchase_patterns(sales: Sales) -> DataFrame:
     """Each client's first and last order date, recency, orders, spend and median gap between order days."""
-    previous = F.lag("full_date").over(Window.partitionBy("bk_customer_id").orderBy("full_date"))
-    days = _known_clients_by(sales, "full_date").withColumn("gap", F.datediff("full_date", previous))
-    patterns = materialize(
-        days.groupBy("bk_customer_id").agg(
+    previous = F.lag("full_date").over(Window.partitionBy("client").orderBy("full_date"))
+    days = totals(dated(sales.order_amounts()), "client", "full_date")
+    per_client = (
+        days.withColumn("gap", F.datediff("full_date", previous))
+        .groupBy("client")
+        .agg(
             F.min("full_date").alias("first_date"),
             F.max("full_date").alias("last_date"),
             *sums("orders", "revenue"),
             F.median("gap").alias("median_gap_days"),
         )
     )
+    patterns = materialize(per_client.join(sales.clients().select("client", "bk_customer_id"), "client").drop("client"))
     return patterns.select(
         "bk_customer_id",
         "first_date",
@@ -50,8 +50,9 @@ def client_purchase_patterns(sales: Sales) -> DataFrame:
 
 def client_monthly_revenue(sales: Sales) -> DataFrame:
     """Each client's months from first order to last without gaps, with trailing-year and lifetime revenue."""
-    series = fill_gaps(_client_months(sales), ["bk_customer_id"], "month_index", ["orders", "revenue"])
-    history = Window.partitionBy("bk_customer_id").orderBy("month_index")
+    client = ["client", "bk_customer_id"]
+    series = fill_gaps(_client_months(sales), client, "month_index", ["orders", "revenue"])
+    history = Window.partitionBy(*client).orderBy("month_index")
     return series.select(
         "bk_customer_id",
         year_month(month_start(F.col("month_index"))).alias("year_month"),
@@ -78,7 +79,7 @@ def client_revenue_concentration(sales: Sales) -> DataFrame:
 
 def client_cohort_retention(sales: Sales) -> DataFrame:
     """For the clients who first ordered in the same month, how many buy in each later month, and for how much."""
-    first_month = F.min("month_index").over(Window.partitionBy("bk_customer_id"))
+    first_month = F.min("month_index").over(Window.partitionBy("client"))
     activity = materialize(
         _client_months(sales)
         .withColumn("cohort", first_month)

@@ -3,22 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.execution import materialize_large
+from starmart.execution import materialize
 from starmart.functions.measures import exact_total, percent
 from starmart.functions.text import normalize_key
 from starmart.operators.aggregates import overall, sums
-from starmart.operators.joins import lookup, never_broadcast
+from starmart.operators.joins import lookup
 from starmart.operators.pairs import frequent_pairs
+from starmart.warehouse.consolidation import with_line_amount
 from starmart.warehouse.entities import UNKNOWN
+from starmart.warehouse.lines import OrderLines
 
 MIN_PAIR_ORDERS = 3
 
 
-def products_bought_together(lines: DataFrame, orders: DataFrame, min_orders: int = MIN_PAIR_ORDERS) -> DataFrame:
+def products_bought_together(lines: OrderLines, orders: DataFrame, min_orders: int = MIN_PAIR_ORDERS) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` known orders, and their lift over chance."""
-    ordered = lines.select("orderid", "productid").dropna().distinct()
-    known = lookup(ordered, never_broadcast(orders.select("orderid").distinct()), ["orderid"], "inner")
-    contents = materialize_large(known.toDF("basket", "item"))
+    known = lines.with_orders(orders.select("orderid").distinct()).select("orderid", "productid").dropna()
+    contents = materialize(known.toDF("basket", "item"))
     baskets = overall(contents, F.count_distinct("basket")).cast("double")
     return frequent_pairs(contents, min_orders).select(
         F.col("item_a").alias("product_a"),
@@ -30,14 +31,14 @@ def products_bought_together(lines: DataFrame, orders: DataFrame, min_orders: in
     )
 
 
-def revenue_by_category(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def revenue_by_category(lines: OrderLines, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Yearly lines, quantity and revenue per product category, beside what the lines were worth at list price.
 
     Categories are compared without case and padding, and products without one count as ``Unknown``.
     ``realized_pct`` is revenue over list value, for the lines that have both.
     """
     years = orders.select("orderid", F.year("order_ts").alias("year"))
-    sold = lookup(lines, never_broadcast(years), ["orderid"], "inner").where("year IS NOT NULL")
+    sold = with_line_amount(lines.with_orders(years)).where("year IS NOT NULL")
     per_product = sold.groupBy("year", "productid").agg(
         F.count("*").alias("line_count"),
         F.sum("quantity").alias("quantity"),

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.reports import clients, cube, delivery, products, revenue, territories
 from starmart.reports.sales import Period, RawSales
 from starmart.sources.raw_zone import RawZone
-from starmart.warehouse.consolidation import conform, consolidate, consolidated_lines, consolidated_orders
+from starmart.warehouse.consolidation import conform, consolidate, consolidated_orders
 from starmart.warehouse.dimensions import employee_records
-from starmart.warehouse.entities import ASSIGNMENTS, EMPLOYEES, ORDER_LINES, ORDERS, PRODUCTS
+from starmart.warehouse.entities import ASSIGNMENTS, EMPLOYEES, ORDERS, PRODUCTS
+from starmart.warehouse.lines import OrderLines
 from starmart.warehouse.territories import TerritoryMap
 
 CUBE_YEAR = 2024
@@ -157,10 +158,10 @@ def products_bought_together(
 ) -> DataFrame:
     """The pairs of products that are ordered together, and how much more often than by chance."""
     raw = RawZone.at(spark, raw_folder)
-    return products.products_bought_together(conform(raw, ORDER_LINES), conform(raw, ORDERS), min_orders)
+    return products.products_bought_together(OrderLines(raw), conform(raw, ORDERS), min_orders)
 
 
 def revenue_by_category(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Yearly revenue per product category, and how much of the list price it realized."""
     raw = RawZone.at(spark, raw_folder)
-    return products.revenue_by_category(consolidated_lines(raw), consolidated_orders(raw), consolidate(raw, PRODUCTS))
+    return products.revenue_by_category(OrderLines(raw), consolidated_orders(raw), consolidate(raw, PRODUCTS))

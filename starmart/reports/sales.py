@@ -11,15 +11,16 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.execution import materialize_large, run_concurrently
+from starmart.execution import materialize, run_concurrently
 from starmart.functions.dates import UNKNOWN_DATE, date_key
 from starmart.functions.measures import exact_total, is_delivered
 from starmart.operators.aggregates import sums
 from starmart.operators.joins import lookup, never_broadcast
 from starmart.sources.raw_zone import RawZone
-from starmart.warehouse.consolidation import conform, consolidate, consolidated_lines, consolidated_orders
+from starmart.warehouse.consolidation import conform, consolidate, consolidated_orders, with_line_amount
 from starmart.warehouse.dimensions import client_records, employee_records
 from starmart.warehouse.entities import CUSTOMERS, EMPLOYEES, ORDER_LINES, ORDERS
+from starmart.warehouse.lines import OrderLines
 from starmart.warehouse.star import UNKNOWN_EMPLOYEE, Star
 from starmart.warehouse.territories import TerritoryMap
 
@@ -91,7 +92,7 @@ class WarehouseSales(Sales):
         header = ("source", "bk_order_id", "client", "employee", "sk_date", "delivery_status")
         orders = facts.groupBy(*(name for name in header if name in facts.columns)).agg(*_line_totals())
         orders = lookup(orders, star.dates.select("sk_date", F.col("full_date").cast("date")), ["sk_date"])
-        self._order_rows = materialize_large(orders) if shared else orders
+        self._order_rows = materialize(orders) if shared else orders
 
     def _orders(self, with_amounts: bool) -> DataFrame:
         return self._order_rows
@@ -125,7 +126,7 @@ class RawSales(Sales):
     def _lines_per_order(self, with_amounts: bool) -> DataFrame:
         """Whether an order has lines does not depend on which of their repeats win."""
         if with_amounts:
-            return consolidated_lines(self._raw).groupBy("orderid").agg(*_line_totals())
+            return with_line_amount(OrderLines(self._raw).rows).groupBy("orderid").agg(*_line_totals())
         return conform(self._raw, ORDER_LINES).select("orderid").distinct()
 
     def _mentions_placeholder_year(self) -> bool:

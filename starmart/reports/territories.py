@@ -36,7 +36,9 @@ def territory_delivery_efficiency(coverage: DataFrame, orders: DataFrame) -> Dat
         F.count("*").alias("count"), F.count_if(is_delivered()).alias("delivered")
     )
     days, count = F.col("days"), F.col("count")
-    territories = lookup(coverage, counts, ["bk_employee_id"]).groupBy("territoryid", "territory", "region")
+    # Coverage ends in a join on the employee too; sharing its partitions would pin a hot employee to one task.
+    covering = materialize(coverage.select("bk_employee_id", "territoryid", "territory", "region"))
+    territories = lookup(covering, counts, ["bk_employee_id"]).groupBy("territoryid", "territory", "region")
     return territories.agg(
         total_count(count).alias("orders"),
         total_count("delivered").alias("delivered"),

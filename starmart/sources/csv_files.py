@@ -3,6 +3,7 @@
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType, StringType, StructField, StructType
 
 from starmart.operators.columns import normalize_names, quote_name
@@ -13,6 +14,11 @@ SCHEMA_FILE = "_schema.json"
 
 # A file with quoted line breaks cannot be split among tasks, so files are kept short instead.
 ROWS_PER_FILE = 1_000_000
+# Other systems' files may have any length. Above this size, a scan to learn whether they can be split pays off.
+MIN_BYTES_TO_SPLIT = 128 * 1024**2
+
+_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_WHOLE_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
 # The CSV writer would spell small decimals with more places than this as 1E-10.
 _MAX_PLAIN_SCALE = 6
@@ -53,8 +59,15 @@ def _field_sql(field: StructField) -> str:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a CSV file or folder with ``schema``, or else with the one it declares, or else as text."""
-    schema = schema or declared_schema(spark, path) or text_schema(spark, path)
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    declared = declared_schema(spark, path)
+    split = declared is None and storage.size_in_bytes(spark, path) > MIN_BYTES_TO_SPLIT and _can_split(spark, path)
+    reader = spark.read.options(**{**READ_OPTIONS, "multiLine": not split})
+    return reader.schema(schema or declared or text_schema(spark, path)).csv(path)
+
+
+def _can_split(spark: SparkSession, path: str) -> bool:
+    """Whether every line is a whole record, so that a task may start reading at any line."""
+    return spark.read.text(path).where(~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()
 
 
 def declared_schema(spark: SparkSession, path: str) -> StructType | None:

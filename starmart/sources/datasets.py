@@ -2,17 +2,18 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.execution import small_table
 from starmart.operators.columns import cast_columns
-from starmart.operators.running import ROW_BITS, position_in_partition
+from starmart.operators.running import position_in_partition
 from starmart.sources import storage
 from starmart.sources.csv_files import READ_OPTIONS, declared_schema, read_csv
 
 ROW_NO = "row_no"
 
+_MAX_ROW_NO = 2**63 - 1
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 _NEVER_TOO_OLD = "36500d"
 
@@ -47,12 +48,10 @@ class Dataset:
             return self.rows
         if self.rows.isStreaming or self.path is None:
             raise ValueError(f"rows that are not read from finished files need a {ROW_NO} column")
-        # Parquet files are split among tasks and know each row's index; a CSV file is read by one task, in order.
-        position = F.col("_metadata.row_index") if self.file_format == "parquet" else position_in_partition()
-        files = sorted(self.rows.inputFiles())
+        position, files = self._position_in_file(), sorted(self.rows.inputFiles())
         if len(files) < 2:
             return self.rows.withColumn(ROW_NO, position)
-        starts = [(name, rank << ROW_BITS) for rank, name in enumerate(files)]
+        starts = [(name, rank * (_MAX_ROW_NO // len(files))) for rank, name in enumerate(files)]
         return (
             self.rows.withColumns({"_file": F.input_file_name(), ROW_NO: position})
             .join(small_table(self.rows.sparkSession, starts, "_file string, _start bigint"), "_file", "left")
@@ -60,6 +59,12 @@ class Dataset:
             .drop("_file", "_start")
         )
 
+    def _position_in_file(self) -> Column:
+        if self.file_format == "parquet":
+            return F.col("_metadata.row_index")
+        # A block of a CSV file has fewer records than bytes, so counting on from its offset never reaches the next.
+        return F.col("_metadata.file_block_start") + position_in_partition()
+
     def as_stream(self, files_per_batch: int) -> "Dataset":
         """The same dataset as a stream of its present and future files, with the schema it has now."""
         spark = self.rows.sparkSession

@@ -62,6 +62,8 @@ class RawZone:
             if entry["name"] in openers:
                 raise ValueError(f"{folder} holds {entry['name']} in more than one form")
             openers[entry["name"]] = partial(Dataset.open, spark, f"{folder}/{entry[0]}")
+        if not openers:
+            log.warning("%s holds no dataset, so every table counts as empty", folder)
         return cls(spark, openers, priority)
 
     @classmethod

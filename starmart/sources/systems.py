@@ -1,6 +1,6 @@
 """The order systems that tables are extracted from: JDBC databases, and folders of exported files."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field, replace
 from typing import Protocol
@@ -8,6 +8,7 @@ from typing import Protocol
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from starmart.operators.columns import replace_with_null
 from starmart.sources import storage
 from starmart.sources.datasets import ROW_NO, Dataset
 from starmart.sources.errors import UnreadableDatasetError
@@ -32,10 +33,14 @@ class SourceSystem(Protocol):
 
 @dataclass(frozen=True)
 class ExportFolder:
-    """A system that delivers its tables as Parquet or CSV datasets named ``<name>_<table>``."""
+    """A system that delivers its tables as Parquet or CSV datasets named ``<name>_<table>``.
+
+    ``null_values`` are the texts, such as ``NULL`` or ``N/A``, that the system writes where it has no value.
+    """
 
     name: str
     folder: str
+    null_values: Sequence[str] = ()
 
     @classmethod
     def all_in(cls, spark: SparkSession, folder: str) -> list["ExportFolder"]:
@@ -50,7 +55,7 @@ class ExportFolder:
 
     def read(self, spark: SparkSession, table: str) -> Dataset:
         export = RawZone.at(spark, self.folder).open(dataset_name(self.name, table))
-        return replace(export, rows=export.in_order())
+        return replace(export, rows=replace_with_null(export.in_order(), self.null_values))
 
 
 @dataclass(frozen=True)

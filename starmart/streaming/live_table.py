@@ -46,7 +46,10 @@ class LiveTable(ABC):
         return self._start(raw, files_per_batch, processingTime=every)
 
     def _start(self, raw: RawZone, files_per_batch: int, **trigger: object) -> StreamingQuery:
-        writer = self.arrivals(raw.as_streams(files_per_batch)).writeStream.foreachBatch(self.apply_batch)
+        arrivals = self.arrivals(raw.as_streams(files_per_batch))
+        if not arrivals.isStreaming:
+            raise FileNotFoundError(f"the raw zone has no dataset that {type(self).__name__} could follow")
+        writer = arrivals.writeStream.foreachBatch(self.apply_batch)
         return writer.option("checkpointLocation", f"{self.folder}/_checkpoint").trigger(**trigger).start()
 
 

@@ -21,7 +21,7 @@ from starmart.operators.joins import match
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.raw_zone import RawZone
 from starmart.streaming.live_table import LiveTable, add_to_totals
-from starmart.warehouse.consolidation import LINE_COLUMNS, ORDER_COLUMNS
+from starmart.warehouse.consolidation import with_line_amount
 from starmart.warehouse.fact import with_dimension_keys
 
 _FACT_SCHEMA = (
@@ -46,8 +46,7 @@ class LiveFacts(LiveTable):
         return union_labelled({"order": order_rows(raw), "line": line_rows(raw)}, "kind")
 
     def apply_batch(self, batch: DataFrame, version: int) -> None:
-        orders = batch.where("kind = 'order'").select(*ORDER_COLUMNS)
-        lines = batch.where("kind = 'line'").select(*LINE_COLUMNS)
+        orders, lines = batch.where("kind = 'order'"), batch.where("kind = 'line'")
         facts = with_dimension_keys(self._ledger.absorb(orders, lines, version), *self._dimensions)
         self._facts.commit(facts.withColumnRenamed("orderid", "bk_order_id"), version)
 
@@ -78,7 +77,7 @@ class LiveMonthlyRevenue(LiveTable):
         entries = match(earlier, replacements, self._lines.key, "left").fillna({"sign": 0})
         sign, amount = F.col("sign"), F.col("total_amount")
         per_order = (
-            entries.unionByName(won.withColumn("sign", F.lit(1)))
+            with_line_amount(entries.unionByName(won.withColumn("sign", F.lit(1))))
             .groupBy("orderid")
             .agg(
                 F.sum(sign).alias("line_count"),

@@ -63,12 +63,12 @@ def conform(raw: RawZone, entity: Entity) -> DataFrame:
 
 def ingest(raw: RawZone, entity: Entity) -> DataFrame:
     """The first row for each key, with every declared column present and the values as they were delivered."""
-    return _first_rows(stack(raw, entity), entity, by_source=False)
+    return first_rows(stack(raw, entity), entity, by_source=False)
 
 
 def consolidate(raw: RawZone, entity: Entity, by_source: bool = False) -> DataFrame:
     """The first conformed row for each key."""
-    return _first_rows(_normalize_keys(stack(raw, entity)), entity, by_source)
+    return first_rows(_normalize_keys(stack(raw, entity)), entity, by_source)
 
 
 def _normalize_keys(stacked: DataFrame) -> DataFrame:
@@ -77,8 +77,8 @@ def _normalize_keys(stacked: DataFrame) -> DataFrame:
     return stacked.withColumn("customerid", normalize_key("customerid"))
 
 
-def _first_rows(stacked: DataFrame, entity: Entity, by_source: bool) -> DataFrame:
-    """If no source has one of the key columns, repeats cannot be recognized and every row is kept."""
+def first_rows(stacked: DataFrame, entity: Entity, by_source: bool) -> DataFrame:
+    """The first stacked row per key. If no source has a key column, repeats cannot be recognized and all stay."""
     rows = add_absent_columns(stacked, entity.types, entity.defaults)
     if not set(entity.key) <= set(stacked.columns):
         return rows

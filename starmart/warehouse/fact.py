@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key
-from starmart.operators.joins import lookup, never_broadcast
-from starmart.operators.running import number_rows
-from starmart.warehouse.consolidation import ROW_ORDER, scoped
+from starmart.functions.measures import delivery_label, is_delivered
+from starmart.operators.joins import lookup
+from starmart.operators.running import number_sorted
+from starmart.warehouse.consolidation import ROW_ORDER, scoped, with_line_amount
+from starmart.warehouse.lines import OrderLines
 
+DIMENSION_KEYS = ("sk_client", "sk_employee", "sk_date")
 LINE_MEASURES = ("quantity", "unit_price", "discount", "total_amount")
-FACT_VALUES = ("bk_order_id", "sk_client", "sk_employee", "sk_date", *LINE_MEASURES, "delivery_status")
+FACT_VALUES = ("bk_order_id", *DIMENSION_KEYS, *LINE_MEASURES, "delivery_status")
 
 
 def with_dimension_keys(
@@ -30,20 +33,19 @@ def with_dimension_keys(
 
 
 def sales_fact(
-    orders: DataFrame,
-    lines: DataFrame,
-    clients: DataFrame | None = None,
-    employees: DataFrame | None = None,
-    by_source: bool = False,
+    orders: DataFrame, lines: OrderLines, clients: DataFrame | None = None, employees: DataFrame | None = None
 ) -> DataFrame:
-    """Join consolidated lines to their orders and number them from 1 in source order.
+    """Join the lines to their consolidated orders and number them from 1 in source order.
 
-    The dimensions are looked up per order, before the join multiplies the rows.
+    The dimensions are looked up per order, before the join multiplies the rows. The two widest columns, the
+    amount and the status label, are derived only after the sort.
     """
-    order_key = scoped(by_source, "orderid")
-    headers = with_dimension_keys(orders, clients, employees, by_source).select(
-        *order_key, "sk_client", "sk_employee", "sk_date", "delivery_status"
+    source = scoped(lines.by_source)
+    headers = with_dimension_keys(orders, clients, employees, lines.by_source).select(
+        *lines.order_key, *DIMENSION_KEYS, is_delivered().alias("delivered")
     )
-    facts = lookup(lines.select(*ROW_ORDER, *order_key, *LINE_MEASURES), never_broadcast(headers), order_key, "inner")
-    numbered = number_rows(facts.withColumnRenamed("orderid", "bk_order_id"), "fact_id", ROW_ORDER)
-    return numbered.select("fact_id", *FACT_VALUES, *scoped(by_source))
+    carried = (*source, "orderid", *DIMENSION_KEYS, "quantity", "unitprice", "discount", "delivered")
+    in_order = lines.in_source_order(lines.with_orders(headers).select(*ROW_ORDER, *carried))
+    numbered = with_line_amount(number_sorted(in_order.select(*carried), "fact_id"))
+    named = {"bk_order_id": F.col("orderid"), "delivery_status": delivery_label(F.col("delivered"))}
+    return numbered.withColumns(named).select("fact_id", *FACT_VALUES, *source)

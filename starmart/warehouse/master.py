@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from starmart.operators.joins import lookup_with_suffix, never_broadcast
+from starmart.operators.joins import lookup
 from starmart.warehouse.consolidation import ORIGIN
+from starmart.warehouse.lines import OrderLines
 
 
 def master_table(
-    lines: DataFrame,
+    lines: OrderLines,
     orders: DataFrame,
     customers: DataFrame | None = None,
     employees: DataFrame | None = None,
@@ -15,11 +16,23 @@ def master_table(
 ) -> DataFrame:
     """Every consolidated line that has an order, with all columns of its order, customer, employee and product.
 
-    A column whose name is already taken gets the suffix ``_order``, ``_cust``, ``_emp`` or ``_prod``.
+    A column whose name is already taken gets the suffix ``_order``, ``_cust``, ``_emp`` or ``_prod``. Customers
+    and employees are looked up per order, before the lines multiply the rows.
     """
-    master = lookup_with_suffix(lines, never_broadcast(orders.drop(*ORIGIN)), ["orderid"], "_order", "inner")
-    optional = ((customers, "customerid", "_cust"), (employees, "employeeid", "_emp"), (products, "productid", "_prod"))
-    for table, key, suffix in optional:
-        if table is not None:
-            master = lookup_with_suffix(master, table.drop(*ORIGIN), [key], suffix)
+    taken = set(lines.rows.columns)
+
+    def renamed(table: DataFrame, key: str, suffix: str) -> DataFrame:
+        own = table.drop(*ORIGIN)
+        result = own.withColumnsRenamed({name: name + suffix for name in own.columns if name in taken - {key}})
+        taken.update(result.columns)
+        return result
+
+    headers = renamed(orders, "orderid", "_order")
+    if customers is not None:
+        headers = lookup(headers, renamed(customers, "customerid", "_cust"), ["customerid"])
+    if employees is not None:
+        headers = lookup(headers, renamed(employees, "employeeid", "_emp"), ["employeeid"])
+    master = lines.with_orders(headers)
+    if products is not None:
+        master = lookup(master, renamed(products, "productid", "_prod"), ["productid"])
     return master

@@ -26,8 +26,9 @@ from starmart.warehouse.dimensions import (
     employee_records,
     employee_roster,
 )
-from starmart.warehouse.entities import CUSTOMERS, EMPLOYEES, ORDER_LINES, ORDERS, PRODUCTS
+from starmart.warehouse.entities import CUSTOMERS, EMPLOYEES, ORDERS, PRODUCTS
 from starmart.warehouse.fact import sales_fact
+from starmart.warehouse.lines import OrderLines
 from starmart.warehouse.star import Star, fact_inputs
 from starmart.warehouse.territories import TerritoryMap
 
@@ -101,9 +102,8 @@ def fact_sales(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def fact_sales_by_source(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The sales fact with every id valid only within its source, beside the name of the employee credited."""
-    orders, lines, clients, roster = fact_inputs(RawZone.at(spark, raw_folder), by_source=True)
-    facts = sales_fact(orders, lines, clients, roster, by_source=True)
-    return lookup(facts, roster.select("sk_employee", "employee_name"), ["sk_employee"])
+    inputs = fact_inputs(RawZone.at(spark, raw_folder), by_source=True)
+    return lookup(sales_fact(*inputs), inputs.roster.select("sk_employee", "employee_name"), ["sk_employee"])
 
 
 def star_view(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -114,6 +114,7 @@ def star_view(spark: SparkSession, raw_folder: str) -> DataFrame:
 def master_table(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The source values behind every fact: its line, order, customer, employee and product."""
     raw = RawZone.at(spark, raw_folder)
-    tables = [consolidate(raw, entity) for entity in (ORDER_LINES, ORDERS, CUSTOMERS, EMPLOYEES, PRODUCTS)]
+    tables = [consolidate(raw, entity) for entity in (ORDERS, CUSTOMERS, EMPLOYEES, PRODUCTS)]
     traced = [name for names in _TRACED_COLUMNS.values() for name in names]
-    return add_absent_columns(master.master_table(*tables), dict.fromkeys(traced, "string")).select(*traced)
+    wide = master.master_table(OrderLines(raw), *tables)
+    return add_absent_columns(wide, dict.fromkeys(traced, "string")).select(*traced)

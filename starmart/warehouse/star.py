@@ -6,16 +6,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.execution import map_concurrently, run_concurrently
+from starmart.execution import map_concurrently, materialize, run_concurrently
 from starmart.functions.dates import year_month
 from starmart.operators.columns import resolve_aliases
 from starmart.operators.joins import lookup
 from starmart.sources.datasets import write_parquet
 from starmart.sources.raw_zone import RawZone
-from starmart.warehouse.consolidation import consolidate, consolidated_lines, consolidated_orders
+from starmart.warehouse.consolidation import consolidate, consolidated_orders, scoped
 from starmart.warehouse.dimensions import client_dimension, date_dimension, employee_dimension, employee_roster
 from starmart.warehouse.entities import CUSTOMERS, EMPLOYEES
 from starmart.warehouse.fact import sales_fact
+from starmart.warehouse.lines import OrderLines
 from starmart.warehouse.territories import TerritoryMap
 
 UNKNOWN_EMPLOYEE = "Unknown Employee"
@@ -61,15 +62,25 @@ def clients_and_roster(raw: RawZone, by_source: bool = False) -> list[DataFrame]
     )
 
 
-def fact_inputs(raw: RawZone, by_source: bool = False, guess_dates: bool = False) -> list[DataFrame]:
-    """Consolidated orders and lines, the client dimension and the employee roster."""
+class FactInputs(NamedTuple):
+    """What the fact is made of, in the order that :func:`sales_fact` takes it."""
+
+    orders: DataFrame
+    lines: OrderLines
+    clients: DataFrame
+    roster: DataFrame
+
+
+def fact_inputs(raw: RawZone, by_source: bool = False, guess_dates: bool = False) -> FactInputs:
+    """Prepare all inputs side by side. The orders are consolidated once, for both the fact and the date dimension."""
+    header = (*scoped(by_source, "orderid"), "customerid", "employeeid", "order_ts", "delivery_status")
     orders, lines, dimensions = run_concurrently(
         raw.spark,
-        lambda: consolidated_orders(raw, by_source, guess_dates),
-        lambda: consolidated_lines(raw, by_source),
+        lambda: materialize(consolidated_orders(raw, by_source, guess_dates).select(*header)),
+        lambda: OrderLines(raw, by_source),
         lambda: clients_and_roster(raw, by_source),
     )
-    return [orders, lines, *dimensions]
+    return FactInputs(orders, lines, *dimensions)
 
 
 class Star(NamedTuple):
@@ -93,7 +104,7 @@ class Star(NamedTuple):
             raw.spark,
             lambda: date_dimension(orders),
             lambda: employee_dimension(roster, TerritoryMap(raw, by_source)),
-            lambda: sales_fact(orders, lines, clients, roster, by_source),
+            lambda: sales_fact(orders, lines, clients, roster),
         )
         return cls(dates, clients, employees, facts)
 

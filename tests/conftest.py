@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from starmart.session import build_session
 from tests.odd_zone import dataset_names, write_odd_zone
+from tests.sessions import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -37,12 +38,8 @@ def cluster_like(spark: SparkSession) -> Iterator[SparkSession]:
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield spark
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with session_settings(spark, settings):
+        yield spark
 
 
 @pytest.fixture(scope="session")

@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from starmart.execution import map_concurrently, shared_folder, work_folder
+from starmart.execution import map_concurrently, materialize, shared_folder, work_folder
 
 
 def session_on_a_cluster(configured_folder):
@@ -31,6 +31,13 @@ def test_work_folders_are_new_and_shared(spark):
     assert first != second and first.startswith(shared_folder(spark))
 
 
+def test_size_estimates_do_not_compound_in_a_loop(spark):
+    frame = spark.range(10)
+    for _ in range(4):
+        frame = materialize(frame.join(frame, "id").join(frame, "id"))
+    assert frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1_000_000
+
+
 def test_concurrent_actions_keep_their_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "nightly")

@@ -3,18 +3,20 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest.mock import Mock
 
 import pytest
 
 from starmart.execution import small_table
+from starmart.operators import components
 from starmart.operators.components import connected_components, connected_groups
 from starmart.operators.pairs import frequent_pairs
 from tests.comparison import assert_same_rows, rows_of
 
 
-def partition_of(components):
+def partition_of(labelled):
     groups = defaultdict(set)
-    for node, component in components.collect():
+    for node, component in labelled.collect():
         groups[component].add(node)
     assert all(component in nodes for component, nodes in groups.items())
     return sorted(map(sorted, groups.values()))
@@ -37,6 +39,14 @@ def test_a_long_chain_is_one_component(spark):
     assert partition_of(connected_components(chain)) == [list(range(2001))]
 
 
+def test_a_link_that_a_third_of_all_members_share_takes_one_pass(spark, monkeypatch):
+    passes = Mock(wraps=components._lowest_within_two_steps)
+    monkeypatch.setattr(components, "_lowest_within_two_steps", passes)
+    memberships = spark.range(120_000).selectExpr("id AS member", "if(id % 3 = 0, -1, id) AS link")
+    sizes = connected_groups(memberships, "member", "link").groupBy("component").count()
+    assert [size for _, size in sizes.collect()] == [40_000] and passes.call_count == 1
+
+
 @pytest.mark.parametrize("minimum", [1, 3, 5])
 def test_pairs_equal_those_counted_in_every_basket(spark, minimum):
     rng = random.Random(minimum)

@@ -13,9 +13,11 @@ from starmart.profiling.queries import preview_raw_tables
 from starmart.sources.csv_files import read_csv, write_csv
 from starmart.sources.errors import READ_ERRORS
 from starmart.sources.raw_zone import RawZone
+from starmart.sources.systems import ExportFolder
 from starmart.warehouse.consolidation import ingest
 from starmart.warehouse.entities import ORDERS
 from tests.comparison import assert_same_rows, connect, rows_of
+from tests.sessions import session_settings
 
 
 def write_files(folder, files):
@@ -58,6 +60,28 @@ def test_parquet_without_row_numbers_is_taken_in_file_order(spark, tmp_path):
     assert ingest(RawZone.at(spark, str(tmp_path)), ORDERS).where("orderid = employeeid").count() == 400
 
 
+@pytest.mark.parametrize(("note", "is_split"), [('"says ""hi"", twice"', True), ('"two\n1,2,lines"', False)])
+def test_a_large_export_is_split_unless_it_has_line_breaks(spark, tmp_path, monkeypatch, note, is_split):
+    def export(numbers):
+        return "orderid,employeeid,notes\n" + "".join(f"{n % 700},{n},{note}\n" for n in numbers)
+
+    folder = write_files(tmp_path, {"a_orders/1.csv": export(range(900)), "a_orders/2.csv": export(range(900, 1500))})
+    monkeypatch.setattr("starmart.sources.csv_files.MIN_BYTES_TO_SPLIT", 1000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
+        rows = RawZone.at(spark, folder).open("a_orders").in_order()
+        assert (rows.rdd.getNumPartitions() > 2) == is_split
+        found = rows.orderBy("row_no").collect()
+    assert [int(row.employeeid) for row in found] == list(range(1500))
+    assert len({row.row_no for row in found}) == 1500
+    assert {row.notes for row in found} == {note[1:-1].replace('""', '"')}
+
+
+def test_an_export_may_spell_null_as_a_word(spark, tmp_path):
+    folder = write_files(tmp_path, {"a_customers.csv": "id,region,no.\nNULL,NA,n/a\n"})
+    read = ExportFolder("a", folder, null_values=["NULL", "n/a"]).read(spark, "Customers")
+    assert rows_of(read.rows.drop("row_no")) == [(None, "NA", None)]
+
+
 def test_priority_overrides_the_alphabet(spark, tmp_path):
     folder = write_files(tmp_path, {"a_orders.csv": "orderid\n1\n", "b_orders.csv": "orderid\n1\n"})
     assert ingest(RawZone.at(spark, folder, priority=["b"]), ORDERS).first().source == "b"

@@ -6,7 +6,8 @@ from starmart.quality.keys import key_integrity
 from starmart.sources.raw_zone import RawZone
 from starmart.warehouse.consolidation import consolidate, consolidated_lines
 from starmart.warehouse.dimensions import client_dimension, employee_records
-from starmart.warehouse.entities import CUSTOMERS, EMPLOYEES, ORDER_LINES, ORDERS
+from starmart.warehouse.entities import CUSTOMERS, EMPLOYEES, ORDERS
+from starmart.warehouse.lines import OrderLines
 from starmart.warehouse.master import master_table
 from starmart.warehouse.star import Star
 from starmart.warehouse.territories import TerritoryMap
@@ -114,7 +115,8 @@ def test_territory_lists(spark, emptied, assigned, unassigned):
 
 def test_master_table_takes_optional_tables_and_suffixes_clashes(spark):
     raw = zone_of(spark, **SALES)
-    lines, orders, customers, employees = (consolidate(raw, e) for e in (ORDER_LINES, ORDERS, CUSTOMERS, EMPLOYEES))
+    lines = OrderLines(raw)
+    orders, customers, employees = (consolidate(raw, entity) for entity in (ORDERS, CUSTOMERS, EMPLOYEES))
     assert "city" not in master_table(lines, orders).columns
     wide = master_table(lines, orders, customers, employees)
     assert {"city", "city_emp"} <= set(wide.columns) and wide.count() == 3
