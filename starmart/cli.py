@@ -12,6 +12,8 @@ from starmart.plans.build import PHASES, BuildError
 from starmart.plans.dashboard import PANELS, panel, refresh
 from starmart.plans.exploration import explore
 from starmart.plans.publish import publish
+from starmart.quality.comparison import compare_warehouses
+from starmart.quality.keys import key_integrity
 from starmart.session import build_session
 from starmart.settings import load_build
 from starmart.warehouse.star import Star
@@ -55,6 +57,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
             return refresh(build.raw_zone(), build.zones.warehouse, options.folder, options.year)
         case "panel":
             return panel(Star.read(spark, build.zones.warehouse), options.name, options.year)
+        case "keys":
+            return key_integrity(Star.read(spark, build.zones.warehouse))
+        case "compare":
+            return compare_warehouses(Star.read(spark, options.earlier), Star.read(spark, build.zones.warehouse))
         case _:
             return explore(build.raw_zone(), options.folder)
 
@@ -85,6 +91,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=PANELS)
     command.add_argument("--year", type=int, help="one order year; by default all years")
 
+    commands.add_parser("keys", parents=[configured], help="check the warehouse for null, repeated and orphaned keys")
+
+    command = commands.add_parser("compare", parents=[configured], help="show what changed since an earlier build")
+    command.add_argument("earlier", help="folder of the earlier warehouse")
+
     command = commands.add_parser("explore", parents=[configured], help="store every profile of the raw zone")
     command.add_argument("folder", help="where the profiles are stored")
 

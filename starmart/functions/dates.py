@@ -22,13 +22,14 @@ _MONTH_FIRST = rf"^(0?[1-9]|1[0-2])/(\d\d?)/{YEAR_PATTERN}\z"
 _DAY_FIRST = rf"^(\d\d?)/(\d\d?)/{YEAR_PATTERN}\z"
 
 
-def parse_timestamp(name: str) -> Column:
+def parse_timestamp(text: Column | str) -> Column:
     """Read a text column as ``yyyy-MM-dd`` with an optional time, ``M/d/yyyy`` or ``d/M/yyyy``; null if none fits.
 
     Each value is matched by shape and cast once, which is far cheaper than failing through a list of parsers.
     The usual shape comes first and is not even stripped.
     """
-    written, value = F.col(name), strip_text(name)
+    written = F.col(text) if isinstance(text, str) else text
+    value = strip_text(written)
     iso = (
         F.when(written.rlike(ISO_PATTERN), written)
         .when(value.rlike(_MONTH_FIRST), F.regexp_replace(value, _MONTH_FIRST, "$3-$1-$2"))
@@ -38,9 +39,9 @@ def parse_timestamp(name: str) -> Column:
     return iso.try_cast("timestamp_ntz")
 
 
-def parse_date(name: str) -> Column:
+def parse_date(text: Column | str) -> Column:
     """The calendar date of :func:`parse_timestamp`."""
-    return parse_timestamp(name).cast("date")
+    return parse_timestamp(text).cast("date")
 
 
 def date_key(date: Column | str) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import parse_date
 from starmart.functions.text import has_text
 
 DELIVERED = "Delivered"
@@ -42,6 +43,12 @@ def is_delivered() -> Column:
     return F.col("delivery_status") == DELIVERED
 
 
+def days_to_ship() -> Column:
+    """Calendar days from an order to its shipment; null if a date is unreadable or the shipment is earlier."""
+    elapsed = F.datediff(parse_date("shippeddate"), F.col("order_ts").cast("date"))
+    return F.when(elapsed >= 0, elapsed)
+
+
 def percent(part: Column, whole: Column) -> Column:
     """``part`` as an unrounded percentage of ``whole``, or null if ``whole`` is 0."""
     return F.try_divide(part.cast("double"), whole.cast("double")) * 100

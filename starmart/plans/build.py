@@ -1,6 +1,7 @@
 """The whole warehouse build from one entry point: extract, transform, load and validate."""
 
 import logging
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -65,10 +66,12 @@ class WarehouseBuild:
             raise ValueError(f"the {stop} phase comes before the {start} phase")
         for phase in chosen:
             log.info("starting the %s phase", phase)
+            began = time.monotonic()
             try:
                 report = steps[phase]()
             except Exception as error:
                 raise BuildError(phase, describe(error)) from error
+            log.info("finished the %s phase in %.1f seconds", phase, time.monotonic() - began)
         return report
 
     def raw_zone(self) -> RawZone:

@@ -44,7 +44,7 @@ def refresh(raw: RawZone, warehouse_folder: str, reports_folder: str, year: int)
     """
     star = Star.read(raw.spark, warehouse_folder)
     sales = WarehouseSales(star, shared=True)
-    territory_map = TerritoryMap(raw, by_source="source" in star.employees.columns)
+    territory_map = TerritoryMap(raw, star.by_source)
     reports: dict[str, Callable[[], DataFrame]] = {
         "revenue_cube": partial(cube.revenue_cube, sales),
         "revenue_cube_for_year": partial(cube.revenue_cube_for_year, sales, year),

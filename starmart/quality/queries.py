@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.quality import keys, lines, matching, repeats, rules
+from starmart.execution import map_concurrently
+from starmart.profiling.completeness import count_missing, missing_values
+from starmart.quality import comparison, keys, lines, losses, matching, repeats, rules
 from starmart.sources.raw_zone import RawZone
 from starmart.warehouse.consolidation import conform, consolidate, consolidated_lines, consolidated_orders
 from starmart.warehouse.entities import CUSTOMERS, ORDERS
@@ -14,6 +16,29 @@ def key_integrity(spark: SparkSession, raw_folder: str) -> DataFrame:
     return keys.key_integrity(Star.build(RawZone.at(spark, raw_folder)))
 
 
+def warehouse_missing_values(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """The warehouse columns that miss values, and how many: what lies behind the validation's warnings."""
+    frames = Star.build(RawZone.at(spark, raw_folder)).tables()
+    return missing_values(count_missing({table.name: frame for table, frame in frames.items()}))
+
+
+def source_priority_impact(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """The orders and revenue that would change if the sources ranked the other way round."""
+    raw = RawZone.at(spark, raw_folder)
+    zones = (raw, RawZone.at(spark, raw_folder, priority=raw.sources[::-1]))
+    return comparison.compare_warehouses(*map_concurrently(spark, Star.build, zones))
+
+
+def unreadable_values(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """The raw ids, amounts and dates that the build can only read as null, with how often each occurs."""
+    return losses.unreadable_values(RawZone.at(spark, raw_folder))
+
+
+def discarded_values(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Column by column, how often a dropped repeat disagrees with the row that is kept, or knows more."""
+    return losses.discarded_values(RawZone.at(spark, raw_folder))
+
+
 def raw_reference_check(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Raw rows that point to an order, product, customer, employee, territory or region that no source lists."""
     return keys.dangling_keys(RawZone.at(spark, raw_folder))

@@ -1,14 +1,15 @@
-"""How many orders were delivered: overall, by employee, by client, by region and over time."""
+"""How many orders were delivered: overall, by employee, by client, by region, by shipper and over time."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.execution import materialize, small_table
 from starmart.functions.dates import calendar_parts, month_index, month_start, parse_date, year_month
-from starmart.functions.measures import NOT_DELIVERED, is_delivered, percent
+from starmart.functions.measures import NOT_DELIVERED, days_to_ship, exact_total, is_delivered, percent
 from starmart.operators.aggregates import subtotals, sums
 from starmart.operators.grids import densify, expand, fill_gaps, full_range
 from starmart.reports.sales import UNKNOWN_CLIENT, Period, Sales, period_totals, totals
+from starmart.warehouse.consolidation import with_order_state
 
 _EMPTY_MONTH = {"delivery_status": NOT_DELIVERED, "orders": 0}
 
@@ -54,6 +55,23 @@ def region_delivery_hierarchy(sales: Sales, period: Period = None) -> DataFrame:
     return subtotals(leaves, path, sums("orders"), within=["period"])
 
 
+def shipper_delivery(orders: DataFrame) -> DataFrame:
+    """Each source's shippers with their orders, delivery rate, days to ship and fees.
+
+    ``orders`` are consolidated as ``SHIPMENTS``. The median is exact; the calendar bounds its distinct values.
+    """
+    carried = with_order_state(orders).where("shipperid IS NOT NULL").withColumn("days", days_to_ship())
+    delivered = F.count_if(is_delivered())
+    return carried.groupBy("source", "shipperid").agg(
+        F.count("*").alias("orders"),
+        delivered.alias("delivered"),
+        percent(delivered, F.count("*")).alias("delivered_pct"),
+        F.avg("days").alias("mean_days"),
+        F.median("days").alias("median_days"),
+        exact_total("shippingfee").alias("shipping_fees"),
+    )
+
+
 def delivery_timeline(sales: Sales) -> DataFrame:
     """Orders per month and status, from the first month with orders to the last. An empty month has one zero row."""
     monthly = _monthly_orders(sales, None)

@@ -7,7 +7,7 @@ from starmart.reports.sales import Period, RawSales
 from starmart.sources.raw_zone import RawZone
 from starmart.warehouse.consolidation import conform, consolidate, consolidated_orders
 from starmart.warehouse.dimensions import employee_records
-from starmart.warehouse.entities import ASSIGNMENTS, EMPLOYEES, ORDERS, PRODUCTS
+from starmart.warehouse.entities import ASSIGNMENTS, EMPLOYEES, ORDERS, PRODUCTS, SHIPMENTS
 from starmart.warehouse.lines import OrderLines
 from starmart.warehouse.territories import TerritoryMap
 
@@ -61,6 +61,11 @@ def region_delivery_hierarchy(spark: SparkSession, raw_folder: str, period: Peri
     return delivery.region_delivery_hierarchy(_sales(spark, raw_folder), period)
 
 
+def shipper_delivery(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Orders, delivery rate, days to ship and fees for each shipper."""
+    return delivery.shipper_delivery(consolidate(RawZone.at(spark, raw_folder), SHIPMENTS))
+
+
 def open_order_backlog(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Orders placed, orders shipped and orders still waiting, for every calendar day."""
     return delivery.open_order_backlog(consolidated_orders(RawZone.at(spark, raw_folder)))
@@ -76,6 +81,11 @@ def revenue_trend_monthly(spark: SparkSession, raw_folder: str, year: int | None
     return revenue.revenue_trend_monthly(_sales(spark, raw_folder), year)
 
 
+def revenue_attribution(spark: SparkSession, raw_folder: str, period: Period = None) -> DataFrame:
+    """The orders and revenue that lack a known date, client or employee, overall and for each year."""
+    return revenue.revenue_attribution(_sales(spark, raw_folder), period)
+
+
 def top_clients_by_revenue(spark: SparkSession, raw_folder: str, period: Period = None) -> DataFrame:
     """The ten company names with the most revenue, overall and for each year."""
     return revenue.top_clients_by_revenue(_sales(spark, raw_folder), period)

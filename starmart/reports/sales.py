@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from starmart.execution import materialize, run_concurrently
 from starmart.functions.dates import UNKNOWN_DATE, date_key
-from starmart.functions.measures import exact_total, is_delivered
+from starmart.functions.measures import is_delivered
 from starmart.operators.aggregates import sums
 from starmart.operators.joins import lookup, never_broadcast
 from starmart.sources.raw_zone import RawZone
 from starmart.warehouse.consolidation import conform, consolidate, consolidated_orders, with_line_amount
 from starmart.warehouse.dimensions import client_records, employee_records
 from starmart.warehouse.entities import CUSTOMERS, EMPLOYEES, ORDER_LINES, ORDERS
+from starmart.warehouse.fact import line_totals
 from starmart.warehouse.lines import OrderLines
 from starmart.warehouse.star import UNKNOWN_EMPLOYEE, Star
 from starmart.warehouse.territories import TerritoryMap
@@ -88,9 +89,7 @@ class WarehouseSales(Sales):
 
     def __init__(self, star: Star, shared: bool = False):
         self._star = star
-        facts = star.facts.withColumnsRenamed({"sk_client": "client", "sk_employee": "employee"})
-        header = ("source", "bk_order_id", "client", "employee", "sk_date", "delivery_status")
-        orders = facts.groupBy(*(name for name in header if name in facts.columns)).agg(*_line_totals())
+        orders = star.orders().withColumnsRenamed({"sk_client": "client", "sk_employee": "employee"})
         orders = lookup(orders, star.dates.select("sk_date", F.col("full_date").cast("date")), ["sk_date"])
         self._order_rows = materialize(orders) if shared else orders
 
@@ -126,7 +125,7 @@ class RawSales(Sales):
     def _lines_per_order(self, with_amounts: bool) -> DataFrame:
         """Whether an order has lines does not depend on which of their repeats win."""
         if with_amounts:
-            return with_line_amount(OrderLines(self._raw).rows).groupBy("orderid").agg(*_line_totals())
+            return with_line_amount(OrderLines(self._raw).rows).groupBy("orderid").agg(*line_totals())
         return conform(self._raw, ORDER_LINES).select("orderid").distinct()
 
     def _mentions_placeholder_year(self) -> bool:
@@ -141,10 +140,6 @@ class RawSales(Sales):
         return TerritoryMap(self._raw).with_lists(employees) if with_region else employees
 
 
-def _line_totals() -> list[Column]:
-    return [F.count("*").alias("fact_rows"), exact_total("total_amount").alias("revenue")]
-
-
 def dated(orders: DataFrame) -> DataFrame:
     """The orders that have a date."""
     return orders.where("full_date IS NOT NULL")

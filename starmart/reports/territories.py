@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.execution import materialize
-from starmart.functions.dates import parse_date
-from starmart.functions.measures import is_delivered, percent, total_count
+from starmart.functions.measures import days_to_ship, is_delivered, percent, total_count
 from starmart.operators.aggregates import subtotals
 from starmart.operators.components import connected_groups
 from starmart.operators.grids import densify
@@ -30,9 +29,7 @@ def territory_delivery_efficiency(coverage: DataFrame, orders: DataFrame) -> Dat
     Orders are reduced to counts per employee and number of days before they meet the territories, and the
     exact median is taken from those counts.
     """
-    elapsed = F.datediff(parse_date("shippeddate"), F.col("order_ts").cast("date"))
-    timed = orders.select(F.col("employeeid").alias("bk_employee_id"), elapsed.alias("days"), "delivery_status")
-    counts = timed.groupBy("bk_employee_id", F.when(F.col("days") >= 0, F.col("days")).alias("days")).agg(
+    counts = orders.groupBy(F.col("employeeid").alias("bk_employee_id"), days_to_ship().alias("days")).agg(
         F.count("*").alias("count"), F.count_if(is_delivered()).alias("delivered")
     )
     days, count = F.col("days"), F.col("count")

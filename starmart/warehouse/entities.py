@@ -1,7 +1,7 @@
 """What the warehouse expects of each source table, under normalized column names."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 UNKNOWN = "Unknown"
 
@@ -32,6 +32,12 @@ ORDERS = Entity(
     key=("orderid",),
     types={"orderid": "bigint", "employeeid": "bigint", **_text("customerid", "orderdate", "shippeddate")},
 )
+# The orders again, with the columns that only reports on shipping use.
+SHIPMENTS = replace(
+    ORDERS,
+    types={**ORDERS.types, "shipperid": "bigint", "shippingfee": "decimal(19,4)"},
+    aliases={"shipperid": ("shipvia",), "shippingfee": ("freight",)},
+)
 ORDER_LINES = Entity(
     "order_details",
     key=("orderid", "productid"),

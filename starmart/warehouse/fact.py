@@ -1,10 +1,10 @@
 """The sales fact: one row per order line that has an order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key
-from starmart.functions.measures import delivery_label, is_delivered
+from starmart.functions.measures import delivery_label, exact_total, is_delivered
 from starmart.operators.joins import lookup
 from starmart.operators.running import number_sorted
 from starmart.warehouse.consolidation import ROW_ORDER, scoped, with_line_amount
@@ -49,3 +49,8 @@ def sales_fact(
     numbered = with_line_amount(number_sorted(in_order.select(*carried), "fact_id"))
     named = {"bk_order_id": F.col("orderid"), "delivery_status": delivery_label(F.col("delivered"))}
     return numbered.withColumns(named).select("fact_id", *FACT_VALUES, *source)
+
+
+def line_totals() -> list[Column]:
+    """Aggregates: the number of lines as ``fact_rows``, and their exact ``revenue``."""
+    return [F.count("*").alias("fact_rows"), exact_total("total_amount").alias("revenue")]

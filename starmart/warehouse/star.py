@@ -15,7 +15,7 @@ from starmart.sources.raw_zone import RawZone
 from starmart.warehouse.consolidation import consolidate, consolidated_orders, scoped
 from starmart.warehouse.dimensions import client_dimension, date_dimension, employee_dimension, employee_roster
 from starmart.warehouse.entities import CUSTOMERS, EMPLOYEES
-from starmart.warehouse.fact import sales_fact
+from starmart.warehouse.fact import DIMENSION_KEYS, line_totals, sales_fact
 from starmart.warehouse.lines import OrderLines
 from starmart.warehouse.territories import TerritoryMap
 
@@ -124,6 +124,16 @@ class Star(NamedTuple):
         """The four frames by table."""
         return dict(zip(TABLES, self, strict=True))
 
+    @property
+    def by_source(self) -> bool:
+        """Whether ids are valid only within their source."""
+        return "source" in self.facts.columns
+
+    def orders(self) -> DataFrame:
+        """One row per order, with its dimension keys, its status, its ``fact_rows`` and its ``revenue``."""
+        header = (*scoped(self.by_source, "bk_order_id"), *DIMENSION_KEYS, "delivery_status")
+        return self.facts.groupBy(*header).agg(*line_totals())
+
     def view(self) -> DataFrame:
         """Every fact with the attributes of its date, employee and client."""
         roles = {"title": "emp_title", "city": "emp_city", "country": "emp_country"}

@@ -201,6 +201,12 @@ def test_the_command_line_prints_panels_and_queries(settings, build, capsys):
     assert "|2004  |28.0000000000|" in printed and "kpi_summary: " in printed and "|web_region" in printed
 
 
+def test_the_command_line_audits_the_stored_warehouse(settings, build, capsys):
+    assert main(["keys", settings]) == main(["compare", settings, build.zones.warehouse]) == 0
+    printed = capsys.readouterr().out
+    assert "|bk_customer_id|business" in printed and "|unchanged|2 " in printed
+
+
 @pytest.mark.parametrize("phase", ["load", "validate"])
 def test_the_exit_status_tells_of_failure(spark, tmp_path, phase):
     (tmp_path / "build.toml").write_text(SETTINGS.format(folder=tmp_path))

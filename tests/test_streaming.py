@@ -85,3 +85,8 @@ def test_a_running_query_picks_up_new_files(spark, odd_zone, tmp_path):
     finally:
         query.stop()
     assert_matches_sql(live.read(), standalone_sql("consolidate_orders"), odd_zone)
+
+
+def test_a_zone_without_the_dataset_cannot_be_followed(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="LiveOrders"):
+        LiveOrders(spark, f"{tmp_path}/live").catch_up(RawZone.at(spark, f"{tmp_path}/mistyped"))
