@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -12,12 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starmart.sources import storage
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# The tables that materialize() has written within the innermost scratch_space(), if there is one.
+_scratch_tables: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -44,10 +51,29 @@ def materialize(frame: DataFrame) -> DataFrame:
     The table is compact, is read by column, and gives the optimizer its true size.
     """
     path = work_folder(frame.sparkSession, "intermediate")
-    frame.write.parquet(path)
+    frame.write.mode("errorifexists").parquet(path)
+    if (written := _scratch_tables.get()) is not None:
+        written.append(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the tables that :func:`materialize` wrote within it, and nothing else.
+
+    It is for jobs that store their results. Frames that were made in the block cannot be used after it.
+    """
+    written: list[str] = []
+    outer = _scratch_tables.set(written)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(outer)
+        for own_table in written:
+            file_system, location = storage.locate(spark, own_table)
+            file_system.delete(location, True)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but quicker for a short frame, and keeping the frame's partitions as they are.
 
@@ -61,13 +87,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``action`` on all items at once, so that small Spark jobs do not leave the cluster idle.
 
-    Results keep the order of the items, and the jobs stay in the caller's job group.
+    Results keep the order of the items, and the jobs stay in the caller's job group and scratch space.
     """
     items = list(items)
     if len(items) < 2:
         return [action(item) for item in items]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.execution import scratch_space
 from starmart.functions.dates import date_key
 from starmart.incremental.ledger import MEASURES_SCHEMA, Ledger, line_rows, order_rows, precedence
 from starmart.incremental.upsert import CHANGE_COLUMNS, upsert, with_latest_changes
@@ -31,11 +32,12 @@ class StoredFacts:
         The facts are committed last, so a merge that fails part of the way leaves no trace in the next one.
         """
         version = self._facts.next_version()
-        affected = self._ledger.absorb(order_rows(raw), line_rows(raw), version)
-        facts = affected.withColumnRenamed("orderid", "bk_order_id").withColumns(
-            {"sk_date": date_key("order_ts"), "arrival": F.struct(*precedence(self._priority))}
-        )
-        upsert(self._facts, facts.drop("source", "row_no", "order_ts"), "fact_id", version)
+        with scratch_space(raw.spark):
+            affected = self._ledger.absorb(order_rows(raw), line_rows(raw), version)
+            facts = affected.withColumnRenamed("orderid", "bk_order_id").withColumns(
+                {"sk_date": date_key("order_ts"), "arrival": F.struct(*precedence(self._priority))}
+            )
+            upsert(self._facts, facts.drop("source", "row_no", "order_ts"), "fact_id", version)
 
     def read(self) -> DataFrame:
         """The facts, with what the last merge did to each."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.execution import materialize, run_concurrently
+from starmart.execution import materialize, run_concurrently, scratch_space
 from starmart.operators.joins import match
 from starmart.operators.running import number_rows
 from starmart.sources.keyed_table import KeyedTable
@@ -19,20 +19,27 @@ def upsert(table: KeyedTable, rows: DataFrame, surrogate_key: str, version: int)
 
     Stored keys keep their number. New keys get the next numbers in the order of the rows' ``arrival`` column.
     """
-    if table.is_empty(before=version):
-        changes = number_rows(rows, surrogate_key, ["arrival"]).withColumn("change_kind", F.lit(INSERTED))
-    else:
-        changes = _changes(table, table.read(before=version), rows, surrogate_key)
-    table.commit(changes.withColumn("changed_in", F.lit(version)), version)
+    with scratch_space(table.spark):
+        if table.is_empty(before=version):
+            changes = number_rows(rows, surrogate_key, ["arrival"]).withColumn("change_kind", F.lit(INSERTED))
+        else:
+            changes = _changes(table, rows, surrogate_key, version)
+        table.commit(changes.withColumn("changed_in", F.lit(version)), version)
 
 
-def _changes(table: KeyedTable, stored: DataFrame, rows: DataFrame, surrogate_key: str) -> DataFrame:
+def _differing(table: KeyedTable, rows: DataFrame, surrogate_key: str, version: int) -> DataFrame:
+    """The rows that are not stored as they are, with their number if they have one. Other stored rows stay put."""
+    stored = table.read(before=version, matching=rows.select(*table.key))
     values = F.struct(*(name for name in table.columns if name in rows.columns))
     compared = match(rows, stored.select(*table.key, surrogate_key, values.alias("_stored")), table.key, "left")
+    return materialize(compared.where(~values.eqNullSafe(F.col("_stored"))).drop("_stored"))
+
+
+def _changes(table: KeyedTable, rows: DataFrame, surrogate_key: str, version: int) -> DataFrame:
     differing, highest = run_concurrently(
         table.spark,
-        lambda: materialize(compared.where(~values.eqNullSafe(F.col("_stored"))).drop("_stored")),
-        lambda: stored.agg(F.max(surrogate_key)).first()[0] or 0,
+        lambda: _differing(table, materialize(rows), surrogate_key, version),
+        lambda: table.highest_ever(surrogate_key, before=version) or 0,
     )
     is_new = F.col(surrogate_key).isNull()
     inserted = number_rows(differing.where(is_new), surrogate_key, ["arrival"], start=highest + 1)

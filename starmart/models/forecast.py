@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.execution import materialize
+from starmart.execution import checkpoint
 from starmart.functions.dates import month_index, month_start, year_month
 from starmart.operators.grids import densify, expand
 from starmart.reports.sales import Sales, dated, totals
@@ -31,7 +31,7 @@ def forecast_country_revenue(sales: Sales, cutoff: datetime.date, horizon: int =
     start = cutoff.year * 12 + cutoff.month - 1
     month = F.col("month_index")
     per_client = totals(dated(sales.order_amounts()), "client", month_index("full_date").alias("month_index"))
-    monthly = materialize(totals(sales.with_clients(per_client).fillna({"country": UNKNOWN}), "country", "month_index"))
+    monthly = checkpoint(totals(sales.with_clients(per_client).fillna({"country": UNKNOWN}), "country", "month_index"))
 
     earlier = monthly.where(month < start)
     recent = totals(earlier, "month_index").orderBy(month.desc()).take(HISTORY_MONTHS)

@@ -16,9 +16,10 @@ def ordered_list(text: str, order_by: Sequence[str]) -> Column:
     return empty_to_null(F.array_join(F.sort_array(entries).getField(text), LIST_SEPARATOR))
 
 
-def distinct_list(text: str) -> Column:
-    """Aggregate: the distinct non-null texts joined in code point order; null if there are none."""
-    return empty_to_null(F.array_join(F.sort_array(F.collect_set(text)), LIST_SEPARATOR))
+def distinct_list(texts: str) -> Column:
+    """Aggregate: the distinct texts in a column of arrays, joined in code point order; null if there are none."""
+    distinct = F.array_distinct(F.flatten(F.collect_set(texts)))
+    return empty_to_null(F.array_join(F.sort_array(distinct), LIST_SEPARATOR))
 
 
 def sums(*names: str) -> list[Column]:

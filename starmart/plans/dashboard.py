@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.execution import map_concurrently
+from starmart.execution import map_concurrently, scratch_space
 from starmart.functions.measures import exact_total
 from starmart.operators.columns import find_column, union_all
 from starmart.reports import cube, delivery, revenue
@@ -42,10 +42,22 @@ def refresh(raw: RawZone, warehouse_folder: str, reports_folder: str, year: int)
     The fact is read once for all reports. ``year`` is that of the monthly cube. The raw zone supplies only the
     territory tables, which the star schema flattens into lists.
     """
-    star = Star.read(raw.spark, warehouse_folder)
+
+    def store(name: str, report: DataFrame) -> DataFrame:
+        stored = write_parquet(report, f"{reports_folder}/{name}.parquet")
+        total = exact_total(find_column(stored, "revenue", "orders", "assignments"))
+        return stored.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"), total.alias("total"))
+
+    with scratch_space(raw.spark):
+        reports = _reports(Star.read(raw.spark, warehouse_folder), raw, year)
+        return union_all(map_concurrently(raw.spark, lambda name: store(name, reports[name]()), reports))
+
+
+def _reports(star: Star, raw: RawZone, year: int) -> dict[str, Callable[[], DataFrame]]:
+    """How to compute each report, the slowest first."""
     sales = WarehouseSales(star, shared=True)
     territory_map = TerritoryMap(raw, star.by_source)
-    reports: dict[str, Callable[[], DataFrame]] = {
+    return {
         "revenue_cube": partial(cube.revenue_cube, sales),
         "revenue_cube_for_year": partial(cube.revenue_cube_for_year, sales, year),
         "territory_distribution": lambda: territory_distribution(territory_map.covered_by(star.employees)),
@@ -58,10 +70,3 @@ def refresh(raw: RawZone, warehouse_folder: str, reports_folder: str, year: int)
         "revenue_trend_yearly": partial(revenue.revenue_trend_yearly, sales),
         "revenue_trend_monthly": partial(revenue.revenue_trend_monthly, sales),
     }
-
-    def store(name: str) -> DataFrame:
-        stored = write_parquet(reports[name](), f"{reports_folder}/{name}.parquet")
-        total = exact_total(find_column(stored, "revenue", "orders", "assignments"))
-        return stored.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"), total.alias("total"))
-
-    return union_all(map_concurrently(raw.spark, store, reports))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.execution import work_folder
+from starmart.execution import scratch_space, work_folder
 from starmart.plans.build import WarehouseBuild, Zones
 from starmart.plans.dashboard import refresh
 from starmart.plans.exploration import explore
@@ -28,7 +28,8 @@ def transform_raw_to_staging(spark: SparkSession, raw_folder: str, output_folder
 
 def publish_typed_tables(spark: SparkSession, raw_folder: str, output_folder: str | None = None) -> DataFrame:
     """Build the warehouse and publish it as typed SQL tables, setting aside rows that do not fit."""
-    return publish(Star.build(RawZone.at(spark, raw_folder)), output_folder or work_folder(spark, "published"))
+    with scratch_space(spark):
+        return publish(Star.build(RawZone.at(spark, raw_folder)), output_folder or work_folder(spark, "published"))
 
 
 def refresh_dashboard(
@@ -36,7 +37,8 @@ def refresh_dashboard(
 ) -> DataFrame:
     """Build and store the warehouse, then compute and store every table behind the dashboard from it."""
     raw, folder = RawZone.at(spark, raw_folder), output_folder or work_folder(spark, "dashboard")
-    Star.build(raw).write(f"{folder}/warehouse")
+    with scratch_space(spark):
+        Star.build(raw).write(f"{folder}/warehouse")
     return refresh(raw, f"{folder}/warehouse", f"{folder}/reports", year)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.execution import map_concurrently
+from starmart.execution import map_concurrently, scratch_space
 from starmart.functions.measures import TOTAL_TYPE, exact_total
 from starmart.operators.columns import union_all
 from starmart.sources import storage
@@ -11,7 +11,8 @@ from starmart.sources.datasets import write_parquet
 from starmart.sources.raw_zone import RawZone
 from starmart.warehouse.star import FACT_SALES, TABLES, Star, Table
 
-_STATE_FILE, _COMPLETE = "_state", "complete"
+_STATE_FILE = "_state"
+_WRITING, _COMPLETE = "writing", "complete"
 
 
 def transform(raw: RawZone, staging_folder: str, by_source: bool = False, guess_dates: bool = False) -> DataFrame:
@@ -19,25 +20,26 @@ def transform(raw: RawZone, staging_folder: str, by_source: bool = False, guess_
 
     A table that no source delivered counts as empty, and the outputs keep their schemas regardless.
     """
-    frames = Star.build(raw, by_source, guess_dates).tables()
-
-    def stage(table: Table) -> DataFrame:
-        staged = write_parquet(frames[table], table.staging_path(staging_folder))
-        revenue = exact_total("total_amount") if table == FACT_SALES else F.lit(None).cast(TOTAL_TYPE)
-        return staged.agg(
-            F.lit(table.staging_name).alias("dataset"),
-            F.count("*").alias("row_count"),
-            F.min(table.primary_key).cast("bigint").alias("min_key"),
-            F.max(table.primary_key).cast("bigint").alias("max_key"),
-            revenue.alias("revenue"),
-        )
-
-    storage.write_text(raw.spark, f"{staging_folder}/{_STATE_FILE}", "writing")
-    summaries = map_concurrently(raw.spark, stage, TABLES)
-    storage.write_text(raw.spark, f"{staging_folder}/{_STATE_FILE}", _COMPLETE)
+    with scratch_space(raw.spark):
+        frames = Star.build(raw, by_source, guess_dates).tables()
+        storage.write_text(raw.spark, f"{staging_folder}/{_STATE_FILE}", _WRITING)
+        summaries = map_concurrently(raw.spark, lambda table: _stage(table, frames[table], staging_folder), TABLES)
+        storage.write_text(raw.spark, f"{staging_folder}/{_STATE_FILE}", _COMPLETE)
     return union_all(summaries)
 
 
+def _stage(table: Table, rows: DataFrame, staging_folder: str) -> DataFrame:
+    staged = write_parquet(rows, table.staging_path(staging_folder))
+    revenue = exact_total("total_amount") if table == FACT_SALES else F.lit(None).cast(TOTAL_TYPE)
+    return staged.agg(
+        F.lit(table.staging_name).alias("dataset"),
+        F.count("*").alias("row_count"),
+        F.min(table.primary_key).cast("bigint").alias("min_key"),
+        F.max(table.primary_key).cast("bigint").alias("max_key"),
+        revenue.alias("revenue"),
+    )
+
+
 def was_interrupted(spark: SparkSession, staging_folder: str) -> bool:
     """Whether the last transform stopped while writing, so that the datasets may be those of two builds."""
     state = f"{staging_folder}/{_STATE_FILE}"

@@ -6,7 +6,7 @@ Every window here runs over one row per client and day or month, so the calendar
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.execution import materialize
+from starmart.execution import checkpoint, materialize
 from starmart.functions.dates import month_index, month_start, year_month
 from starmart.functions.measures import percent
 from starmart.operators.aggregates import overall, sums
@@ -80,7 +80,7 @@ def client_revenue_concentration(sales: Sales) -> DataFrame:
 def client_cohort_retention(sales: Sales) -> DataFrame:
     """For the clients who first ordered in the same month, how many buy in each later month, and for how much."""
     first_month = F.min("month_index").over(Window.partitionBy("client"))
-    activity = materialize(
+    activity = checkpoint(
         _client_months(sales)
         .withColumn("cohort", first_month)
         .groupBy("cohort", "month_index")

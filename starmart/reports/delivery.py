@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.execution import materialize, small_table
+from starmart.execution import checkpoint, small_table
 from starmart.functions.dates import calendar_parts, month_index, month_start, parse_date, year_month
 from starmart.functions.measures import NOT_DELIVERED, days_to_ship, exact_total, is_delivered, percent
 from starmart.operators.aggregates import subtotals, sums
@@ -93,7 +93,7 @@ def delivery_timeline_by_year(sales: Sales, year: int | None = None) -> DataFram
 
 def _monthly_orders(sales: Sales, year: int | None) -> DataFrame:
     month = month_index("full_date").alias("month_index")
-    return materialize(totals(sales.orders(year), "year", month, "delivery_status"))
+    return checkpoint(totals(sales.orders(year), "year", month, "delivery_status"))
 
 
 def open_order_backlog(orders: DataFrame) -> DataFrame:

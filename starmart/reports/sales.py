@@ -75,13 +75,16 @@ class Sales(ABC):
         return orders.withColumns(derived).select(*_ORDER_ATTRIBUTES, *derived, *amounts)
 
     @abstractmethod
-    def _orders(self, with_amounts: bool) -> DataFrame: ...
+    def _orders(self, with_amounts: bool) -> DataFrame:
+        """One row per order with its attributes and ``sk_date``, and with its line totals if asked."""
 
     @abstractmethod
-    def _clients(self) -> DataFrame: ...
+    def _clients(self) -> DataFrame:
+        """The columns of the client dimension under the key ``client``."""
 
     @abstractmethod
-    def _employees(self, with_region: bool) -> DataFrame: ...
+    def _employees(self, with_region: bool) -> DataFrame:
+        """The columns of the employee dimension under the key ``employee``; ``sales_region`` only if asked."""
 
 
 class WarehouseSales(Sales):
@@ -110,10 +113,10 @@ class RawSales(Sales):
         self._raw = raw
 
     def _orders(self, with_amounts: bool) -> DataFrame:
-        orders, lines, mentions_placeholder_year = run_concurrently(
-            self._raw.spark, self._headers, lambda: self._lines_per_order(with_amounts), self._mentions_placeholder_year
+        orders, lines, placeholder_is_real = run_concurrently(
+            self._raw.spark, self._headers, lambda: self._lines_per_order(with_amounts), self._has_order_on_placeholder
         )
-        if mentions_placeholder_year and not orders.where(F.col("full_date") == UNKNOWN_DATE).isEmpty():
+        if placeholder_is_real:
             # That order gives the key of unreadable dates a row in the date dimension, which dates them too.
             orders = orders.withColumn("full_date", F.coalesce("full_date", F.lit(UNKNOWN_DATE)))
         return orders.withColumn("sk_date", date_key("full_date")).join(never_broadcast(lines), "orderid")
@@ -128,9 +131,10 @@ class RawSales(Sales):
             return with_line_amount(OrderLines(self._raw).rows).groupBy("orderid").agg(*line_totals())
         return conform(self._raw, ORDER_LINES).select("orderid").distinct()
 
-    def _mentions_placeholder_year(self) -> bool:
+    def _has_order_on_placeholder(self) -> bool:
+        """Whether an order was really placed on ``UNKNOWN_DATE``. A search for the year's digits usually says no."""
         mentions = conform(self._raw, ORDERS).where(F.col("orderdate").contains(str(UNKNOWN_DATE.year)))
-        return mentions.count() > 0
+        return mentions.count() > 0 and not self._headers().where(F.col("full_date") == UNKNOWN_DATE).isEmpty()
 
     def _clients(self) -> DataFrame:
         return client_records(consolidate(self._raw, CUSTOMERS)).withColumn("client", F.col("bk_customer_id"))

@@ -72,6 +72,11 @@ class KeyedTable:
         newer = keep_first(restrict(self._scan(parts[1:])), self.key, [F.desc("_version")]).drop("_version")
         return match(base, newer.select(*self.key), self.key, "left_anti").unionByName(newer)
 
+    def highest_ever(self, column: str, before: int) -> int | None:
+        """The highest value of a column that rows keep when they are replaced. It takes one narrow scan."""
+        parts = self._live_parts(before)
+        return self._scan(parts).agg(F.max(column)).first()[0] if parts else None
+
     def commit(self, rows: DataFrame, version: int) -> DataFrame:
         """Upsert rows, at most one per key, as the next version or again as the newest. Returns them as stored."""
         if any(part[:2] > (version, _CHANGES) for part in self._parts()):

@@ -87,6 +87,9 @@ class Database:
         return Dataset(rows.coalesce(self.max_connections))
 
     def _connect(self, spark: SparkSession) -> JavaObject:
+        if jdbc_class := self.properties.get("driver"):
+            # Java does not see a class that came with --jars until Spark has registered it.
+            spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(jdbc_class)
         settings = spark._jvm.java.util.Properties()
         for name, value in self.properties.items():
             settings.setProperty(name, value)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.execution import scratch_space
 from starmart.operators.aggregates import sums
 from starmart.operators.columns import union_all
 from starmart.sources.keyed_table import KeyedTable
@@ -49,9 +50,13 @@ class LiveTable(ABC):
         arrivals = self.arrivals(raw.as_streams(files_per_batch))
         if not arrivals.isStreaming:
             raise FileNotFoundError(f"the raw zone has no dataset that {type(self).__name__} could follow")
-        writer = arrivals.writeStream.foreachBatch(self.apply_batch)
+        writer = arrivals.writeStream.foreachBatch(self._run_batch)
         return writer.option("checkpointLocation", f"{self.folder}/_checkpoint").trigger(**trigger).start()
 
+    def _run_batch(self, batch: DataFrame, version: int) -> None:
+        with scratch_space(self.spark):
+            self.apply_batch(batch, version)
+
 
 def add_to_totals(totals: KeyedTable, deltas: DataFrame, version: int) -> None:
     """Add signed amounts to the stored totals of their keys. Totals that reach zero stay as rows of zeros."""

@@ -10,6 +10,7 @@ from starmart.functions.text import clean_text
 from starmart.operators.aggregates import distinct_list, ordered_list
 from starmart.operators.columns import find_column
 from starmart.operators.joins import lookup, with_keys
+from starmart.sources.datasets import ROW_NO
 from starmart.sources.raw_zone import RawZone, table_of
 from starmart.warehouse.consolidation import ROW_ORDER, consolidate, scoped
 from starmart.warehouse.entities import ASSIGNMENTS, REGIONS, TERRITORIES, UNKNOWN
@@ -17,6 +18,9 @@ from starmart.warehouse.entities import ASSIGNMENTS, REGIONS, TERRITORIES, UNKNO
 NO_TERRITORY = "No Territory"
 NO_REGION = "No Region"
 
+# Row numbers do not repeat, so a stretch of an extract has at most 2^14 rows.
+_STRETCH_BITS = 14
+
 
 @dataclass(frozen=True)
 class TerritoryMap:
@@ -65,12 +69,21 @@ class TerritoryMap:
         assigned = lookup(self.assignments(), located, self._key("territoryid"))
         if REGIONS.table not in delivered or not self._territories_name_regions():
             assigned = assigned.withColumn("region", F.lit(UNKNOWN))
-        lists = assigned.groupBy(*self._key("bk_employee_id")).agg(
-            distinct_list("region").alias("sales_region"), ordered_list("territory", ROW_ORDER).alias("territories")
-        )
-        listed = employees.join(lists, self._key("bk_employee_id"), "left")
+        listed = employees.join(self._lists(assigned), self._key("bk_employee_id"), "left")
         return listed.fillna({"sales_region": NO_REGION, "territories": NO_TERRITORY})
 
+    def _lists(self, assigned: DataFrame) -> DataFrame:
+        """Names are joined per stretch of the extract first, so many tasks share the sorting of a very long list."""
+        employee = self._key("bk_employee_id")
+        stretch = F.shiftright(ROW_NO, _STRETCH_BITS).alias("stretch")
+        stretches = assigned.groupBy(*employee, "source_rank", stretch).agg(
+            F.collect_set("region").alias("regions"), ordered_list("territory", [ROW_NO]).alias("territories")
+        )
+        return stretches.groupBy(*employee).agg(
+            distinct_list("regions").alias("sales_region"),
+            ordered_list("territories", ["source_rank", "stretch"]).alias("territories"),
+        )
+
     def _key(self, name: str) -> list[str]:
         return scoped(self.by_source, name)
 

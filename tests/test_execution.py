@@ -4,7 +4,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from starmart.execution import map_concurrently, materialize, shared_folder, work_folder
+from starmart.execution import map_concurrently, materialize, scratch_space, shared_folder, work_folder
+from starmart.sources import storage
 
 
 def session_on_a_cluster(configured_folder):
@@ -38,6 +39,20 @@ def test_size_estimates_do_not_compound_in_a_loop(spark):
     assert frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1_000_000
 
 
+def test_a_scratch_space_removes_only_the_tables_written_within_it(spark):
+    def is_stored(frame):
+        return all(storage.exists(spark, file) for file in frame.inputFiles())
+
+    earlier = materialize(spark.range(3))
+    with scratch_space(spark):
+        outer = map_concurrently(spark, materialize, [spark.range(3)] * 2)
+        with pytest.raises(ZeroDivisionError), scratch_space(spark):
+            inner = materialize(spark.range(3))
+            inner.count() / 0
+        assert all(map(is_stored, outer)) and not is_stored(inner)
+    assert is_stored(earlier) and not any(map(is_stored, outer))
+
+
 def test_concurrent_actions_keep_their_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "nightly")

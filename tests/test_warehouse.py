@@ -113,6 +113,20 @@ def test_territory_lists(spark, emptied, assigned, unassigned):
     assert rows_of(listed.select("sales_region", "territories")) == [assigned, unassigned]
 
 
+def test_a_very_long_territory_list_is_whole_and_in_order(spark):
+    numbers = spark.range(50_000)
+    frames = {
+        "a_employeeterritories": numbers.selectExpr("20000 - id AS row_no", "1 AS employeeid", "id AS territoryid"),
+        "a_territories": numbers.selectExpr(
+            "id AS row_no", "id AS territoryid", "id AS territorydescription", "id DIV 30000 AS regionid"
+        ),
+        "a_region": spark.range(2).selectExpr("id AS row_no", "id AS regionid", "id AS regiondescription"),
+    }
+    listed = TerritoryMap(RawZone.of(spark, frames)).with_lists(spark.range(1, 2).toDF("bk_employee_id")).first()
+    assert listed.territories.split(", ") == [str(number) for number in reversed(range(50_000))]
+    assert listed.sales_region == "0, 1"
+
+
 def test_master_table_takes_optional_tables_and_suffixes_clashes(spark):
     raw = zone_of(spark, **SALES)
     lines = OrderLines(raw)
