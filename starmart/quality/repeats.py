@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from starmart.execution import map_concurrently
 from starmart.functions.measures import total_count
 from starmart.functions.text import strip_text
-from starmart.operators.columns import column, union_labelled
+from starmart.operators.columns import add_absent_columns, column, union_labelled
 from starmart.operators.grids import densify
 from starmart.sources.datasets import ROW_NO
 from starmart.sources.raw_zone import RawZone
-from starmart.warehouse.consolidation import conform, consolidate
+from starmart.warehouse.consolidation import conform, consolidate, stack
 from starmart.warehouse.dimensions import employee_records
-from starmart.warehouse.entities import EMPLOYEES, ORDERS, STAR_ENTITIES, Entity
+from starmart.warehouse.entities import CUSTOMERS, EMPLOYEES, ORDERS, STAR_ENTITIES, Entity
 
 
 def duplicate_key_audit(raw: RawZone) -> DataFrame:
@@ -25,7 +25,8 @@ def duplicate_key_audit(raw: RawZone) -> DataFrame:
 
 def _audit(raw: RawZone, entity: Entity) -> DataFrame:
     """A key is in conflict when it has more distinct versions than sources, so that some source has two."""
-    rows = conform(raw, entity)
+    # Only a key is normalized. An order's customer id is content, in which case and padding make a difference.
+    rows = conform(raw, entity) if entity is CUSTOMERS else add_absent_columns(stack(raw, entity), entity.types)
     content = [column(name) for name in rows.columns if name not in (ROW_NO, "source")]
     versions = rows.groupBy(*content).agg(F.count("*").alias("_copies"))
     in_source = [F.max((F.col("source_rank") == rank).cast("int")) for rank in range(len(raw.sources))]

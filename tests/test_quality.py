@@ -5,7 +5,7 @@ import pytest
 from starmart.execution import small_table
 from starmart.quality.comparison import compare_warehouses
 from starmart.quality.losses import discarded_values, unreadable_values
-from starmart.quality.repeats import employee_id_conflicts
+from starmart.quality.repeats import duplicate_key_audit, employee_id_conflicts
 from starmart.sources.raw_zone import RawZone
 from starmart.warehouse.star import Star
 from tests.comparison import assert_same_rows, rows_of
@@ -58,6 +58,13 @@ def test_a_shipment_that_only_a_repeat_shows_counts_as_filling(spark):
     assert rows_of(shipped) == [("orders", "shippeddate", 3, 2, 1)]
 
 
+def test_the_case_of_a_customer_id_is_a_conflict_in_an_order_but_not_in_a_customer(spark):
+    customers = [(key, "Ash Foods", None, None) for key in ("ASH", " ash")]
+    raw = zone_of(spark, a_orders=[order(1, "ASH"), order(1, " ash")], a_customers=customers)
+    repeated = duplicate_key_audit(raw).where("repeated_keys = 1").select("entity", "conflicting_keys")
+    assert dict(repeated.collect()) == {"orders": 1, "customers": 0}
+
+
 def test_a_blank_name_conflicts_with_a_real_one_but_case_and_padding_do_not(spark):
     raw = zone_of(
         spark,
