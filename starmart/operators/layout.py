@@ -25,8 +25,10 @@ class Sample:
     """About one row in a thousand of some columns of a frame."""
 
     def __init__(self, frame: DataFrame, columns: Sequence[str]):
-        self._rows = checkpoint(frame.select(*columns).sample(1 / ROWS_PER_SAMPLED_ROW, _SEED))
-        self._tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spark = frame.sparkSession
+        self._tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        drawn = frame.select(*columns).sample(1 / ROWS_PER_SAMPLED_ROW, _SEED)
+        self._rows = checkpoint(drawn.coalesce(max(self._tasks, spark.sparkContext.defaultParallelism)))
 
     def hot_values(self, key: str) -> dict[object, int]:
         """The values of a column that have more than a task's fair share of the rows, and how many parts each needs.

@@ -23,7 +23,7 @@ def warehouse_missing_values(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 
 def source_priority_impact(spark: SparkSession, raw_folder: str) -> DataFrame:
-    """The orders and revenue that would change if the sources ranked the other way round."""
+    """The orders and revenue that would change if the sources ranked in reverse."""
     raw = RawZone.at(spark, raw_folder)
     zones = (raw, RawZone.at(spark, raw_folder, priority=raw.sources[::-1]))
     return comparison.compare_warehouses(*map_concurrently(spark, Star.build, zones))

@@ -93,7 +93,7 @@ class Star(NamedTuple):
 
     @classmethod
     def build(cls, raw: RawZone, by_source: bool = False, guess_dates: bool = False) -> "Star":
-        """Model a raw zone.
+        """Model a raw zone. All four tables are computed here, side by side, and can then be read again and again.
 
         By default equal ids in two sources are one order, customer or employee. With ``by_source`` every key
         is valid only within its source, and clients, employees and facts get a ``source`` column. With
@@ -102,8 +102,8 @@ class Star(NamedTuple):
         orders, lines, clients, roster = fact_inputs(raw, by_source, guess_dates)
         dates, employees, facts = run_concurrently(
             raw.spark,
-            lambda: date_dimension(orders),
-            lambda: employee_dimension(roster, TerritoryMap(raw, by_source)),
+            lambda: materialize(date_dimension(orders).coalesce(1)),
+            lambda: materialize(employee_dimension(roster, TerritoryMap(raw, by_source))),
             lambda: sales_fact(orders, lines, clients, roster),
         )
         return cls(dates, clients, employees, facts)
