@@ -75,20 +75,22 @@ def exact_quartiles(tables: Tables) -> dict[ColumnId, Quartiles]:
     if not sketches:
         return {}
     values = union_all(_values(table, tables[table], sketches) for table in {sketch.table for sketch in sketches})
-    histogram = _narrow(values, sketches).groupBy("column", "rough", "exact").count()
+    counts = _narrow(values, sketches).groupBy("column", "rough", "digits").count()
+    exact = F.col("digits").try_cast(f"decimal({_PRECISION},{_SCALE})").alias("exact")
+    histogram = counts.withColumn("value", F.struct("rough", exact))
     share_kept = len(bracket_ends) * (_MARGIN + RANK_ERROR)
     largest = _MIN_VALUES_TO_NARROW + math.ceil(share_kept * max(sketch.values for sketch in sketches))
-    found = order_statistics(histogram.withColumn("value", F.struct("rough", "exact")), ["column"], QUARTILES, largest)
+    found = order_statistics(histogram, ["column"], QUARTILES, largest)
     quartiles = {}
     for position, *neighbours in found.collect():
         table, column = sketches[position][:2]
-        exact = _fits_exactly(tables[table].schema[column])
-        quartiles[table, column] = Quartiles(*(_interpolate(*around, exact) for around in neighbours))
+        is_exact = _fits_exactly(tables[table].schema[column])
+        quartiles[table, column] = Quartiles(*(_interpolate(*around, is_exact) for around in neighbours))
     return quartiles
 
 
 def _sketch(tables: Tables, shares: Sequence[float]) -> list[_Sketch]:
-    """The number of values and the estimated quantiles of every numeric column that has values."""
+    """The number of values and the estimated quantiles of every numeric column that has values, table by table."""
 
     def aggregates(_table: str, field: StructField) -> list[str]:
         value, wanted = f"double({number_sql(field)})", ", ".join(map(literal_sql, shares))
@@ -96,27 +98,28 @@ def _sketch(tables: Tables, shares: Sequence[float]) -> list[_Sketch]:
 
     merged = {table: frame.coalesce(_MAX_SKETCHES) for table, frame in tables.items()}
     found = summarize_columns(merged, "n bigint, estimates array<double>", aggregates, numeric_fields)
-    return [_Sketch(*row) for row in found.collect() if row.n]
+    return sorted(_Sketch(*row) for row in found.collect() if row.n)
 
 
 def _values(table: str, frame: DataFrame, sketches: Sequence[_Sketch]) -> DataFrame:
-    """One row per value: the position of its ``column``, a ``rough`` double, and the ``exact`` value if needed."""
-    entries = []
-    for position, sketch in enumerate(sketches):
-        if sketch.table == table:
-            field = frame.schema[sketch.column]
-            entries.append(f"{position}, double({number_sql(field)}), {_beyond_doubles_sql(field)}")
-    stacked = frame.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (column, rough, exact)")
-    return stacked.where("rough IS NOT NULL")
-
-
-def _beyond_doubles_sql(field: StructField) -> str:
-    """SQL for the value as a wide decimal, which is slow, only where it has too many digits for a double."""
-    wide = f"decimal({_PRECISION},{_SCALE})"
+    """One row per value: the position of its ``column``, a ``rough`` double, and its ``digits`` if it needs them."""
+    positions = [position for position, sketch in enumerate(sketches) if sketch.table == table]
+    fields = [frame.schema[sketches[position].column] for position in positions]
+    doubles = ", ".join(f"double({number_sql(field)})" for field in fields)
+    digits = " ".join(f"WHEN {slot} THEN {_digits_sql(field, '_rough')}" for slot, field in enumerate(fields))
+    return (
+        frame.selectExpr("*", f"posexplode(array({doubles})) AS (_slot, _rough)")
+        .where("_rough IS NOT NULL")
+        .selectExpr(f"_slot + {positions[0]} AS column", "_rough AS rough", f"CASE _slot {digits} END AS digits")
+    )
+
+
+def _digits_sql(field: StructField, rough: str) -> str:
+    """SQL for the value as text where it has too many digits for a double, and for empty text elsewhere."""
     if not _fits_exactly(field):
-        return f"CAST(NULL AS {wide})"
-    value, scale = number_sql(field), getattr(field.dataType, "scale", 0)
-    return f"if(abs(double({value})) < 1e{_DIGITS_OF_A_DOUBLE - scale}, NULL, CAST({value} AS {wide}))"
+        return "''"
+    limit = f"1e{_DIGITS_OF_A_DOUBLE - getattr(field.dataType, 'scale', 0)}"
+    return f"if(abs({rough}) < {limit}, '', string({number_sql(field)}))"
 
 
 def _fits_exactly(field: StructField) -> bool:
@@ -144,7 +147,7 @@ def _narrow(values: DataFrame, sketches: Sequence[_Sketch]) -> DataFrame:
     return values.selectExpr("*", f"{inside} AS inside").selectExpr(
         "column",
         f"CASE WHEN inside THEN rough {just_below} ELSE {literal_sql(math.inf)} END AS rough",
-        "if(inside, exact, NULL) AS exact",
+        "if(inside, digits, '') AS digits",
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType, StringType, StructField, StructType
 
-from starmart.operators.columns import normalize_names, quote_name
+from starmart.operators.columns import column, normalize_names, quote_name
 from starmart.sources import storage
 from starmart.sources.errors import UnreadableDatasetError
 
@@ -41,7 +41,12 @@ READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
 
 
 def write_csv(frame: DataFrame, path: str, declare_schema: bool = True) -> None:
-    """Overwrite a CSV dataset, by default along with its schema. Null, NaN and empty text are empty fields."""
+    """Overwrite a CSV dataset, by default along with its schema.
+
+    Null, NaN and empty text are empty fields. Binary columns, such as photos, become hexadecimal text.
+    """
+    if binary := [name for name, kind in frame.dtypes if kind == "binary"]:
+        frame = frame.withColumns({name: F.hex(column(name)) for name in binary})
     frame.selectExpr(*map(_field_sql, frame.schema)).write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
     if declare_schema:
         declared = StructType([StructField(field.name, field.dataType) for field in frame.schema])

@@ -43,6 +43,11 @@ def test_types_survive_csv_but_empty_text_and_nan_become_null(spark, tmp_path):
     assert ",,0.0000000001," in "".join(path.read_text() for path in (tmp_path / "typed").glob("*.csv"))
 
 
+def test_bytes_are_kept_as_hexadecimal_text(spark, tmp_path):
+    write_csv(small_table(spark, [(1, b'\x00\xff"\n'), (2, None)], "id int, photo binary"), f"{tmp_path}/photos")
+    assert_same_rows(rows_of(read_csv(spark, f"{tmp_path}/photos")), [(1, "00FF220A"), (2, None)])
+
+
 def test_sources_align_by_header_and_the_first_row_in_file_order_wins(spark, tmp_path):
     files = {
         "desk_orders/file b.csv": "Order ID,Employee ID\n1,7.0\n3,8.0\n",
