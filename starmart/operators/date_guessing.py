@@ -32,13 +32,13 @@ _COMPACT_TIME = r"^(\d{8})[t ]?(\d\d)(\d\d)(\d\d)(?!\d)"
 _COMPACT_DATE = r"^(\d{4})(\d\d)(\d\d)(?!\d)"
 _FIELD = r"(?U)[0-9]+|[^0-9\s,./'-]+"
 
-# Where the year, the month and the day stand among a value's fields; a missing day is the first of the month.
+# Where the year, the month and the day stand among a value's fields.
 _LAYOUTS = {
     "year-month-day": (0, 1, 2),
     "month-day-year": (2, 0, 1),
     "day-month-year": (2, 1, 0),
-    "year-month": (0, 1, None),
-    "month-year": (1, 0, None),
+    "year-month": (0, 1, 2),
+    "month-year": (1, 0, 2),
 }
 
 
@@ -58,7 +58,7 @@ def guess_timestamps(frame: DataFrame, text: str, timestamp: str, layout: str, d
         .withColumn("_clock", F.regexp_extract("_spelled", _CLOCK, 0))
         .withColumn("_fields", F.regexp_extract_all(date_part, F.lit(_FIELD), 0))
         .withColumn(layout, F.when(plain, "year-month-day").otherwise(_guess_layout(F.col("_fields"), day_first)))
-        .withColumn("_date", _arrange(F.col("_fields"), F.col(layout)))
+        .withColumn("_date", F.when(~plain, _arrange(F.col("_fields"), F.col(layout))))
         .withColumn(timestamp, F.when(plain, F.col(text).try_cast("timestamp_ntz")).otherwise(assembled))
         .withColumn(layout, F.when(F.col(timestamp).isNotNull(), F.col(layout)))
         .drop("_plain", "_spelled", "_clock", "_fields", "_date")
@@ -80,12 +80,10 @@ def _guess_layout(fields: Column, day_first: bool) -> Column:
 
 
 def _arrange(fields: Column, layout: Column) -> Column:
-    """The fields as an array of year, month and day."""
-    arrangements = [
-        F.when(layout == name, F.array(*(F.lit("1") if place is None else F.get(fields, place) for place in places)))
-        for name, places in _LAYOUTS.items()
-    ]
-    return F.coalesce(*arrangements)
+    """The fields as an array of year, month and day. A value without a day means the first of the month."""
+    places = F.map_from_arrays(F.lit(list(_LAYOUTS)), F.lit([list(order) for order in _LAYOUTS.values()]))
+    with_day = F.concat(fields, F.lit(["1"]))
+    return F.transform(F.try_element_at(places, layout), lambda place: F.get(with_day, place))
 
 
 def _date_numbers(date: Column) -> list[Column]:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.execution import materialize, run_concurrently
-from starmart.functions.dates import UNKNOWN_DATE, date_key
+from starmart.functions.dates import UNKNOWN_DATE
 from starmart.functions.measures import is_delivered
 from starmart.operators.aggregates import sums
 from starmart.operators.joins import lookup, never_broadcast
@@ -65,18 +65,18 @@ class Sales(ABC):
         employees = self._employees(with_region).select("employee", *attributes)
         return lookup(rows, employees, ["employee"], how).fillna({"employee_name": UNKNOWN_EMPLOYEE})
 
-    @staticmethod
-    def _describe(orders: DataFrame, period: Period, *amounts: str) -> DataFrame:
+    def _describe(self, orders: DataFrame, period: Period, *amounts: str) -> DataFrame:
         if period not in (None, ALL_YEARS):
-            # A range of date keys, unlike a test of the year, reaches the scan of a stored fact table.
-            in_year = F.col("sk_date").between(int(period) * 10000, int(period) * 10000 + 1231)
-            orders = dated(orders.where(in_year))
+            orders = orders.where(self._in_year(int(period)))
         derived = {"year": F.year("full_date"), "orders": F.lit(1), "delivered": is_delivered().cast("int")}
         return orders.withColumns(derived).select(*_ORDER_ATTRIBUTES, *derived, *amounts)
 
+    def _in_year(self, year: int) -> Column:
+        return F.year("full_date") == year
+
     @abstractmethod
     def _orders(self, with_amounts: bool) -> DataFrame:
-        """One row per order with its attributes and ``sk_date``, and with its line totals if asked."""
+        """One row per order with its attributes, and with its line totals if asked."""
 
     @abstractmethod
     def _clients(self) -> DataFrame:
@@ -96,6 +96,10 @@ class WarehouseSales(Sales):
         orders = lookup(orders, star.dates.select("sk_date", F.col("full_date").cast("date")), ["sk_date"])
         self._order_rows = materialize(orders) if shared else orders
 
+    def _in_year(self, year: int) -> Column:
+        """A range of date keys, unlike a test of the year, reaches the scan of a stored fact table."""
+        return F.col("sk_date").between(year * 10000, year * 10000 + 1231) & super()._in_year(year)
+
     def _orders(self, with_amounts: bool) -> DataFrame:
         return self._order_rows
 
@@ -119,7 +123,7 @@ class RawSales(Sales):
         if placeholder_is_real:
             # That order gives the key of unreadable dates a row in the date dimension, which dates them too.
             orders = orders.withColumn("full_date", F.coalesce("full_date", F.lit(UNKNOWN_DATE)))
-        return orders.withColumn("sk_date", date_key("full_date")).join(never_broadcast(lines), "orderid")
+        return orders.join(never_broadcast(lines), "orderid")
 
     def _headers(self) -> DataFrame:
         keys = ("orderid", "customerid AS client", "employeeid AS employee")
