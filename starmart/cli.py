@@ -1,4 +1,4 @@
-"""Build a sales warehouse, report on it, or run one of the ready-made queries on a raw zone."""
+"""Build a sales warehouse, report on it, keep tables current, or run a ready-made query on a raw zone."""
 
 import argparse
 import inspect
@@ -11,18 +11,24 @@ from starmart.catalog import all_queries
 from starmart.plans.build import PHASES, BuildError
 from starmart.plans.dashboard import PANELS, panel, refresh
 from starmart.plans.exploration import explore
+from starmart.plans.merge import merge
 from starmart.plans.publish import publish
 from starmart.quality.comparison import compare_warehouses
 from starmart.quality.keys import key_integrity
 from starmart.session import build_session
 from starmart.settings import load_build
+from starmart.sources.raw_zone import RawZone
+from starmart.streaming.landing import LandedLines
+from starmart.streaming.orders import LiveDailyDelivery, LiveOrders
 from starmart.warehouse.star import Star
 
+LIVE_TABLES = {"orders": LiveOrders, "deliveries": LiveDailyDelivery, "lines": LandedLines}
+
 log = logging.getLogger(__name__)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command and print its result. The exit status is 1 if a phase or the validation failed."""
+    """Run a command and print its result. The exit status is 1 if an input is missing or a phase or check failed."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in all_queries().items():
@@ -31,9 +37,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
+    run = _run_on_build if "settings" in options else _run_on_raw_zone
     try:
-        result = _run(SparkSession.getActiveSession() or build_session(), options)
-    except BuildError as error:
+        result = run(SparkSession.getActiveSession() or build_session(), options)
+    except (BuildError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     if options.save:
@@ -44,27 +51,40 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return int(failed)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    if options.command == "query":
-        return all_queries()[options.name](spark, options.raw_folder)
+def _run_on_build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     build = load_build(spark, options.settings)
+    warehouse = build.zones.warehouse
     match options.command:
         case "build":
             return build.run(options.start, options.stop)
         case "publish":
-            return publish(Star.read(spark, build.zones.warehouse), options.folder, options.database)
+            return publish(Star.read(spark, warehouse), options.folder, options.database)
         case "dashboard":
-            return refresh(build.raw_zone(), build.zones.warehouse, options.folder, options.year)
+            return refresh(build.raw_zone(), warehouse, options.folder, options.year)
         case "panel":
-            return panel(Star.read(spark, build.zones.warehouse), options.name, options.year)
+            return panel(Star.read(spark, warehouse), options.name, options.year)
         case "keys":
-            return key_integrity(Star.read(spark, build.zones.warehouse))
+            return key_integrity(Star.read(spark, warehouse))
         case "compare":
-            return compare_warehouses(Star.read(spark, options.earlier), Star.read(spark, build.zones.warehouse))
+            return compare_warehouses(Star.read(spark, options.earlier), Star.read(spark, warehouse))
         case _:
             return explore(build.raw_zone(), options.folder)
 
 
+def _run_on_raw_zone(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """A folder without any dataset is taken for a mistyped path, and not for a business without sales."""
+    raw = RawZone.at(spark, options.raw_folder)
+    if not raw.names:
+        raise FileNotFoundError(f"{options.raw_folder} is not a raw zone")
+    match options.command:
+        case "merge":
+            return merge(raw, options.folder)
+        case "catch-up":
+            return LIVE_TABLES[options.name](spark, options.folder).catch_up(raw)
+        case _:
+            return all_queries()[options.name](spark, options.raw_folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--rows", type=int, default=50, help="how many rows of the result to print")
@@ -99,6 +119,15 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("explore", parents=[configured], help="store every profile of the raw zone")
     command.add_argument("folder", help="where the profiles are stored")
 
+    command = commands.add_parser("merge", parents=[output], help="merge extracts into stored clients and facts")
+    command.add_argument("raw_folder")
+    command.add_argument("folder", help="where the two tables are kept")
+
+    command = commands.add_parser("catch-up", parents=[output], help="feed a live table the files it has not seen")
+    command.add_argument("name", choices=LIVE_TABLES)
+    command.add_argument("raw_folder")
+    command.add_argument("folder", help="where the table and its stream's checkpoint are kept")
+
     command = commands.add_parser("query", parents=[output], help="run a ready-made query on a raw zone")
     command.add_argument("name", choices=all_queries(), metavar="name", help="a name that the list command prints")
     command.add_argument("raw_folder")

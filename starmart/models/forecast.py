@@ -19,14 +19,17 @@ HISTORY_MONTHS = 60
 # With less than two years, a season cannot be told from a trend.
 _MIN_MONTHS_FOR_SEASON = 24
 _MIN_SEASONAL_FACTOR = 0.1
+# A month with more than this many times the median of the year around it is a one-off, not a season.
+_ONE_OFF_FACTOR = 4
 
 
 def forecast_country_revenue(sales: Sales, cutoff: datetime.date, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """Forecast ``horizon`` months from that of ``cutoff`` on, beside the revenue that was actually booked.
 
     Only earlier months are learned from: the last ``HISTORY_MONTHS`` in which anything was sold, since a month
-    without a single sale is a gap in the records. The season is shared by all countries, because small ones are
-    too noisy to show their own; each country has its own trend.
+    without a single sale is a gap in the records, and without one-offs such as a bulk load booked on one day.
+    The season is shared by all countries, because small ones are too noisy to show their own; each country has
+    its own trend.
     """
     start = cutoff.year * 12 + cutoff.month - 1
     month = F.col("month_index")
@@ -35,7 +38,7 @@ def forecast_country_revenue(sales: Sales, cutoff: datetime.date, horizon: int =
 
     earlier = monthly.where(month < start)
     recent = totals(earlier, "month_index").orderBy(month.desc()).take(HISTORY_MONTHS)
-    history = {row.month_index: float(row.revenue) for row in recent} or {start: 0.0}
+    history = without_one_offs({row.month_index: float(row.revenue) for row in recent}) or {start: 0.0}
     season = F.get(F.lit(seasonal_factors(history)), month % 12)
 
     future = expand(_trends(earlier, list(history), season), month_index=F.lit(list(range(start, start + horizon))))
@@ -48,6 +51,15 @@ def forecast_country_revenue(sales: Sales, cutoff: datetime.date, horizon: int =
     )
 
 
+def without_one_offs(history: Mapping[int, float]) -> dict[int, float]:
+    """The revenue by month index, without the months that dwarf those around them."""
+
+    def usual_size(month: int) -> float:
+        return float(np.median([abs(revenue) for other, revenue in history.items() if abs(other - month) <= 6]))
+
+    return {month: revenue for month, revenue in history.items() if abs(revenue) <= _ONE_OFF_FACTOR * usual_size(month)}
+
+
 def seasonal_factors(history: Mapping[int, float]) -> list[float]:
     """For January to December, how that month's revenue compares with the trend, given revenue by month index."""
     if len(history) < _MIN_MONTHS_FOR_SEASON:
@@ -68,7 +80,7 @@ def _trends(earlier: DataFrame, months: list[int], season: Column) -> DataFrame:
     middle = sum(months) / len(months)
     spread = sum((month - middle) ** 2 for month in months) or 1.0
     month = F.col("month_index")
-    adjusted = F.when(month >= min(months), F.col("revenue") / season).otherwise(0.0)
+    adjusted = F.when(month.isin(months), F.col("revenue") / season).otherwise(0.0)
 
     def total(value: Column) -> Column:
         return F.sum(value.cast("decimal(38,6)")).cast("double")

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from starmart.execution import checkpoint
 
 ROWS_PER_SAMPLED_ROW = 1000
-# Fewer rows than this are not worth dividing among tasks.
-MIN_ROWS_PER_TASK = 25_000
+# A key with fewer rows than this is never hot, and a range with fewer than that is not worth a task.
+MIN_ROWS_OF_HOT_KEY = 5_000
+MIN_ROWS_PER_RANGE = 25_000
 
 # Parts go to tasks by hash, which evens out only if there are several for each task.
 _PARTS_PER_TASK = 16
@@ -35,7 +36,7 @@ class Sample:
 
         There are fewer of them than tasks.
         """
-        counts = self._rows.groupBy(key).count().where(F.col("count") * ROWS_PER_SAMPLED_ROW > MIN_ROWS_PER_TASK)
+        counts = self._rows.groupBy(key).count().where(F.col("count") * ROWS_PER_SAMPLED_ROW >= MIN_ROWS_OF_HOT_KEY)
         largest = counts.orderBy(F.desc("count")).take(self._tasks)
         if not largest:
             return {}
@@ -59,5 +60,5 @@ class Sample:
         shares = ", ".join(f"{index / self._tasks}D" for index in range(self._tasks))
         summary = ("count(*)", f"percentile_approx(rough, array({shares}), {10 * self._tasks})")
         sampled, quantiles = self._rows.select(rough_order.alias("rough")).selectExpr(*summary).first()
-        ranges = min(self._tasks, sampled * ROWS_PER_SAMPLED_ROW // MIN_ROWS_PER_TASK)
+        ranges = min(self._tasks, sampled * ROWS_PER_SAMPLED_ROW // MIN_ROWS_PER_RANGE)
         return sorted({quantiles[index * self._tasks // ranges] for index in range(1, ranges)}) or [0.0]

@@ -207,6 +207,24 @@ def test_the_command_line_audits_the_stored_warehouse(settings, build, capsys):
     assert "|bk_customer_id|business" in printed and "|unchanged|2 " in printed
 
 
+def test_merging_the_same_extracts_again_changes_nothing(spark, build, tmp_path):
+    for outcome in ("inserted", "unchanged"):
+        assert main(["merge", build.zones.raw, f"{tmp_path}/tables", "--save", f"{tmp_path}/{outcome}"]) == 0
+        report = rows_of(spark.read.parquet(f"{tmp_path}/{outcome}"))
+        assert_same_rows(report, [("DimClient", outcome, 2), ("FactSales", outcome, 3)])
+
+
+def test_catching_up_twice_counts_each_order_once(spark, build, tmp_path):
+    for run in range(2):
+        assert main(["catch-up", "deliveries", build.zones.raw, f"{tmp_path}/live", "--save", f"{tmp_path}/{run}"]) == 0
+        counts = rows_of(spark.read.parquet(f"{tmp_path}/{run}"))
+        assert_same_rows(counts, [("desk", 20060115, 0, 1), ("web", 20040704, 1, 0)])
+
+
+def test_a_mistyped_raw_folder_is_an_error_and_not_an_empty_report(spark, tmp_path):
+    assert main(["query", "kpi_summary", f"{tmp_path}/mistyped"]) == 1
+
+
 @pytest.mark.parametrize("phase", ["load", "validate"])
 def test_the_exit_status_tells_of_failure(spark, tmp_path, phase):
     (tmp_path / "build.toml").write_text(SETTINGS.format(folder=tmp_path))

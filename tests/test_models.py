@@ -83,6 +83,7 @@ def test_the_forecast_follows_trend_and_season_and_ignores_the_future(spark):
 
     past = [revenue(month) for month in range(48)]
     assert forecast(past) == forecast([*past, 10**9]) == pytest.approx([revenue(m) for m in range(48, 57)], rel=0.02)
+    assert forecast([*past[:40], sum(past) // 2, *past[41:]]) == pytest.approx(forecast(past), rel=0.02)
     assert forecast([900, 100]) == [0] * 9
 
 
