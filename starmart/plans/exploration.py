@@ -6,10 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.execution import map_concurrently
+from starmart.execution import map_concurrently, run_concurrently, scratch_space
 from starmart.profiling import completeness, correlation, frequencies, numeric
 from starmart.profiling.column_types import with_inferred_types
-from starmart.profiling.per_column import Tables
 from starmart.profiling.previews import preview
 from starmart.profiling.quartiles import exact_quartiles
 from starmart.sources.datasets import ROW_NO, write_parquet
@@ -29,21 +28,34 @@ def explore(raw: RawZone, profile_folder: str) -> DataFrame:
     if not datasets:
         raise FileNotFoundError("the raw zone has no orders, lines, customers or products to explore")
     tables = with_inferred_types(raw, datasets)
-    quartiles = exact_quartiles(tables)
-    reports: Reports = {
-        "numeric_statistics": partial(numeric.describe_numeric, tables, quartiles),
-        "outliers": partial(numeric.iqr_outliers, tables, quartiles),
-        "completeness": partial(completeness.count_missing, tables),
-    }
-    for name, frame in tables.items():
-        reports |= _reports_on(raw, name, {name: frame})
+    specific = {label: report for name in tables for label, report in _reports_on(raw, name, tables[name]).items()}
 
-    def store(name: str, report: DataFrame) -> DataFrame:
-        return write_parquet(report, f"{profile_folder}/{name}.parquet")
+    def store(label: str, report: DataFrame) -> DataFrame:
+        return write_parquet(report, f"{profile_folder}/{label}.parquet")
 
-    statistics, outliers, counts, *_ = map_concurrently(raw.spark, lambda name: store(name, reports[name]()), reports)
-    store("missing_values", completeness.missing_values(counts))
+    def store_numeric() -> list[DataFrame]:
+        quartiles = exact_quartiles(tables)
+        return run_concurrently(
+            raw.spark,
+            lambda: store("numeric_statistics", numeric.describe_numeric(tables, quartiles)),
+            lambda: store("outliers", numeric.iqr_outliers(tables, quartiles)),
+        )
 
+    def store_completeness() -> DataFrame:
+        stored = store("completeness", completeness.count_missing(tables))
+        store("missing_values", completeness.missing_values(stored))
+        return stored
+
+    def store_specific() -> None:
+        map_concurrently(raw.spark, lambda label: store(label, specific[label]()), specific)
+
+    with scratch_space(raw.spark):
+        numbers, counts, _ = run_concurrently(raw.spark, store_numeric, store_completeness, store_specific)
+    return _findings(counts, *numbers)
+
+
+def _findings(counts: DataFrame, statistics: DataFrame, outliers: DataFrame) -> DataFrame:
+    """One row per column. Statistics and outliers are null for columns that are not numeric."""
     key = ["table_name", "column_name"]
     outlier_count = F.when(F.col("value_count").isNotNull(), F.coalesce("outlier_count", F.lit(0)))
     joined = counts.join(statistics, key, "left").join(outliers, key, "left")
@@ -51,8 +63,9 @@ def explore(raw: RawZone, profile_folder: str) -> DataFrame:
     return findings.select(*key, "row_count", "missing_count", "mean", "median", "std", "outlier_count")
 
 
-def _reports_on(raw: RawZone, name: str, table: Tables) -> Reports:
+def _reports_on(raw: RawZone, name: str, rows: DataFrame) -> Reports:
     """The reports that only make sense for one kind of table."""
+    table = {name: rows}
     if table_of(name) == ORDERS.table:
         return {
             "orders_preview": lambda: preview(raw.open(name).in_order(), ROW_NO),
@@ -68,8 +81,8 @@ def _reports_on(raw: RawZone, name: str, table: Tables) -> Reports:
         }
     if table_of(name) == PRODUCTS.table:
         return {
-            "products_preview": partial(preview, table[name], "productid", "id"),
+            "products_preview": partial(preview, rows, "productid", "id"),
             "price_distribution": partial(numeric.price_distribution, table),
-            "products_per_category": partial(frequencies.products_per_category, table[name]),
+            "products_per_category": partial(frequencies.products_per_category, rows),
         }
     return {}
