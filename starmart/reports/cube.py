@@ -15,36 +15,43 @@ def revenue_cube(sales: Sales, clients: int = TOP_CLIENTS) -> DataFrame:
 
     Undated facts help to choose the clients and employees, but fall in no cell.
     """
-    cells = _cells(sales, sales.order_amounts(), "year")
-    first, last = cells.agg(F.min("year"), F.max("year")).first()
-    return _grid(cells, "year", F.sequence(F.lit(first).cast("int"), F.lit(last).cast("int")), clients)
+    revenues = _revenues(sales, sales.order_amounts(), "year")
+    first, last = revenues.agg(F.min("year"), F.max("year")).first()
+    return _grid(sales, revenues, "year", F.sequence(F.lit(first).cast("int"), F.lit(last).cast("int")), clients)
 
 
 def revenue_cube_for_year(sales: Sales, year: int, clients: int = TOP_CLIENTS) -> DataFrame:
     """The grid over the twelve months of a year, with that year's leading clients and employees."""
-    cells = _cells(sales, sales.order_amounts(year).withColumn("year_month", year_month("full_date")), "year_month")
-    return _grid(cells, "year_month", F.lit([f"{year}-{month:02}" for month in range(1, 13)]), clients)
+    orders = sales.order_amounts(year).withColumn("year_month", year_month("full_date"))
+    months = F.lit([f"{year}-{month:02}" for month in range(1, 13)])
+    return _grid(sales, _revenues(sales, orders, "year_month"), "year_month", months, clients)
 
 
-def _cells(sales: Sales, orders: DataFrame, period: str) -> DataFrame:
-    """Revenue of each combination of period, company name and employee name that has facts."""
-    named = sales.with_employees(sales.with_clients(totals(orders, period, "client", "employee")))
-    key = (period, "company_name", "employee_name")
-    return materialize(totals(named.fillna({"company_name": UNKNOWN_CLIENT}), *key).select(*key, "revenue"))
+def _revenues(sales: Sales, orders: DataFrame, period: str) -> DataFrame:
+    """Revenue by period, company name and employee key. Clients of one name are not added up yet."""
+    named = sales.with_clients(totals(orders, period, "client", "employee")).fillna({"company_name": UNKNOWN_CLIENT})
+    return materialize(named.select(period, "company_name", "employee", "revenue"))
 
 
-def _grid(cells: DataFrame, period: str, axis: Column, clients: int) -> DataFrame:
+def _sheets(sales: Sales, revenues: DataFrame, place: Column) -> DataFrame:
+    """One row per employee name, with a map from ``place`` to revenue.
+
+    All sales off the grid have a null place, so they shrink to one row per employee before names are looked up.
+    """
+    cells = totals(sales.with_employees(totals(revenues, "employee", place.alias("place"))), "employee_name", "place")
+    on_grid = F.when(F.col("place").isNotNull(), F.struct("place", "revenue"))
+    return cells.groupBy("employee_name").agg(F.map_from_entries(F.collect_list(on_grid)).alias("sheet"))
+
+
+def _grid(sales: Sales, revenues: DataFrame, period: str, axis: Column, clients: int) -> DataFrame:
     """Unfold one row per employee, holding their few cells with sales, so that the grid is never shuffled.
 
     ``layer`` tells cells with sales from gaps; a cell whose returns exceed its sales is neither.
     """
-    ranking = totals(cells, "company_name").orderBy(F.desc("revenue"), "company_name")
+    ranking = totals(revenues, "company_name").orderBy(F.desc("revenue"), "company_name")
     leaders = [row.company_name for row in ranking.take(clients)]
     place = F.struct(period, "company_name")
-    on_grid = F.col("company_name").isin(leaders) & F.col(period).isNotNull()
-    sheets = cells.groupBy("employee_name").agg(
-        F.map_from_entries(F.collect_list(F.when(on_grid, F.struct(place, "revenue")))).alias("sheet")
-    )
+    sheets = _sheets(sales, revenues, F.when(F.col("company_name").isin(leaders) & F.col(period).isNotNull(), place))
     grid = expand(sheets, **{period: axis}, company_name=F.lit(leaders).cast("array<string>"))
     revenue = F.col("revenue")
     return grid.withColumn("revenue", F.coalesce(F.try_element_at("sheet", place), F.lit(0))).select(
