@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -24,6 +25,8 @@ Result = TypeVar("Result")
 
 # The tables that materialize() has written within the innermost scratch_space(), if there is one.
 _scratch_tables: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
+# The table that materialize() wrote for each frame that it returned.
+_table_of_frame: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,13 +51,38 @@ def work_folder(spark: SparkSession, label: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a Parquet table in the shared folder, where it survives the loss of any executor.
 
-    The table is compact, is read by column, and gives the optimizer its true size.
+    The table is compact, is read by column, and gives the optimizer its true size. It is removed by
+    :func:`release`, at the end of a :func:`scratch_space`, or at the latest when the application ends.
     """
-    path = work_folder(frame.sparkSession, "intermediate")
+    spark = frame.sparkSession
+    path = work_folder(spark, "intermediate")
     frame.write.mode("errorifexists").parquet(path)
+    file_system, location = storage.locate(spark, path)
+    file_system.deleteOnExit(location)
     if (written := _scratch_tables.get()) is not None:
         written.append(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _table_of_frame[stored] = path
+    return stored
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the frame that ``compute`` returns, and remove the tables that it wrote on the way there."""
+    outside = copy_context()
+    with scratch_space(spark):
+        return outside.run(materialize, compute())
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the tables that :func:`materialize` wrote for these frames. Any other frame is a ``KeyError``."""
+    for frame in frames:
+        _remove_own_table(frame.sparkSession, _table_of_frame.pop(frame))
+
+
+def _remove_own_table(spark: SparkSession, own_table: str) -> None:
+    file_system, location = storage.locate(spark, own_table)
+    file_system.cancelDeleteOnExit(location)
+    file_system.delete(location, True)
 
 
 @contextmanager
@@ -70,8 +98,7 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
     finally:
         _scratch_tables.reset(outer)
         for own_table in written:
-            file_system, location = storage.locate(spark, own_table)
-            file_system.delete(location, True)
+            _remove_own_table(spark, own_table)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

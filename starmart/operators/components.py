@@ -5,10 +5,12 @@ local contractions", 2018): in each pass every node merges into the node with th
 it. A star collapses at once, a chain shrinks to about a third, and the graph never grows.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.execution import materialize
+from starmart.execution import materialize, release
 from starmart.operators.joins import lookup
 
 
@@ -24,19 +26,34 @@ def connected_groups(memberships: DataFrame, member: str, link: str) -> DataFram
     return connected_components(spokes.select("a", "b")).withColumnRenamed("node", member)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """The ``component`` of each ``node`` that an undirected edge (``a``, ``b``) joins to another node."""
+def connected_components(
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_below: int = 1
+) -> DataFrame:
+    """The ``component`` of each ``node`` that an undirected edge (``a``, ``b``) joins to another node.
+
+    A caller with a quicker way to do the same for a small graph passes it as ``finish``. It takes over once fewer
+    than ``finish_below`` edges are left. Only the table of the result stays in the shared folder.
+    """
     edges = _simplified(edges)
     merges: list[DataFrame] = []
-    while not edges.isEmpty():
+    while (remaining := edges.count()) >= finish_below:
         merges.append(materialize(_lowest_within_two_steps(edges, seed=len(merges))))
-        edges = _simplified(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1]))
-    if not merges:
-        return edges.toDF("node", "component")
-    # Unwinding from the smallest graph keeps the total work proportional to the first one.
-    components = merges.pop()
-    while merges:
-        components = _follow(merges.pop(), "component", components)
+        contracted = _simplified(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1]))
+        release(edges)
+        edges = contracted
+    if remaining or not merges:
+        merges.append(materialize(finish(edges) if remaining else edges.toDF("node", "component")))
+    release(edges)
+    return merges[0] if len(merges) == 1 else _unwound(merges)
+
+
+def _unwound(merges: list[DataFrame]) -> DataFrame:
+    """All passes as one table. Starting from the smallest graph keeps the work proportional to the first one."""
+    components = merges[-1]
+    for earlier in reversed(merges[:-1]):
+        components = _follow(earlier, "component", components)
+    components = materialize(components)
+    release(*merges)
     return components
 
 
