@@ -7,29 +7,28 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.execution import checkpoint
+from starmart.execution import checkpoint, small_table
 from starmart.functions.dates import month_index, month_start, year_month
 from starmart.operators.grids import densify, expand
 from starmart.reports.sales import Sales, dated, totals
 from starmart.warehouse.entities import UNKNOWN
 
 HORIZON_MONTHS = 9
-HISTORY_MONTHS = 60
 
-# With less than two years, a season cannot be told from a trend.
-_MIN_MONTHS_FOR_SEASON = 24
+# Each calendar month is credited with this many months that lay exactly on the trend, which pulls its seasonal
+# factor towards 1 the less often it was seen.
+_SEASON_PRIOR_MONTHS = 0.1
 _MIN_SEASONAL_FACTOR = 0.1
-# A month with more than this many times the median of the year around it is a one-off, not a season.
-_ONE_OFF_FACTOR = 4
+# A month with this many times the median of the year around it has half weight, and larger ones quickly less.
+_ONE_OFF_FACTOR, _ONE_OFF_STEEPNESS = 4, 6
 
 
 def forecast_country_revenue(sales: Sales, cutoff: datetime.date, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """Forecast ``horizon`` months from that of ``cutoff`` on, beside the revenue that was actually booked.
 
-    Only earlier months are learned from: the last ``HISTORY_MONTHS`` in which anything was sold, since a month
-    without a single sale is a gap in the records, and without one-offs such as a bulk load booked on one day.
-    The season is shared by all countries, because small ones are too noisy to show their own; each country has
-    its own trend.
+    All earlier months are learned from, and no later one. A month without a single sale is a gap in the records,
+    and one that dwarfs its neighbours, such as a bulk load booked on one day, weighs little. The season is shared by
+    all countries, because small ones are too noisy to show their own; each country has its own trend.
     """
     start = cutoff.year * 12 + cutoff.month - 1
     month = F.col("month_index")
@@ -37,11 +36,13 @@ def forecast_country_revenue(sales: Sales, cutoff: datetime.date, horizon: int =
     monthly = checkpoint(totals(sales.with_clients(per_client).fillna({"country": UNKNOWN}), "country", "month_index"))
 
     earlier = monthly.where(month < start)
-    recent = totals(earlier, "month_index").orderBy(month.desc()).take(HISTORY_MONTHS)
-    history = without_one_offs({row.month_index: float(row.revenue) for row in recent}) or {start: 0.0}
-    season = F.get(F.lit(seasonal_factors(history)), month % 12)
+    # The calendar bounds what is collected here: one row per month.
+    per_month = totals(earlier, "month_index").collect()
+    history = dict(sorted((row.month_index, float(row.revenue)) for row in per_month)) or {start: 0.0}
+    weights = robust_weights(history)
+    season = F.get(F.lit(seasonal_factors(history, weights)), month % 12)
 
-    future = expand(_trends(earlier, list(history), season), month_index=F.lit(list(range(start, start + horizon))))
+    future = expand(_trends(earlier, weights, season), month_index=F.lit(list(range(start, start + horizon))))
     forecast = (F.col("level") + F.col("slope") * (month - F.col("middle"))) * season
     return densify(future, monthly, ["country", "month_index"], {"revenue": 0}).select(
         "country",
@@ -51,42 +52,52 @@ def forecast_country_revenue(sales: Sales, cutoff: datetime.date, horizon: int =
     )
 
 
-def without_one_offs(history: Mapping[int, float]) -> dict[int, float]:
-    """The revenue by month index, without the months that dwarf those around them."""
+def robust_weights(history: Mapping[int, float]) -> dict[int, float]:
+    """A weight above 0 and up to 1 for every month, given revenue by month index."""
 
-    def usual_size(month: int) -> float:
-        return float(np.median([abs(revenue) for other, revenue in history.items() if abs(other - month) <= 6]))
+    def weight(month: int) -> float:
+        usual = np.median([abs(revenue) for other, revenue in history.items() if abs(other - month) <= 6])
+        excess = abs(history[month]) / (_ONE_OFF_FACTOR * usual) if usual else 0.0
+        return float(1 / (1 + excess**_ONE_OFF_STEEPNESS))
 
-    return {month: revenue for month, revenue in history.items() if abs(revenue) <= _ONE_OFF_FACTOR * usual_size(month)}
+    return {month: weight(month) for month in history}
 
 
-def seasonal_factors(history: Mapping[int, float]) -> list[float]:
-    """For January to December, how that month's revenue compares with the trend, given revenue by month index."""
-    if len(history) < _MIN_MONTHS_FOR_SEASON:
-        return [1.0] * 12
+def seasonal_factors(history: Mapping[int, float], weights: Mapping[int, float]) -> list[float]:
+    """For January to December, how that month's revenue compares with the trend. A month never seen has factor 1."""
     months, revenue = np.array(list(history)), np.array(list(history.values()))
-    trend = np.polynomial.Polynomial.fit(months, revenue, 1)(months)
-    observed, expected = (np.bincount(months % 12, values, minlength=12) for values in (revenue, trend))
+    weight = np.array([weights[month] for month in history])
+    middle, spread = _middle_and_spread(weights)
+    slope = (weight * revenue) @ (months - middle) / spread
+    trend = np.average(revenue, weights=weight) + slope * (months - middle)
+    prior = _SEASON_PRIOR_MONTHS * np.average(np.abs(revenue), weights=weight)
+    observed, expected = (np.bincount(months % 12, weight * values, 12) + prior for values in (revenue, trend))
     factors = np.divide(observed, expected, out=np.ones(12), where=expected > 0)
     return np.maximum(factors, _MIN_SEASONAL_FACTOR).tolist()
 
 
-def _trends(earlier: DataFrame, months: list[int], season: Column) -> DataFrame:
-    """Each country's least-squares line through its seasonally adjusted revenue in the given months.
+def _middle_and_spread(weights: Mapping[int, float]) -> tuple[float, float]:
+    """The weighted mean of the months, and their weighted squared distances from it."""
+    middle = sum(month * weight for month, weight in weights.items()) / sum(weights.values())
+    return middle, sum(weight * (month - middle) ** 2 for month, weight in weights.items()) or 1.0
+
+
+def _trends(earlier: DataFrame, weights: Mapping[int, float], season: Column) -> DataFrame:
+    """Each country's weighted least-squares line through its seasonally adjusted revenue.
 
     A month in which a country bought nothing adds nothing to either sum, so the series need no zero filling.
     The sums are decimal so that they do not depend on the order of rows.
     """
-    middle = sum(months) / len(months)
-    spread = sum((month - middle) ** 2 for month in months) or 1.0
-    month = F.col("month_index")
-    adjusted = F.when(month.isin(months), F.col("revenue") / season).otherwise(0.0)
+    middle, spread = _middle_and_spread(weights)
+    by_month = small_table(earlier.sparkSession, weights.items(), "month_index int, weight double")
+    adjusted = F.col("weight") * F.col("revenue") / season
 
     def total(value: Column) -> Column:
         return F.sum(value.cast("decimal(38,6)")).cast("double")
 
-    return earlier.groupBy("country").agg(
+    weighted = earlier.join(F.broadcast(by_month), "month_index")
+    return weighted.groupBy("country").agg(
         F.lit(middle).alias("middle"),
-        (total(adjusted) / len(months)).alias("level"),
-        (total(adjusted * (month - middle)) / spread).alias("slope"),
+        (total(adjusted) / sum(weights.values())).alias("level"),
+        (total(adjusted * (F.col("month_index") - middle)) / spread).alias("slope"),
     )

@@ -12,7 +12,7 @@ from starmart.execution import small_table
 from starmart.functions.dates import parse_date
 from starmart.models import queries
 from starmart.models.delivery_risk import predict_undelivered
-from starmart.models.forecast import forecast_country_revenue
+from starmart.models.forecast import forecast_country_revenue, robust_weights, seasonal_factors
 from starmart.models.segments import segment_clients
 from starmart.reports.queries import revenue_trend_monthly
 from starmart.reports.sales import RawSales
@@ -71,22 +71,45 @@ def test_the_forecast_beats_the_mean_of_all_earlier_months(spark, medium_zone):
     assert error <= 0.75 * float(sum(abs(baseline - value) for value in actual.values()))
 
 
-def test_the_forecast_follows_trend_and_season_and_ignores_the_future(spark):
-    def revenue(month):
-        return (1000 + 10 * month) * (2 if month % 12 == 5 else 1)
+@pytest.fixture
+def forecast(spark):
+    """The forecast for 2024 from one sale in each month, beginning in January of a year."""
 
-    def forecast(amounts):
-        orders = [(n, None, None, f"{2020 + n // 12}-{n % 12 + 1:02}-15", None) for n in range(len(amounts))]
+    def run(amounts, first_year=2020):
+        orders = [(n, None, None, f"{first_year + n // 12}-{n % 12 + 1:02}-15", None) for n in range(len(amounts))]
         raw = zone_of(spark, a_orders=orders, a_order_details=[line(*entry) for entry in enumerate(amounts)])
         rows = forecast_country_revenue(RawSales(raw), date(2024, 1, 1)).orderBy("year_month").collect()
         return [row.forecast_revenue for row in rows]
 
+    return run
+
+
+def test_the_forecast_follows_trend_and_season_and_ignores_the_future(forecast):
+    def revenue(month):
+        return (1000 + 10 * month) * (2 if month % 12 == 5 else 1)
+
     past = [revenue(month) for month in range(48)]
     assert forecast(past) == forecast([*past, 10**9]) == pytest.approx([revenue(m) for m in range(48, 57)], rel=0.02)
     assert forecast([*past[:40], sum(past) // 2, *past[41:]]) == pytest.approx(forecast(past), rel=0.02)
     assert forecast([900, 100]) == [0] * 9
 
 
+def test_a_month_eight_years_back_moves_the_forecast(forecast):
+    assert forecast([1000] * 96, first_year=2016) == pytest.approx([1000] * 9)
+    january, february, *_ = forecast([2000] + [1000] * 95, first_year=2016)
+    assert january > 1050 and february < 990
+
+
+def test_the_season_grows_smoothly_with_the_months_seen():
+    def june_factor(months):
+        history = {month: 200.0 if month % 12 == 5 else 100.0 for month in range(months)}
+        return seasonal_factors(history, robust_weights(history))[5]
+
+    assert 1.5 < june_factor(11) < june_factor(23) < june_factor(47) < 2
+    assert june_factor(23) == pytest.approx(june_factor(24), rel=0.02)
+    assert 0 < robust_weights({0: 1.0, 1: 1e9, 2: 1.0})[1] < 1e-9
+
+
 @pytest.fixture(scope="module")
 def risks(spark, medium_zone):
     return queries.predict_undelivered_orders(spark, medium_zone).collect()
