@@ -14,11 +14,11 @@ SCHEMA_FILE = "_schema.json"
 
 # A file with quoted line breaks cannot be split among tasks, so files are kept short instead.
 ROWS_PER_FILE = 1_000_000
-# Other systems' files may have any length. Above this size, a scan to learn whether they can be split pays off.
-MIN_BYTES_TO_SPLIT = 128 * 1024**2
 
-_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_WHOLE_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+_FIELD = r'(?:"[^"\r]*+(?:""[^"\r]*+)*+"|[^",\r]*+)'
+_WHOLE_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\r?\z"
+# A reader that goes line by line would skip these as blank or as comments.
+_SKIPPED_LINE = r"^(?:\x00|(?!\r\z)[\x00-\x20]++\z)"
 
 # The CSV writer would spell small decimals with more places than this as 1E-10.
 _MAX_PLAIN_SCALE = 6
@@ -63,16 +63,31 @@ def _field_sql(field: StructField) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read a CSV file or folder with ``schema``, or else with the one it declares, or else as text."""
+    """Read a CSV file or folder with ``schema``, or else with the one it declares, or else as text.
+
+    A record ends at the file's line ending outside quotes, and only empty lines are skipped. Other systems' files
+    may have any length, so they are split among tasks if their content shows that this gives the same records.
+    """
     declared = declared_schema(spark, path)
-    split = declared is None and storage.size_in_bytes(spark, path) > MIN_BYTES_TO_SPLIT and _can_split(spark, path)
-    reader = spark.read.options(**{**READ_OPTIONS, "multiLine": not split})
+    reader = spark.read.options(**{**READ_OPTIONS, "multiLine": declared is not None or not _can_split(spark, path)})
     return reader.schema(schema or declared or text_schema(spark, path)).csv(path)
 
 
 def _can_split(spark: SparkSession, path: str) -> bool:
-    """Whether every line is a whole record, so that a task may start reading at any line."""
-    return spark.read.text(path).where(~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()
+    """Whether all lines end alike and each is one whole record, so that a task may start reading at any line."""
+    line = F.col("value")
+    tests = (~line.rlike(_WHOLE_RECORD) | line.rlike(_SKIPPED_LINE), line.endswith("\r"), F.lit(True))
+    irregular, with_return, total = spark.read.text(path, lineSep="\n").agg(*map(F.count_if, tests)).first()
+    if irregular or with_return in (0, total):
+        return not irregular
+    # Lines without a carriage return may still be just the unfinished last ones of their files.
+    return spark.read.text(path, lineSep="\r\n").where(line.contains("\n")).isEmpty()
+
+
+def sample_csv(spark: SparkSession, path: str, schema: StructType, fraction: float) -> DataFrame:
+    """A rough sample for planning that parses only the lines it draws. Headers and broken records give nulls."""
+    lines = spark.read.text(path).sample(fraction, seed=0)
+    return lines.select(F.inline(F.array(F.from_csv("value", F.lit(schema.toDDL()), {"escape": _DIALECT["escape"]}))))
 
 
 def declared_schema(spark: SparkSession, path: str) -> StructType | None:
