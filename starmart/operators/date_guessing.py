@@ -16,6 +16,11 @@ CENTURY_PIVOT = 69
 
 _MONTHS = "january february march april may june july august september october november december".split()
 _WEEKDAYS = "monday tuesday wednesday thursday friday saturday sunday".split()
+# Common abbreviations of time zones, from west to east.
+_ZONE_NAMES = (
+    "hst akst akdt pst pdt pt mst mdt mt cst cdt ct est edt et ast adt nst ndt brt z ut utc gmt wet west bst cet cest "
+    "met mest eet eest sast msk ist sgt hkt awst jst kst acst aest aedt nzst nzdt"
+).split()
 
 
 def _any_word(words: list[str]) -> str:
@@ -23,12 +28,11 @@ def _any_word(words: list[str]) -> str:
 
 
 _MONTH_WORD = _any_word([*_MONTHS, *(month[:3] for month in _MONTHS), "sept"])
-_FILLER = "|".join(
-    [_any_word([*_WEEKDAYS, *(day[:3] for day in _WEEKDAYS), "of", "the", "at", "t"]), r"(?<=\d)(?:st|nd|rd|th)\b"]
-)
-_ZONE = r"(?:\s?(?:z|utc|gmt))?(?:\s?[+-]\d\d(?::?\d\d)?)?"
-_CLOCK = rf"(?<!\d)(\d\d?)(?=:\d\d|\s?[ap]\.?m\b)(?::(\d\d)(?::(\d\d(?:\.\d+)?))?)?(?:\s?([ap])\.?m\b\.?)?{_ZONE}"
-_COMPACT_TIME = r"^(\d{8})[t ]?(\d\d)(\d\d)(\d\d)(?!\d)"
+_WEEKDAY_WORDS = [*_WEEKDAYS, *(day[:3] for day in _WEEKDAYS), "tues", "weds", "thur", "thurs"]
+_FILLER = _any_word([*_WEEKDAY_WORDS, "of", "the", "at", "t"]) + r"|(?<=\d)(?:st|nd|rd|th)\b"
+_ZONE = rf"(?:\s*{_any_word(_ZONE_NAMES)})?(?:\s?[+-]\d\d?(?::?\d\d)?)?(?:\s?\([a-z ]+\))?"
+_CLOCK = rf"(?<!\d)(\d\d?)(?=:\d\d|\s?[ap]\.?m\b)(?::(\d\d)(?::(\d\d(?:\.\d+)?)?)?)?(?:\s?([ap])\.?m\b\.?)?{_ZONE}"
+_COMPACT_TIME = r"^(\d{8})[t ]?(\d\d)(\d\d)(\d\d)?(?!\d)"
 _COMPACT_DATE = r"^(\d{4})(\d\d)(\d\d)(?!\d)"
 _FIELD = r"(?U)[0-9]+|[^0-9\s,./'-]+"
 

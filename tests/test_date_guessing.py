@@ -71,3 +71,16 @@ def test_what_is_no_date_has_neither_timestamp_nor_layout(spark):
 def test_guessing_agrees_with_the_known_formats(spark, small_zone):
     strict = parse_order_dates(spark, small_zone)
     assert_same_rows(rows_of(parse_free_form_dates(spark, small_zone).select(*strict.columns)), rows_of(strict))
+
+
+def test_named_zones_short_weekdays_and_compact_times_without_seconds(spark):
+    at_five_past_two = [
+        "Tue Mar 09 14:05:00 CET 2021",
+        "9 March 2021 14:05 EST",
+        "202103091405",
+        "20210309T1405",
+        "Tue Mar 09 2021 14:05:00 GMT+0100 (Central European Time)",
+    ]
+    found = {text: row.moment for text, row in guess(spark, [*at_five_past_two, "Tues, 9 Mar 2021"]).items()}
+    assert found.pop("Tues, 9 Mar 2021") == datetime(2021, 3, 9)
+    assert found == dict.fromkeys(at_five_past_two, datetime(2021, 3, 9, 14, 5))
