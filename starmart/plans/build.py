@@ -9,12 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.execution import map_concurrently
-from starmart.plans.extract import EXTRACTED, FAILED, extract_matched, extraction_report
+from starmart.plans.extract import EXTRACTED, FAILED, extract_matched, extraction_report, reuse_if_unreachable
 from starmart.plans.load import load, unstaged_tables
 from starmart.plans.transform import transform, was_interrupted
 from starmart.plans.validate import validate
 from starmart.sources.errors import describe
-from starmart.sources.raw_zone import RawZone
+from starmart.sources.manifest import Manifest
+from starmart.sources.raw_zone import RawZone, ReadingRules, stored_datasets
 from starmart.sources.systems import SourceSystem
 
 PHASES = ("extract", "transform", "load", "validate")
@@ -45,7 +46,10 @@ class Zones:
 
 @dataclass(frozen=True)
 class WarehouseBuild:
-    """A build's settings. ``priority`` is as for :class:`RawZone`, and the two switches as for :meth:`Star.build`."""
+    """A build's settings. ``priority`` is as for :class:`RawZone`, and the next two switches as for :meth:`Star.build`.
+
+    A source that cannot be reached is left out of the warehouse, unless ``reuse_unreachable`` allows its last extract.
+    """
 
     spark: SparkSession
     zones: Zones
@@ -53,6 +57,7 @@ class WarehouseBuild:
     priority: Sequence[str] = ()
     by_source: bool = False
     guess_dates: bool = False
+    reuse_unreachable: bool = False
 
     def run(self, start: str = PHASES[0], stop: str = PHASES[-1]) -> DataFrame:
         """Run the phases from ``start`` through ``stop`` and return the last one's report.
@@ -75,17 +80,29 @@ class WarehouseBuild:
         return report
 
     def raw_zone(self) -> RawZone:
-        """The datasets that the raw zone holds now."""
-        return RawZone.at(self.spark, self.zones.raw, self.priority)
+        """The datasets of the last extract, or all datasets of a raw zone that was filled by other means."""
+        raw = RawZone.at(self.spark, self.zones.raw, self.priority, ReadingRules(guess_dates=self.guess_dates))
+        manifest = Manifest.read(self.spark, self.zones.raw)
+        if manifest is not None and not manifest.complete:
+            raise RuntimeError("the last extract did not finish; start again from that phase")
+        return raw if manifest is None else raw.only(manifest.datasets)
 
     def extract(self) -> DataFrame:
         """Unreachable sources and absent tables are skipped, but a table that broke off would falsify the build."""
+        earlier = Manifest.read(self.spark, self.zones.raw) or Manifest()
+        earlier._replace(complete=False).write(self.spark, self.zones.raw)
         copy = partial(extract_matched, self.spark, raw_folder=self.zones.raw)
         results = [result for results in map_concurrently(self.spark, copy, self.sources) for result in results]
         if failed := [f"{result.wanted_name} of {result.source}" for result in results if result.status == FAILED]:
             raise RuntimeError(f"could not copy {', '.join(failed)}")
         if not any(result.status == EXTRACTED for result in results):
             raise RuntimeError("no source delivered a table")
+        if self.reuse_unreachable and earlier.complete:
+            results = [reuse_if_unreachable(result, earlier.datasets) for result in results]
+        current = sorted(result.dataset for result in results if result.dataset)
+        if left_over := sorted(set(stored_datasets(self.spark, self.zones.raw)) - set(current)):
+            log.warning("no longer using %s, which this extract did not renew", ", ".join(left_over))
+        Manifest(current, left_over, complete=True).write(self.spark, self.zones.raw)
         return extraction_report(self.spark, self.zones.raw, results)
 
     def transform(self) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from starmart.execution import map_concurrently, small_table
 from starmart.operators.columns import union_all
+from starmart.sources import storage
 from starmart.sources.csv_files import read_csv, write_csv
+from starmart.sources.datasets import POSITIONS_FILE
 from starmart.sources.errors import READ_ERRORS, describe
 from starmart.sources.raw_zone import dataset_name
 from starmart.sources.systems import SourceSystem
@@ -28,7 +30,7 @@ WANTED_TABLES = (
 # Desktop databases list their own bookkeeping tables, which have this prefix, among the user's.
 SYSTEM_TABLE_PREFIX = "MSys"
 
-EXTRACTED, FAILED, NOT_FOUND, UNREACHABLE = "extracted", "failed", "not found", "unreachable"
+EXTRACTED, FAILED, NOT_FOUND, UNREACHABLE, REUSED = "extracted", "failed", "not found", "unreachable", "reused"
 
 log = logging.getLogger(__name__)
 
@@ -89,6 +91,8 @@ def _extract(
         try:
             delivered = source.read(spark, table)
             write_csv(delivered.rows, _path(raw_folder, dataset), declare_schema=delivered.has_types)
+            if delivered.numbered_by_position:
+                storage.write_text(spark, f"{_path(raw_folder, dataset)}/{POSITIONS_FILE}", "")
         except READ_ERRORS as error:
             log.warning("could not extract %s from %s: %s", table, source.name, describe(error))
             return Extraction(source.name, wanted, FAILED, table, error=describe(error))
@@ -98,6 +102,15 @@ def _extract(
     return map_concurrently(spark, copy, tables)
 
 
+def reuse_if_unreachable(result: Extraction, earlier_datasets: Sequence[str]) -> Extraction:
+    """Let the earlier extract of a table stand in if its source could not be reached."""
+    dataset = dataset_name(result.source, result.wanted_name)
+    if result.status != UNREACHABLE or dataset not in earlier_datasets:
+        return result
+    log.warning("reusing the earlier extract %s", dataset)
+    return result._replace(status=REUSED, dataset=dataset)
+
+
 def extraction_report(spark: SparkSession, raw_folder: str, extractions: Sequence[Extraction]) -> DataFrame:
     """The extractions as a table, with the ``row_count`` read back from each dataset that was written."""
     report = small_table(spark, extractions, ", ".join(f"{name} string" for name in Extraction._fields))

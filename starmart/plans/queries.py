@@ -9,7 +9,7 @@ from starmart.plans.exploration import explore
 from starmart.plans.publish import publish
 from starmart.plans.transform import transform
 from starmart.reports.queries import CUBE_YEAR
-from starmart.sources.raw_zone import RawZone
+from starmart.sources.raw_zone import RawZone, ReadingRules
 from starmart.sources.systems import ExportFolder
 from starmart.warehouse.star import Star
 
@@ -22,8 +22,12 @@ def run_warehouse_build(spark: SparkSession, export_folder: str, output_folder:
 
 
 def transform_raw_to_staging(spark: SparkSession, raw_folder: str, output_folder: str | None = None) -> DataFrame:
-    """Consolidate the raw zone and write three dimensions and the fact to staging."""
-    return transform(RawZone.at(spark, raw_folder), output_folder or work_folder(spark, "staging"))
+    """Consolidate the raw zone and write three dimensions and the fact to staging.
+
+    A damaged dataset is reported and skipped.
+    """
+    raw = RawZone.at(spark, raw_folder, rules=ReadingRules(skip_damaged=True))
+    return transform(raw, output_folder or work_folder(spark, "staging"))
 
 
 def publish_typed_tables(spark: SparkSession, raw_folder: str, output_folder: str | None = None) -> DataFrame:

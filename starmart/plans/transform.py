@@ -1,5 +1,7 @@
 """The transform phase: consolidate the raw zone and write three dimensions and the fact to staging."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from starmart.sources.datasets import write_parquet
 from starmart.sources.raw_zone import RawZone
 from starmart.warehouse.star import FACT_SALES, TABLES, Star, Table
 
+SKIPPED_FILE = "_skipped.json"
+
 _STATE_FILE = "_state"
 _WRITING, _COMPLETE = "writing", "complete"
 
@@ -18,12 +22,14 @@ _WRITING, _COMPLETE = "writing", "complete"
 def transform(raw: RawZone, staging_folder: str, by_source: bool = False, guess_dates: bool = False) -> DataFrame:
     """Overwrite the four staging datasets, and describe each as written: its rows, key range and revenue.
 
-    A table that no source delivered counts as empty, and the outputs keep their schemas regardless.
+    A table that no source delivered counts as empty, and the outputs keep their schemas regardless. Any damaged
+    datasets that the zone's rules skip are listed in ``SKIPPED_FILE`` beside the outputs.
     """
     with scratch_space(raw.spark):
         frames = Star.build(raw, by_source, guess_dates).tables()
         storage.write_text(raw.spark, f"{staging_folder}/{_STATE_FILE}", _WRITING)
         summaries = map_concurrently(raw.spark, lambda table: _stage(table, frames[table], staging_folder), TABLES)
+        storage.write_text(raw.spark, f"{staging_folder}/{SKIPPED_FILE}", json.dumps(raw.skipped, indent=2))
         storage.write_text(raw.spark, f"{staging_folder}/{_STATE_FILE}", _COMPLETE)
     return union_all(summaries)
 

@@ -1,17 +1,22 @@
 """One stored table, as a file or a folder of Parquet or CSV files."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.execution import small_table
-from starmart.operators.columns import cast_columns
+from starmart.operators.columns import cast_columns, replace_with_null
 from starmart.operators.running import position_in_partition
 from starmart.sources import storage
-from starmart.sources.csv_files import READ_OPTIONS, declared_schema, read_csv
+from starmart.sources.csv_files import READ_OPTIONS, declared_schema, read_csv, sample_csv
 
 ROW_NO = "row_no"
+# Where rows are numbered only by their position, this text ranks the deliveries or files in which the numbers restart.
+DELIVERY = "_delivery"
+# An extract leaves this file in a dataset whose row numbers are such positions, and not the source's own.
+POSITIONS_FILE = "_numbered_by_position"
 
 _MAX_ROW_NO = 2**63 - 1
 # By default a file stream ignores files that are a week older than the newest one it has seen.
@@ -32,6 +37,7 @@ class Dataset:
     path: str | None = None
     file_format: str | None = None
     has_types: bool = True
+    numbered_by_position: bool = False
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Dataset":
@@ -40,14 +46,36 @@ class Dataset:
             return cls(spark.read.parquet(path), path, "parquet")
         declared = declared_schema(spark, path)
         rows = cast_columns(read_csv(spark, path, declared), {ROW_NO: "bigint"})
-        return cls(rows, path, "csv", has_types=declared is not None)
+        is_marked = storage.is_folder(spark, path) and storage.exists(spark, f"{path}/{POSITIONS_FILE}")
+        return cls(rows, path, "csv", has_types=declared is not None, numbered_by_position=is_marked)
+
+    def with_null_words(self, words: Sequence[str]) -> "Dataset":
+        """The dataset with null in every text field that equals one of the words."""
+        return replace(self, rows=replace_with_null(self.rows, words))
+
+    def numbered(self) -> "Dataset":
+        """The dataset :meth:`in_order`, remembering if its numbers are only positions."""
+        return self if ROW_NO in self.rows.columns else replace(self, rows=self.in_order(), numbered_by_position=True)
+
+    def as_delivery(self, number: int) -> "Dataset":
+        """One of several deliveries. Rows that are numbered by position then rank after those of earlier ones."""
+        dataset = self.numbered()
+        if not dataset.numbered_by_position:
+            return dataset
+        return replace(dataset, rows=dataset.rows.withColumn(DELIVERY, F.lit(f"{number:010}")))
+
+    def sampled(self, fraction: float) -> "Dataset":
+        """Some of the numbered rows, to plan a job by. Of numbered CSV, only the lines that are drawn are parsed."""
+        if self.file_format == "csv" and ROW_NO in self.rows.columns:
+            return replace(self, rows=sample_csv(self.rows.sparkSession, self.path, self.rows.schema, fraction))
+        return replace(self, rows=self.in_order().sample(fraction, seed=0))
 
     def in_order(self) -> DataFrame:
         """The rows with a ``row_no`` that rises in extract order: their own, or else by file name and line."""
         if ROW_NO in self.rows.columns:
             return self.rows
-        if self.rows.isStreaming or self.path is None:
-            raise ValueError(f"rows that are not read from finished files need a {ROW_NO} column")
+        if self.path is None:
+            raise ValueError(f"rows that are not read from files need a {ROW_NO} column")
         position, files = self._position_in_file(), sorted(self.rows.inputFiles())
         if len(files) < 2:
             return self.rows.withColumn(ROW_NO, position)
@@ -66,7 +94,11 @@ class Dataset:
         return F.col("_metadata.file_block_start") + position_in_partition()
 
     def as_stream(self, files_per_batch: int) -> "Dataset":
-        """The same dataset as a stream of its present and future files, with the schema it has now."""
+        """The same dataset as a stream of its present and future files, with the schema it has now.
+
+        Rows without numbers of their own rank by file name, then by position. A stream cannot count the lines of a
+        CSV file, so these get their numbers batch by batch, from :func:`number_arrivals`.
+        """
         spark = self.rows.sparkSession
         reader = spark.readStream.format(self.file_format).schema(self.rows.schema)
         reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_NEVER_TOO_OLD)
@@ -74,7 +106,16 @@ class Dataset:
             reader = reader.options(**READ_OPTIONS)
         # A file stream wants a folder or a pattern, so a single file is named by a pattern that only it matches.
         pattern = self.path if storage.is_folder(spark, self.path) else f"{self.path[:-1]}[{self.path[-1]}]"
-        return replace(self, rows=reader.load(pattern))
+        rows = reader.load(pattern)
+        if ROW_NO not in rows.columns:
+            position = F.col("_metadata.row_index") if self.file_format == "parquet" else F.lit(None).cast("bigint")
+            rows = rows.withColumns({DELIVERY: F.col("_metadata.file_name"), ROW_NO: position})
+        return replace(self, rows=rows)
+
+
+def number_arrivals(batch: DataFrame) -> DataFrame:
+    """Give a ``row_no`` that rises within each file to those rows of a stream's batch that have none."""
+    return batch.withColumn(ROW_NO, F.coalesce(ROW_NO, position_in_partition()))
 
 
 def _holds_csv(spark: SparkSession, path: str) -> bool:

@@ -3,6 +3,7 @@
 import logging
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from starmart.operators.columns import union_all
 from starmart.sources import storage
 from starmart.sources.datasets import ROW_NO, Dataset
 from starmart.sources.errors import READ_ERRORS, UnreadableDatasetError, describe, is_damage
+from starmart.sources.manifest import Manifest
 
 FILES_PER_BATCH = 10_000
 
@@ -38,16 +40,49 @@ def table_of(name: str) -> str:
     return name.partition("_")[2]
 
 
+def stored_datasets(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The path of everything in the folder that is named like a dataset."""
+    paths = {}
+    for entry in filter(None, map(_ENTRY.fullmatch, storage.list_names(spark, folder))):
+        if entry["name"] in paths:
+            raise ValueError(f"{folder} holds {entry['name']} in more than one form")
+        paths[entry["name"]] = f"{folder}/{entry[0]}"
+    return paths
+
+
+@dataclass(frozen=True)
+class ReadingRules:
+    """How every report, merge and stream reads a zone.
+
+    ``null_values`` are texts, such as ``NULL`` or ``N/A``, that stand for a missing value. With ``guess_dates``,
+    order dates may have any format. With ``skip_damaged``, a dataset too damaged to open is logged, noted in the
+    zone's ``skipped`` and treated as absent; otherwise it is an error, as totals without it would look plausible.
+    """
+
+    null_values: Sequence[str] = ()
+    guess_dates: bool = False
+    skip_damaged: bool = False
+
+
+STRICT = ReadingRules()
+
+
 class RawZone:
     """The extracts of all source systems, each opened when it is first needed.
 
     Sources rank in the order of ``priority``, then alphabetically; the best rank wins where they share a key.
-    A dataset too damaged to open is logged, noted in ``skipped`` and treated as absent.
     """
 
-    def __init__(self, spark: SparkSession, openers: Mapping[str, Callable[[], Dataset]], priority: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        openers: Mapping[str, Callable[[], Dataset]],
+        priority: Sequence[str] = (),
+        rules: ReadingRules = STRICT,
+    ):
         self.spark = spark
         self.priority = tuple(priority)
+        self.rules = rules
         self.sources = [*priority, *sorted({source_of(name) for name in openers} - set(priority))]
         self.names = sorted(openers, key=lambda name: (self.sources.index(source_of(name)), name))
         self.skipped: dict[str, str] = {}
@@ -55,36 +90,50 @@ class RawZone:
         self._opened: dict[str, Dataset] = {}
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str, priority: Sequence[str] = ()) -> "RawZone":
-        """The datasets found by listing a folder."""
-        openers = {}
-        for entry in filter(None, map(_ENTRY.fullmatch, storage.list_names(spark, folder))):
-            if entry["name"] in openers:
-                raise ValueError(f"{folder} holds {entry['name']} in more than one form")
-            openers[entry["name"]] = partial(Dataset.open, spark, f"{folder}/{entry[0]}")
+    def at(
+        cls, spark: SparkSession, folder: str, priority: Sequence[str] = (), rules: ReadingRules = STRICT
+    ) -> "RawZone":
+        """The datasets found by listing a folder, without those that the last extract into it did not renew."""
+        left_over = (Manifest.read(spark, folder) or Manifest()).left_over
+        paths = stored_datasets(spark, folder)
+        openers = {name: partial(Dataset.open, spark, path) for name, path in paths.items() if name not in left_over}
         if not openers:
             log.warning("%s holds no dataset, so every table counts as empty", folder)
-        return cls(spark, openers, priority)
+        return cls(spark, openers, priority, rules)
 
     @classmethod
-    def of(cls, spark: SparkSession, frames: Mapping[str, DataFrame], priority: Sequence[str] = ()) -> "RawZone":
+    def of(
+        cls,
+        spark: SparkSession,
+        frames: Mapping[str, DataFrame],
+        priority: Sequence[str] = (),
+        rules: ReadingRules = STRICT,
+    ) -> "RawZone":
         """Frames from anywhere else, by dataset name."""
-        return cls(spark, {name: partial(Dataset, frame) for name, frame in frames.items()}, priority)
+        return cls(spark, {name: partial(Dataset, frame) for name, frame in frames.items()}, priority, rules)
 
-    def as_streams(self, files_per_batch: int = FILES_PER_BATCH) -> "RawZone":
-        """The same zone with every dataset read as a stream of arriving files."""
+    def only(self, names: Iterable[str]) -> "RawZone":
+        """The zone with just these datasets. One that is not there counts as damaged."""
+        return RawZone(self.spark, {name: partial(self.open, name) for name in names}, self.priority, self.rules)
+
+    def with_each(self, change: Callable[[Dataset], Dataset]) -> "RawZone":
+        """The same zone with every dataset changed as it is opened."""
 
-        def stream(name: str) -> Dataset:
-            return self.open(name).as_stream(files_per_batch)
+        def changed(name: str) -> Dataset:
+            return change(self.open(name))
 
-        return RawZone(self.spark, {name: partial(stream, name) for name in self.names}, self.priority)
+        return RawZone(self.spark, {name: partial(changed, name) for name in self.names}, self.priority, self.rules)
+
+    def as_streams(self, files_per_batch: int = FILES_PER_BATCH) -> "RawZone":
+        """The same zone with every dataset read as a stream of arriving files."""
+        return self.with_each(lambda dataset: dataset.as_stream(files_per_batch))
 
     def open(self, name: str) -> Dataset:
-        """One dataset by name. Unlike the other accessors, this raises if it is absent or unreadable."""
+        """One dataset by name. Whatever the rules say, this raises if it is absent or unreadable."""
         if name not in self._openers:
             raise UnreadableDatasetError(f"there is no dataset {name}")
         if name not in self._opened:
-            self._opened[name] = self._openers[name]()
+            self._opened[name] = self._openers[name]().with_null_words(self.rules.null_values)
         return self._opened[name]
 
     def datasets(self, *tables: str) -> dict[str, DataFrame]:
@@ -102,7 +151,7 @@ class RawZone:
         return {name: frame for name, frame in datasets.items() if name in best.values()}
 
     def inventory(self) -> DataFrame:
-        """Every readable dataset with its numbers of rows and of columns other than ``row_no``."""
+        """Every dataset with its numbers of rows and of columns other than ``row_no``."""
         nothing = small_table(self.spark, [], "dataset string, row_count bigint, column_count int")
         counts = [
             frame.agg(
@@ -126,5 +175,7 @@ class RawZone:
         except READ_ERRORS as error:
             if not is_damage(error):
                 raise
+            if not self.rules.skip_damaged:
+                raise UnreadableDatasetError(f"{name} cannot be read: {describe(error)}") from error
             self.skipped[name] = describe(error)
             log.warning("skipping unreadable dataset %s: %s", name, self.skipped[name])

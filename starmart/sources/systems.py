@@ -2,13 +2,12 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from starmart.operators.columns import replace_with_null
 from starmart.sources import storage
 from starmart.sources.datasets import ROW_NO, Dataset
 from starmart.sources.errors import UnreadableDatasetError
@@ -55,7 +54,7 @@ class ExportFolder:
 
     def read(self, spark: SparkSession, table: str) -> Dataset:
         export = RawZone.at(spark, self.folder).open(dataset_name(self.name, table))
-        return replace(export, rows=replace_with_null(export.in_order(), self.null_values))
+        return export.numbered().with_null_words(self.null_values)
 
 
 @dataclass(frozen=True)

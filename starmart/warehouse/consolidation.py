@@ -18,7 +18,7 @@ from starmart.operators.columns import (
 )
 from starmart.operators.date_guessing import guess_timestamps
 from starmart.operators.ranking import keep_first
-from starmart.sources.datasets import ROW_NO
+from starmart.sources.datasets import DELIVERY, ROW_NO
 from starmart.sources.raw_zone import RawZone
 from starmart.warehouse.entities import ORDER_LINES, ORDERS, Entity
 
@@ -44,7 +44,8 @@ def stack(raw: RawZone, entity: Entity) -> DataFrame:
     """All rows of all sources under common column names and types, with their origin. Values are unchanged."""
     aligned = []
     for source, extract in raw.extracts(entity.table).items():
-        named = resolve_aliases(normalize_columns(extract, keep=[ROW_NO]), {**entity.aliases, **_MAKE_ROOM_FOR_ORIGIN})
+        normalized = normalize_columns(extract, keep=[ROW_NO, DELIVERY])
+        named = resolve_aliases(normalized, {**entity.aliases, **_MAKE_ROOM_FOR_ORIGIN})
         typed = cast_columns(named, {**entity.types, ROW_NO: "bigint"})
         aligned.append(typed.withColumns({"source": F.lit(source), "source_rank": F.lit(raw.sources.index(source))}))
     if not aligned:
@@ -85,11 +86,12 @@ def first_rows(stacked: DataFrame, entity: Entity, by_source: bool) -> DataFrame
     return keep_first(rows, scoped(by_source, *entity.key), ROW_ORDER)
 
 
-def with_order_state(orders: DataFrame) -> DataFrame:
-    """Add ``order_ts`` and ``delivery_status`` to conformed order rows."""
-    return orders.withColumns(
+def with_order_state(orders: DataFrame, guess_dates: bool = False) -> DataFrame:
+    """Add ``order_ts`` and ``delivery_status`` to conformed order rows. ``guess_dates`` accepts any date format."""
+    orders = orders.withColumns(
         {"order_ts": parse_timestamp("orderdate"), "delivery_status": delivery_status("shippeddate")}
     )
+    return guess_timestamps(orders, "orderdate", "order_ts", "date_layout") if guess_dates else orders
 
 
 def with_line_amount(lines: DataFrame) -> DataFrame:
@@ -99,9 +101,8 @@ def with_line_amount(lines: DataFrame) -> DataFrame:
 
 
 def consolidated_orders(raw: RawZone, by_source: bool = False, guess_dates: bool = False) -> DataFrame:
-    """One row per order, with its timestamp and delivery status. ``guess_dates`` accepts dates of any format."""
-    orders = with_order_state(consolidate(raw, ORDERS, by_source))
-    return guess_timestamps(orders, "orderdate", "order_ts", "date_layout") if guess_dates else orders
+    """One row per order, with its timestamp and delivery status. Dates are guessed if asked here or by the zone."""
+    return with_order_state(consolidate(raw, ORDERS, by_source), guess_dates or raw.rules.guess_dates)
 
 
 def consolidated_lines(raw: RawZone, by_source: bool = False) -> DataFrame:

@@ -14,6 +14,7 @@ from starmart.plans.publish import PrimaryKeyError, publish
 from starmart.plans.validate import validate
 from starmart.settings import load_build
 from starmart.sources.csv_files import read_csv
+from starmart.sources.raw_zone import RawZone
 from starmart.sources.systems import ExportFolder
 from starmart.warehouse.star import DIM_CLIENT, DIM_DATE, Star
 from tests.comparison import assert_same_rows, rows_of
@@ -105,6 +106,36 @@ def test_a_second_run_leaves_the_same_tables(spark, build):
     assert contents(spark, build.zones.warehouse) == before
 
 
+def test_a_rebuild_forgets_the_sources_and_tables_that_are_gone(spark, build, tmp_path):
+    for name in ("web_orders.csv", "web_order_details.csv", "web_employees.csv"):
+        (tmp_path / name).write_text(EXPORTS[name])
+    shutil.copytree(build.zones.raw, tmp_path / "again" / "raw")
+    for folder in ("again", "fresh"):
+        WarehouseBuild(spark, Zones.under(f"{tmp_path}/{folder}"), [ExportFolder("web", str(tmp_path))]).run()
+    assert contents(spark, f"{tmp_path}/again/warehouse") == contents(spark, f"{tmp_path}/fresh/warehouse")
+    assert RawZone.at(spark, f"{tmp_path}/again/raw").names == ["web_employees", "web_order_details", "web_orders"]
+
+
+@pytest.mark.parametrize(("reuse", "status"), [(True, "reused"), (False, "unreachable")])
+def test_an_unreachable_sources_last_extract_is_reused_only_on_request(spark, build, tmp_path, reuse, status):
+    shutil.copytree(build.zones.raw, tmp_path / "raw")
+    sources = [ExportFolder("desk", f"{tmp_path}/nowhere"), build.sources[1]]
+    rerun = WarehouseBuild(spark, Zones.under(str(tmp_path)), sources, reuse_unreachable=reuse)
+    assert rerun.extract().where("source = 'desk' AND wanted_name = 'Orders'").first().status == status
+    assert ("desk_orders" in rerun.raw_zone().names) == reuse
+
+
+def test_an_extract_that_broke_off_cannot_be_transformed(spark, build, tmp_path):
+    shutil.copytree(build.zones.raw, tmp_path / "raw")
+    # A deliberately corrupted export, made up for the test.
+    (tmp_path / "web_orders.parquet").write_text("not Parquet")
+    rerun = WarehouseBuild(spark, Zones.under(str(tmp_path)), [ExportFolder("web", str(tmp_path))])
+    with pytest.raises(BuildError, match="could not copy"):
+        rerun.run()
+    with pytest.raises(BuildError, match="did not finish"):
+        rerun.run(start="transform")
+
+
 def test_a_stopped_load_resumes_from_staging_alone(spark, build, tmp_path):
     resumed = WarehouseBuild(spark, Zones(f"{tmp_path}/no-raw", build.zones.staging, f"{tmp_path}/warehouse"))
     load(spark, build.zones.staging, resumed.zones.warehouse, [DIM_DATE, DIM_CLIENT])

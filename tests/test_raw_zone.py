@@ -9,10 +9,14 @@ import pytest
 
 from starmart.execution import small_table
 from starmart.operators.columns import ColumnClashError
+from starmart.plans.queries import transform_raw_to_staging
+from starmart.plans.transform import SKIPPED_FILE
 from starmart.profiling.queries import preview_raw_tables
+from starmart.reports.queries import kpi_summary
 from starmart.sources.csv_files import read_csv, write_csv
-from starmart.sources.errors import READ_ERRORS
-from starmart.sources.raw_zone import RawZone
+from starmart.sources.errors import READ_ERRORS, UnreadableDatasetError
+from starmart.sources.queries import raw_inventory
+from starmart.sources.raw_zone import RawZone, ReadingRules
 from starmart.sources.systems import ExportFolder
 from starmart.warehouse.consolidation import ingest
 from starmart.warehouse.entities import ORDERS
@@ -66,12 +70,11 @@ def test_parquet_without_row_numbers_is_taken_in_file_order(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("note", "is_split"), [('"says ""hi"", twice"', True), ('"two\n1,2,lines"', False)])
-def test_a_large_export_is_split_unless_it_has_line_breaks(spark, tmp_path, monkeypatch, note, is_split):
+def test_a_large_export_is_split_unless_it_has_line_breaks(spark, tmp_path, note, is_split):
     def export(numbers):
         return "orderid,employeeid,notes\n" + "".join(f"{n % 700},{n},{note}\n" for n in numbers)
 
     folder = write_files(tmp_path, {"a_orders/1.csv": export(range(900)), "a_orders/2.csv": export(range(900, 1500))})
-    monkeypatch.setattr("starmart.sources.csv_files.MIN_BYTES_TO_SPLIT", 1000)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
         rows = RawZone.at(spark, folder).open("a_orders").in_order()
         assert (rows.rdd.getNumPartitions() > 2) == is_split
@@ -81,6 +84,26 @@ def test_a_large_export_is_split_unless_it_has_line_breaks(spark, tmp_path, monk
     assert {row.notes for row in found} == {note[1:-1].replace('""', '"')}
 
 
+@pytest.mark.parametrize(
+    ("ending", "body", "expected", "is_split"),
+    [
+        ("\n", "1,a\rb\n2,c\n", [("1", "a\rb"), ("2", "c")], False),
+        ("\n", "2,c\n   \n3,d\n", [("2", "c"), ("   ", None), ("3", "d")], False),
+        ("\n", '1,"a\nb"\n', [("1", "a\nb")], False),
+        ("\n", "1,a\r\n2,b\n", [("1", "a\r"), ("2", "b")], False),
+        ("\n", "1, a \n\n,\n", [("1", " a "), (None, None)], True),
+        ("\r\n", '1,"a,b"\r\n\r\n2,c\r\n', [("1", "a,b"), ("2", "c")], True),
+    ],
+)
+def test_records_do_not_depend_on_the_size_of_the_file(spark, tmp_path, ending, body, expected, is_split):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}):
+        for copies in (1, 300):
+            write_files(tmp_path, {f"{copies}.csv": f"id,t{ending}{body * copies}9,last"})
+            rows = read_csv(spark, f"{tmp_path}/{copies}.csv")
+            assert_same_rows(rows_of(rows), [*expected * copies, ("9", "last")])
+        assert (rows.rdd.getNumPartitions() > 1) == is_split
+
+
 def test_an_export_may_spell_null_as_a_word(spark, tmp_path):
     folder = write_files(tmp_path, {"a_customers.csv": "id,region,no.\nNULL,NA,n/a\n"})
     read = ExportFolder("a", folder, null_values=["NULL", "n/a"]).read(spark, "Customers")
@@ -92,20 +115,35 @@ def test_priority_overrides_the_alphabet(spark, tmp_path):
     assert ingest(RawZone.at(spark, folder, priority=["b"]), ORDERS).first().source == "b"
 
 
-def test_unreadable_datasets_are_reported_and_skipped(spark, tmp_path):
+def test_unreadable_datasets_are_reported_and_skipped_on_request(spark, tmp_path):
     files = {"a_orders.csv": "", "b_orders.parquet": "not Parquet", "c_orders.csv": "orderid\n1\n", "notes.txt": "x"}
-    raw = RawZone.at(spark, write_files(tmp_path, files))
+    raw = RawZone.at(spark, write_files(tmp_path, files), rules=ReadingRules(skip_damaged=True))
     assert list(raw.first_available("orders", "products")) == ["c_orders"]
     assert set(raw.skipped) == {"a_orders", "b_orders"}
     assert rows_of(raw.inventory()) == [("c_orders", 1, 1)]
 
 
+def test_reports_fail_on_a_damaged_dataset_and_the_lone_transform_reports_it(spark, tmp_path):
+    files = {
+        "raw/a_orders.csv": "orderid\n1\n",
+        "raw/a_order_details.csv": "orderid,productid,unitprice,quantity,discount\n1,1,5,1,0\n",
+        "raw/b_order_details.parquet": "not Parquet",
+    }
+    folder = f"{write_files(tmp_path, files)}/raw"
+    for report in (kpi_summary, raw_inventory):
+        with pytest.raises(UnreadableDatasetError, match="b_order_details"):
+            report(spark, folder)
+    staged = transform_raw_to_staging(spark, folder, f"{tmp_path}/staging")
+    assert staged.where("dataset = 'cleaned_sales'").first().revenue == 5
+    assert list(json.loads((tmp_path / "staging" / SKIPPED_FILE).read_text())) == ["b_order_details"]
+
+
 def test_a_failure_of_the_cluster_is_not_taken_for_a_damaged_dataset(spark):
     def failing_job():
         spark.range(1).selectExpr("raise_error('lost executor')").collect()
 
     with pytest.raises(READ_ERRORS, match="lost executor"):
-        RawZone(spark, {"a_orders": failing_job}).datasets()
+        RawZone(spark, {"a_orders": failing_job}, rules=ReadingRules(skip_damaged=True)).datasets()
 
 
 @pytest.mark.parametrize("header", ["Order ID,order_id", "id,ID"])
