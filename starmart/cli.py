@@ -17,7 +17,7 @@ from starmart.quality.comparison import compare_warehouses
 from starmart.quality.keys import key_integrity
 from starmart.session import build_session
 from starmart.settings import load_build
-from starmart.sources.raw_zone import RawZone
+from starmart.sources.raw_zone import RawZone, ReadingRules
 from starmart.streaming.landing import LandedLines
 from starmart.streaming.orders import LiveDailyDelivery, LiveOrders
 from starmart.warehouse.star import Star
@@ -73,12 +73,12 @@ def _run_on_build(spark: SparkSession, options: argparse.Namespace) -> DataFrame
 
 def _run_on_raw_zone(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """A folder without any dataset is taken for a mistyped path, and not for a business without sales."""
-    raw = RawZone.at(spark, options.raw_folder)
+    raw = RawZone.at(spark, options.raw_folder, rules=ReadingRules(options.null_values, options.guess_dates))
     if not raw.names:
         raise FileNotFoundError(f"{options.raw_folder} is not a raw zone")
     match options.command:
         case "merge":
-            return merge(raw, options.folder)
+            return merge(raw, options.folder, options.by_source)
         case "catch-up":
             return LIVE_TABLES[options.name](spark, options.folder).catch_up(raw)
         case _:
@@ -91,8 +91,12 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder instead")
     configured = argparse.ArgumentParser(add_help=False, parents=[output])
     configured.add_argument("settings", help="TOML file naming the zones and the sources")
+    reading = argparse.ArgumentParser(add_help=False, parents=[output])
+    reading.add_argument("--null-values", nargs="+", default=(), metavar="WORD", help="texts that mean a missing value")
+    reading.add_argument("--guess-dates", action="store_true", help="accept order dates in any format")
 
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__)
+    parser.set_defaults(null_values=(), guess_dates=False)
     commands = parser.add_subparsers(dest="command", required=True)
 
     command = commands.add_parser("build", parents=[configured], help="extract, transform, load and validate")
@@ -119,11 +123,12 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("explore", parents=[configured], help="store every profile of the raw zone")
     command.add_argument("folder", help="where the profiles are stored")
 
-    command = commands.add_parser("merge", parents=[output], help="merge extracts into stored clients and facts")
+    command = commands.add_parser("merge", parents=[reading], help="merge extracts into stored clients and facts")
     command.add_argument("raw_folder")
     command.add_argument("folder", help="where the two tables are kept")
+    command.add_argument("--by-source", action="store_true", help="keep equal ids of different sources apart")
 
-    command = commands.add_parser("catch-up", parents=[output], help="feed a live table the files it has not seen")
+    command = commands.add_parser("catch-up", parents=[reading], help="feed a live table the files it has not seen")
     command.add_argument("name", choices=LIVE_TABLES)
     command.add_argument("raw_folder")
     command.add_argument("folder", help="where the table and its stream's checkpoint are kept")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.incremental.upsert import CHANGE_COLUMNS, INSERTED, upsert, with_latest_changes
 from starmart.sources.keyed_table import KeyedTable
-from starmart.warehouse.consolidation import ROW_ORDER
+from starmart.warehouse.consolidation import ROW_ORDER, scoped
 from starmart.warehouse.dimensions import CLIENT_ATTRIBUTES, client_records
 
 _SCHEMA = "sk_client bigint, bk_customer_id string, company_name string, city string, country string, region string"
@@ -14,8 +14,9 @@ _SCHEMA = "sk_client bigint, bk_customer_id string, company_name string, city st
 class StoredClients:
     """The client dimension in a folder. Changed values are overwritten, and no client is ever deleted."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, f"{_SCHEMA}, {CHANGE_COLUMNS}", ["bk_customer_id"])
+    def __init__(self, spark: SparkSession, folder: str, by_source: bool = False):
+        schema = f"{_SCHEMA}, {'source string, ' if by_source else ''}{CHANGE_COLUMNS}"
+        self._table = KeyedTable(spark, folder, schema, ["bk_customer_id", *scoped(by_source)])
 
     def initialize(self, dimension: DataFrame) -> None:
         """Store a fully built dimension as the first version."""
@@ -26,9 +27,9 @@ class StoredClients:
         position = F.struct(*ROW_ORDER)
         latest = (
             client_records(customers)
-            .groupBy("bk_customer_id")
+            .groupBy(*self._table.key)
             .agg(F.max_by(F.struct(*CLIENT_ATTRIBUTES), position).alias("last"), F.min(position).alias("arrival"))
-            .select("bk_customer_id", "last.*", "arrival")
+            .select(*self._table.key, "last.*", "arrival")
         )
         upsert(self._table, latest, "sk_client", self._table.next_version())
 

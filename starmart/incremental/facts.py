@@ -11,6 +11,7 @@ from starmart.incremental.ledger import MEASURES_SCHEMA, Ledger, line_rows, orde
 from starmart.incremental.upsert import CHANGE_COLUMNS, upsert, with_latest_changes
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.raw_zone import RawZone
+from starmart.warehouse.consolidation import scoped
 
 _SCHEMA = (
     "fact_id bigint, bk_order_id bigint, productid bigint, customerid string, employeeid bigint, sk_date int, "
@@ -19,25 +20,32 @@ _SCHEMA = (
 
 
 class StoredFacts:
-    """The fact in a folder, with business keys. After any merges it has the lines and values of a full rebuild."""
+    """The fact in a folder, with business keys. After any merges it has the lines and values of a full rebuild.
 
-    def __init__(self, spark: SparkSession, folder: str, priority: Sequence[str] = ()):
-        self._ledger = Ledger(spark, folder, priority)
-        self._facts = KeyedTable(spark, f"{folder}/facts", f"{_SCHEMA}, {CHANGE_COLUMNS}", ["bk_order_id", "productid"])
+    With ``by_source``, equal ids in two sources are different orders, and the facts have a ``source``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, priority: Sequence[str] = (), by_source: bool = False):
+        self._ledger = Ledger(spark, folder, priority, by_source)
+        schema = f"{_SCHEMA}, {'source string, ' if by_source else ''}{CHANGE_COLUMNS}"
+        self._facts = KeyedTable(spark, f"{folder}/facts", schema, ["bk_order_id", "productid", *scoped(by_source)])
         self._priority = priority
 
     def merge(self, raw: RawZone) -> None:
         """Merge a zone's orders and lines; the first merge builds the table.
 
         The facts are committed last, so a merge that fails part of the way leaves no trace in the next one.
+        Rows that have no numbers of their own rank after all those of earlier merges.
         """
         version = self._facts.next_version()
+        delivery = raw.with_each(lambda dataset: dataset.as_delivery(version))
         with scratch_space(raw.spark):
-            affected = self._ledger.absorb(order_rows(raw), line_rows(raw), version)
+            affected = self._ledger.absorb(order_rows(delivery), line_rows(delivery), version)
             facts = affected.withColumnRenamed("orderid", "bk_order_id").withColumns(
                 {"sk_date": date_key("order_ts"), "arrival": F.struct(*precedence(self._priority))}
             )
-            upsert(self._facts, facts.drop("source", "row_no", "order_ts"), "fact_id", version)
+            stored = (name for name in facts.columns if name in self._facts.columns)
+            upsert(self._facts, facts.select(*stored, "arrival"), "fact_id", version)
 
     def read(self) -> DataFrame:
         """The facts, with what the last merge did to each."""

@@ -1,55 +1,63 @@
 """Consolidated orders and lines that are kept up to date batch by batch.
 
 Which row wins depends only on the rows themselves, never on when they arrive, so any split into batches ends in
-the same tables as one consolidation of everything.
+the same tables as one consolidation of everything. Rows without numbers of their own carry the name of their
+delivery or file for that.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.execution import run_concurrently
-from starmart.operators.joins import lookup, match
+from starmart.execution import materialize, run_concurrently
+from starmart.operators.columns import add_absent_columns
+from starmart.operators.joins import match
 from starmart.operators.ranking import keep_first
+from starmart.operators.skew import balanced_lookup
+from starmart.sources.datasets import DELIVERY
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.raw_zone import RawZone
 from starmart.warehouse.consolidation import (
     LINE_COLUMNS,
     ORDER_COLUMNS,
     conform,
+    scoped,
     with_line_amount,
     with_order_state,
 )
 from starmart.warehouse.entities import ORDER_LINES, ORDERS
 
+ORIGIN_SCHEMA = f"source string, {DELIVERY} string, row_no bigint"
 ORDER_SCHEMA = (
-    "source string, row_no bigint, orderid bigint, customerid string, employeeid bigint, "
+    f"{ORIGIN_SCHEMA}, orderid bigint, customerid string, employeeid bigint, "
     "order_ts timestamp_ntz, delivery_status string"
 )
 _PRICING_SCHEMA = "quantity decimal(10,2), unit_price decimal(19,4), discount decimal(5,4)"
 MEASURES_SCHEMA = f"{_PRICING_SCHEMA}, total_amount decimal(37,10)"
 # The amount is the widest column and follows from the others, so lines are shuffled and stored without it.
-LINE_SCHEMA = f"source string, row_no bigint, orderid bigint, productid bigint, {_PRICING_SCHEMA}"
+LINE_SCHEMA = f"{ORIGIN_SCHEMA}, orderid bigint, productid bigint, {_PRICING_SCHEMA}"
 
 
 def order_rows(raw: RawZone) -> DataFrame:
     """Every order row of a zone, repeats included, in the columns of ``ORDER_SCHEMA``."""
-    return with_order_state(conform(raw, ORDERS)).select(*ORDER_COLUMNS)
+    orders = with_order_state(conform(raw, ORDERS), raw.rules.guess_dates)
+    return add_absent_columns(orders, {DELIVERY: "string"}).select(*ORDER_COLUMNS, DELIVERY)
 
 
 def line_rows(raw: RawZone) -> DataFrame:
     """Every line of a zone, repeats included, in the columns of ``LINE_SCHEMA``."""
-    return with_line_amount(conform(raw, ORDER_LINES)).select(*LINE_COLUMNS).drop("total_amount")
+    lines = with_line_amount(conform(raw, ORDER_LINES))
+    return add_absent_columns(lines, {DELIVERY: "string"}).select(*LINE_COLUMNS, DELIVERY).drop("total_amount")
 
 
 def precedence(priority: Sequence[str] = ()) -> list[Column]:
-    """The order in which rows win: sources by ``priority``, then alphabetically, then rows by position.
+    """The order in which rows win: sources by ``priority``, then alphabetically, then by delivery and position.
 
     It goes by source name, not by rank within a zone, because a later batch may bring a source of its own.
     """
     ahead = [F.col("source") != source for source in priority]
-    return [*ahead, F.col("source"), F.col("row_no")]
+    return [*ahead, F.col("source"), F.col(DELIVERY), F.col("row_no")]
 
 
 def keep_winners(table: KeyedTable, candidates: DataFrame, order_by: Sequence[Column], version: int) -> DataFrame:
@@ -59,39 +67,52 @@ def keep_winners(table: KeyedTable, candidates: DataFrame, order_by: Sequence[Co
     return table.commit(keep_first(field, table.key, [*order_by, "_new"]).where("_new"), version)
 
 
-def orders_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The winning row of each order id."""
-    return KeyedTable(spark, f"{folder}/orders", ORDER_SCHEMA, ORDERS.key)
+def orders_table(spark: SparkSession, folder: str, by_source: bool = False) -> KeyedTable:
+    """The winning row of each order id, or with ``by_source`` of each id within its source."""
+    return KeyedTable(spark, f"{folder}/orders", ORDER_SCHEMA, [*ORDERS.key, *scoped(by_source)])
 
 
-def lines_table(spark: SparkSession, folder: str) -> KeyedTable:
+def lines_table(spark: SparkSession, folder: str, by_source: bool = False) -> KeyedTable:
     """The winning row of each pair of order and product."""
-    return KeyedTable(spark, f"{folder}/lines", LINE_SCHEMA, ORDER_LINES.key)
+    return KeyedTable(spark, f"{folder}/lines", LINE_SCHEMA, [*ORDER_LINES.key, *scoped(by_source)])
 
 
 class Ledger:
     """All winning orders and lines so far, including lines that still wait for their order and the reverse."""
 
-    def __init__(self, spark: SparkSession, folder: str, priority: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, folder: str, priority: Sequence[str] = (), by_source: bool = False):
         self._spark = spark
-        self._orders = orders_table(spark, folder)
-        self._lines = lines_table(spark, folder)
+        self._orders = orders_table(spark, folder, by_source)
+        self._lines = lines_table(spark, folder, by_source)
         self._priority = priority
 
-    def absorb(self, orders: DataFrame, lines: DataFrame, version: int) -> DataFrame:
-        """Take in a batch, and return the lines whose own row or whose order it changed, joined to that order."""
+    def absorb(
+        self,
+        orders: DataFrame,
+        lines: DataFrame,
+        version: int,
+        per_order: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """Take in a batch, and return the lines whose own row or whose order it changed, joined to that order.
+
+        ``per_order`` may add columns to the orders before the lines multiply them.
+        """
         order_by = precedence(self._priority)
         new_orders, new_lines = run_concurrently(
             self._spark,
             lambda: keep_winners(self._orders, orders.where("orderid IS NOT NULL"), order_by, version),
             lambda: keep_winners(self._lines, lines.where("orderid IS NOT NULL"), order_by, version),
         )
-        affected = self._beside(new_lines, self._lines, new_orders, version)
-        headers = self._beside(new_orders, self._orders, new_lines, version)
-        return with_line_amount(lookup(affected, headers.drop("source", "row_no"), ["orderid"], "inner"))
-
-    @staticmethod
-    def _beside(new_rows: DataFrame, table: KeyedTable, counterparts: DataFrame, version: int) -> DataFrame:
-        """The new rows of a table, and its older rows that share an order id with one of the counterparts."""
-        older = table.read(before=version, matching=counterparts.select("orderid"))
+        affected, headers = run_concurrently(
+            self._spark,
+            lambda: self._beside(new_lines, self._lines, new_orders, version),
+            lambda: materialize(self._beside(new_orders, self._orders, new_lines, version)),
+        )
+        headers = per_order(headers) if per_order else headers
+        headers = headers.drop(*({"source", DELIVERY, "row_no"} - set(self._orders.key)))
+        return with_line_amount(balanced_lookup(affected, headers, self._orders.key, ["productid"], "inner"))
+
+    def _beside(self, new_rows: DataFrame, table: KeyedTable, counterparts: DataFrame, version: int) -> DataFrame:
+        """The new rows of a table, and its older rows that share an order with one of the counterparts."""
+        older = table.read(before=version, matching=counterparts.select(*self._orders.key))
         return new_rows.unionByName(match(older, new_rows.select(*table.key), table.key, "left_anti"))

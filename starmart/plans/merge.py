@@ -13,15 +13,15 @@ from starmart.warehouse.entities import CUSTOMERS
 from starmart.warehouse.star import DIM_CLIENT, FACT_SALES
 
 
-def merge(raw: RawZone, folder: str) -> DataFrame:
+def merge(raw: RawZone, folder: str, by_source: bool = False) -> DataFrame:
     """Merge a zone into the tables under ``folder``, and count the rows inserted, updated and left unchanged.
 
     The first merge creates the tables. Merging the same zone again changes nothing, so a failed run can be repeated.
-    Among the repeats of an order or line the lowest ``row_no`` wins, so a source's numbers should go on rising
-    from one delivery to the next.
+    Among the repeats of an order or line the first wins, as in a rebuild: by the source's own ``row_no``, which
+    should go on rising from one delivery to the next, or without one by delivery and then by line.
     """
-    clients = StoredClients(raw.spark, f"{folder}/{DIM_CLIENT.name}")
-    facts = StoredFacts(raw.spark, f"{folder}/{FACT_SALES.name}", raw.priority)
+    clients = StoredClients(raw.spark, f"{folder}/{DIM_CLIENT.name}", by_source)
+    facts = StoredFacts(raw.spark, f"{folder}/{FACT_SALES.name}", raw.priority, by_source)
     run_concurrently(raw.spark, lambda: clients.merge(conform(raw, CUSTOMERS)), lambda: facts.merge(raw))
     merged = {DIM_CLIENT.name: clients.read(), FACT_SALES.name: facts.read()}
     changes = union_labelled({name: rows.select("change_kind") for name, rows in merged.items()}, "table_name")

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.execution import scratch_space
 from starmart.operators.aggregates import sums
 from starmart.operators.columns import union_all
+from starmart.sources.datasets import number_arrivals
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.raw_zone import FILES_PER_BATCH, RawZone
 
@@ -55,7 +56,7 @@ class LiveTable(ABC):
 
     def _run_batch(self, batch: DataFrame, version: int) -> None:
         with scratch_space(self.spark):
-            self.apply_batch(batch, version)
+            self.apply_batch(number_arrivals(batch), version)
 
 
 def add_to_totals(totals: KeyedTable, deltas: DataFrame, version: int) -> None:

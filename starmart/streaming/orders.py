@@ -7,21 +7,22 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key
 from starmart.functions.measures import is_delivered
-from starmart.incremental.ledger import keep_winners, order_rows, orders_table, precedence
+from starmart.incremental.ledger import ORIGIN_SCHEMA, keep_winners, order_rows, orders_table, precedence
+from starmart.sources.datasets import DELIVERY
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.raw_zone import RawZone
 from starmart.streaming.live_table import LiveTable, add_to_totals
 
-_STATE_SCHEMA = "source string, orderid bigint, row_no bigint, sk_date int, delivery_status string"
+_STATE_SCHEMA = f"{ORIGIN_SCHEMA}, orderid bigint, sk_date int, delivery_status string"
 _COUNTS_SCHEMA = "source string, sk_date int, delivered bigint, not_delivered bigint"
 
 
 class LiveOrders(LiveTable):
     """The consolidated orders. A better row that arrives later replaces the stored one; a worse one is ignored."""
 
-    def __init__(self, spark: SparkSession, folder: str, priority: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, folder: str, priority: Sequence[str] = (), by_source: bool = False):
         super().__init__(spark, folder)
-        self._orders = orders_table(spark, folder)
+        self._orders = orders_table(spark, folder, by_source)
         self._priority = priority
 
     def arrivals(self, raw: RawZone) -> DataFrame:
@@ -31,7 +32,7 @@ class LiveOrders(LiveTable):
         keep_winners(self._orders, batch, precedence(self._priority), version)
 
     def read(self) -> DataFrame:
-        return self._orders.read()
+        return self._orders.read().drop(DELIVERY)
 
 
 class LiveDailyDelivery(LiveTable):
@@ -50,7 +51,7 @@ class LiveDailyDelivery(LiveTable):
         return identified.withColumn("sk_date", date_key("order_ts")).select(*self._states.columns)
 
     def apply_batch(self, batch: DataFrame, version: int) -> None:
-        current = keep_winners(self._states, batch, [F.desc("row_no")], version)
+        current = keep_winners(self._states, batch, [F.desc(DELIVERY), F.desc("row_no")], version)
         replaced = self._states.read(before=version, matching=current.select(*self._states.key))
         add_to_totals(self._counts, _count(current, 1).unionByName(_count(replaced, -1)), version)
 

@@ -1,6 +1,7 @@
 """Live tables of sales."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from starmart.operators.joins import match
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.raw_zone import RawZone
 from starmart.streaming.live_table import LiveTable, add_to_totals
-from starmart.warehouse.consolidation import with_line_amount
+from starmart.warehouse.consolidation import scoped, with_line_amount
 from starmart.warehouse.fact import with_dimension_keys
 
 _FACT_SCHEMA = (
@@ -32,22 +33,32 @@ _TOTALS_SCHEMA = "year_month string, line_count bigint, orders bigint, revenue d
 
 
 class LiveFacts(LiveTable):
-    """The sales fact from streams of orders and lines, either of which may come first, against fixed dimensions."""
+    """The sales fact from streams of orders and lines, either of which may come first, against fixed dimensions.
+
+    With ``by_source``, every id is valid only within its source, and the dimensions must have been built that way.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, clients: DataFrame, employees: DataFrame, priority: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        folder: str,
+        clients: DataFrame,
+        employees: DataFrame,
+        priority: Sequence[str] = (),
+        by_source: bool = False,
     ):
         super().__init__(spark, folder)
-        self._ledger = Ledger(spark, folder, priority)
-        self._facts = KeyedTable(spark, f"{folder}/facts", _FACT_SCHEMA, ["bk_order_id", "productid"])
-        self._dimensions = clients, employees
+        key = ["bk_order_id", "productid", *scoped(by_source)]
+        self._ledger = Ledger(spark, folder, priority, by_source)
+        self._facts = KeyedTable(spark, f"{folder}/facts", _FACT_SCHEMA, key)
+        self._with_keys = partial(with_dimension_keys, clients=clients, employees=employees, by_source=by_source)
 
     def arrivals(self, raw: RawZone) -> DataFrame:
         return union_labelled({"order": order_rows(raw), "line": line_rows(raw)}, "kind")
 
     def apply_batch(self, batch: DataFrame, version: int) -> None:
         orders, lines = batch.where("kind = 'order'"), batch.where("kind = 'line'")
-        facts = with_dimension_keys(self._ledger.absorb(orders, lines, version), *self._dimensions)
+        facts = self._ledger.absorb(orders, lines, version, per_order=self._with_keys)
         self._facts.commit(facts.withColumnRenamed("orderid", "bk_order_id"), version)
 
     def read(self) -> DataFrame:
