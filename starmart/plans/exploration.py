@@ -1,6 +1,6 @@
 """Exploring a raw zone: every profile of its main tables, stored side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starmart.execution import map_concurrently, run_concurrently, scratch_space
 from starmart.profiling import completeness, correlation, frequencies, numeric
 from starmart.profiling.column_types import with_inferred_types
+from starmart.profiling.per_column import Tables, summarize_together
 from starmart.profiling.previews import preview
 from starmart.profiling.quartiles import exact_quartiles
 from starmart.sources.datasets import ROW_NO, write_parquet
@@ -33,25 +34,32 @@ def explore(raw: RawZone, profile_folder: str) -> DataFrame:
     def store(label: str, report: DataFrame) -> DataFrame:
         return write_parquet(report, f"{profile_folder}/{label}.parquet")
 
-    def store_numeric() -> list[DataFrame]:
-        quartiles = exact_quartiles(tables)
-        return run_concurrently(
-            raw.spark,
-            lambda: store("numeric_statistics", numeric.describe_numeric(tables, quartiles)),
-            lambda: store("outliers", numeric.iqr_outliers(tables, quartiles)),
-        )
-
-    def store_completeness() -> DataFrame:
-        stored = store("completeness", completeness.count_missing(tables))
-        store("missing_values", completeness.missing_values(stored))
-        return stored
-
-    def store_specific() -> None:
-        map_concurrently(raw.spark, lambda label: store(label, specific[label]()), specific)
+    def store_all(reports: Mapping[str, Callable[[], DataFrame]]) -> list[DataFrame]:
+        return map_concurrently(raw.spark, lambda label: store(label, reports[label]()), reports)
 
     with scratch_space(raw.spark):
-        numbers, counts, _ = run_concurrently(raw.spark, store_numeric, store_completeness, store_specific)
-    return _findings(counts, *numbers)
+        general, _ = run_concurrently(raw.spark, lambda: store_all(_summaries(tables)), lambda: store_all(specific))
+    return _findings(*general[:3])
+
+
+def _summaries(tables: Tables) -> Reports:
+    """The reports on every column. After the two passes that find the quartiles, they all share one more."""
+    quartiles = exact_quartiles(tables)
+    lines = [name for name in tables if table_of(name) == ORDER_LINES.table]
+    counts, statistics, outliers, correlations = summarize_together(
+        tables,
+        completeness.missing_summary(),
+        numeric.statistics_summary(quartiles),
+        numeric.outliers_summary(quartiles),
+        correlation.correlation_summary(lines, {column: known.median for column, known in quartiles.items()}),
+    )
+    return {
+        "completeness": lambda: counts,
+        "numeric_statistics": lambda: statistics,
+        "outliers": partial(numeric.only_with_outliers, outliers),
+        "missing_values": partial(completeness.missing_values, counts),
+        **({"correlation_matrix": lambda: correlations} if lines else {}),
+    }
 
 
 def _findings(counts: DataFrame, statistics: DataFrame, outliers: DataFrame) -> DataFrame:
@@ -75,10 +83,7 @@ def _reports_on(raw: RawZone, name: str, rows: DataFrame) -> Reports:
             "employee_delivery_pivot": partial(frequencies.employee_delivery_pivot, table),
         }
     if table_of(name) == ORDER_LINES.table:
-        return {
-            "order_details_preview": lambda: preview(raw.open(name).in_order(), ROW_NO),
-            "correlation_matrix": partial(correlation.correlation_matrix, table),
-        }
+        return {"order_details_preview": lambda: preview(raw.open(name).in_order(), ROW_NO)}
     if table_of(name) == PRODUCTS.table:
         return {
             "products_preview": partial(preview, rows, "productid", "id"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
 from starmart.operators.columns import cast_columns, quote_name
-from starmart.profiling.per_column import Tables, summarize_columns
+from starmart.profiling.per_column import Tables, per_column, summarize
 from starmart.sources.raw_zone import RawZone
 
 _INTEGER = "-?(0|[1-9][0-9]*)"
@@ -49,4 +49,4 @@ def _examine_fields(tables: Tables) -> DataFrame:
         kind = f"coalesce(get(array('integer', 'float', 'text'), max({level})), 'empty')"
         return [f"count_if({text} <> '')", kind, f"max(length({text}))"]
 
-    return summarize_columns(tables, "value_count bigint, inferred_type string, longest int", evidence)
+    return summarize(tables, per_column("value_count bigint, inferred_type string, longest int", evidence))

@@ -6,18 +6,23 @@ from pyspark.sql.types import StringType, StructField
 
 from starmart.functions.measures import percent
 from starmart.operators.columns import quote_name
-from starmart.profiling.per_column import Tables, number_sql, summarize_columns
+from starmart.profiling.per_column import Summary, Tables, number_sql, per_column, summarize
 
 
 def count_missing(tables: Tables) -> DataFrame:
     """For every column, the table's rows and those that hold null, NaN or empty text. White space is a value."""
+    return summarize(tables, missing_summary())
+
+
+def missing_summary() -> Summary:
+    """The aggregates of :func:`count_missing`."""
 
     def counts(_table: str, field: StructField) -> list[str]:
         if isinstance(field.dataType, StringType):
             return ["count(*)", f"count(*) - count(nullif({quote_name(field.name)}, ''))"]
         return ["count(*)", f"count(*) - count({number_sql(field)})"]
 
-    return summarize_columns(tables, "row_count bigint, missing_count bigint", counts)
+    return per_column("row_count bigint, missing_count bigint", counts)
 
 
 def missing_values(counts: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Pearson correlations between the numeric columns of a table."""
 
+from collections.abc import Collection, Mapping
+from itertools import product
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
-from starmart.execution import map_concurrently, small_table
-from starmart.operators.columns import union_labelled
-from starmart.profiling.per_column import Tables, literal_sql, number_sql, numeric_fields
+from starmart.execution import map_concurrently
+from starmart.profiling.per_column import Summary, Tables, distance_sql, number_sql, numeric_fields, summarize, text_sql
+from starmart.profiling.quartiles import ColumnId, Number
 
 
 def correlation_matrix(tables: Tables) -> DataFrame:
@@ -14,43 +15,30 @@ def correlation_matrix(tables: Tables) -> DataFrame:
 
     It is null where either column is constant on those rows, which would make Spark's ``corr`` fail.
     """
-    matrices = map_concurrently(next(iter(tables.values())).sparkSession, _correlations, tables.values())
-    return union_labelled(dict(zip(tables, matrices, strict=True)), "table_name")
-
-
-def _correlations(frame: DataFrame) -> DataFrame:
-    """Each row feeds one accumulator per pair of columns inside its scan task; only the accumulators are shuffled."""
-    fields = numeric_fields(frame)
-    pairs = (
-        _number_arrays(frame, fields)
-        .selectExpr("numbers", "posexplode(numbers) AS (a, x)")
-        .selectExpr("a", "x", "posexplode(numbers) AS (b, y)")
-        .where("a <= b")
-        .selectExpr("a", "b", "if(y IS NULL, NULL, x) AS x", "if(x IS NULL, NULL, y) AS y")
-    )
-    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    half = pairs.groupBy("a", "b").agg(F.count("x").alias("pair_count"), F.when(varies, pearson).alias("r"))
-
-    names = F.lit([field.name for field in fields]).cast("array<string>")
-    both_ways = half.withColumn("first", F.explode(F.array_distinct(F.array("a", "b"))))
-    return both_ways.select(
-        F.get(names, "first").alias("column_a"),
-        F.get(names, F.expr("a + b - first")).alias("column_b"),
-        "pair_count",
-        F.expr("CASE WHEN isnan(r) THEN NULL WHEN a = b OR abs(r) > 1 THEN sign(r) ELSE r END").alias("correlation"),
-    )
-
-
-def _number_arrays(frame: DataFrame, fields: list[StructField]) -> DataFrame:
-    """Each row's numbers, measured from their column's minimum so that large, close ids keep their precision.
-
-    One row of nulls is added. It changes no statistic, but gives every pair a result even in an empty table.
-    """
-    nulls = small_table(frame.sparkSession, [[[None] * len(fields)]], "numbers array<double>")
-    if not fields:
-        return nulls
-    values = [f"double({number_sql(field)})" for field in fields]
-    origins = frame.selectExpr(*(f"min({value})" for value in values)).first()
-    shifted = ", ".join(f"{value} - {literal_sql(origin)}" for value, origin in zip(values, origins, strict=True))
-    return frame.selectExpr(f"array({shifted}) AS numbers").union(nulls)
+
+    def minima(table: str) -> list[tuple[ColumnId, Number]]:
+        fields = numeric_fields(tables[table])
+        lowest = tables[table].selectExpr(*(f"min({number_sql(field)})" for field in fields)).first() if fields else ()
+        return [((table, field.name), value) for field, value in zip(fields, lowest, strict=True)]
+
+    found = map_concurrently(next(iter(tables.values())).sparkSession, minima, tables)
+    return summarize(tables, correlation_summary(tables, dict(entry for entries in found for entry in entries)))
+
+
+def correlation_summary(chosen_tables: Collection[str], origins: Mapping[ColumnId, Number]) -> Summary:
+    """The aggregates of :func:`correlation_matrix`. ``origins`` holds a value within the range of each column."""
+
+    def rows(table: str, frame: DataFrame) -> list[list[str]]:
+        fields = numeric_fields(frame) if table in chosen_tables else []
+        values = {field.name: distance_sql(field, origins.get((table, field.name))) for field in fields}
+        # Both orders of a pair spell the same aggregates, which Spark computes once.
+        return [[*map(text_sql, pair), *_pearson(*sorted(map(values.get, pair)))] for pair in product(values, repeat=2)]
+
+    return Summary("column_a string, column_b string, pair_count bigint, correlation double", rows)
+
+
+def _pearson(x: str, y: str) -> list[str]:
+    paired_x, paired_y = f"if({y} IS NULL, NULL, {x})", f"if({x} IS NULL, NULL, {y})"
+    varies = f"min({paired_x}) < max({paired_x}) AND min({paired_y}) < max({paired_y})"
+    strength = "1" if x == y else f"sqrt(least(regr_r2({x}, {y}), 1))"
+    return [f"count({paired_x})", f"if({varies}, nanvl(sign(covar_pop({x}, {y})) * {strength}, NULL), NULL)"]

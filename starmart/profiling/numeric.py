@@ -9,7 +9,16 @@ from pyspark.sql.types import StructField
 from starmart.execution import materialize
 from starmart.operators.columns import column, find_column, union_labelled
 from starmart.operators.quantiles import MEDIAN, exact_quantiles
-from starmart.profiling.per_column import Tables, literal_sql, number_sql, numeric_fields, summarize_columns
+from starmart.profiling.per_column import (
+    Summary,
+    Tables,
+    distance_sql,
+    literal_sql,
+    number_sql,
+    numeric_fields,
+    per_column,
+    summarize,
+)
 from starmart.profiling.quartiles import ColumnId, Quartiles
 
 PRICE_COLUMNS = ("listprice", "unitprice")
@@ -17,20 +26,29 @@ PRICE_COLUMNS = ("listprice", "unitprice")
 
 def describe_numeric(tables: Tables, quartiles: Mapping[ColumnId, Quartiles]) -> DataFrame:
     """Count, mean, median, sample standard deviation and range of every numeric column."""
+    return summarize(tables, statistics_summary(quartiles))
+
+
+def statistics_summary(quartiles: Mapping[ColumnId, Quartiles]) -> Summary:
+    """The aggregates of :func:`describe_numeric`."""
 
     def statistics(table: str, field: StructField) -> list[str]:
         value, known = f"double({number_sql(field)})", quartiles.get((table, field.name))
-        median = literal_sql(known.median if known else None)
-        # Measuring from the median keeps the spread of large, close values such as ids from drowning in rounding.
-        deviation = f"stddev_samp({value} - {median})"
+        middle = known.median if known else None
+        median, deviation = literal_sql(middle), f"stddev_samp({distance_sql(field, middle)})"
         return [f"count({value})", f"avg({value})", median, deviation, f"min({value})", f"max({value})"]
 
     schema = "value_count bigint, mean double, median double, std double, min_value double, max_value double"
-    return summarize_columns(tables, schema, statistics, numeric_fields)
+    return per_column(schema, statistics, numeric_fields)
 
 
 def count_outliers(tables: Tables, quartiles: Mapping[ColumnId, Quartiles]) -> DataFrame:
     """For every numeric column, its quartiles and the number and range of values strictly outside their fences."""
+    return summarize(tables, outliers_summary(quartiles))
+
+
+def outliers_summary(quartiles: Mapping[ColumnId, Quartiles]) -> Summary:
+    """The aggregates of :func:`count_outliers`."""
 
     def outliers(table: str, field: StructField) -> list[str]:
         value, known = number_sql(field), quartiles.get((table, field.name))
@@ -44,12 +62,17 @@ def count_outliers(tables: Tables, quartiles: Mapping[ColumnId, Quartiles]) -> D
         "value_count bigint, q1 double, median double, q3 double, "
         "outlier_count bigint, min_outlier double, max_outlier double"
     )
-    return summarize_columns(tables, schema, outliers, numeric_fields)
+    return per_column(schema, outliers, numeric_fields)
 
 
 def iqr_outliers(tables: Tables, quartiles: Mapping[ColumnId, Quartiles]) -> DataFrame:
     """The columns that have outliers, with their number and range."""
-    return count_outliers(tables, quartiles).where("outlier_count > 0").drop("value_count", "median")
+    return only_with_outliers(count_outliers(tables, quartiles))
+
+
+def only_with_outliers(counts: DataFrame) -> DataFrame:
+    """The rows of :func:`count_outliers` that found any."""
+    return counts.where("outlier_count > 0").drop("value_count", "median")
 
 
 def price_distribution(tables: Tables) -> DataFrame:

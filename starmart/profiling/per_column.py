@@ -1,17 +1,23 @@
-"""One pass over each table that yields one row per column."""
+"""Summaries of a table's columns, any number of which share one pass over it."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField, StructType
 
-from starmart.execution import small_table
+from starmart.execution import checkpoint, map_concurrently
 from starmart.operators.columns import quote_name, union_labelled
 from starmart.sources.datasets import ROW_NO
 
 Tables = Mapping[str, DataFrame]
 
+# Around values of up to this size, a double is fine enough as it is.
+_NEAR_ZERO = 1000
+
 
 def data_fields(frame: DataFrame) -> list[StructField]:
     """The table's own columns, without the row number that extraction adds."""
@@ -37,31 +43,71 @@ def literal_sql(number: Decimal | float | None) -> str:
     """SQL for exactly this number."""
     if number is None:
         return "NULL"
-    return f"{number:f}BD" if isinstance(number, Decimal) else f"double('{number!r}')"
+    return f"double('{number!r}')" if isinstance(number, float) else f"{Decimal(number):f}BD"
+
+
+def distance_sql(field: StructField, origin: Decimal | float | None) -> str:
+    """SQL for how far a value lies from about ``origin``, as a double.
+
+    The subtraction is done in the column's own type, since a double cannot tell large, close ids apart.
+    """
+    value = number_sql(field)
+    if origin is None or not _NEAR_ZERO < abs(origin) < math.inf:
+        return f"double({value})"
+    start = f"try_cast({literal_sql(origin)} AS {field.dataType.simpleString()})"
+    return f"coalesce(double(try_subtract({value}, {start})), double({value}) - double({literal_sql(origin)}))"
+
+
+class Summary(NamedTuple):
+    """The columns of a report, and for a table's name and frame the SQL aggregates that make each of its rows."""
+
+    schema: str
+    rows: Callable[[str, DataFrame], Sequence[Sequence[str]]]
 
 
-def summarize_columns(
-    tables: Tables,
+def per_column(
     schema: str,
     aggregates: Callable[[str, StructField], Sequence[str]],
     fields: Callable[[DataFrame], Sequence[StructField]] = data_fields,
-) -> DataFrame:
-    """One row of ``table_name``, ``column_name`` and ``schema`` for each chosen column of one or more tables.
+) -> Summary:
+    """A summary with one row of ``column_name`` and ``schema`` for each chosen column.
 
-    ``aggregates`` gives the SQL for the columns of ``schema``, for a table's name and one of its fields. All
-    columns of a table share one aggregation, which shuffles one row per task.
+    ``aggregates`` gives the SQL for the columns of ``schema``, for a table's name and one of its fields.
     """
-    result = StructType.fromDDL(f"column_name string, {schema}")
 
-    def summarize(table: str, frame: DataFrame) -> DataFrame:
-        rows = [f"struct({_text_sql(field.name)}, {', '.join(aggregates(table, field))})" for field in fields(frame)]
-        if not rows:
-            return small_table(frame.sparkSession, [], result)
-        typed = ", ".join(f"CAST({row} AS {result.simpleString()})" for row in rows)
-        return frame.selectExpr(f"array({typed}) AS summaries").selectExpr("inline(summaries)")
+    def rows(table: str, frame: DataFrame) -> list[list[str]]:
+        return [[text_sql(field.name), *aggregates(table, field)] for field in fields(frame)]
+
+    return Summary(f"column_name string, {schema}", rows)
+
+
+def summarize(tables: Tables, summary: Summary) -> DataFrame:
+    """The summary's rows behind their ``table_name``. A table takes one aggregation, which shuffles a row per task."""
+    return _unfold({table: _aggregate(table, frame, [summary]) for table, frame in tables.items()}, 0)
+
+
+def summarize_together(tables: Tables, *summaries: Summary) -> list[DataFrame]:
+    """:func:`summarize` for each of several summaries, computed now and in a single pass over each table."""
+    spark = next(iter(tables.values())).sparkSession
+    totals = map_concurrently(spark, lambda table: checkpoint(_aggregate(table, tables[table], summaries)), tables)
+    return [_unfold(dict(zip(tables, totals, strict=True)), place) for place in range(len(summaries))]
+
+
+def _aggregate(table: str, frame: DataFrame, summaries: Sequence[Summary]) -> DataFrame:
+    """One row with an array for each summary."""
+    arrays = []
+    for place, summary in enumerate(summaries):
+        kind = StructType.fromDDL(summary.schema).simpleString()
+        rows = ", ".join(f"CAST(struct({', '.join(row)}) AS {kind})" for row in summary.rows(table, frame))
+        arrays.append(F.expr(f"CAST(array({rows}) AS array<{kind}>) AS summary_{place}"))
+    return frame.agg(*arrays)
+
 
-    return union_labelled({table: summarize(table, frame) for table, frame in tables.items()}, "table_name")
+def _unfold(totals: Mapping[str, DataFrame], place: int) -> DataFrame:
+    unfolded = {table: total.selectExpr(f"inline(summary_{place})") for table, total in totals.items()}
+    return union_labelled(unfolded, "table_name")
 
 
-def _text_sql(text: str) -> str:
+def text_sql(text: str) -> str:
+    """SQL for exactly this text."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

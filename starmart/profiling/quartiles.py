@@ -17,7 +17,8 @@ from starmart.profiling.per_column import (
     literal_sql,
     number_sql,
     numeric_fields,
-    summarize_columns,
+    per_column,
+    summarize,
 )
 
 RANK_ERROR = 0.0005
@@ -97,7 +98,7 @@ def _sketch(tables: Tables, shares: Sequence[float]) -> list[_Sketch]:
         return [f"count({value})", f"percentile_approx({value}, array({wanted}), {round(1 / RANK_ERROR)})"]
 
     merged = {table: frame.coalesce(_MAX_SKETCHES) for table, frame in tables.items()}
-    found = summarize_columns(merged, "n bigint, estimates array<double>", aggregates, numeric_fields)
+    found = summarize(merged, per_column("n bigint, estimates array<double>", aggregates, numeric_fields))
     return sorted(_Sketch(*row) for row in found.collect() if row.n)
 
 

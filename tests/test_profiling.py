@@ -62,6 +62,20 @@ def test_a_table_without_numbers_has_no_statistics(spark):
     assert describe_numeric(tables, exact_quartiles(tables)).isEmpty() and correlation_matrix(tables).isEmpty()
 
 
+@pytest.mark.parametrize("kind", ["bigint", "decimal(25,2)"])
+def test_ids_beyond_the_precision_of_a_double_keep_their_spread_and_correlation(spark, kind):
+    tables = {"t": spark.range(10).selectExpr(f"CAST(id + {2**60} AS {kind}) AS large", "id")}
+    statistics = describe_numeric(tables, exact_quartiles(tables)).collect()
+    assert [row.std for row in statistics] == pytest.approx([3.0277] * 2, abs=1e-4)
+    assert [row.correlation for row in correlation_matrix(tables).collect()] == pytest.approx([1] * 4)
+
+
+def test_ids_from_both_ends_of_the_range_do_not_overflow(spark):
+    tables = {"t": small_table(spark, [(-(2**63), 0), (0, 1), (2**63 - 1, 2)], "wide bigint, id int")}
+    assert describe_numeric(tables, exact_quartiles(tables)).first().std == pytest.approx(2.0**63)
+    assert [row.correlation for row in correlation_matrix(tables).collect()] == pytest.approx([1] * 4)
+
+
 def test_constant_and_empty_columns_have_no_correlation(spark):
     frame = spark.range(0, 99, 1, 7).selectExpr("id", "-id AS minus", "0.1D AS constant", "int(NULL) AS nothing")
     with_id = correlation_matrix({"t": frame}).where("column_a = 'id'").select("column_b", "correlation")
