@@ -1,12 +1,15 @@
-"""Exact counts of the item pairs that share many baskets, without expanding the largest baskets.
+"""Exact counts of the item pairs that share many baskets, without expanding the large baskets.
 
-Three things keep the work down, and none of them loses a pair:
+Four things keep the work down, and none of them loses a pair:
 
 * An item in fewer baskets than the minimum cannot be part of a frequent pair and is dropped.
 * A frequent pair is also found in the smallest of its baskets. Each item therefore sits out its
   ``minimum - 1`` largest baskets (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). One giant basket
   thus proposes no pairs at all; it is only probed for the pairs that other baskets proposed.
-* What remains of a large basket is cut into blocks that go to different tasks.
+* A frequent pair that shares no small basket shares two large ones. Items with few large baskets therefore meet
+  each other only in pairs of these, which hold far fewer items. An item that is *widespread* would have too many
+  such pairs, so it meets the others in the large baskets themselves.
+* A crowded meeting place is cut into blocks that go to different tasks.
 """
 
 from pyspark.sql import DataFrame
@@ -15,8 +18,11 @@ from pyspark.sql import functions as F
 from starmart.execution import materialize
 from starmart.operators.joins import lookup, never_broadcast
 from starmart.operators.ranking import top_k
+from starmart.operators.skew import balanced_lookup
 
 BLOCK_SIZE = 64
+# An item is widespread if it is in this many large baskets more than the minimum.
+WIDESPREAD_FROM = 6
 
 
 def frequent_pairs(contents: DataFrame, minimum: int, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -27,48 +33,79 @@ def frequent_pairs(contents: DataFrame, minimum: int, block_size: int = BLOCK_SI
     """
     if minimum < 1:
         raise ValueError("a pair must share at least one basket")
-    large = contents.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > block_size)
-    sized = lookup(contents, materialize(large), ["basket"])
+    sized = _with_size_if_large(contents, ["basket"], block_size)
     items = materialize(_frequent_items(sized, minimum))
+    members = materialize(balanced_lookup(sized, items, ["item"], ["basket"], "inner", counted_in=contents))
 
-    proposers = lookup(sized, items, ["item"], "inner").where(~F.array_contains("sat_out", F.col("basket")))
-    candidates = _count_pairs(proposers, block_size).where(F.col("shared") + F.col("uncounted") >= minimum)
-    for side in "ab":
-        candidates = lookup(candidates, items.toDF(*(f"{name}_{side}" for name in items.columns)), [f"item_{side}"])
+    proposed = _count_pairs(_meeting_places(members, minimum, block_size), block_size)
+    candidates = stored = materialize(proposed.where(F.col("shared") + F.col("uncounted") >= minimum))
+    for side, other in ("ab", "ba"):
+        described = items.toDF(*(f"{name}_{side}" for name in items.columns))
+        candidates = balanced_lookup(candidates, described, [f"item_{side}"], [f"item_{other}"], counted_in=stored)
     return _add_uncounted(candidates, sized.where("size IS NOT NULL")).where(F.col("shared") >= minimum)
 
 
+def _with_size_if_large(members: DataFrame, place: list[str], block_size: int) -> DataFrame:
+    large = members.groupBy(*place).agg(F.count("*").alias("size")).where(F.col("size") > block_size)
+    return balanced_lookup(members, materialize(large), place, spread_by=["item"])
+
+
 def _frequent_items(sized: DataFrame, minimum: int) -> DataFrame:
-    """Each item with enough baskets, their number, and the large baskets it sits out."""
+    """Each item with enough ``baskets``, its ``large`` ones from the largest down, and those that it has ``sat_out``.
+
+    The list of large baskets is whole unless the item is ``widespread``.
+    """
     frequent = sized.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= minimum)
-    largest = top_k(sized.where("size IS NOT NULL"), minimum - 1, ["item"], [F.desc("size"), "basket"], "_rank")
-    sat_out = largest.groupBy("item").agg(F.collect_list("basket").alias("sat_out"))
-    return frequent.join(sat_out, "item", "left").withColumn("sat_out", F.coalesce("sat_out", F.array()))
+    # With a minimum of one, a frequent pair need not share two baskets.
+    many = minimum + WIDESPREAD_FROM if minimum > 1 else 1
+    largest = top_k(sized.where("size IS NOT NULL"), many, ["item"], [F.desc("size"), "basket"], "rank")
+    listed = largest.groupBy("item").agg(F.expr("sort_array(collect_list(struct(rank, basket))).basket AS large"))
+    items = frequent.join(listed, "item", "left").withColumn("large", F.coalesce("large", F.array()))
+    return items.withColumns({"sat_out": F.slice("large", 1, minimum - 1), "widespread": F.size("large") == many})
+
+
+def _meeting_places(members: DataFrame, minimum: int, block_size: int) -> DataFrame:
+    """Where each item is: in a ``basket``, or in that and a different ``second``. Only one that ``visits`` proposes."""
+    about_item = ("item", "widespread", "size(large) AS n_large", "size(sat_out) AS n_sat_out")
+    singles = members.where("NOT array_contains(sat_out, basket)").selectExpr(
+        "basket", "basket AS second", *about_item, "size IS NULL OR widespread AS visits", "size"
+    )
+    # The two smallest baskets of a frequent pair are among neither item's ``minimum - 2`` largest.
+    larger = f"filter(large, (other, place) -> place >= {minimum - 2} AND place < array_position(large, basket) - 1)"
+    doubles = members.where("size IS NOT NULL AND NOT widespread").selectExpr(
+        "basket", f"explode({larger}) AS second", *about_item, "true AS visits"
+    )
+    return singles.unionByName(_with_size_if_large(doubles, ["basket", "second"], block_size))
 
 
-def _count_pairs(proposers: DataFrame, block_size: int) -> DataFrame:
-    """Each proposed pair's ``shared`` baskets, and how many more may have gone ``uncounted``.
+def _count_pairs(places: DataFrame, block_size: int) -> DataFrame:
+    """Each proposed pair's ``shared`` baskets so far, and how many more may have gone ``uncounted``.
 
-    Each item is sent to every block of its basket; no block has many more than ``block_size`` items.
+    Each visitor is sent to every block of its place; no block has many more than ``block_size`` residents.
     """
-    blocks, skipped = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1)), F.size("sat_out")
-    visitors = proposers.select("basket", F.explode(F.sequence(F.lit(0), blocks - 1)), "item", skipped)
-    residents = proposers.select("basket", F.pmod(F.xxhash64("item"), blocks), "item", skipped)
-    meetings = visitors.toDF("basket", "block", "item_a", "skipped_a").join(
-        never_broadcast(residents.toDF("basket", "block", "item_b", "skipped_b")), ["basket", "block"]
+    blocks = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
+    visitors = places.where("visits").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    residents = places.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
+    meetings = visitors.alias("v").join(never_broadcast(residents.alias("r")), ["basket", "second", "block"])
+    pairs = meetings.where("v.item < r.item OR NOT r.visits").groupBy(
+        F.least("v.item", "r.item").alias("item_a"), F.greatest("v.item", "r.item").alias("item_b")
     )
-    # An item that sat out nothing is in no large basket, so it is in none that the other item sat out.
-    uncounted = F.expr("if(skipped_a > 0 AND skipped_b > 0, skipped_a + skipped_b, 0)")
-    pairs = meetings.where("item_a < item_b").groupBy("item_a", "item_b")
-    return pairs.agg(F.count("*").alias("shared"), F.max(uncounted).alias("uncounted"))
+    uncounted = F.expr("if(v.widespread AND r.widespread, v.n_sat_out + r.n_sat_out, least(v.n_large, r.n_large))")
+    return pairs.agg(F.expr("count_if(basket = second) AS shared"), F.max(uncounted).alias("uncounted"))
 
 
 def _add_uncounted(candidates: DataFrame, large_contents: DataFrame) -> DataFrame:
-    """Add to each pair's count the baskets that one of its items sat out and that hold both."""
-    sat_out = F.when(F.col("uncounted") > 0, F.array_union("sat_out_a", "sat_out_b"))
+    """Add the large baskets that hold both items of a pair, but in which they did not meet.
+
+    Two whole lists are just compared. With a widespread item, the baskets that either sat out are probed.
+    """
+    by_probing = F.col("widespread_a") | F.col("widespread_b")
+    in_both_lists = F.when(by_probing, 0).otherwise(F.size(F.array_intersect("large_a", "large_b")))
+    sat_out = F.when(by_probing & (F.col("uncounted") > 0), F.array_union("sat_out_a", "sat_out_b"))
     other_item = F.when(F.array_contains("sat_out_a", F.col("basket")), F.col("item_b")).otherwise(F.col("item_a"))
     probes = candidates.withColumn("basket", F.explode_outer(sat_out)).withColumn("item", other_item)
-    answered = lookup(probes, large_contents, ["basket", "item"])
-    return answered.groupBy("item_a", "item_b", "baskets_a", "baskets_b").agg(
-        (F.max("shared") + F.count("size")).alias("shared")
+    answered = lookup(probes.where("basket IS NOT NULL"), large_contents, ["basket", "item"])
+    everything = answered.unionByName(probes.where("basket IS NULL"), allowMissingColumns=True)
+    return everything.groupBy("item_a", "item_b", "baskets_a", "baskets_b").agg(
+        (F.max(F.col("shared") + in_both_lists) + F.count("size")).alias("shared")
     )

@@ -7,10 +7,11 @@ from unittest.mock import Mock
 
 import pytest
 
-from starmart.execution import small_table
+from starmart.execution import shared_folder, small_table
 from starmart.operators import components
 from starmart.operators.components import connected_components, connected_groups
-from starmart.operators.pairs import frequent_pairs
+from starmart.operators.pairs import _count_pairs, frequent_pairs
+from starmart.sources import storage
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -66,3 +67,34 @@ def test_giant_baskets_count_without_being_expanded(spark):
     small = items.selectExpr("if(id < 3, 0, id) AS basket", "id AS item")
     pairs = frequent_pairs(giants.union(small), 3).select("item_a", "item_b", "shared")
     assert_same_rows(rows_of(pairs), [(0, 1, 3), (0, 2, 3), (1, 2, 3)])
+
+
+def test_items_in_a_few_large_baskets_meet_only_where_they_share_two(spark, monkeypatch):
+    """Expanding these baskets would propose a million and a half pairs."""
+    rng = random.Random(3)
+    homes = {item: tuple(sorted(rng.sample(range(60), 3))) for item in range(10_000)}
+    contents = [(basket, item) for item, baskets in homes.items() for basket in baskets]
+    proposals = Mock(wraps=_count_pairs)
+    monkeypatch.setattr("starmart.operators.pairs._count_pairs", proposals)
+    found = frequent_pairs(small_table(spark, contents, "basket int, item int"), 3).collect()
+    assert len(found) == sum(n * (n - 1) // 2 for n in Counter(homes.values()).values())
+    assert all(homes[pair.item_a] == homes[pair.item_b] and pair.shared == 3 for pair in found)
+    assert _count_pairs(*proposals.call_args.args).count() < 50_000
+
+
+@pytest.mark.parametrize("minimum", [2, 3, 4])
+def test_pairs_are_exact_among_rare_and_widespread_items(spark, minimum):
+    rng = random.Random(minimum)
+    baskets = [[item for item in range(50) if rng.random() < fill / (1 + item / 6)] for fill in [0.15, 0.9] * 25]
+    shared = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+    contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    found = frequent_pairs(small_table(spark, contents, "basket int, item int"), minimum, block_size=3)
+    expected = [(*pair, count) for pair, count in shared.items() if count >= minimum]
+    assert_same_rows(rows_of(found.select("item_a", "item_b", "shared")), expected)
+
+
+def test_contraction_leaves_only_the_table_of_its_result(spark):
+    before = storage.list_names(spark, shared_folder(spark))
+    found = components.connected_components(spark.range(200).selectExpr("id AS a", "id + 1 AS b"))
+    assert len(set(storage.list_names(spark, shared_folder(spark))) - set(before)) == 1
+    assert rows_of(found.groupBy("component").count().select("count")) == [(201,)]
