@@ -2,8 +2,10 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from starmart.catalog import Query
 from tests.comparison import assert_matches_sql
@@ -13,6 +15,36 @@ ZONES = ("small_zone", "odd_zone", "empty_zone")
 _UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(frame: DataFrame) -> None:
+    """The plan has no cross join and runs no Python."""
+    plan = plan_of(frame)
+    assert not [operator for operator in _UNSCALABLE_OPERATORS if operator in plan]
+
+
+@contextmanager
+def inspecting_stored_frames(spark: SparkSession, inspect: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show ``inspect`` every frame that any thread writes or checkpoints, whose plan the final one would hide."""
+
+    def inspected(action: Callable, frame_of: Callable) -> Callable:
+        def run(owner, *arguments, **options):
+            inspect(frame_of(owner))
+            return action(owner, *arguments, **options)
+
+        return run
+
+    frame_class = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_class, "checkpoint", inspected(frame_class.checkpoint, lambda frame: frame))
+        for name in ("parquet", "csv", "insertInto"):
+            patch.setattr(DataFrameWriter, name, inspected(getattr(DataFrameWriter, name), lambda writer: writer._df))
+        yield
+
+
 def start_checks(
     request: pytest.FixtureRequest, queries: Mapping[str, Query], sql_of: Callable[[str], str]
 ) -> Iterator[dict[str, Future]]:
@@ -22,12 +54,11 @@ def start_checks(
     def check(name: str) -> None:
         result = queries[name](spark, folder)
         assert_matches_sql(result, sql_of(name), folder)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [operator for operator in _UNSCALABLE_OPERATORS if operator in plan]
+        assert_scalable(result)
 
     own_tests = [test for test in request.session.items if test.module is request.module]
     selected = [test.callspec.params for test in own_tests if request.fixturename in test.fixturenames]
     names = [params["name"] for params in selected if params[request.fixturename] == request.param]
-    with ThreadPoolExecutor(4) as pool:
+    with inspecting_stored_frames(spark, assert_scalable), ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(check, name) for name in names}
         pool.shutdown(cancel_futures=True)
