@@ -62,7 +62,7 @@ def _run_on_build(spark: SparkSession, options: argparse.Namespace) -> DataFrame
         case "dashboard":
             return refresh(build.raw_zone(), warehouse, options.folder, options.year)
         case "panel":
-            return panel(Star.read(spark, warehouse), options.name, options.year)
+            return panel(Star.read(spark, warehouse, options.year), options.name, options.year)
         case "keys":
             return key_integrity(Star.read(spark, warehouse))
         case "compare":

@@ -7,6 +7,7 @@ from starmart.functions.measures import DELIVERED, is_delivered
 from starmart.functions.text import has_text
 from starmart.incremental.ledger import MEASURES_SCHEMA
 from starmart.operators.joins import lookup
+from starmart.operators.skew import balanced_lookup
 from starmart.sources.keyed_table import KeyedTable
 
 FACT_SCHEMA = (
@@ -38,7 +39,7 @@ def apply_shipments(facts: KeyedTable, shipped: DataFrame) -> DataFrame:
     Returns the whole table, with ``changed`` true for those facts. No order ever turns back.
     """
     version = facts.next_version()
-    waiting = lookup(facts.read().where(~is_delivered()), shipped, ["bk_order_id"], "left_semi")
+    waiting = balanced_lookup(facts.read().where(~is_delivered()), shipped, ["bk_order_id"], ["fact_id"], "left_semi")
     changed = facts.commit(waiting.withColumn("delivery_status", F.lit(DELIVERED)), version)
     marks = changed.select("fact_id", F.lit(True).alias("changed"))
     return lookup(facts.read(), marks, ["fact_id"]).fillna({"changed": False})

@@ -7,10 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.execution import materialize
+from starmart.execution import map_concurrently, materialize
 from starmart.functions.measures import is_delivered
 from starmart.operators.columns import add_absent_columns, resolve_aliases
-from starmart.operators.joins import match
+from starmart.operators.skew import balanced_lookup
 
 CATEGORIES = ("paymenttype", "shipcountry", "shipcity", "employeeid", "customerid")
 
@@ -35,9 +35,11 @@ def predict_undelivered(orders: DataFrame, cutoff: datetime.date) -> DataFrame:
     if undelivered in (0, known):
         return examples.where("label IS NULL").select("order_id", "undelivered", F.lit(base_rate).alias("risk"))
 
-    encoded = examples
-    for category in CATEGORIES:
-        encoded = match(encoded, _log_odds(examples, category, base_rate), [category, "fold"])
+    # In a struct, null is a value like any other.
+    encoded = keyed = examples.withColumns({category: F.struct(category, "fold") for category in CATEGORIES})
+    rates = map_concurrently(orders.sparkSession, lambda name: _log_odds(examples, name, base_rate), CATEGORIES)
+    for category, odds in zip(CATEGORIES, rates, strict=True):
+        encoded = balanced_lookup(encoded, odds, [category], ["order_id"], "inner", counted_in=keyed)
     features = F.array(*(f"{category}_odds" for category in CATEGORIES)).alias("features")
     encoded = materialize(encoded.select("order_id", "undelivered", "label", features))
 
@@ -68,4 +70,4 @@ def _log_odds(examples: DataFrame, category: str, base_rate: float) -> DataFrame
     )
     failed, shipped = (F.sum(name).over(Window.partitionBy(category)) - F.col(name) for name in ("failed", "shipped"))
     odds = (failed + _PRIOR_ORDERS * base_rate) / (shipped + _PRIOR_ORDERS * (1 - base_rate))
-    return folds.select(category, "fold", F.log(odds).alias(f"{category}_odds"))
+    return materialize(folds.select(F.struct(category, "fold").alias(category), F.log(odds).alias(f"{category}_odds")))

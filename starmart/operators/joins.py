@@ -1,12 +1,15 @@
 """Joins that stay balanced when one key holds most of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.execution import materialize
 from starmart.operators.columns import quote_name
 
+MAX_BROADCAST_ID_RANGES = 1_000_000
+
 
 def match(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null matching null. The key columns appear once."""
@@ -40,6 +43,19 @@ def salted_join(
     return dealt.join(never_broadcast(repeated), [*key, "_part"]).drop("_part")
 
 
+def rough_filter(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter without a shuffle that keeps every row whose integer ``key`` is among the ``wanted``, and some others.
+
+    Neighbouring ids are taken together, the more of them the more are wanted, and these ranges are broadcast. If the
+    ids are so scattered that the ranges outnumber ``MAX_BROADCAST_ID_RANGES``, the filter keeps everything.
+    """
+    id_range = F.shiftright(key, (16 * wanted.count() // MAX_BROADCAST_ID_RANGES).bit_length())
+    ranges = materialize(wanted.select(id_range.alias("_id_range")).distinct())
+    if ranges.count() > MAX_BROADCAST_ID_RANGES:
+        return lambda rows: rows
+    return lambda rows: rows.join(F.broadcast(ranges), id_range == F.col("_id_range"), "left_semi")
+
+
 def _join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, comparison: str) -> DataFrame:
     theirs = {name: f"_their_{name}" for name in key}
     equal = (comparison.format(ours=quote_name(name), theirs=quote_name(other)) for name, other in theirs.items())

@@ -7,10 +7,11 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.execution import checkpoint
+from starmart.operators.running import position_in_partition
 
 ROWS_PER_SAMPLED_ROW = 1000
 # A key with fewer rows than this is never hot, and a range with fewer than that is not worth a task.
@@ -19,16 +20,14 @@ MIN_ROWS_PER_RANGE = 25_000
 
 # Parts go to tasks by hash, which evens out only if there are several for each task.
 _PARTS_PER_TASK = 16
-_SEED = 11
 
 
 class Sample:
-    """About one row in a thousand of some columns of a frame."""
+    """Some columns of the rows ``drawn`` from a table, which are about one in ``ROWS_PER_SAMPLED_ROW``."""
 
-    def __init__(self, frame: DataFrame, columns: Sequence[str]):
-        spark = frame.sparkSession
+    def __init__(self, drawn: DataFrame):
+        spark = drawn.sparkSession
         self._tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        drawn = frame.select(*columns).sample(1 / ROWS_PER_SAMPLED_ROW, _SEED)
         self._rows = checkpoint(drawn.coalesce(max(self._tasks, spark.sparkContext.defaultParallelism)))
 
     def hot_values(self, key: str) -> dict[object, int]:
@@ -43,17 +42,23 @@ class Sample:
         fair_share = self._rows.count() / self._tasks
         return {value: math.ceil(_PARTS_PER_TASK * n / fair_share) for value, n in largest if n > fair_share}
 
-    def sort(self, frame: DataFrame, order_by: Sequence[str], rough_order: Column) -> DataFrame:
-        """``frame.orderBy(*order_by)``, for a frame made from the sampled rows.
+    def number(self, frame: DataFrame, name: str, order_by: Sequence[str], rough_order: Column) -> DataFrame:
+        """Sort a frame made from the sampled table and count its rows from 1 as ``name``, without storing them.
 
-        Spark would compute the frame's last stage twice, once just to find the ranges of its tasks. Here they
-        are taken from the sample. ``rough_order`` is a double that never falls along the order.
+        The ranges of the tasks come from the sample, where Spark would compute the frame's last stage twice to find
+        them. As they are fixed and ``order_by`` has no ties, a retried task numbers its rows as before.
+        ``rough_order`` is a double that never falls along the order.
         """
         cuts = self._cuts(rough_order)
         ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_rough", outputCol="_range")
-        ranged = ranges.transform(frame.withColumn("_rough", rough_order))
-        spread = ranged.drop("_rough").repartitionById(len(cuts) + 1, F.col("_range").cast("int"))
-        return spread.drop("_range").sortWithinPartitions(*order_by)
+        ranged = ranges.transform(frame.withColumn("_rough", rough_order)).drop("_rough")
+        ranged = ranged.withColumn("_range", F.expr("coalesce(int(_range), 0)"))
+        spread = ranged.repartitionById(len(cuts) + 1, "_range")
+        # A count that looks at every column reads the same shuffle as the sort, instead of getting a narrower one.
+        sizes = spread.groupBy("_range").agg(F.count_if(F.hash(*frame.columns) >= -(2**31)).alias("size"))
+        firsts = sizes.select("_range", (F.sum("size").over(Window.orderBy("_range")) - F.col("size") + 1).alias(name))
+        in_order = spread.join(F.broadcast(firsts), "_range", "left").drop("_range").sortWithinPartitions(*order_by)
+        return in_order.withColumn(name, F.col(name) + position_in_partition())
 
     def _cuts(self, rough_order: Column) -> list[float]:
         """At least one value, dividing the rows into about equal ranges."""

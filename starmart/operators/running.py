@@ -27,13 +27,12 @@ def position_in_partition() -> Column:
 
 
 def number_rows(frame: DataFrame, name: str, order_by: Sequence[Column | str], start: int = 1) -> DataFrame:
-    """Add the bigint column ``name``, counting from ``start`` without gaps. ``order_by`` must have no ties."""
-    return number_sorted(frame.orderBy(*order_by), name, start)
+    """Add the bigint column ``name``, counting from ``start`` without gaps. ``order_by`` must have no ties.
 
-
-def number_sorted(frame: DataFrame, name: str, start: int = 1) -> DataFrame:
-    """:func:`number_rows` for a frame that has just been sorted. Only one count per partition is collected."""
-    slices = materialize(frame.withColumns({"_slice": F.spark_partition_id(), name: position_in_partition()}))
+    Only one count per partition is collected.
+    """
+    places = {"_slice": F.spark_partition_id(), name: position_in_partition()}
+    slices = materialize(frame.orderBy(*order_by).withColumns(places))
     sizes = dict(slices.groupBy("_slice").count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
     first_of_slice = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[_slice]")

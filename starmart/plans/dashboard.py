@@ -54,19 +54,19 @@ def refresh(raw: RawZone, warehouse_folder: str, reports_folder: str, year: int)
 
 
 def _reports(star: Star, raw: RawZone, year: int) -> dict[str, Callable[[], DataFrame]]:
-    """How to compute each report, the slowest first."""
+    """How to compute each report, the slowest first. Those over time alone share one small table of daily totals."""
     sales = WarehouseSales(star, shared=True)
     territory_map = TerritoryMap(raw, star.by_source)
     return {
         "revenue_cube": partial(cube.revenue_cube, sales),
         "revenue_cube_for_year": partial(cube.revenue_cube_for_year, sales, year),
         "territory_distribution": lambda: territory_distribution(territory_map.covered_by(star.employees)),
-        "kpi_summary": partial(delivery.kpi_summary, sales),
         "employee_delivery": partial(delivery.employee_delivery, sales),
         "client_delivery": partial(delivery.client_delivery, sales),
+        "region_delivery_hierarchy": partial(delivery.region_delivery_hierarchy, sales),
+        "kpi_summary": partial(delivery.kpi_summary, sales),
         "delivery_timeline": partial(delivery.delivery_timeline, sales),
         "delivery_timeline_by_year": partial(delivery.delivery_timeline_by_year, sales),
-        "region_delivery_hierarchy": partial(delivery.region_delivery_hierarchy, sales),
         "revenue_trend_yearly": partial(revenue.revenue_trend_yearly, sales),
         "revenue_trend_monthly": partial(revenue.revenue_trend_monthly, sales),
     }

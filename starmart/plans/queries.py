@@ -42,7 +42,7 @@ def refresh_dashboard(
     """Build and store the warehouse, then compute and store every table behind the dashboard from it."""
     raw, folder = RawZone.at(spark, raw_folder), output_folder or work_folder(spark, "dashboard")
     with scratch_space(spark):
-        Star.build(raw).write(f"{folder}/warehouse")
+        Star.plan(raw).write(f"{folder}/warehouse")
     return refresh(raw, f"{folder}/warehouse", f"{folder}/reports", year)
 
 

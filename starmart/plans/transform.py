@@ -26,7 +26,7 @@ def transform(raw: RawZone, staging_folder: str, by_source: bool = False, guess_
     datasets that the zone's rules skip are listed in ``SKIPPED_FILE`` beside the outputs.
     """
     with scratch_space(raw.spark):
-        frames = Star.build(raw, by_source, guess_dates).tables()
+        frames = Star.plan(raw, by_source, guess_dates).tables()
         storage.write_text(raw.spark, f"{staging_folder}/{_STATE_FILE}", _WRITING)
         summaries = map_concurrently(raw.spark, lambda table: _stage(table, frames[table], staging_folder), TABLES)
         storage.write_text(raw.spark, f"{staging_folder}/{SKIPPED_FILE}", json.dumps(raw.skipped, indent=2))

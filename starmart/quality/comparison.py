@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import exact_total
-from starmart.operators.joins import lookup
+from starmart.operators.skew import balanced_lookup
 from starmart.warehouse.consolidation import scoped
 from starmart.warehouse.star import Star
 
@@ -48,7 +48,9 @@ def compare_warehouses(before: Star, after: Star) -> DataFrame:
 
 def _orders(star: Star, name: str) -> DataFrame:
     """Each order's key, and its aspects in the struct ``name``."""
-    orders = lookup(star.orders(), star.clients.select("sk_client", *ASPECTS["client"]), ["sk_client"])
-    orders = lookup(orders, star.employees.select("sk_employee", *ASPECTS["employee"]), ["sk_employee"])
+    orders = star.orders()
+    for dimension, key, aspect in ((star.clients, "sk_client", "client"), (star.employees, "sk_employee", "employee")):
+        attributes = dimension.select(key, *ASPECTS[aspect])
+        orders = balanced_lookup(orders, attributes, [key], ["bk_order_id"], counted_in=star.facts)
     aspects = (F.struct(*columns).alias(aspect) for aspect, columns in ASPECTS.items())
     return orders.select(*scoped(star.by_source, "bk_order_id"), F.struct(*aspects).alias(name))

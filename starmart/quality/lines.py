@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from starmart.execution import materialize
 from starmart.functions.measures import exact_total
 from starmart.operators.aggregates import sums
-from starmart.operators.joins import lookup, never_broadcast, with_keys
+from starmart.operators.joins import never_broadcast, with_keys
 from starmart.operators.quantiles import exact_quantiles
+from starmart.operators.skew import balanced_lookup
 from starmart.sources.raw_zone import RawZone
 from starmart.warehouse.consolidation import conform, consolidated_lines, with_line_amount
 from starmart.warehouse.entities import ORDER_LINES, ORDERS
@@ -51,7 +52,8 @@ def outlier_lines(lines: DataFrame) -> DataFrame:
     fence = F.expr("struct(q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper)")
     by_measure = F.map_from_entries(F.collect_list(F.struct("measure", fence))).alias("fences")
 
-    fenced = lookup(measured, quartiles.groupBy("productid").agg(by_measure), ["productid"], "inner")
+    fences = quartiles.groupBy("productid").agg(by_measure)
+    fenced = balanced_lookup(measured, fences, ["productid"], ["source", "row_no"], "inner")
     judged = fenced.unpivot([*identity, "fences"], measures, "measure", "value")
     return judged.where("value < fences[measure].lower OR value > fences[measure].upper").selectExpr(
         "source",

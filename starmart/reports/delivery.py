@@ -17,7 +17,7 @@ _EMPTY_MONTH = {"delivery_status": NOT_DELIVERED, "orders": 0}
 def kpi_summary(sales: Sales, period: Period = None) -> DataFrame:
     """Revenue, and the number and share of delivered and undelivered orders. A period without facts has no row."""
     orders, delivered = F.col("orders"), F.col("delivered")
-    return period_totals(totals(sales.order_amounts(period), "year"), period).select(
+    return period_totals(totals(sales.over_time(period), "year"), period).select(
         "period",
         "revenue",
         orders.alias("total_orders"),
@@ -93,7 +93,7 @@ def delivery_timeline_by_year(sales: Sales, year: int | None = None) -> DataFram
 
 def _monthly_orders(sales: Sales, year: int | None) -> DataFrame:
     month = month_index("full_date").alias("month_index")
-    return checkpoint(totals(sales.orders(year), "year", month, "delivery_status"))
+    return checkpoint(totals(sales.over_time(year, with_amounts=False), "year", month, "delivery_status"))
 
 
 def open_order_backlog(orders: DataFrame) -> DataFrame:

@@ -7,19 +7,20 @@ joined.
 """
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.execution import materialize, run_concurrently
+from starmart.execution import checkpoint, materialize, run_concurrently
 from starmart.functions.dates import UNKNOWN_DATE
 from starmart.functions.measures import is_delivered
-from starmart.operators.aggregates import sums
-from starmart.operators.joins import lookup, never_broadcast
+from starmart.operators.aggregates import overall, sums
+from starmart.operators.joins import lookup, never_broadcast, rough_filter
 from starmart.sources.raw_zone import RawZone
-from starmart.warehouse.consolidation import conform, consolidate, consolidated_orders, with_line_amount
+from starmart.warehouse.consolidation import conform, consolidate, consolidated_orders, scoped, with_line_amount
 from starmart.warehouse.dimensions import client_records, employee_records
-from starmart.warehouse.entities import CUSTOMERS, EMPLOYEES, ORDER_LINES, ORDERS
+from starmart.warehouse.entities import CUSTOMERS, EMPLOYEES, ORDER_LINES
 from starmart.warehouse.fact import line_totals
 from starmart.warehouse.lines import OrderLines
 from starmart.warehouse.star import UNKNOWN_EMPLOYEE, Star
@@ -44,11 +45,15 @@ class Sales(ABC):
         It has the keys ``client`` and ``employee``, ``full_date`` and ``year`` (null if undated),
         ``delivery_status``, and the counters ``orders`` and ``delivered``.
         """
-        return self._describe(self._orders(with_amounts=False), period)
+        return self._describe(self._orders(period, with_amounts=False), period)
 
     def order_amounts(self, period: Period = None) -> DataFrame:
         """:meth:`orders` with each order's ``revenue`` and its number of ``fact_rows``."""
-        return self._describe(self._orders(with_amounts=True), period, "fact_rows", "revenue")
+        return self._describe(self._orders(period, with_amounts=True), period, "fact_rows", "revenue")
+
+    def over_time(self, period: Period = None, with_amounts: bool = True) -> DataFrame:
+        """Rows to be totalled by nothing but date and status. Each may stand for several orders."""
+        return (self.order_amounts(period) if with_amounts else self.orders(period)).drop("client", "employee")
 
     def clients(self) -> DataFrame:
         """The attributes of each ``client``."""
@@ -75,7 +80,7 @@ class Sales(ABC):
         return F.year("full_date") == year
 
     @abstractmethod
-    def _orders(self, with_amounts: bool) -> DataFrame:
+    def _orders(self, period: Period, with_amounts: bool) -> DataFrame:
         """One row per order with its attributes, and with its line totals if asked."""
 
     @abstractmethod
@@ -95,12 +100,22 @@ class WarehouseSales(Sales):
         orders = star.orders().withColumnsRenamed({"sk_client": "client", "sk_employee": "employee"})
         orders = lookup(orders, star.dates.select("sk_date", F.col("full_date").cast("date")), ["sk_date"])
         self._order_rows = materialize(orders) if shared else orders
+        self._shared, self._daily, self._daily_lock = shared, None, Lock()
+
+    def over_time(self, period: Period = None, with_amounts: bool = True) -> DataFrame:
+        """If ``shared``, the first report to ask adds up the orders by day and status for all of them."""
+        if not self._shared:
+            return super().over_time(period, with_amounts)
+        with self._daily_lock:
+            if self._daily is None:
+                self._daily = checkpoint(totals(self.order_amounts(), "full_date", "year", "delivery_status"))
+        return self._daily if period in (None, ALL_YEARS) else self._daily.where(F.col("year") == int(period))
 
     def _in_year(self, year: int) -> Column:
         """A range of date keys, unlike a test of the year, reaches the scan of a stored fact table."""
         return F.col("sk_date").between(year * 10000, year * 10000 + 1231) & super()._in_year(year)
 
-    def _orders(self, with_amounts: bool) -> DataFrame:
+    def _orders(self, period: Period, with_amounts: bool) -> DataFrame:
         return self._order_rows
 
     def _clients(self) -> DataFrame:
@@ -111,41 +126,55 @@ class WarehouseSales(Sales):
 
 
 class RawSales(Sales):
-    """The same sales straight from a raw zone, joined on business keys so that nothing has to be numbered."""
+    """The same sales straight from a raw zone, joined on business keys so that nothing has to be numbered.
 
-    def __init__(self, raw: RawZone):
-        self._raw = raw
+    The raw orders are scanned once, however many reports use them. ``by_source`` is as for :meth:`Star.plan`.
+    """
 
-    def _orders(self, with_amounts: bool) -> DataFrame:
-        orders, lines, placeholder_is_real = run_concurrently(
-            self._raw.spark, self._headers, lambda: self._lines_per_order(with_amounts), self._has_order_on_placeholder
-        )
-        if placeholder_is_real:
-            # That order gives the key of unreadable dates a row in the date dimension, which dates them too.
-            orders = orders.withColumn("full_date", F.coalesce("full_date", F.lit(UNKNOWN_DATE)))
-        return orders.join(never_broadcast(lines), "orderid")
+    def __init__(self, raw: RawZone, by_source: bool = False):
+        self._raw, self._by_source = raw, by_source
+        self._order_key = scoped(by_source, "orderid")
+        self._stored_headers: DataFrame | None = None
 
-    def _headers(self) -> DataFrame:
-        keys = ("orderid", "customerid AS client", "employeeid AS employee")
-        return consolidated_orders(self._raw).selectExpr(*keys, "date(order_ts) AS full_date", "delivery_status")
+    def _orders(self, period: Period, with_amounts: bool) -> DataFrame:
+        if period in (None, ALL_YEARS):
+            orders, lines = run_concurrently(self._raw.spark, self._headers, lambda: self._lines(with_amounts))
+        else:
+            orders = self._headers().where(self._in_year(int(period)))
+            lines = self._lines(with_amounts, orders)
+        return orders.join(never_broadcast(lines), self._order_key)
 
-    def _lines_per_order(self, with_amounts: bool) -> DataFrame:
-        """Whether an order has lines does not depend on which of their repeats win."""
+    def _headers(self) -> DataFrame:
+        if self._stored_headers is None:
+            keys = (self._key("customerid").alias("client"), self._key("employeeid").alias("employee"))
+            state = (F.col("order_ts").cast("date").alias("full_date"), "delivery_status")
+            orders = consolidated_orders(self._raw, self._by_source)
+            self._stored_headers = materialize(orders.select(*self._order_key, *keys, *state))
+        headers = self._stored_headers
+        # An order really placed on this day gives the key of unreadable dates a row in the date dimension, which
+        # dates them too. The statistics of the stored table usually answer this without reading it.
+        on_placeholder = overall(headers.where(F.col("full_date") == UNKNOWN_DATE), F.min("full_date"))
+        return headers.withColumn("full_date", F.coalesce("full_date", on_placeholder))
+
+    def _lines(self, with_amounts: bool, orders: DataFrame | None = None) -> DataFrame:
+        """One row per order that has lines. Whether it has does not depend on which of their repeats win."""
         if with_amounts:
-            return with_line_amount(OrderLines(self._raw).rows).groupBy("orderid").agg(*line_totals())
-        return conform(self._raw, ORDER_LINES).select("orderid").distinct()
+            lines = with_line_amount(OrderLines(self._raw, self._by_source, orders).rows)
+            return lines.groupBy(*self._order_key).agg(*line_totals())
+        lines = conform(self._raw, ORDER_LINES).select(*self._order_key)
+        return (lines if orders is None else rough_filter(orders, "orderid")(lines)).distinct()
 
-    def _has_order_on_placeholder(self) -> bool:
-        """Whether an order was really placed on ``UNKNOWN_DATE``. A search for the year's digits usually says no."""
-        mentions = conform(self._raw, ORDERS).where(F.col("orderdate").contains(str(UNKNOWN_DATE.year)))
-        return mentions.count() > 0 and not self._headers().where(F.col("full_date") == UNKNOWN_DATE).isEmpty()
+    def _key(self, business_key: str) -> Column:
+        return F.concat("source", F.lit(":"), business_key) if self._by_source else F.col(business_key)
 
     def _clients(self) -> DataFrame:
-        return client_records(consolidate(self._raw, CUSTOMERS)).withColumn("client", F.col("bk_customer_id"))
+        clients = client_records(consolidate(self._raw, CUSTOMERS, self._by_source))
+        return clients.withColumn("client", self._key("bk_customer_id"))
 
     def _employees(self, with_region: bool) -> DataFrame:
-        employees = employee_records(consolidate(self._raw, EMPLOYEES)).withColumn("employee", F.col("bk_employee_id"))
-        return TerritoryMap(self._raw).with_lists(employees) if with_region else employees
+        employees = employee_records(consolidate(self._raw, EMPLOYEES, self._by_source))
+        employees = employees.withColumn("employee", self._key("bk_employee_id"))
+        return TerritoryMap(self._raw, self._by_source).with_lists(employees) if with_region else employees
 
 
 def dated(orders: DataFrame) -> DataFrame:

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key
 from starmart.functions.measures import delivery_label, exact_total, is_delivered
-from starmart.operators.joins import lookup
-from starmart.operators.running import number_sorted
+from starmart.operators.skew import balanced_lookup
 from starmart.warehouse.consolidation import ROW_ORDER, scoped, with_line_amount
 from starmart.warehouse.lines import OrderLines
 
@@ -28,7 +27,7 @@ def with_dimension_keys(
             keyed = keyed.withColumn(surrogate_key, F.lit(None).cast("bigint"))
         else:
             keys = dimension.select(*scoped(by_source), F.col(business_key).alias(foreign_key), surrogate_key)
-            keyed = lookup(keyed, keys, scoped(by_source, foreign_key))
+            keyed = balanced_lookup(keyed, keys, scoped(by_source, foreign_key), ["orderid"], counted_in=orders)
     return keyed
 
 
@@ -38,7 +37,8 @@ def sales_fact(
     """Join the lines to their consolidated orders and number them from 1 in source order.
 
     The dimensions are looked up per order, before the join multiplies the rows. The two widest columns, the
-    amount and the status label, are derived only after the sort.
+    amount and the status label, are derived only after the sort. The result is not stored, so that a job can write
+    it straight to where it belongs.
     """
     source = scoped(lines.by_source)
     headers = with_dimension_keys(orders, clients, employees, lines.by_source).select(
@@ -46,7 +46,7 @@ def sales_fact(
     )
     carried = (*source, "orderid", *DIMENSION_KEYS, "quantity", "unitprice", "discount", "delivered")
     in_order = lines.in_source_order(lines.with_orders(headers).select(*ROW_ORDER, *carried))
-    numbered = with_line_amount(number_sorted(in_order.select(*carried), "fact_id"))
+    numbered = with_line_amount(in_order)
     named = {"bk_order_id": F.col("orderid"), "delivery_status": delivery_label(F.col("delivered"))}
     return numbered.withColumns(named).select("fact_id", *FACT_VALUES, *source)
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.columns import add_absent_columns
-from starmart.operators.joins import never_broadcast, salted_join, with_keys
-from starmart.operators.layout import Sample
+from starmart.operators.joins import never_broadcast, rough_filter, salted_join, with_keys
+from starmart.operators.layout import ROWS_PER_SAMPLED_ROW, Sample
 from starmart.sources.datasets import ROW_NO
 from starmart.sources.raw_zone import RawZone
 from starmart.warehouse.consolidation import ROW_ORDER, first_rows, scoped, stack
@@ -18,13 +18,19 @@ from starmart.warehouse.entities import ORDER_LINES
 
 
 class OrderLines:
-    """The winning line of each order and product, as ``rows``. Lines without an order id are left out."""
+    """The winning line of each order and product, as ``rows``, and all of them unshuffled, as ``with_repeats``.
 
-    def __init__(self, raw: RawZone, by_source: bool = False):
+    Lines without an order id are left out. A caller who needs only the lines of some ``orders`` may pass them, and
+    most other lines are then dropped in their scan.
+    """
+
+    def __init__(self, raw: RawZone, by_source: bool = False, orders: DataFrame | None = None):
         self.by_source = by_source
         self.order_key = scoped(by_source, "orderid")
-        stacked = with_keys(add_absent_columns(stack(raw, ORDER_LINES), {"orderid": "bigint"}), ["orderid"])
-        self._sample = Sample(stacked, [*self.order_key, *ROW_ORDER])
+        wanted = (lambda rows: rows) if orders is None else rough_filter(orders, "orderid")
+        self.with_repeats = stacked = wanted(_identified_lines(raw))
+        drawn = wanted(_identified_lines(raw.with_each(lambda dataset: dataset.sampled(1 / ROWS_PER_SAMPLED_ROW))))
+        self._sample = Sample(drawn.select(*self.order_key, *ROW_ORDER))
         self._giant_orders = self._sample.hot_values("orderid")
         laid_out = stacked if self._giant_orders else stacked.repartition(*self.order_key)
         self.rows = first_rows(laid_out, ORDER_LINES, by_source)
@@ -35,6 +41,10 @@ class OrderLines:
             return salted_join(self.rows, orders, self.order_key, self._giant_orders, spread_by=ROW_NO)
         return self.rows.join(never_broadcast(orders), self.order_key)
 
-    def in_source_order(self, lines: DataFrame) -> DataFrame:
-        """Rows made from these lines, sorted by source and by position in its extract."""
-        return self._sample.sort(lines, ROW_ORDER, F.col("source_rank") * 2.0**64 + F.col(ROW_NO))
+    def in_source_order(self, lines: DataFrame, number: str = "fact_id") -> DataFrame:
+        """Rows made from these lines, sorted by source and by position in its extract, and numbered from 1."""
+        return self._sample.number(lines, number, ROW_ORDER, F.col("source_rank") * 2.0**64 + F.col(ROW_NO))
+
+
+def _identified_lines(raw: RawZone) -> DataFrame:
+    return with_keys(add_absent_columns(stack(raw, ORDER_LINES), {"orderid": "bigint"}), ["orderid"])

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from starmart.operators.joins import lookup
+from starmart.execution import materialize
+from starmart.operators.skew import balanced_lookup
 from starmart.warehouse.consolidation import ORIGIN
 from starmart.warehouse.lines import OrderLines
 
@@ -27,12 +28,12 @@ def master_table(
         taken.update(result.columns)
         return result
 
-    headers = renamed(orders, "orderid", "_order")
-    if customers is not None:
-        headers = lookup(headers, renamed(customers, "customerid", "_cust"), ["customerid"])
-    if employees is not None:
-        headers = lookup(headers, renamed(employees, "employeeid", "_emp"), ["employeeid"])
+    headers = stored = materialize(renamed(orders, "orderid", "_order"))
+    for table, key, suffix in ((customers, "customerid", "_cust"), (employees, "employeeid", "_emp")):
+        if table is not None:
+            headers = balanced_lookup(headers, renamed(table, key, suffix), [key], ["orderid"], counted_in=stored)
     master = lines.with_orders(headers)
-    if products is not None:
-        master = lookup(master, renamed(products, "productid", "_prod"), ["productid"])
-    return master
+    if products is None:
+        return master
+    catalogue = renamed(products, "productid", "_prod")
+    return balanced_lookup(master, catalogue, ["productid"], ["orderid"], counted_in=lines.with_repeats)

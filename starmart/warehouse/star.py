@@ -10,6 +10,8 @@ from starmart.execution import map_concurrently, materialize, run_concurrently
 from starmart.functions.dates import year_month
 from starmart.operators.columns import resolve_aliases
 from starmart.operators.joins import lookup
+from starmart.operators.skew import balanced_lookup
+from starmart.sources import storage
 from starmart.sources.datasets import write_parquet
 from starmart.sources.raw_zone import RawZone
 from starmart.warehouse.consolidation import consolidate, consolidated_orders, scoped
@@ -20,16 +22,18 @@ from starmart.warehouse.lines import OrderLines
 from starmart.warehouse.territories import TerritoryMap
 
 UNKNOWN_EMPLOYEE = "Unknown Employee"
+# A dated table has one folder per year, named by this. It is no column of the table or of its files.
+YEAR_FOLDER = "order_year"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A warehouse table's name, its name in the staging zone, its primary key, and how its files are sorted."""
+    """A warehouse table's name, its name in the staging zone, its primary key, and any date key it is laid out by."""
 
     name: str
     staging_name: str
     primary_key: str
-    sorted_by: str | None = None
+    dated_by: str | None = None
 
     def staging_path(self, staging_folder: str) -> str:
         return f"{staging_folder}/{self.staging_name}.parquet"
@@ -41,15 +45,23 @@ class Table:
         return f"{warehouse_folder}/{self.name}.csv"
 
     def store(self, rows: DataFrame, warehouse_folder: str) -> None:
-        """Overwrite the Parquet table. Sorting within files needs no shuffle and lets range filters skip pages."""
-        arranged = rows.sortWithinPartitions(self.sorted_by, self.primary_key) if self.sorted_by else rows
-        write_parquet(arranged, self.parquet_path(warehouse_folder))
+        """Overwrite the Parquet table. A dated one is divided by year and sorted within files, without a shuffle."""
+        path = self.parquet_path(warehouse_folder)
+        if self.dated_by is None:
+            write_parquet(rows, path)
+            return
+        dated = rows.withColumn(YEAR_FOLDER, F.expr(f"{self.dated_by} div 10000"))
+        arranged = dated.sortWithinPartitions(YEAR_FOLDER, self.dated_by, self.primary_key)
+        arranged.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", YEAR_FOLDER)
+        if not any(name.startswith(YEAR_FOLDER) for name in storage.list_names(rows.sparkSession, path)):
+            # Without rows there is no folder, and so no file to hold the schema.
+            write_parquet(rows.limit(0), path)
 
 
 DIM_DATE = Table("DimDate", "cleaned_date", "sk_date")
 DIM_CLIENT = Table("DimClient", "cleaned_clients", "sk_client")
 DIM_EMPLOYEE = Table("DimEmployee", "cleaned_employees", "sk_employee")
-FACT_SALES = Table("FactSales", "cleaned_sales", "fact_id", sorted_by="sk_date")
+FACT_SALES = Table("FactSales", "cleaned_sales", "fact_id", dated_by="sk_date")
 TABLES = (DIM_DATE, DIM_CLIENT, DIM_EMPLOYEE, FACT_SALES)
 
 
@@ -92,28 +104,40 @@ class Star(NamedTuple):
     facts: DataFrame
 
     @classmethod
-    def build(cls, raw: RawZone, by_source: bool = False, guess_dates: bool = False) -> "Star":
-        """Model a raw zone. All four tables are computed here, side by side, and can then be read again and again.
+    def plan(cls, raw: RawZone, by_source: bool = False, guess_dates: bool = False) -> "Star":
+        """Model a raw zone, for a job that reads each table once. Only the inputs that they share are computed here.
 
         By default equal ids in two sources are one order, customer or employee. With ``by_source`` every key
         is valid only within its source, and clients, employees and facts get a ``source`` column. With
         ``guess_dates`` order dates may have any format, not only the known ones.
         """
         orders, lines, clients, roster = fact_inputs(raw, by_source, guess_dates)
-        dates, employees, facts = run_concurrently(
+        employees, facts = run_concurrently(
             raw.spark,
-            lambda: materialize(date_dimension(orders).coalesce(1)),
-            lambda: materialize(employee_dimension(roster, TerritoryMap(raw, by_source))),
+            lambda: employee_dimension(roster, TerritoryMap(raw, by_source)),
             lambda: sales_fact(orders, lines, clients, roster),
         )
-        return cls(dates, clients, employees, facts)
+        return cls(date_dimension(orders).coalesce(1), clients, employees, facts)
+
+    @classmethod
+    def build(cls, raw: RawZone, by_source: bool = False, guess_dates: bool = False) -> "Star":
+        """:meth:`plan`, with all four tables computed side by side so that they can be read again and again."""
+        star = cls.plan(raw, by_source, guess_dates)
+        dates, employees, facts = map_concurrently(raw.spark, materialize, [star.dates, star.employees, star.facts])
+        return cls(dates, star.clients, employees, facts)
 
     @classmethod
-    def read(cls, spark: SparkSession, warehouse_folder: str) -> "Star":
-        """Open a stored warehouse. The date dimension may call its key ``date_key``."""
+    def read(cls, spark: SparkSession, warehouse_folder: str, year: int | None = None) -> "Star":
+        """Open a stored warehouse. The date dimension may call its key ``date_key``.
+
+        A caller who needs only the facts of one ``year`` may say so; the files of the others are then not opened.
+        """
         paths = [table.parquet_path(warehouse_folder) for table in TABLES]
         star = cls(*map_concurrently(spark, lambda path: spark.read.parquet(path), paths))
-        return star._replace(dates=resolve_aliases(star.dates, {"sk_date": ("date_key",)}))
+        if year is not None and YEAR_FOLDER in star.facts.columns:
+            star = star._replace(facts=star.facts.where(F.col(YEAR_FOLDER) == year))
+        dates = resolve_aliases(star.dates, {"sk_date": ("date_key",)})
+        return star._replace(dates=dates, facts=star.facts.drop(YEAR_FOLDER))
 
     def write(self, warehouse_folder: str) -> None:
         """Overwrite the four Parquet tables of a warehouse."""
@@ -142,7 +166,8 @@ class Star(NamedTuple):
         # The date dimension has at most one row per calendar day, however many facts there are.
         dated = lookup(self.facts, F.broadcast(self.dates), ["sk_date"])
         # Employees come last, so that no shuffle carries a territory list for every fact.
-        wide = lookup(lookup(dated, clients, ["sk_client"]), employees, ["sk_employee"])
+        wide = balanced_lookup(dated, clients, ["sk_client"], ["fact_id"], counted_in=self.facts)
+        wide = balanced_lookup(wide, employees, ["sk_employee"], ["fact_id"], counted_in=self.facts)
         columns = dict.fromkeys([*dated.columns, *employees.columns, *clients.columns])
         named = wide.fillna({"employee_name": UNKNOWN_EMPLOYEE})
         return named.select(*columns, year_month("full_date").alias("year_month"))

@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starmart.catalog import all_queries
 from starmart.execution import small_table
-from starmart.operators.joins import lookup, match
+from starmart.operators.joins import lookup, match, rough_filter
 from starmart.operators.quantiles import exact_quantiles
 from starmart.operators.ranking import keep_first
 from starmart.operators.running import number_rows, rank_descending, running_totals
+from starmart.operators.skew import balanced_lookup
 from tests.comparison import assert_same_rows, rows_of
+from tests.sessions import session_settings
 
 ROWS = 6000
 
@@ -78,3 +81,69 @@ def test_quantiles_equal_numpys(skewed):
     expected = [(key, *np.percentile(values, list(percentiles.values()))) for key, values in groups]
     found = exact_quantiles(skewed.groupBy("key", "value").count(), ["key"], percentiles)
     assert_same_rows([(key, *map(float, values)) for key, *values in found.collect()], expected)
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_balanced_lookup_equals_a_plain_one(skewed, how):
+    table = skewed.where("key % 3 <> 1").groupBy("key").count()
+    balanced = balanced_lookup(skewed, table, ["key"], ["id"], how)
+    assert_same_rows(rows_of(balanced), rows_of(lookup(skewed, table, ["key"], how)))
+
+
+@pytest.mark.parametrize("limit", [2, 300, 10**6])
+def test_a_rough_filter_keeps_every_wanted_row(spark, monkeypatch, limit):
+    monkeypatch.setattr("starmart.operators.joins.MAX_BROADCAST_ID_RANGES", limit)
+    wanted = spark.range(-300, 300).union(spark.range(4000, 4001))
+    kept = rough_filter(wanted, "id")(spark.range(-5000, 5000))
+    assert wanted.exceptAll(kept).isEmpty() and (kept.count() < 1000) == (limit > 2)
+
+
+@pytest.fixture(scope="module")
+def hot_zone(spark, tmp_path_factory):
+    """A third of the rows have one customer, employee and product, and a sixth have none."""
+
+    def hot(salt):
+        return f"CASE pmod(hash(id, {salt}), 6) WHEN 0 THEN NULL WHEN 1 THEN 7 WHEN 2 THEN 7 ELSE id % 1999 END"
+
+    measures = ("id % 11 AS unitprice", "if(id % 97 = 0, 500, id % 5) AS quantity", "0 AS discount")
+    datasets = {
+        "a_orders": (8000, "id AS orderid", f"string({hot(1)}) AS customerid", f"{hot(2)} AS employeeid"),
+        "a_order_details": (16_000, "id % 8000 AS orderid", f"{hot(3)} AS productid", *measures),
+        "a_customers": (2000, "string(id) AS customerid"),
+        "a_employees": (2000, "id AS employeeid"),
+        "a_products": (2000, "id AS productid"),
+    }
+    folder = tmp_path_factory.mktemp("hot")
+    for name, (rows, *columns) in datasets.items():
+        spark.range(0, rows, 1, 2).selectExpr("id AS row_no", *columns).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("name", "keys"),
+    [
+        ("star_view", {"customerid", "employeeid", "sk_client", "sk_employee"}),
+        ("master_table", {"customerid", "employeeid", "productid"}),
+        ("outlier_order_lines", {"productid"}),
+        ("stream_fact_sales", {"customerid", "employeeid", "orderid"}),
+    ],
+)
+def test_hot_and_null_keys_are_spread_without_adaptive_help(spark, hot_zone, monkeypatch, name, keys):
+    loads = {}
+
+    def measured(rows, table, key, how):
+        joined = lookup(rows, table, key, how)
+        loads[key[0]] = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+        return joined
+
+    monkeypatch.setattr("starmart.operators.skew.lookup", measured)
+    unaided = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.enabled": "false",
+    }
+    with session_settings(spark, unaided):
+        all_queries()[name](spark, hot_zone)
+    assert set(loads) == keys
+    assert all(len(rows) == 32 and max(rows) < 2 * np.median(rows) for rows in loads.values())
