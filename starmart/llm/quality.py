@@ -13,6 +13,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.execution import scratch_space
 from starmart.llm.batches import annotate
 from starmart.llm.fitting import Calibration, log_loss, minimize
 from starmart.llm.sampling import collect_texts, sample_rows
@@ -61,7 +62,9 @@ def fit_quality_model(
     """
     known = labels.select(named(id_column).alias("id"), (F.col("quality").cast("int") > 0).alias("good")).dropna()
     texts = docs.select(named(id_column).alias("id"), text_of(text_column).alias("text"))
-    sample = collect_texts(texts.join(F.broadcast(sample_rows(known, max_rows)), "id").drop("id"), max_rows, max_bytes)
+    with scratch_space(docs.sparkSession):
+        labelled = texts.join(F.broadcast(sample_rows(known, max_rows)), "id")
+        sample = collect_texts(labelled.drop("id"), max_rows, max_bytes)
     return _fit(sample["text"].combine_chunks(), sample["good"].to_numpy().astype(bool))
 
 

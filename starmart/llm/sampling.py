@@ -1,13 +1,16 @@
 """Bounded samples to fit models on. They are drawn by content, so partitioning and retries do not change them."""
 
+from collections.abc import Mapping
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.execution import materialize, release, scratch_space
+
 MAX_CLASSES = 1000
 
-# Rows pass a first filter generously, so that the sample fills up even when many of them are copies.
-_OVERSAMPLING = 2
+_OVERSAMPLING, _WIDENING = 2, 16
 
 
 def draw(*content: Column | str) -> Column:
@@ -16,13 +19,9 @@ def draw(*content: Column | str) -> Column:
 
 
 def sample_rows(rows: DataFrame, max_rows: int, n_rows: int | None = None) -> DataFrame:
-    """At most ``max_rows`` distinct rows, in random order. However large the table is, about twice as many move.
-
-    A caller who knows the table's ``n_rows`` saves a count.
-    """
-    chance = draw(*rows.columns)
-    likely = rows.where(chance * (n_rows or rows.count()) < _OVERSAMPLING * max_rows)
-    return likely.distinct().orderBy(chance).limit(max_rows)
+    """At most ``max_rows`` distinct rows, in random order. A caller who knows the table's ``n_rows`` saves a count."""
+    likely = _likely_rows(rows.withColumn("_class", F.lit(0)), {0: n_rows or rows.count()}, max_rows)
+    return likely.select(*rows.columns).orderBy(draw(*rows.columns)).limit(max_rows)
 
 
 def collect_texts(rows: DataFrame, max_rows: int, max_bytes: int, balanced_by: str | None = None) -> pa.Table:
@@ -32,15 +31,32 @@ def collect_texts(rows: DataFrame, max_rows: int, max_bytes: int, balanced_by: s
     too. A text that is longer than its class's share cannot be drawn.
     """
     classed = rows.withColumn("_class", F.xxhash64(balanced_by) if balanced_by else F.lit(0))
-    sizes = classed.groupBy("_class").count().take(MAX_CLASSES + 1) or [(0, 0)]
+    sizes = dict(classed.groupBy("_class").count().take(MAX_CLASSES + 1)) or {0: 0}
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"{balanced_by} has more than {MAX_CLASSES} different values")
     rows_each, bytes_each = max(1, max_rows // len(sizes)), max_bytes // len(sizes)
-    class_size = F.create_map(*(F.lit(value).cast("bigint") for size in sizes for value in size))[F.col("_class")]
     chance, length = draw(*rows.columns), F.octet_length("text")
-    likely = classed.where((chance * class_size < _OVERSAMPLING * rows_each) & (length <= bytes_each)).distinct()
-    few = likely.orderBy(chance * class_size).limit(2 * _OVERSAMPLING * max_rows)
     so_far = Window.partitionBy("_class").orderBy(chance).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     fits = (F.count("*").over(so_far) <= rows_each) & (F.sum(length).over(so_far) <= bytes_each)
-    sample = few.withColumn("_fits", fits).where("_fits").select(*rows.columns, chance.alias("_chance"))
-    return sample.toArrow().sort_by("_chance").drop_columns("_chance").slice(0, max_rows)
+    with scratch_space(rows.sparkSession):
+        likely = _likely_rows(classed.where(length <= bytes_each), sizes, rows_each).coalesce(1)
+        sample = likely.withColumn("_fits", fits).where("_fits").select(*rows.columns, chance.alias("_chance"))
+        return sample.toArrow().sort_by("_chance").drop_columns("_chance").slice(0, max_rows)
+
+
+def _likely_rows(classed: DataFrame, sizes: Mapping[int, int], wanted: int) -> DataFrame:
+    """The distinct rows with the lowest draws, about twice the number ``wanted`` of each ``_class``.
+
+    Only these move, however large the table is. Copies share their draw, so a class that consists mostly of them may
+    yield too few; the filter is then widened for it.
+    """
+    chance = draw(*classed.drop("_class").columns)
+    shares = {key: _OVERSAMPLING * wanted / max(size, 1) for key, size in sizes.items()}
+    while True:
+        share = F.create_map(*(F.lit(value) for entry in shares.items() for value in entry))[F.col("_class")]
+        likely = materialize(classed.where(chance < share).distinct())
+        found = dict(likely.groupBy("_class").count().collect()) if min(shares.values()) < 1 else {}
+        if not (short := [key for key in shares if shares[key] < 1 and 4 * found.get(key, 0) < wanted]):
+            return likely
+        release(likely)
+        shares |= {key: shares[key] * _WIDENING for key in short}
