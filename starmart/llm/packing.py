@@ -1,9 +1,12 @@
 """Packing documents into training sequences of a fixed length, with little padding and no needless cuts.
 
-Only a document longer than a sequence is cut. The pieces are placed largest first, each into the fullest bin that
-has room for it and no conflict with it. Bins are kept in the order of their residual room and carry bitmaps of the
-sources and the duplicate clusters in them, so the search starts at the first bin that is large enough and moves on
-through its successors until the bitmaps allow the piece.
+Only a document longer than a sequence is cut. Each piece goes into the fullest bin that has room for it and no
+conflict with it. Bins are kept in the order of their residual room and carry bitmaps of the sources and the
+duplicate clusters in them, so the search starts at the first bin that is large enough and moves on through its
+successors until the bitmaps allow the piece.
+
+The hardest pieces come first: the largest, with a head start for those of a dominant source. Left to the end, its
+small pieces would find every bin either full or closed to them.
 
 Pieces are dealt to independent shards by hash. A large source or cluster is thus spread over all shards, each bin
 mixes the whole corpus, and the only loss against packing everything at once is each shard's last, emptier bins.
@@ -14,6 +17,7 @@ from bisect import bisect_left, insort
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,7 +88,7 @@ def pack_sequences(
     ).drop("copy")
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("piece_tokens", "descending"), *((name, "ascending") for name in (*given, "piece"))])
+        shard = _hardest_first(shard.sort_by([(name, "ascending") for name in (*given, "piece")]), capacity)
         sources, clusters = (shard[name].combine_chunks().dictionary_encode().indices for name in ("source", "cluster"))
         bins, offsets = best_fit(
             shard["piece_tokens"].to_pylist(), sources.to_pylist(), clusters.to_pylist(), capacity, max_per_source
@@ -99,6 +103,14 @@ def pack_sequences(
     return packed.toDF(*given.values(), *packed.columns[len(given) :])
 
 
+def _hardest_first(shard: pa.Table, capacity: int) -> pa.Table:
+    """Sort by size, to which a source with over twice the average number of pieces adds its share of the capacity."""
+    sources = shard["source"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    shares = np.bincount(sources[sources >= 0]) / len(shard)
+    head_starts = np.append(np.where(shares * len(shares) > 2, shares * capacity, 0), 0)
+    return shard.take(np.argsort(-(shard["piece_tokens"].to_numpy() + head_starts[sources]), kind="stable"))
+
+
 @dataclass(slots=True)
 class _Bin:
     """A bit in ``clusters`` for each cluster in the bin, and in ``sources[n]`` for each source with over n pieces."""
