@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.execution import scratch_space
 from starmart.llm.boosting import Tree, boost
 from starmart.llm.fitting import Calibration
 from starmart.llm.pii_candidates import FEATURES, KINDS, candidates
@@ -34,17 +35,13 @@ class SpanModel(NamedTuple):
 def fit_span_model(labelled: DataFrame, max_examples: int = 50_000, cost_of_miss: float = 2.0) -> SpanModel:
     """Learn from rows with a ``text`` and the ``spans`` (``kind``, ``start``, ``end``) of all personal data in it.
 
-    A proposal is right if it has the kind of a labelled span and covers it. At most ``max_examples`` texts are
+    A proposal is right if a labelled span has its kind, start and end. At most ``max_examples`` texts are
     drawn, and at most as many of their proposals are used. Those of three texts in ten are held out, to calibrate
     the trees and to choose the cheapest thresholds when a miss costs ``cost_of_miss`` needless redactions.
     Without any proposal to learn from, the model adds nothing to the base spans.
     """
-    texts = sample_rows(labelled.select("text", "spans"), max_examples)
-    proposals = texts.select("spans", draw("text").alias("draw"), F.inline(F.expr(candidates(text_sql("text")))))
-    right = F.expr("exists(spans, span -> span.kind = kind AND span.start >= start AND span.end <= end) IS TRUE")
-    doubtful = proposals.where("NOT base").select("kind", "features", right.alias("right"), "draw", "start")
-    rows = doubtful.orderBy("draw", "start", "features").take(max_examples)
-
+    with scratch_space(labelled.sparkSession):
+        rows = _judged_proposals(sample_rows(labelled.select("text", "spans"), max_examples)).take(max_examples)
     features = np.array([row.features for row in rows], int).reshape(-1, len(FEATURES))
     positive, kinds = np.array([row.right for row in rows], bool), np.array([row.kind for row in rows], str)
     held_out = np.arange(len(rows)) < _HELD_OUT_SHARE * len(rows)
@@ -61,6 +58,14 @@ def fit_span_model(labelled: DataFrame, max_examples: int = 50_000, cost_of_miss
     return SpanModel(trees, calibration, thresholds)
 
 
+def _judged_proposals(texts: DataFrame) -> DataFrame:
+    """The proposals that need a classifier, with whether they are ``right``, text by text in random order."""
+    proposals = texts.select("spans", draw("text").alias("draw"), F.inline(F.expr(candidates(text_sql("text")))))
+    right = F.expr("exists(spans, span -> span.kind = kind AND span.start = start AND span.end = end) IS TRUE")
+    doubtful = proposals.where("NOT base").select("kind", "features", right.alias("right"), "draw", "start")
+    return doubtful.orderBy("draw", "start", "features")
+
+
 def find_personal_data(docs: DataFrame, model: SpanModel, text_column: str = "text") -> DataFrame:
     """Add ``personal_data``, the spans of each whole text in order, replacing a column of that name.
 

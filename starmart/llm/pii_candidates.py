@@ -91,7 +91,7 @@ GENERATORS = (
     Generator("ssn", _HAS_DIGIT, r"(?<!\d)\d{3}([ -])\d\d\1\d{4}(?!\d)", _IS_SSN),
     Generator("iban", _HAS_DIGIT, r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?(?!\w)", _IS_IBAN),
     Generator("birthdate", _HAS_DIGIT, r"(?<!\d)(?:\d\d?([./-])\d\d?\1(?:19|20)\d\d|(?:19|20)\d\d-\d\d-\d\d)(?!\d)"),
-    Generator("ip", "contains(whole, ':')", r"(?<![\w:])\p{XDigit}{1,4}(?:::?\p{XDigit}{1,4}){2,7}(?!\w)", _IS_IPV6),
+    Generator("ip", "contains(whole, ':')", r"(?<![\w:])\p{XDigit}{1,4}(?:::?\p{XDigit}{1,4}){2,7}(?!:?\w)", _IS_IPV6),
 )
 
 

@@ -42,6 +42,8 @@ _AMBIGUOUS = {
 _HARMLESS = (
     *("%.%.%##%.#", "9##.%#.###.%", "1#:%#:%#", "&&:&&:&&:&&:&&:&&", "19##-20##", "%#####", "978-%-####-####-#"),
     *("A-%##-###-####", "%##-###-####-B7", "%#.%########", "id=%#########", "%# @ %.##", "&&&a%#########f&&&&"),
+    *("%# %# % %# %# % % %# %#", "% " * 24 + "%", "%" + "#" * 20, "%" + "#" * 40),
+    *("+%#.#", "+%## (%#)", "+1 " + "#" * 18),
 )
 _FILLER = "the of and was here then see also with our new for der die und le la et de el los que y".split()
 _LINKS = (" ", ": ", " is ", " no. ", " - ")
@@ -58,7 +60,7 @@ def _example(chance: random.Random) -> dict:
     text, spans = "", []
     for _ in range(chance.randint(1, 3)):
         lead, value, kind = _mention(chance)
-        text += "".join(f"{word} " for word in chance.choices(_FILLER, k=chance.randint(0, 5))) + lead
+        text += "".join(f"{word} " for word in chance.choices(_FILLER, k=max(chance.randint(-1, 6), 0))) + lead
         if kind:
             spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
         text += value + chance.choice((" ", " ", ", ", ". ", "\n"))

@@ -47,15 +47,16 @@ def with_reach(spans: str, body: str) -> str:
 
 
 def redact(docs: DataFrame, spans: str, text_column: str) -> DataFrame:
-    """Replace spans of the text by their kind in brackets, such as ``[EMAIL]``. Overlapping spans become one.
+    """Replace spans of the text by their kind in brackets, such as ``[EMAIL]``.
 
-    ``spans`` is SQL for an array of structs that begin with ``start`` and have an ``end`` and a ``kind``. A text
-    without spans stays as it is, even if it is null.
+    ``spans`` is SQL for an array of structs with a ``start``, an ``end`` and a ``kind``. Overlapping spans become one,
+    named after the first and longest. A text without spans stays as it is, even if it is null.
     """
+    ordered = f"sort_array(transform({spans}, span -> struct(span.start, -span.end, span.end, span.kind)))"
     kept_and_label = f"concat({piece('wide', 'reach[i]', 'span.start')}, '[', upper(span.kind), ']')"
     pieces = f"transform(hidden, (span, i) -> if(span.start < reach[i], '', {kept_and_label}))"
     rest = piece("wide", "reach[size(hidden)]", "int(length(wide) div 4)")
     joined = with_reach("hidden", f"concat(array_join({pieces}, ''), {rest})")
     rewritten = let("wide", fixed_width(text_sql(text_column)), joined)
-    text = let("hidden", f"sort_array({spans})", f"if(size(hidden) > 0, {rewritten}, {quote_name(text_column)})")
+    text = let("hidden", ordered, f"if(size(hidden) > 0, {rewritten}, {quote_name(text_column)})")
     return docs.withColumn(text_column, F.expr(text))
