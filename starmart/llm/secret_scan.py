@@ -55,7 +55,7 @@ class AllowList(NamedTuple):
 
     spellings: tuple[str, ...] = (
         r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",  # UUIDs
-        r"^[/_+-]*+(?:(?:(?:[A-Z]?[a-z]{2,}+)++|[A-Z]++|[a-z])?[0-9]*+(?:[/_+-]++|=*$))++$",  # words, names and paths
+        r"^[/_+-]*+(?:(?:(?:[A-Z]{0,6}[a-z]{2,}+)++|[A-Z]++|[a-z])?[0-9]*+(?:[/_+-]++|=*$))++$",  # words and paths
         r"^sha(1|256|384|512)-",  # integrity checksums
         r"(?i)example|sample|dummy|placeholder|changeme|xxxxx",  # documentation
         r"(?i)abcdefgh|01234567|12345678",  # alphabets
