@@ -19,7 +19,9 @@ FURNITURE_NAMES = frozenset(
 )
 ARTICLE_NAMES = frozenset("article content entry main post story".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE_TAGS = frozenset("p blockquote pre".split())
+_PARAGRAPH_TAGS = frozenset("p blockquote pre".split())
+# Some pages write their paragraphs straight into these.
+_PLAIN_TAGS = frozenset("article body div main section td".split())
 _NOTICE = re.compile(r"©|all rights reserved|uses? cookies|privacy policy|advertisement|sponsored|subscribe|sign up")
 _MAX_NOTICE_LENGTH = 300
 _SENTENCE_ENDS = tuple('.!?…。！？"”')
@@ -30,9 +32,9 @@ _MIN_ARTICLE_SHARE = 0.4
 PRIOR_WEIGHTS = {
     "bias": -3.5,
     "length": 2.5,
-    "link_share": -8.0,
+    "link_share": -7.0,
     "ends_sentence": 0.5,
-    "prose_tag": 1.0,
+    "paragraph": 1.0,
     "heading": 0.5,
     "headline": 4.0,
     "before_headline": -2.0,
@@ -69,7 +71,7 @@ def gather_evidence(page: Page) -> Evidence:
                 min(math.log1p(len(text) / 20) / 3, 1.0),
                 0.0 if n == headline else block.link_share**2,
                 text.endswith(_SENTENCE_ENDS),
-                tag in _PROSE_TAGS,
+                tag in _PARAGRAPH_TAGS or (tag in _PLAIN_TAGS and _holds(densest, n) and block.link_share < 0.5),
                 tag in _HEADINGS,
                 n == headline,
                 n < headline,
