@@ -17,6 +17,10 @@ from starmart.sources.errors import READ_ERRORS, UnreadableDatasetError, describ
 from starmart.sources.manifest import Manifest
 
 FILES_PER_BATCH = 10_000
+SOURCE_TABLES = (
+    *("orders", "order_details", "customers", "employees", "products"),
+    *("employeeterritories", "territories", "region", "shippers"),
+)
 
 _ENTRY = re.compile(r"(?P<name>[^\W_]+_[^.]+)(\.parquet|\.csv(\.gz|\.bz2)?)?")
 
@@ -50,6 +54,13 @@ def stored_datasets(spark: SparkSession, folder: str) -> dict[str, str]:
     return paths
 
 
+def open_dataset(spark: SparkSession, folder: str, name: str) -> Dataset:
+    """One dataset of a folder by name, whether or not it belongs to a source."""
+    if (path := stored_datasets(spark, folder).get(name)) is None:
+        raise FileNotFoundError(f"{folder} has no dataset {name}")
+    return Dataset.open(spark, path)
+
+
 @dataclass(frozen=True)
 class ReadingRules:
     """How every report, merge and stream reads a zone.
@@ -91,12 +102,21 @@ class RawZone:
 
     @classmethod
     def at(
-        cls, spark: SparkSession, folder: str, priority: Sequence[str] = (), rules: ReadingRules = STRICT
+        cls,
+        spark: SparkSession,
+        folder: str,
+        priority: Sequence[str] = (),
+        rules: ReadingRules = STRICT,
+        source_tables: Sequence[str] = SOURCE_TABLES,
     ) -> "RawZone":
-        """The datasets found by listing a folder, without those that the last extract into it did not renew."""
+        """The sources' datasets in a folder, without those that the last extract into it did not renew.
+
+        A prefix names a source if one of the ``source_tables`` has it. Anything else in the folder is left alone.
+        """
         left_over = (Manifest.read(spark, folder) or Manifest()).left_over
-        paths = stored_datasets(spark, folder)
-        openers = {name: partial(Dataset.open, spark, path) for name, path in paths.items() if name not in left_over}
+        paths = {name: path for name, path in stored_datasets(spark, folder).items() if name not in left_over}
+        sources = {source_of(name) for name in paths if table_of(name) in source_tables}
+        openers = {name: partial(Dataset.open, spark, paths[name]) for name in paths if source_of(name) in sources}
         if not openers:
             log.warning("%s holds no dataset, so every table counts as empty", folder)
         return cls(spark, openers, priority, rules)

@@ -110,6 +110,11 @@ def test_an_export_may_spell_null_as_a_word(spark, tmp_path):
     assert rows_of(read.rows.drop("row_no")) == [(None, "NA", None)]
 
 
+def test_a_prefix_without_any_table_of_an_order_system_is_no_source(spark, tmp_path):
+    files = dict.fromkeys(["a_orders.csv", "a_invoices.csv", "customer_extracts.csv"], "id\n1\n")
+    assert RawZone.at(spark, write_files(tmp_path, files)).names == ["a_invoices", "a_orders"]
+
+
 def test_priority_overrides_the_alphabet(spark, tmp_path):
     folder = write_files(tmp_path, {"a_orders.csv": "orderid\n1\n", "b_orders.csv": "orderid\n1\n"})
     assert ingest(RawZone.at(spark, folder, priority=["b"]), ORDERS).first().source == "b"
