@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.execution import work_folder
+from starmart.incremental.history import ClientHistory, sales_as_of_order
 from starmart.incremental.shipments import apply_shipments, fact_table, shipped_orders
-from starmart.sources.raw_zone import RawZone
+from starmart.sources.raw_zone import RawZone, open_dataset
 from starmart.warehouse.consolidation import conform, consolidated_orders
 from starmart.warehouse.entities import ORDERS
 from starmart.warehouse.fact import sales_fact
@@ -18,3 +19,19 @@ def apply_late_shipments(spark: SparkSession, raw_folder: str) -> DataFrame:
     facts.commit(sales_fact(consolidated_orders(raw), OrderLines(raw)), version=0)
     updated = apply_shipments(facts, shipped_orders(conform(raw, ORDERS)))
     return updated.select("fact_id", "bk_order_id", "sk_date", "total_amount", "delivery_status", "changed")
+
+
+def client_history(spark: SparkSession, raw_folder: str, table_folder: str | None = None) -> DataFrame:
+    """Every version of each client in the archive of customer extracts, with the dates on which it began and ended.
+
+    Given the ``table_folder`` of an earlier run, only the extracts that are new since then are applied.
+    """
+    history = ClientHistory(spark, table_folder or work_folder(spark, "client-history"))
+    history.extend(open_dataset(spark, raw_folder, "customer_extracts").in_order())
+    return history.read()
+
+
+def point_in_time_sales(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Every fact with its client's name and place as they were on the order date."""
+    raw = RawZone.at(spark, raw_folder)
+    return sales_as_of_order(consolidated_orders(raw), OrderLines(raw), client_history(spark, raw_folder))
