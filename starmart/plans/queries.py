@@ -6,12 +6,15 @@ from starmart.execution import scratch_space, work_folder
 from starmart.plans.build import WarehouseBuild, Zones
 from starmart.plans.dashboard import refresh
 from starmart.plans.exploration import explore
+from starmart.plans.onboarding import FlatSource
 from starmart.plans.publish import publish
 from starmart.plans.transform import transform
 from starmart.reports.queries import CUBE_YEAR
-from starmart.sources.raw_zone import RawZone, ReadingRules
+from starmart.sources.raw_zone import RawZone, ReadingRules, open_dataset
 from starmart.sources.systems import ExportFolder
+from starmart.warehouse.fact import FACT_VALUES
 from starmart.warehouse.star import Star
+from starmart.warehouse.text_exports import FLAT_EXPORT
 
 
 def run_warehouse_build(spark: SparkSession, export_folder: str, output_folder: str | None = None) -> DataFrame:
@@ -49,3 +52,14 @@ def refresh_dashboard(
 def profile_raw_zone(spark: SparkSession, raw_folder: str, output_folder: str | None = None) -> DataFrame:
     """Store every profile of the raw zone's main tables, and return one line of findings per column."""
     return explore(RawZone.at(spark, raw_folder), output_folder or work_folder(spark, "profile"))
+
+
+def onboard_new_source(spark: SparkSession, raw_folder: str, source: str = "branch") -> DataFrame:
+    """Store the warehouse by source, add a further source's flat text export to it, and return all facts."""
+    folder = work_folder(spark, "warehouse")
+    with scratch_space(spark):
+        Star.plan(RawZone.at(spark, raw_folder), by_source=True).write(folder)
+    export = open_dataset(spark, raw_folder, f"{source}_{FLAT_EXPORT}")
+    FlatSource(spark, folder, source, f"{folder}/sources/{source}").add(export)
+    facts = Star.read(spark, folder).view(unknown_employee=None)
+    return facts.select("fact_id", "source", *FACT_VALUES, "company_name", "employee_name")

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.execution import materialize
 from starmart.functions.dates import date_key
 from starmart.operators.columns import add_absent_columns, column
 from starmart.operators.date_guessing import guess_timestamps
-from starmart.operators.joins import lookup, with_keys
-from starmart.sources.raw_zone import RawZone
+from starmart.operators.joins import with_keys
+from starmart.operators.skew import balanced_lookup
+from starmart.sources.raw_zone import RawZone, open_dataset
 from starmart.warehouse import master
 from starmart.warehouse.consolidation import (
     LINE_COLUMNS,
@@ -31,6 +33,7 @@ from starmart.warehouse.fact import sales_fact
 from starmart.warehouse.lines import OrderLines
 from starmart.warehouse.star import Star, fact_inputs
 from starmart.warehouse.territories import TerritoryMap
+from starmart.warehouse.text_exports import TYPED_COLUMNS, read_text_rows
 
 _LEADING_CUSTOMER_COLUMNS = ("customerid", "companyname", "address", "city", "region", "country")
 _TRACED_COLUMNS = {
@@ -62,6 +65,11 @@ def parse_free_form_dates(spark: SparkSession, raw_folder: str) -> DataFrame:
     return guess_timestamps(orders, "orderdate", "order_ts", "layout").withColumn("sk_date", date_key("order_ts"))
 
 
+def read_text_export(spark: SparkSession, raw_folder: str, dataset: str = "branch_export") -> DataFrame:
+    """An export that holds only text as typed rows, each naming the values that could not be read."""
+    return read_text_rows(open_dataset(spark, raw_folder, dataset).in_order()).select("row_no", *TYPED_COLUMNS)
+
+
 def consolidate_orders(spark: SparkSession, raw_folder: str) -> DataFrame:
     """One conformed row per order id: the first row of the best source."""
     return consolidated_orders(RawZone.at(spark, raw_folder)).select(*ORDER_COLUMNS)
@@ -103,7 +111,8 @@ def fact_sales(spark: SparkSession, raw_folder: str) -> DataFrame:
 def fact_sales_by_source(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The sales fact with every id valid only within its source, beside the name of the employee credited."""
     inputs = fact_inputs(RawZone.at(spark, raw_folder), by_source=True)
-    return lookup(sales_fact(*inputs), inputs.roster.select("sk_employee", "employee_name"), ["sk_employee"])
+    names = inputs.roster.select("sk_employee", "employee_name")
+    return balanced_lookup(materialize(sales_fact(*inputs)), names, ["sk_employee"], ["fact_id"])
 
 
 def star_view(spark: SparkSession, raw_folder: str) -> DataFrame:

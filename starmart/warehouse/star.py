@@ -50,13 +50,28 @@ class Table:
         if self.dated_by is None:
             write_parquet(rows, path)
             return
-        dated = rows.withColumn(YEAR_FOLDER, F.expr(f"{self.dated_by} div 10000"))
-        arranged = dated.sortWithinPartitions(YEAR_FOLDER, self.dated_by, self.primary_key)
-        arranged.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", YEAR_FOLDER)
-        if not any(name.startswith(YEAR_FOLDER) for name in storage.list_names(rows.sparkSession, path)):
+        self._write_by_year(rows, path, "overwrite")
+        if not _has_year_folders(rows.sparkSession, path):
             # Without rows there is no folder, and so no file to hold the schema.
             write_parquet(rows.limit(0), path)
 
+    def append(self, rows: DataFrame, warehouse_folder: str) -> None:
+        """Add rows to the Parquet table, in the layout that it has."""
+        path = self.parquet_path(warehouse_folder)
+        if _has_year_folders(rows.sparkSession, path):
+            self._write_by_year(rows, path, "append")
+        else:
+            rows.write.parquet(path, "append")
+
+    def _write_by_year(self, rows: DataFrame, path: str, mode: str) -> None:
+        dated = rows.withColumn(YEAR_FOLDER, F.expr(f"{self.dated_by} div 10000"))
+        arranged = dated.sortWithinPartitions(YEAR_FOLDER, self.dated_by, self.primary_key)
+        arranged.write.option("partitionOverwriteMode", "static").parquet(path, mode, YEAR_FOLDER)
+
+
+def _has_year_folders(spark: SparkSession, path: str) -> bool:
+    return any(name.startswith(YEAR_FOLDER) for name in storage.list_names(spark, path))
+
 
 DIM_DATE = Table("DimDate", "cleaned_date", "sk_date")
 DIM_CLIENT = Table("DimClient", "cleaned_clients", "sk_client")
@@ -158,7 +173,7 @@ class Star(NamedTuple):
         header = (*scoped(self.by_source, "bk_order_id"), *DIMENSION_KEYS, "delivery_status")
         return self.facts.groupBy(*header).agg(*line_totals())
 
-    def view(self) -> DataFrame:
+    def view(self, unknown_employee: str | None = UNKNOWN_EMPLOYEE) -> DataFrame:
         """Every fact with the attributes of its date, employee and client."""
         roles = {"title": "emp_title", "city": "emp_city", "country": "emp_country"}
         employees = self.employees.drop("source").withColumnsRenamed(roles)
@@ -169,5 +184,5 @@ class Star(NamedTuple):
         wide = balanced_lookup(dated, clients, ["sk_client"], ["fact_id"], counted_in=self.facts)
         wide = balanced_lookup(wide, employees, ["sk_employee"], ["fact_id"], counted_in=self.facts)
         columns = dict.fromkeys([*dated.columns, *employees.columns, *clients.columns])
-        named = wide.fillna({"employee_name": UNKNOWN_EMPLOYEE})
+        named = wide.withColumn("employee_name", F.coalesce("employee_name", F.lit(unknown_employee)))
         return named.select(*columns, year_month("full_date").alias("year_month"))

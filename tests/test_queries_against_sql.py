@@ -28,14 +28,18 @@ def test_sliced_and_shuffled_plans_give_the_same_rows(cluster_like, odd_zone, na
     assert_matches_sql(all_queries()[name](cluster_like, odd_zone), standalone_sql(name), odd_zone)
 
 
-def test_only_estimates_models_and_free_text_lack_sql():
+def test_only_estimates_models_histories_and_free_text_lack_sql():
     assert set(all_queries()) - set(STATED) == {
         "approx_active_clients",
         "approx_frequent_keys",
         "approx_iqr_outliers",
+        "client_history",
         "forecast_country_revenue",
+        "onboard_new_source",
         "parse_free_form_dates",
+        "point_in_time_sales",
         "predict_undelivered_orders",
         "preview_raw_tables",
+        "read_text_export",
         "segment_clients",
     }
