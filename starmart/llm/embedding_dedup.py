@@ -4,31 +4,32 @@ Spherical k-means divides the directions into cells. Each vector is entered in t
 centroids, so that neighbours on both sides of a border still meet, and blocked matrix products give all cosines
 within a cell. A pair counts only in the lowest cell that it shares. Only each vector's number of links and a
 spanning forest leave a task, never the pairs, and equal vectors take part once.
+
+The members of a very large, tight group of near copies are not even compared: the triangle inequality proves that
+all of its core link with each other, so they are counted, and compared only with the few vectors around them.
 """
 
-import math
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.execution import materialize, materialize_result
 from starmart.llm.batches import annotate
 from starmart.llm.groups import Forest, lowest_ids
-from starmart.llm.sampling import sample_rows
 from starmart.llm.tables import named
-from starmart.llm.tiles import compare_within_cells
+from starmart.llm.tiles import compare_across, compare_within_cells
+from starmart.llm.vector_cells import PRODUCTS_AT_ONCE, fit_cell_index, unit_rows
 from starmart.operators.skew import balanced_lookup
 
 MIN_COSINE = 0.93
 
-_SAMPLED_PER_CELL = 32
-_ITERATIONS = 8
-_PRODUCTS_AT_ONCE = 1 << 19
+_CELL = ("label", "length", "cell")
+_LINKS_SCHEMA = "node bigint, links bigint, root bigint"
 _USABLE = """label IS NOT NULL AND size(array_compact(vector)) = size(vector)
     AND array_max(vector) < double('inf') AND array_min(vector) > double('-inf')
     AND (array_max(vector) > 0 OR array_min(vector) < 0)"""
@@ -57,6 +58,8 @@ def near_duplicate_vectors(
     Every vector is entered in ``probes`` cells; more of them raise recall and cost. There are about as many cells
     as the square root of the rows. Their centroids are fitted on a sample of at most ``max_sample_values`` numbers.
     """
+    if not 0 < min_cosine <= 1:
+        raise ValueError("min_cosine must be above 0 and at most 1")
 
     def compute() -> DataFrame:
         label = (named(label_column) if label_column else F.lit(0)).alias("label")
@@ -64,10 +67,12 @@ def near_duplicate_vectors(
         content = F.struct(F.xxhash64("label", "vector").alias("low"), F.xxhash64("vector", "label").alias("high"))
         rows = rows.withColumn("content", F.when(F.expr(_USABLE), content))
         usable = rows.where("content IS NOT NULL")
-        centroids = fit_centroids(usable.select("vector"), max_sample_values)
-        nodes = materialize(_with_cells(_distinct_vectors(usable), centroids, probes))
+        index = fit_cell_index(usable.select("vector"), min_cosine, block_rows // 4, max_sample_values)
+        places = "cells array<int>, core int, shells array<int>"
+        placed = annotate(_distinct_vectors(usable), F.col("vector"), partial(index.place, probes=probes), places)
+        nodes = materialize(placed)
 
-        met = materialize(_links_within_cells(nodes, min_cosine, block_rows))
+        met = materialize(_links(nodes, min_cosine, block_rows, has_cores=len(index.pivots) > 0))
         degrees = met.groupBy("node").agg(F.sum("links").alias("links"))
         counted = nodes.join(degrees, "node", "left").withColumn("n_links", F.expr("coalesce(links, 0) + copies - 1"))
         in_company = counted.where("n_links > 0").select("node", "content", "first_id", "n_links")
@@ -86,40 +91,14 @@ def near_duplicate_vectors(
     return materialize_result(embeddings.sparkSession, compute)
 
 
-def fit_centroids(vectors: DataFrame, max_sample_values: int) -> np.ndarray:
-    """Unit centroids by spherical k-means on a bounded sample of the vectors that have the most common length."""
-    commonest = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if commonest is None:
-        return np.ones((1, 1))
-    n_cells = math.isqrt(commonest["count"])
-    n_sampled = max(1, min(n_cells * _SAMPLED_PER_CELL, max_sample_values // commonest.length))
-    sample = sample_rows(vectors.where(F.size("vector") == commonest.length), n_sampled, commonest["count"]).toArrow()
-    points = _unit_rows(sample["vector"].combine_chunks(), commonest.length).astype(np.float32)
-    centroids = points[:n_cells]
-    for _ in range(_ITERATIONS):
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, _nearest(points, centroids, 1)[:, 0], points)
-        norms = np.linalg.norm(sums, axis=1, keepdims=True)
-        centroids = np.divide(sums, norms, out=centroids.copy(), where=norms > 0)
-    return centroids
-
-
 def _distinct_vectors(usable: DataFrame) -> DataFrame:
     equal = usable.groupBy("content", "label", "vector")
     merged = equal.agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-    return merged.withColumn("node", F.monotonically_increasing_id())
-
-
-def _with_cells(nodes: DataFrame, centroids: np.ndarray, probes: int) -> DataFrame:
-    def assign(vectors: pa.Array) -> list[pa.Array]:
-        cells = _nearest(_unit_rows(vectors, centroids.shape[1]), centroids, min(probes, len(centroids)))
-        return [pa.ListArray.from_arrays(np.arange(len(cells) + 1) * cells.shape[1], cells.ravel().astype(np.int32))]
+    return merged.withColumns({"length": F.size("vector"), "node": F.monotonically_increasing_id()})
 
-    return annotate(nodes, F.col("vector"), assign, "cells array<int>")
 
-
-def _links_within_cells(nodes: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
-    """For each tile and each ``node`` with links there: the rows it ``links`` to, and the ``root`` of its tree."""
+def _links(nodes: DataFrame, min_cosine: float, block_rows: int, has_cores: bool) -> DataFrame:
+    """For each tile or core and each ``node`` linked there: how many rows it ``links`` to, and its tree's ``root``."""
 
     def compare(tiles: pa.RecordBatch, offsets: np.ndarray) -> pa.RecordBatch:
         forest, links = Forest(len(tiles)), np.zeros(len(tiles), np.int64)
@@ -128,7 +107,7 @@ def _links_within_cells(nodes: DataFrame, min_cosine: float, block_rows: int) ->
         for start, end in pairwise(offsets):
             if end - start < 2:
                 continue
-            units = _unit_rows(tiles["vector"][start:end], tiles["length"][start].as_py())
+            units = unit_rows(tiles["vector"][start:end], tiles["length"][start].as_py())
             for these, those in _similar_pairs(units, sides[start:end], min_cosine):
                 these, those = _first_met_here(these + start, those + start, cells, cell[start])
                 np.add.at(links, these, copies[those])
@@ -137,15 +116,25 @@ def _links_within_cells(nodes: DataFrame, min_cosine: float, block_rows: int) ->
         found = pa.record_batch({"node": tiles["node"], "links": links, "root": tiles["node"].take(forest.roots)})
         return found.filter(links > 0)
 
-    members = nodes.drop("content", "first_id").selectExpr("*", "size(vector) AS length", "explode(cells) AS cell")
-    schema = "node bigint, links bigint, root bigint"
-    return compare_within_cells(members, ["label", "length", "cell"], compare, schema, block_rows)
+    def members(rows: DataFrame, cell: str) -> DataFrame:
+        return rows.selectExpr("label", "length", f"{cell} AS cell", "node", "copies", "cells", "vector")
+
+    outside = nodes.where("core IS NULL")
+    in_cells = compare_within_cells(members(outside, "explode(cells)"), _CELL, compare, _LINKS_SCHEMA, block_rows)
+    if not has_cores:
+        return in_cells
+    # A core and its shell meet in a cell of their own, whose negative number puts it before all others.
+    cores = members(nodes.where("core IS NOT NULL"), "-1 - core")
+    shells = members(outside, "explode(transform(shells, shell -> -1 - shell))")
+    totals = cores.groupBy(*_CELL).agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+    in_cores = balanced_lookup(cores, totals, _CELL, ["node"]).selectExpr("node", "total - copies AS links", "root")
+    return in_cells.union(in_cores).union(compare_across(cores, shells, _CELL, compare, _LINKS_SCHEMA, block_rows))
 
 
 def _similar_pairs(units: np.ndarray, sides: np.ndarray, min_cosine: float) -> Iterator[Pairs]:
     """Block by block, the pairs of a tile that are similar enough, each once."""
     lefts, rights = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-    columns, step = units[rights].T, _PRODUCTS_AT_ONCE // (len(rights) + 1) + 1
+    columns, step = units[rights].T, PRODUCTS_AT_ONCE // (len(rights) + 1) + 1
     for start in range(0, len(lefts), step):
         block = lefts[start : start + step]
         rows, partners = np.nonzero(units[block] @ columns >= min_cosine)
@@ -161,23 +150,3 @@ def _first_met_here(these: np.ndarray, those: np.ndarray, cells: np.ndarray, her
         met_before = (probe[these] < here) & (probe[these, None] == cells[those]).any(axis=1)
         these, those = these[~met_before], those[~met_before]
     return these, those
-
-
-def _unit_rows(vectors: pa.Array, length: int) -> np.ndarray:
-    """A matrix of the vectors, cut or padded to one length and scaled to norm 1. What is zero stays zero."""
-    values = vectors.flatten()
-    if not pc.all(pc.equal(pc.list_value_length(vectors), length)).as_py():
-        values = pc.list_slice(vectors, 0, length, return_fixed_size_list=True).flatten().fill_null(0)
-    matrix = values.to_numpy().astype(np.float64).reshape(-1, length)
-    # Dividing by the largest component first keeps the squares from overflowing.
-    for norm in (np.inf, 2):
-        scale = np.linalg.norm(matrix, norm, axis=1, keepdims=True)
-        np.divide(matrix, scale, out=matrix, where=scale > 0)
-    return matrix
-
-
-def _nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    """The numbers of the ``count`` centroids with the highest cosine to each point."""
-    step = _PRODUCTS_AT_ONCE // len(centroids) + 1
-    blocks = (points[start : start + step].astype(np.float32) @ centroids.T for start in range(0, len(points), step))
-    return np.concatenate([np.argpartition(cosines, -count, axis=1)[:, -count:].copy() for cosines in blocks])

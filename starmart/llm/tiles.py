@@ -39,8 +39,27 @@ def compare_within_cells(
         "least(own, other) * blocks + greatest(own, other) AS tile",
         "tinyint(sign(own - other)) AS side",
     )
-    key = [*cell, "tile"]
+    return _compare_tiles(tiled, [*cell, "tile"], compare, schema)
 
+
+def compare_across(
+    lefts: DataFrame, rights: DataFrame, cell: Sequence[str], compare: Comparison, schema: str, block_rows: int
+) -> DataFrame:
+    """:func:`compare_within_cells` for the pairs of a left and a right member, whose ``side`` is -1 and 1."""
+    counted = (side.groupBy(*cell).agg(F.ceil(F.count("*") / block_rows)) for side in (lefts, rights))
+    blocks = materialize(next(counted).toDF(*cell, "rows").join(next(counted).toDF(*cell, "columns"), list(cell)))
+
+    def tiled(members: DataFrame, side: int, row: str, column: str) -> DataFrame:
+        placed = balanced_lookup(members, blocks, cell, ["node"], "inner").selectExpr("*", row, column)
+        return placed.selectExpr(*members.columns, "row * columns + column AS tile", f"tinyint({side}) AS side")
+
+    own, every = "pmod(xxhash64(node), {0}s) AS {0}", "explode(sequence(0, {0}s - 1)) AS {0}"
+    both = tiled(lefts, -1, own.format("row"), every.format("column"))
+    both = both.unionByName(tiled(rights, 1, every.format("row"), own.format("column")))
+    return _compare_tiles(both, [*cell, "tile"], compare, schema)
+
+
+def _compare_tiles(tiled: DataFrame, key: Sequence[str], compare: Comparison, schema: str) -> DataFrame:
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles, offsets in _whole_groups(batches, key):
             yield compare(tiles, offsets)
