@@ -1,16 +1,16 @@
 """Exploring a raw zone: every profile of its main tables, stored side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.execution import map_concurrently, run_concurrently, scratch_space
+from starmart.execution import checkpoint, map_concurrently, run_concurrently, scratch_space
 from starmart.profiling import completeness, correlation, frequencies, numeric
 from starmart.profiling.column_types import with_inferred_types
-from starmart.profiling.per_column import Tables, summarize_together
-from starmart.profiling.previews import preview
+from starmart.profiling.per_column import Tables, aggregate, unfold
+from starmart.profiling.previews import preview, preview_aggregate
 from starmart.profiling.quartiles import exact_quartiles
 from starmart.sources.datasets import ROW_NO, write_parquet
 from starmart.sources.raw_zone import RawZone, table_of
@@ -28,39 +28,57 @@ def explore(raw: RawZone, profile_folder: str) -> DataFrame:
     datasets = raw.first_available(ORDERS.table, ORDER_LINES.table, CUSTOMERS.table, PRODUCTS.table)
     if not datasets:
         raise FileNotFoundError("the raw zone has no orders, lines, customers or products to explore")
-    tables = with_inferred_types(raw, datasets)
+    numbered = {name: raw.open(name).in_order() for name in datasets if table_of(name) == ORDER_LINES.table}
+    tables = with_inferred_types(raw, datasets | numbered)
     specific = {label: report for name in tables for label, report in _reports_on(raw, name, tables[name]).items()}
 
     def store(label: str, report: DataFrame) -> DataFrame:
         return write_parquet(report, f"{profile_folder}/{label}.parquet")
 
-    def store_all(reports: Mapping[str, Callable[[], DataFrame]]) -> list[DataFrame]:
-        return map_concurrently(raw.spark, lambda label: store(label, reports[label]()), reports)
+    def store_specific() -> None:
+        map_concurrently(raw.spark, lambda label: store(label, specific[label]()), specific)
 
     with scratch_space(raw.spark):
-        general, _ = run_concurrently(raw.spark, lambda: store_all(_summaries(tables)), lambda: store_all(specific))
-    return _findings(*general[:3])
-
-
-def _summaries(tables: Tables) -> Reports:
-    """The reports on every column. After the two passes that find the quartiles, they all share one more."""
-    quartiles = exact_quartiles(tables)
-    lines = [name for name in tables if table_of(name) == ORDER_LINES.table]
-    counts, statistics, outliers, correlations = summarize_together(
-        tables,
-        completeness.missing_summary(),
-        numeric.statistics_summary(quartiles),
-        numeric.outliers_summary(quartiles),
-        correlation.correlation_summary(lines, {column: known.median for column, known in quartiles.items()}),
-    )
-    return {
-        "completeness": lambda: counts,
-        "numeric_statistics": lambda: statistics,
-        "outliers": partial(numeric.only_with_outliers, outliers),
-        "missing_values": partial(completeness.missing_values, counts),
-        **({"correlation_matrix": lambda: correlations} if lines else {}),
+        summaries, _ = run_concurrently(raw.spark, lambda: _store_summaries(tables, store), store_specific)
+    return _findings(*summaries)
+
+
+def _store_summaries(tables: Tables, store: Callable[[str, DataFrame], DataFrame]) -> list[DataFrame]:
+    """Store the reports on every column, and return its counts, statistics and outliers.
+
+    After the two passes that find the quartiles, these share one more. The lines, by far the largest table, get
+    their preview from that pass too, and take a fourth for their correlations.
+    """
+    spark, quartiles = next(iter(tables.values())).sparkSession, exact_quartiles(tables)
+    lines = {name: rows for name, rows in tables.items() if table_of(name) == ORDER_LINES.table}
+    summaries = {
+        "counts": completeness.missing_summary(),
+        "statistics": numeric.statistics_summary(quartiles),
+        "outliers": numeric.outliers_summary(quartiles),
     }
 
+    def total(name: str) -> DataFrame:
+        previews = [preview_aggregate(tables[name]).alias("preview")] if name in lines else []
+        return checkpoint(aggregate(name, tables[name], summaries, *previews))
+
+    def store_shared() -> list[DataFrame]:
+        totals = dict(zip(tables, map_concurrently(spark, total, tables), strict=True))
+        reports = {
+            "completeness": (counts := unfold(totals, "counts")),
+            "numeric_statistics": unfold(totals, "statistics"),
+            "outliers": numeric.only_with_outliers(unfold(totals, "outliers")),
+            "missing_values": completeness.missing_values(counts.coalesce(1)),
+            **{"order_details_preview": totals[name].select(F.inline("preview")) for name in lines},
+        }
+        return map_concurrently(spark, lambda label: store(label, reports[label].coalesce(1)), reports)[:3]
+
+    def store_correlations() -> None:
+        if lines:
+            medians = {column: known.median for column, known in quartiles.items()}
+            store("correlation_matrix", correlation.correlation_matrix(lines, medians).coalesce(1))
+
+    return run_concurrently(spark, store_shared, store_correlations)[0]
+
 
 def _findings(counts: DataFrame, statistics: DataFrame, outliers: DataFrame) -> DataFrame:
     """One row per column. Statistics and outliers are null for columns that are not numeric."""
@@ -82,8 +100,6 @@ def _reports_on(raw: RawZone, name: str, rows: DataFrame) -> Reports:
             "delivery_share": partial(frequencies.delivery_share, table),
             "employee_delivery_pivot": partial(frequencies.employee_delivery_pivot, table),
         }
-    if table_of(name) == ORDER_LINES.table:
-        return {"order_details_preview": lambda: preview(raw.open(name).in_order(), ROW_NO)}
     if table_of(name) == PRODUCTS.table:
         return {
             "products_preview": partial(preview, rows, "productid", "id"),

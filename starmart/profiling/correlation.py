@@ -1,44 +1,85 @@
-"""Pearson correlations between the numeric columns of a table."""
+"""Pearson correlations between the numeric columns of a table.
 
-from collections.abc import Collection, Mapping
-from itertools import product
+Rows are grouped by which of their columns are null. Within such a group every pair has the same rows, so a row
+feeds just one sum per column and one per pair. Only the groups' totals are unfolded into pairs.
+"""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Mapping
+from itertools import combinations_with_replacement
 
-from starmart.execution import map_concurrently
-from starmart.profiling.per_column import Summary, Tables, distance_sql, number_sql, numeric_fields, summarize, text_sql
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from starmart.execution import map_concurrently, small_table
+from starmart.operators.aggregates import sums
+from starmart.profiling.per_column import Tables, distance_sql, number_sql, numeric_fields
 from starmart.profiling.quartiles import ColumnId, Number
 
+# Sums of squares this many times larger than the spread around the mean have lost too many of their digits.
+_MAX_CANCELLATION = 1e4
+_SCHEMA = "table_name string, column_a string, column_b string, pair_count bigint, correlation double"
+
 
-def correlation_matrix(tables: Tables) -> DataFrame:
+def correlation_matrix(tables: Tables, origins: Mapping[ColumnId, Number] | None = None) -> DataFrame:
     """The correlation of every ordered pair of numeric columns, over the rows where both have a value.
 
-    It is null where either column is constant on those rows, which would make Spark's ``corr`` fail.
+    It is null where either column is constant on those rows, which would make Spark's ``corr`` fail. A caller who
+    knows a value in the range of each column passes these ``origins``, and saves the pass that finds the minima.
     """
 
-    def minima(table: str) -> list[tuple[ColumnId, Number]]:
-        fields = numeric_fields(tables[table])
-        lowest = tables[table].selectExpr(*(f"min({number_sql(field)})" for field in fields)).first() if fields else ()
-        return [((table, field.name), value) for field, value in zip(fields, lowest, strict=True)]
+    def rows_of(table: str) -> set[tuple]:
+        frame, fields = tables[table], numeric_fields(tables[table])
+        known = None if origins is None else [origins.get((table, field.name)) for field in fields]
+        rows = set()
+        for (a, b), totals in _pair_totals(frame, known).items():
+            if _is_imprecise(totals):
+                # The pair's rows lie close together, far from the rest of a column. They get origins of their own.
+                pair = frame.selectExpr(f"{number_sql(fields[a])} AS x", f"{number_sql(fields[b])} AS y").dropna()
+                totals = _pair_totals(pair, None)[0, 1]
+            rows |= {(table, fields[x].name, fields[y].name, totals.n, _pearson(totals)) for x, y in ((a, b), (b, a))}
+        return rows
+
+    spark = next(iter(tables.values())).sparkSession
+    return small_table(spark, sorted(set().union(*map_concurrently(spark, rows_of, tables))), _SCHEMA)
+
 
-    found = map_concurrently(next(iter(tables.values())).sparkSession, minima, tables)
-    return summarize(tables, correlation_summary(tables, dict(entry for entries in found for entry in entries)))
+def _pair_totals(frame: DataFrame, origins: list[Number | None] | None) -> dict[tuple[int, int], Row]:
+    """For each pair of columns, the count, sums, squares and product of their distances from the origins."""
+    if not (fields := numeric_fields(frame)):
+        return {}
+    origins = origins or frame.selectExpr(*(f"min({number_sql(field)})" for field in fields)).first()
+    places = range(len(fields))
+    pairs = list(combinations_with_replacement(places, 2))
+    numbers = frame.selectExpr(*(f"{distance_sql(fields[n], origins[n])} AS c{n}" for n in places))
+    masks = (" + ".join(f"if(c{n} IS NULL, {1 << n % 62}L, 0)" for n in places[k : k + 62]) for k in places[::62])
+    groups = numbers.groupBy(*map(F.expr, masks)).agg(
+        F.expr("count(*) AS n"),
+        F.expr(f"array({', '.join(f'sum(c{n})' for n in places)}) AS sums"),
+        F.expr(f"array({', '.join(f'sum(c{n} * c{n})' for n in places)}) AS squares"),
+        F.expr(f"array({', '.join(f'sum(c{a} * c{b})' for a, b in pairs)}) AS products"),
+    )
+    a, b = (f"array({', '.join(map(str, side))})[pair]" for side in zip(*pairs))
+    unfolded = groups.selectExpr("*", "posexplode(products) AS (pair, xy)").where("xy IS NOT NULL")
+    sides = unfolded.selectExpr("*", f"sums[{a}] x", f"sums[{b}] y", f"squares[{a}] xx", f"squares[{b}] yy")
+    found = sides.groupBy("pair").agg(*sums("n", "x", "y", "xx", "yy", "xy")).collect()
+    return dict.fromkeys(pairs, Row(n=0)) | {pairs[totals.pair]: totals for totals in found}
 
 
-def correlation_summary(chosen_tables: Collection[str], origins: Mapping[ColumnId, Number]) -> Summary:
-    """The aggregates of :func:`correlation_matrix`. ``origins`` holds a value within the range of each column."""
+def _spreads(totals: Row) -> tuple[float, float]:
+    return totals.xx - totals.x * totals.x / totals.n, totals.yy - totals.y * totals.y / totals.n
 
-    def rows(table: str, frame: DataFrame) -> list[list[str]]:
-        fields = numeric_fields(frame) if table in chosen_tables else []
-        values = {field.name: distance_sql(field, origins.get((table, field.name))) for field in fields}
-        # Both orders of a pair spell the same aggregates, which Spark computes once.
-        return [[*map(text_sql, pair), *_pearson(*sorted(map(values.get, pair)))] for pair in product(values, repeat=2)]
 
-    return Summary("column_a string, column_b string, pair_count bigint, correlation double", rows)
+def _is_imprecise(totals: Row) -> bool:
+    if totals.n < 2:
+        return False
+    of_x, of_y = _spreads(totals)
+    return totals.xx > _MAX_CANCELLATION * of_x or totals.yy > _MAX_CANCELLATION * of_y
 
 
-def _pearson(x: str, y: str) -> list[str]:
-    paired_x, paired_y = f"if({y} IS NULL, NULL, {x})", f"if({x} IS NULL, NULL, {y})"
-    varies = f"min({paired_x}) < max({paired_x}) AND min({paired_y}) < max({paired_y})"
-    strength = "1" if x == y else f"sqrt(least(regr_r2({x}, {y}), 1))"
-    return [f"count({paired_x})", f"if({varies}, nanvl(sign(covar_pop({x}, {y})) * {strength}, NULL), NULL)"]
+def _pearson(totals: Row) -> float | None:
+    if totals.n < 2 or not all(0 < spread < math.inf for spread in _spreads(totals)):
+        return None
+    of_x, of_y = _spreads(totals)
+    scale = of_x if of_x == of_y else math.sqrt(of_x) * math.sqrt(of_y)
+    return max(-1.0, min((totals.xy - totals.x * totals.y / totals.n) / scale, 1.0))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import delivery_label, percent
+from starmart.operators.aggregates import overall
 from starmart.operators.columns import (
     add_absent_columns,
     cast_columns,
@@ -44,7 +45,9 @@ def _with_spread(rows: DataFrame, counts: DataFrame) -> DataFrame:
         F.median("orders").alias("median_orders"),
         F.max("orders").alias("max_orders"),
     )
-    return rows.join(F.broadcast(spread), "table_name")
+    # For a single table, a join on its name would be planned as a cross join.
+    by_table = overall(spread, F.map_from_entries(F.collect_list(F.struct("table_name", F.struct(spread.columns[1:])))))
+    return rows.select("*", F.inline(F.array(by_table[F.col("table_name")])))
 
 
 def orders_per_customer(tables: Tables, customers: int = TOP_CUSTOMERS) -> DataFrame:

@@ -5,18 +5,17 @@ from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField, StructType
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StructField, StructType
 
-from starmart.execution import checkpoint, map_concurrently
 from starmart.operators.columns import quote_name, union_labelled
 from starmart.sources.datasets import ROW_NO
 
 Tables = Mapping[str, DataFrame]
 
-# Around values of up to this size, a double is fine enough as it is.
-_NEAR_ZERO = 1000
+# Around integers and other numbers of up to these sizes, a double is fine enough.
+_SMALL_INTEGER, _SMALL_NUMBER = 2**52, 1000
 
 
 def data_fields(frame: DataFrame) -> list[StructField]:
@@ -52,10 +51,12 @@ def distance_sql(field: StructField, origin: Decimal | float | None) -> str:
     The subtraction is done in the column's own type, since a double cannot tell large, close ids apart.
     """
     value = number_sql(field)
-    if origin is None or not _NEAR_ZERO < abs(origin) < math.inf:
+    if origin is None or math.isinf(origin):
         return f"double({value})"
+    roughly = f"double({value}) - double({literal_sql(origin)})"
     start = f"try_cast({literal_sql(origin)} AS {field.dataType.simpleString()})"
-    return f"coalesce(double(try_subtract({value}, {start})), double({value}) - double({literal_sql(origin)}))"
+    small = _SMALL_INTEGER if isinstance(field.dataType, IntegralType) else _SMALL_NUMBER
+    return roughly if abs(origin) <= small else f"coalesce(double(try_subtract({value}, {start})), {roughly})"
 
 
 class Summary(NamedTuple):
@@ -83,29 +84,22 @@ def per_column(
 
 def summarize(tables: Tables, summary: Summary) -> DataFrame:
     """The summary's rows behind their ``table_name``. A table takes one aggregation, which shuffles a row per task."""
-    return _unfold({table: _aggregate(table, frame, [summary]) for table, frame in tables.items()}, 0)
+    return unfold({table: aggregate(table, frame, {"rows": summary}) for table, frame in tables.items()}, "rows")
 
 
-def summarize_together(tables: Tables, *summaries: Summary) -> list[DataFrame]:
-    """:func:`summarize` for each of several summaries, computed now and in a single pass over each table."""
-    spark = next(iter(tables.values())).sparkSession
-    totals = map_concurrently(spark, lambda table: checkpoint(_aggregate(table, tables[table], summaries)), tables)
-    return [_unfold(dict(zip(tables, totals, strict=True)), place) for place in range(len(summaries))]
-
-
-def _aggregate(table: str, frame: DataFrame, summaries: Sequence[Summary]) -> DataFrame:
-    """One row with an array for each summary."""
+def aggregate(table: str, frame: DataFrame, summaries: Mapping[str, Summary], *others: Column) -> DataFrame:
+    """One pass over a table that gives one row: a named array for each summary, and any other aggregates."""
     arrays = []
-    for place, summary in enumerate(summaries):
+    for name, summary in summaries.items():
         kind = StructType.fromDDL(summary.schema).simpleString()
         rows = ", ".join(f"CAST(struct({', '.join(row)}) AS {kind})" for row in summary.rows(table, frame))
-        arrays.append(F.expr(f"CAST(array({rows}) AS array<{kind}>) AS summary_{place}"))
-    return frame.agg(*arrays)
+        arrays.append(F.expr(f"CAST(array({rows}) AS array<{kind}>)").alias(name))
+    return frame.agg(*arrays, *others)
 
 
-def _unfold(totals: Mapping[str, DataFrame], place: int) -> DataFrame:
-    unfolded = {table: total.selectExpr(f"inline(summary_{place})") for table, total in totals.items()}
-    return union_labelled(unfolded, "table_name")
+def unfold(totals: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """The rows of one summary, from the :func:`aggregate` of each table."""
+    return union_labelled({table: total.select(F.inline(name)) for table, total in totals.items()}, "table_name")
 
 
 def text_sql(text: str) -> str:

@@ -1,6 +1,8 @@
 """A first look at raw tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from starmart.operators.columns import column, find_column, union_labelled
 from starmart.operators.ranking import top_k
@@ -16,6 +18,15 @@ def preview(frame: DataFrame, *order_candidates: str, rows: int = PREVIEW_ROWS)
     return frame.orderBy(column(order).asc_nulls_last()).limit(rows)
 
 
+def preview_aggregate(frame: DataFrame, rows: int = PREVIEW_ROWS) -> Column:
+    """The first few rows by row number as an array, for a job that aggregates the table anyway.
+
+    Spark's bounded top-k aggregate has no name in ``pyspark.sql.functions``.
+    """
+    whole_row = F.struct(ROW_NO, *map(column, frame.drop(ROW_NO).columns))
+    return InternalFunction.collect_top_k(whole_row, rows, reverse=True)
+
+
 def preview_zone(raw: RawZone, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The :func:`preview` of every dataset by row number, each row as a JSON object without its nulls."""
     previews = {}

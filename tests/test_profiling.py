@@ -19,7 +19,7 @@ from starmart.sources.csv_files import write_csv
 from starmart.sources.raw_zone import RawZone
 from starmart.warehouse.consolidation import conform, with_order_state
 from starmart.warehouse.entities import ORDER_LINES, ORDERS
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 
 
 def test_four_prices(spark):
@@ -70,6 +70,13 @@ def test_ids_beyond_the_precision_of_a_double_keep_their_spread_and_correlation(
     assert [row.correlation for row in correlation_matrix(tables).collect()] == pytest.approx([1] * 4)
 
 
+def test_a_pair_whose_rows_lie_far_from_the_rest_of_a_column_stays_exact(spark):
+    rows = [(n, None, None) for n in range(20)] + [(2**60 + n, -n, 0.1) for n in range(5)] + [(None, None, -7.0)]
+    found = correlation_matrix({"t": small_table(spark, rows, "id bigint, falling int, flat double")})
+    with_id = found.where("column_a = 'id'").select("column_b", "pair_count", "correlation")
+    assert_same_rows(rows_of(with_id), [("id", 25, 1.0), ("falling", 5, -1.0), ("flat", 5, None)])
+
+
 def test_ids_from_both_ends_of_the_range_do_not_overflow(spark):
     tables = {"t": small_table(spark, [(-(2**63), 0), (0, 1), (2**63 - 1, 2)], "wide bigint, id int")}
     assert describe_numeric(tables, exact_quartiles(tables)).first().std == pytest.approx(2.0**63)

@@ -37,8 +37,10 @@ def test_a_report_scans_the_orders_once(spark, odd_zone, report):
     assert count_scans(spark, lambda: report(spark, odd_zone), "sql_orders") == 1
 
 
-def test_the_whole_profile_scans_the_lines_four_times(spark, small_zone):
-    assert count_scans(spark, lambda: profile_raw_zone(spark, small_zone), "access_order_details") == 4
+def test_the_whole_profile_scans_the_lines_four_times(spark, small_zone, tmp_path):
+    assert count_scans(spark, lambda: profile_raw_zone(spark, small_zone, str(tmp_path)), "access_order_details") == 4
+    first_lines = spark.read.parquet(f"{small_zone}/access_order_details.parquet").orderBy("row_no").take(3)
+    assert spark.read.parquet(f"{tmp_path}/order_details_preview.parquet").collect() == first_lines
 
 
 def test_the_lines_of_other_years_stay_in_their_scan(spark, small_zone):
