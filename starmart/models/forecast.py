@@ -32,7 +32,8 @@ def forecast_country_revenue(sales: Sales, cutoff: datetime.date, horizon: int =
     """
     start = cutoff.year * 12 + cutoff.month - 1
     month = F.col("month_index")
-    per_client = totals(dated(sales.order_amounts()), "client", month_index("full_date").alias("month_index"))
+    daily = dated(sales.amounts_by(None, "client", "full_date"))
+    per_client = totals(daily, "client", month_index("full_date").alias("month_index"))
     monthly = checkpoint(totals(sales.with_clients(per_client).fillna({"country": UNKNOWN}), "country", "month_index"))
 
     earlier = monthly.where(month < start)

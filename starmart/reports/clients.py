@@ -17,14 +17,15 @@ from starmart.reports.sales import Sales, dated, totals
 
 def _client_months(sales: Sales) -> DataFrame:
     """Totals of dated orders per known client and month. A client has few months, so no key is hot in the join."""
-    monthly = totals(dated(sales.order_amounts()), "client", month_index("full_date").alias("month_index"))
+    daily = dated(sales.amounts_by(None, "client", "full_date"))
+    monthly = totals(daily, "client", month_index("full_date").alias("month_index"))
     return monthly.join(sales.clients(), "client")
 
 
 def client_purchase_patterns(sales: Sales) -> DataFrame:
     """Each client's first and last order date, recency, orders, spend and median gap between order days."""
     previous = F.lag("full_date").over(Window.partitionBy("client").orderBy("full_date"))
-    days = totals(dated(sales.order_amounts()), "client", "full_date")
+    days = totals(dated(sales.amounts_by(None, "client", "full_date")), "client", "full_date")
     per_client = (
         days.withColumn("gap", F.datediff("full_date", previous))
         .groupBy("client")
@@ -66,7 +67,7 @@ def client_monthly_revenue(sales: Sales) -> DataFrame:
 def client_revenue_concentration(sales: Sales) -> DataFrame:
     """All clients ranked by revenue, with the share of the total that they and those ahead of them bring."""
     clients = sales.clients().where("bk_customer_id IS NOT NULL")
-    revenues = densify(clients, totals(sales.order_amounts(), "client"), ["client"], {"revenue": 0})
+    revenues = densify(clients, totals(sales.amounts_by(None, "client"), "client"), ["client"], {"revenue": 0})
     ranked = running_totals(
         materialize(revenues.select("bk_customer_id", "revenue")),
         within=[],

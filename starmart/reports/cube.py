@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.execution import materialize
 from starmart.functions.dates import year_month
+from starmart.operators.aggregates import overall
 from starmart.operators.grids import expand
 from starmart.reports.revenue import TOP_CLIENTS
 from starmart.reports.sales import UNKNOWN_CLIENT, Sales, totals
@@ -15,21 +16,22 @@ def revenue_cube(sales: Sales, clients: int = TOP_CLIENTS) -> DataFrame:
 
     Undated facts help to choose the clients and employees, but fall in no cell.
     """
-    revenues = _revenues(sales, sales.order_amounts(), "year")
-    first, last = revenues.agg(F.min("year"), F.max("year")).first()
-    return _grid(sales, revenues, "year", F.sequence(F.lit(first).cast("int"), F.lit(last).cast("int")), clients)
+    amounts = sales.amounts_by(None, "year", "client", "employee")
+    revenues = _revenues(sales, amounts, "year")
+    return _grid(sales, revenues, "year", overall(revenues, F.sequence(F.min("year"), F.max("year"))), clients)
 
 
 def revenue_cube_for_year(sales: Sales, year: int, clients: int = TOP_CLIENTS) -> DataFrame:
     """The grid over the twelve months of a year, with that year's leading clients and employees."""
     orders = sales.order_amounts(year).withColumn("year_month", year_month("full_date"))
     months = F.lit([f"{year}-{month:02}" for month in range(1, 13)])
-    return _grid(sales, _revenues(sales, orders, "year_month"), "year_month", months, clients)
+    amounts = totals(orders, "year_month", "client", "employee")
+    return _grid(sales, _revenues(sales, amounts, "year_month"), "year_month", months, clients)
 
 
-def _revenues(sales: Sales, orders: DataFrame, period: str) -> DataFrame:
+def _revenues(sales: Sales, amounts: DataFrame, period: str) -> DataFrame:
     """Revenue by period, company name and employee key. Clients of one name are not added up yet."""
-    named = sales.with_clients(totals(orders, period, "client", "employee")).fillna({"company_name": UNKNOWN_CLIENT})
+    named = sales.with_clients(amounts).fillna({"company_name": UNKNOWN_CLIENT})
     return materialize(named.select(period, "company_name", "employee", "revenue"))
 
 

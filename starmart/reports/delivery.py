@@ -17,7 +17,7 @@ _EMPTY_MONTH = {"delivery_status": NOT_DELIVERED, "orders": 0}
 def kpi_summary(sales: Sales, period: Period = None) -> DataFrame:
     """Revenue, and the number and share of delivered and undelivered orders. A period without facts has no row."""
     orders, delivered = F.col("orders"), F.col("delivered")
-    return period_totals(totals(sales.over_time(period), "year"), period).select(
+    return period_totals(sales.amounts_by(period, "year"), period).select(
         "period",
         "revenue",
         orders.alias("total_orders"),
@@ -30,13 +30,13 @@ def kpi_summary(sales: Sales, period: Period = None) -> DataFrame:
 
 def employee_delivery(sales: Sales, period: Period = None) -> DataFrame:
     """Orders per employee name and delivery status, fewest first. Namesakes merge."""
-    per_employee = totals(sales.orders(period), "employee", "year", "delivery_status")
+    per_employee = sales.counts_by(period, "employee", "year", "delivery_status")
     return _orders_per_name(sales.with_employees(per_employee), "employee_name", period)
 
 
 def client_delivery(sales: Sales, period: Period = None, include_unknown: bool = False) -> DataFrame:
     """Orders per company name and delivery status, fewest first. Unknown and nameless clients count only if asked."""
-    per_client = sales.with_clients(totals(sales.orders(period), "client", "year", "delivery_status"))
+    per_client = sales.with_clients(sales.counts_by(period, "client", "year", "delivery_status"))
     if include_unknown:
         per_client = per_client.fillna({"company_name": UNKNOWN_CLIENT})
     return _orders_per_name(per_client.where("company_name IS NOT NULL"), "company_name", period)
@@ -50,7 +50,7 @@ def _orders_per_name(rows: DataFrame, name: str, period: Period) -> DataFrame:
 def region_delivery_hierarchy(sales: Sales, period: Period = None) -> DataFrame:
     """Orders by sales region (level 1), employee name (2) and delivery status (3), for known employees."""
     path = ("sales_region", "employee_name", "delivery_status")
-    per_employee = totals(sales.orders(period), "employee", "year", "delivery_status")
+    per_employee = sales.counts_by(period, "employee", "year", "delivery_status")
     leaves = period_totals(sales.with_employees(per_employee, "inner", with_region=True), period, *path)
     return subtotals(leaves, path, sums("orders"), within=["period"])
 
@@ -93,7 +93,8 @@ def delivery_timeline_by_year(sales: Sales, year: int | None = None) -> DataFram
 
 def _monthly_orders(sales: Sales, year: int | None) -> DataFrame:
     month = month_index("full_date").alias("month_index")
-    return checkpoint(totals(sales.over_time(year, with_amounts=False), "year", month, "delivery_status"))
+    daily = sales.counts_by(year, "year", "full_date", "delivery_status")
+    return checkpoint(totals(daily, "year", month, "delivery_status"))
 
 
 def open_order_backlog(orders: DataFrame) -> DataFrame:

@@ -7,15 +7,16 @@ joined.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.execution import checkpoint, materialize, run_concurrently
 from starmart.functions.dates import UNKNOWN_DATE
 from starmart.functions.measures import is_delivered
-from starmart.operators.aggregates import overall, sums
+from starmart.operators.aggregates import sums
 from starmart.operators.joins import lookup, never_broadcast, rough_filter
 from starmart.sources.raw_zone import RawZone
 from starmart.warehouse.consolidation import conform, consolidate, consolidated_orders, scoped, with_line_amount
@@ -33,6 +34,8 @@ UNKNOWN_CLIENT = "Unknown Client"
 Period = int | str | None
 
 _ORDER_ATTRIBUTES = ("client", "employee", "full_date", "delivery_status")
+_DAY_AND_STATUS = ("full_date", "year", "delivery_status")
+_PLACEHOLDER = {"full_date": UNKNOWN_DATE, "year": UNKNOWN_DATE.year}
 _MEASURES = ("orders", "delivered", "fact_rows", "revenue")
 
 
@@ -45,15 +48,19 @@ class Sales(ABC):
         It has the keys ``client`` and ``employee``, ``full_date`` and ``year`` (null if undated),
         ``delivery_status``, and the counters ``orders`` and ``delivered``.
         """
-        return self._describe(self._orders(period, with_amounts=False), period)
+        return self._rows(period, with_amounts=False, by=None)
 
     def order_amounts(self, period: Period = None) -> DataFrame:
         """:meth:`orders` with each order's ``revenue`` and its number of ``fact_rows``."""
-        return self._describe(self._orders(period, with_amounts=True), period, "fact_rows", "revenue")
+        return self._rows(period, with_amounts=True, by=None)
 
-    def over_time(self, period: Period = None, with_amounts: bool = True) -> DataFrame:
-        """Rows to be totalled by nothing but date and status. Each may stand for several orders."""
-        return (self.order_amounts(period) if with_amounts else self.orders(period)).drop("client", "employee")
+    def counts_by(self, period: Period, *attributes: str) -> DataFrame:
+        """:meth:`orders` added up by some attributes, to be totalled further: a group may take several rows."""
+        return self._rows(period, with_amounts=False, by=attributes)
+
+    def amounts_by(self, period: Period, *attributes: str) -> DataFrame:
+        """:meth:`counts_by` for :meth:`order_amounts`."""
+        return self._rows(period, with_amounts=True, by=attributes)
 
     def clients(self) -> DataFrame:
         """The attributes of each ``client``."""
@@ -70,18 +77,9 @@ class Sales(ABC):
         employees = self._employees(with_region).select("employee", *attributes)
         return lookup(rows, employees, ["employee"], how).fillna({"employee_name": UNKNOWN_EMPLOYEE})
 
-    def _describe(self, orders: DataFrame, period: Period, *amounts: str) -> DataFrame:
-        if period not in (None, ALL_YEARS):
-            orders = orders.where(self._in_year(int(period)))
-        derived = {"year": F.year("full_date"), "orders": F.lit(1), "delivered": is_delivered().cast("int")}
-        return orders.withColumns(derived).select(*_ORDER_ATTRIBUTES, *derived, *amounts)
-
-    def _in_year(self, year: int) -> Column:
-        return F.year("full_date") == year
-
     @abstractmethod
-    def _orders(self, period: Period, with_amounts: bool) -> DataFrame:
-        """One row per order with its attributes, and with its line totals if asked."""
+    def _rows(self, period: Period, with_amounts: bool, by: Sequence[str] | None) -> DataFrame:
+        """The period's orders with their counters, and their line totals if asked; single, or added up ``by`` keys."""
 
     @abstractmethod
     def _clients(self) -> DataFrame:
@@ -102,21 +100,22 @@ class WarehouseSales(Sales):
         self._order_rows = materialize(orders) if shared else orders
         self._shared, self._daily, self._daily_lock = shared, None, Lock()
 
-    def over_time(self, period: Period = None, with_amounts: bool = True) -> DataFrame:
-        """If ``shared``, the first report to ask adds up the orders by day and status for all of them."""
-        if not self._shared:
-            return super().over_time(period, with_amounts)
+    def _rows(self, period: Period, with_amounts: bool, by: Sequence[str] | None) -> DataFrame:
+        if self._shared and by and set(by) <= set(_DAY_AND_STATUS):
+            return _in_period(self._daily_totals(), period)
+        orders = self._order_rows
+        if period not in (None, ALL_YEARS):
+            # A range of date keys, unlike a test of the year, reaches the scan of a stored fact table.
+            orders = orders.where(F.col("sk_date").between(int(period) * 10000, int(period) * 10000 + 1231))
+        orders = _in_period(_with_counters(orders), period)
+        return orders if by is None else totals(orders, *by)
+
+    def _daily_totals(self) -> DataFrame:
+        """The first report over time to ask adds up the orders for all of them. The calendar bounds the result."""
         with self._daily_lock:
             if self._daily is None:
-                self._daily = checkpoint(totals(self.order_amounts(), "full_date", "year", "delivery_status"))
-        return self._daily if period in (None, ALL_YEARS) else self._daily.where(F.col("year") == int(period))
-
-    def _in_year(self, year: int) -> Column:
-        """A range of date keys, unlike a test of the year, reaches the scan of a stored fact table."""
-        return F.col("sk_date").between(year * 10000, year * 10000 + 1231) & super()._in_year(year)
-
-    def _orders(self, period: Period, with_amounts: bool) -> DataFrame:
-        return self._order_rows
+                self._daily = checkpoint(totals(self.order_amounts(), *_DAY_AND_STATUS))
+        return self._daily
 
     def _clients(self) -> DataFrame:
         return self._star.clients.withColumnRenamed("sk_client", "client")
@@ -128,33 +127,41 @@ class WarehouseSales(Sales):
 class RawSales(Sales):
     """The same sales straight from a raw zone, joined on business keys so that nothing has to be numbered.
 
-    The raw orders are scanned once, however many reports use them. ``by_source`` is as for :meth:`Star.plan`.
+    Each request scans the raw orders once. ``by_source`` is as for :meth:`Star.plan`.
     """
 
     def __init__(self, raw: RawZone, by_source: bool = False):
         self._raw, self._by_source = raw, by_source
         self._order_key = scoped(by_source, "orderid")
-        self._stored_headers: DataFrame | None = None
 
-    def _orders(self, period: Period, with_amounts: bool) -> DataFrame:
-        if period in (None, ALL_YEARS):
-            orders, lines = run_concurrently(self._raw.spark, self._headers, lambda: self._lines(with_amounts))
-        else:
-            orders = self._headers().where(self._in_year(int(period)))
-            lines = self._lines(with_amounts, orders)
-        return orders.join(never_broadcast(lines), self._order_key)
+    def _rows(self, period: Period, with_amounts: bool, by: Sequence[str] | None) -> DataFrame:
+        if period not in (None, ALL_YEARS):
+            return self._rows_of_year(int(period), with_amounts, by)
+        headers, lines = run_concurrently(self._raw.spark, self._headers, lambda: self._lines(with_amounts))
+        if by is not None and not set(by) & set(_PLACEHOLDER):
+            return totals(_with_counters(headers.join(never_broadcast(lines), self._order_key)), *by)
+        joined = headers.join(never_broadcast(lines.withColumn("sold", F.lit(True))), self._order_key, "left")
+        orders = _with_counters(joined, *self._order_key, "sold")
+        single_orders = (*_ORDER_ATTRIBUTES, "year", *self._order_key)
+        return _totals_under_placeholder(orders, by or single_orders).drop(*self._order_key)
+
+    def _rows_of_year(self, year: int, with_amounts: bool, by: Sequence[str] | None) -> DataFrame:
+        """The orders come first here, so that the lines of other years need not be shuffled."""
+        headers = materialize(self._headers())
+        if year == UNKNOWN_DATE.year and headers.where(F.col("full_date") == UNKNOWN_DATE).count():
+            headers = headers.withColumn("full_date", F.coalesce("full_date", F.lit(UNKNOWN_DATE)))
+        headers = headers.where(F.year("full_date") == year)
+        orders = _with_counters(headers.join(never_broadcast(self._lines(with_amounts, headers)), self._order_key))
+        return orders if by is None else totals(orders, *by)
 
     def _headers(self) -> DataFrame:
-        if self._stored_headers is None:
-            keys = (self._key("customerid").alias("client"), self._key("employeeid").alias("employee"))
-            state = (F.col("order_ts").cast("date").alias("full_date"), "delivery_status")
-            orders = consolidated_orders(self._raw, self._by_source)
-            self._stored_headers = materialize(orders.select(*self._order_key, *keys, *state))
-        headers = self._stored_headers
-        # An order really placed on this day gives the key of unreadable dates a row in the date dimension, which
-        # dates them too. The statistics of the stored table usually answer this without reading it.
-        on_placeholder = overall(headers.where(F.col("full_date") == UNKNOWN_DATE), F.min("full_date"))
-        return headers.withColumn("full_date", F.coalesce("full_date", on_placeholder))
+        return consolidated_orders(self._raw, self._by_source).select(
+            *self._order_key,
+            self._key("customerid").alias("client"),
+            self._key("employeeid").alias("employee"),
+            F.col("order_ts").cast("date").alias("full_date"),
+            "delivery_status",
+        )
 
     def _lines(self, with_amounts: bool, orders: DataFrame | None = None) -> DataFrame:
         """One row per order that has lines. Whether it has does not depend on which of their repeats win."""
@@ -177,6 +184,33 @@ class RawSales(Sales):
         return TerritoryMap(self._raw, self._by_source).with_lists(employees) if with_region else employees
 
 
+def _with_counters(orders: DataFrame, *carried: str) -> DataFrame:
+    derived = {"year": F.year("full_date"), "orders": F.lit(1), "delivered": is_delivered().cast("int")}
+    amounts = (name for name in ("fact_rows", "revenue") if name in orders.columns)
+    return orders.withColumns(derived).select(*_ORDER_ATTRIBUTES, *derived, *amounts, *carried)
+
+
+def _in_period(rows: DataFrame, period: Period) -> DataFrame:
+    return rows if period in (None, ALL_YEARS) else rows.where(F.col("year") == int(period))
+
+
+def _totals_under_placeholder(orders: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The totals of the ``sold`` orders, with the undated ones on ``UNKNOWN_DATE`` if any order was placed on it.
+
+    Such an order gives the key of unreadable dates a row in the date dimension, which dates them too. To need no
+    second scan, these orders also add up to one witness row. It is copied to every share of the totals.
+    """
+    shares = 4 * int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    roles = F.array(F.when(F.col("sold"), False), F.when(F.col("full_date") == UNKNOWN_DATE, True))
+    entries, witness = orders.withColumn("witness", F.explode(roles)).dropna(subset="witness"), F.col("witness")
+    summed = totals(entries, *(F.when(~witness, F.col(name)).alias(name) for name in by), "witness")
+    share = F.when(witness, F.expr(f"sequence(0, {shares - 1})")).otherwise(F.array(F.pmod(F.hash(*by), shares)))
+    dealt = summed.withColumn("share", F.explode(share))
+    witnessed = F.max(witness).over(Window.partitionBy("share"))
+    dates = {name: F.coalesce(name, F.when(witnessed, _PLACEHOLDER[name])) for name in by if name in _PLACEHOLDER}
+    return dealt.withColumns(dates).where(~witness).drop("witness", "share")
+
+
 def dated(orders: DataFrame) -> DataFrame:
     """The orders that have a date."""
     return orders.where("full_date IS NOT NULL")
