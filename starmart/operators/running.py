@@ -33,6 +33,8 @@ def number_rows(frame: DataFrame, name: str, order_by: Sequence[Column | str], s
     """
     places = {"_slice": F.spark_partition_id(), name: position_in_partition()}
     slices = materialize(frame.orderBy(*order_by).withColumns(places))
+    if len(slices.inputFiles()) < 2:
+        return slices.withColumn(name, F.col(name) + start).drop("_slice")
     sizes = dict(slices.groupBy("_slice").count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
     first_of_slice = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[_slice]")

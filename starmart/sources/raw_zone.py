@@ -111,11 +111,11 @@ class RawZone:
     ) -> "RawZone":
         """The sources' datasets in a folder, without those that the last extract into it did not renew.
 
-        A prefix names a source if one of the ``source_tables`` has it. Anything else in the folder is left alone.
+        Where some prefixes have one of the ``source_tables``, only they are sources, and other files are left alone.
         """
         left_over = (Manifest.read(spark, folder) or Manifest()).left_over
         paths = {name: path for name, path in stored_datasets(spark, folder).items() if name not in left_over}
-        sources = {source_of(name) for name in paths if table_of(name) in source_tables}
+        sources = set(map(source_of, [name for name in paths if table_of(name) in source_tables] or paths))
         openers = {name: partial(Dataset.open, spark, paths[name]) for name in paths if source_of(name) in sources}
         if not openers:
             log.warning("%s holds no dataset, so every table counts as empty", folder)

@@ -14,7 +14,7 @@ from starmart.operators.skew import balanced_lookup
 from starmart.sources import storage
 from starmart.sources.datasets import write_parquet
 from starmart.sources.raw_zone import RawZone
-from starmart.warehouse.consolidation import consolidate, consolidated_orders, scoped
+from starmart.warehouse.consolidation import consolidate, consolidated_orders, scoped, with_line_amount
 from starmart.warehouse.dimensions import client_dimension, date_dimension, employee_dimension, employee_roster
 from starmart.warehouse.entities import CUSTOMERS, EMPLOYEES
 from starmart.warehouse.fact import DIMENSION_KEYS, line_totals, sales_fact
@@ -138,8 +138,10 @@ class Star(NamedTuple):
     def build(cls, raw: RawZone, by_source: bool = False, guess_dates: bool = False) -> "Star":
         """:meth:`plan`, with all four tables computed side by side so that they can be read again and again."""
         star = cls.plan(raw, by_source, guess_dates)
-        dates, employees, facts = map_concurrently(raw.spark, materialize, [star.dates, star.employees, star.facts])
-        return cls(dates, star.clients, employees, facts)
+        # The amount is by far the widest column, and costs less to compute again than to store.
+        unstored = [star.dates, star.employees, star.facts.drop("total_amount")]
+        dates, employees, facts = map_concurrently(raw.spark, materialize, unstored)
+        return cls(dates, star.clients, employees, with_line_amount(facts).select(*star.facts.columns))
 
     @classmethod
     def read(cls, spark: SparkSession, warehouse_folder: str, year: int | None = None) -> "Star":
@@ -179,10 +181,10 @@ class Star(NamedTuple):
         employees = self.employees.drop("source").withColumnsRenamed(roles)
         clients = self.clients.drop("source").withColumnRenamed("region", "client_region")
         # The date dimension has at most one row per calendar day, however many facts there are.
-        dated = lookup(self.facts, F.broadcast(self.dates), ["sk_date"])
+        days = F.broadcast(self.dates.withColumn("year_month", year_month("full_date")))
         # Employees come last, so that no shuffle carries a territory list for every fact.
-        wide = balanced_lookup(dated, clients, ["sk_client"], ["fact_id"], counted_in=self.facts)
+        wide = balanced_lookup(self.facts, clients, ["sk_client"], ["fact_id"])
         wide = balanced_lookup(wide, employees, ["sk_employee"], ["fact_id"], counted_in=self.facts)
-        columns = dict.fromkeys([*dated.columns, *employees.columns, *clients.columns])
+        columns = dict.fromkeys([*self.facts.columns, *self.dates.columns, *employees.columns, *clients.columns])
         named = wide.withColumn("employee_name", F.coalesce("employee_name", F.lit(unknown_employee)))
-        return named.select(*columns, year_month("full_date").alias("year_month"))
+        return lookup(named, days, ["sk_date"]).select(*columns, "year_month")
