@@ -126,7 +126,7 @@ def _links(nodes: DataFrame, min_cosine: float, block_rows: int, has_cores: bool
     # A core and its shell meet in a cell of their own, whose negative number puts it before all others.
     cores = members(nodes.where("core IS NOT NULL"), "-1 - core")
     shells = members(outside, "explode(transform(shells, shell -> -1 - shell))")
-    totals = cores.groupBy(*_CELL).agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+    totals = materialize(cores.groupBy(*_CELL).agg(F.sum("copies").alias("total"), F.min("node").alias("root")))
     in_cores = balanced_lookup(cores, totals, _CELL, ["node"]).selectExpr("node", "total - copies AS links", "root")
     return in_cells.union(in_cores).union(compare_across(cores, shells, _CELL, compare, _LINKS_SCHEMA, block_rows))
 
