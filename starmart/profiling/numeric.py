@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from starmart.execution import materialize
-from starmart.operators.columns import column, find_column, union_labelled
+from starmart.operators.columns import column, find_column, union_all, union_labelled
 from starmart.operators.quantiles import MEDIAN, exact_quantiles
 from starmart.profiling.per_column import (
     Summary,
@@ -91,9 +91,6 @@ def price_distribution(tables: Tables) -> DataFrame:
         )
     histogram = materialize(union_labelled(prices, "table_name").dropna().groupBy("table_name", "value").count())
     modes = histogram.groupBy("table_name").agg(F.min_by("value", F.struct(-F.col("count"), "value")).alias("mode"))
-    middles = exact_quantiles(histogram, ["table_name"], MEDIAN).join(modes, "table_name")
-    return (
-        union_labelled(moments, "table_name")
-        .join(middles, "table_name", "left")
-        .select("table_name", "column_name", "mean", F.col("median").cast("double"), "mode", "std")
-    )
+    medians = exact_quantiles(histogram, ["table_name"], MEDIAN).withColumn("median", F.col("median").cast("double"))
+    columns = (F.max(name).alias(name) for name in ("column_name", "mean", "median", "mode", "std"))
+    return union_all([union_labelled(moments, "table_name"), medians, modes]).groupBy("table_name").agg(*columns)
