@@ -2,7 +2,8 @@
 
 The distinct words of a chunk of texts lie as symbols in one flat array. Each round finds the lowest-ranked pair of
 every word and merges it everywhere in that word; the ranks come from a binary search in the sorted keys of all
-mergeable pairs. Finished words leave the array, so a few long words do not hold up the others.
+mergeable pairs. Finished words leave the array, so a few long words do not hold up the others. Between two bytes
+that stand together in no token nothing can merge, so words are cut there first, which keeps even huge ones quick.
 """
 
 import json
@@ -48,6 +49,9 @@ class Tokenizer:
         spellings = [spelled.get(token_id, b"") for token_id in range(self.size + 1)]
         self._bytes = np.frombuffer(b"".join(spellings), np.uint8)
         self._byte_offsets = offsets_of(np.array([len(spelling) for spelling in spellings]))
+        within_token = np.setdiff1d(np.arange(len(self._bytes)), self._byte_offsets)
+        self._can_adjoin = np.zeros((256, 256), bool)
+        self._can_adjoin[self._bytes[within_token - 1], self._bytes[within_token]] = True
 
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in description["model"]["merges"]]
         self._merged_ids = np.array([ids[left + right] for left, right in merges], np.int32)
@@ -96,17 +100,18 @@ class Tokenizer:
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of distinct words end to end, and their offsets."""
-        lengths = pc.binary_length(words).to_numpy()
-        offsets = offsets_of(lengths)
-        symbols = self._id_of_byte[np.frombuffer(words.buffers()[2] or b"", np.uint8, offsets[-1])]
+        offsets = offsets_of(pc.binary_length(words).to_numpy())
+        spelled = np.frombuffer(words.buffers()[2] or b"", np.uint8, offsets[-1])
+        symbols, begins = self._id_of_byte[spelled], ~self._can_adjoin[np.roll(spelled, 1), spelled]
+        begins[offsets[:-1]] = True
         ordinary = np.ones(len(symbols), bool)
         for content, token_id in self._special_ids.items():
             if (word := words.index(content).as_py()) >= 0:
                 symbols[offsets[word]] = token_id
                 ordinary[offsets[word] + 1 : offsets[word + 1]] = False
-        owners = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
-        symbols, owners = self._merge(symbols[ordinary], owners[ordinary])
-        return symbols[np.argsort(owners, kind="stable")], offsets_of(np.bincount(owners, minlength=len(words)))
+        parts = offsets_of(begins).astype(np.int32)
+        symbols, owners = self._merge(symbols[ordinary], parts[1:][ordinary] - 1)
+        return symbols[np.argsort(owners, kind="stable")], offsets_of(np.bincount(owners))[parts[offsets]]
 
     def _merge(self, symbols: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge until no word has a mergeable pair. Words come back in the order in which they finish."""
