@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from starmart.llm.batches import annotate, offsets_of
+from starmart.llm.batches import CHUNK_BYTES, annotate, offsets_of
 from starmart.llm.chains import Chains
 from starmart.llm.fitting import minimize
 from starmart.llm.sampling import collect_texts
@@ -30,6 +30,8 @@ _MEAN_WORDS_PER_RUN = 16
 _RUNS_PER_SEQUENCE = 8
 _RIDGE = 5.0
 _SEED = 5
+# Every word takes a few numbers per language, so chunks shrink as languages are added.
+_BYTES_TIMES_LANGUAGES = 8 << 20
 
 _SCHEMA = "lang_pred string, score double, segments array<struct<lang: string, first_word: int, last_word: int>>"
 
@@ -94,7 +96,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     A text that is null or has no letter is ``und`` with score 0 and no segments, and so is every text if the model
     knows no language. Repeated rows get equal results.
     """
-    return annotate(docs, text_of(text_column), lambda texts: _identify(texts, model), _SCHEMA)
+    chunk_bytes = min(CHUNK_BYTES, _BYTES_TIMES_LANGUAGES // max(len(model.languages), 1))
+    return annotate(docs, text_of(text_column), lambda texts: _identify(texts, model), _SCHEMA, chunk_bytes)
 
 
 def _identify(texts: pa.Array, model: LanguageModel) -> list:

@@ -36,7 +36,8 @@ def append_fields(frame: DataFrame, struct: Column, names: Sequence[str]) -> Dat
 
     The struct is computed once per row, however many later filters and projections use its fields.
     """
-    return frame.drop(*names).select("*", F.inline(F.array(struct)))
+    whole = unused_name(frame, "_fields")
+    return frame.withColumn(whole, struct).drop(*names).select("*", F.inline(F.array(whole))).drop(whole)
 
 
 def unused_name(frame: DataFrame, wish: str) -> str:
