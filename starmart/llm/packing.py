@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.execution import materialize
-from starmart.llm.bpe import Tokenizer, count_tokens
+from starmart.llm.bpe import Tokenizer, count_tokens, encode
 from starmart.llm.tables import named, text_of
+from starmart.operators.skew import balanced_lookup
 
 CAPACITY = 2048
 MAX_PER_SOURCE = 2
@@ -42,11 +43,25 @@ def pack_documents(
     ``n_tokens`` counts the text's tokens and one that marks its end, so even a null or empty text gets a place.
     Documents with equal texts form a ``cluster``.
     """
-    clustered = docs.select("doc_id", "source", "text", F.xxhash64(text_of("text")).alias("cluster"))
+    clustered = docs.select("doc_id", "source", "text", F.md5(text_of("text")).alias("cluster"))
     counted = count_tokens(clustered, tokenizer)
     return pack_sequences(counted.withColumn("n_tokens", F.col("n_tokens") + 1), capacity, max_per_source)
 
 
+def fill_sequences(pieces: DataFrame, docs: DataFrame, tokenizer: Tokenizer, end_id: int) -> DataFrame:
+    """The ``token_ids`` of each bin of :func:`pack_documents`, and the ``boundaries`` at which its pieces begin.
+
+    ``end_id`` follows every document. Each distinct text is encoded once, and sequences are not padded.
+    """
+    texts = docs.select(text_of("text").alias("text")).distinct()
+    ids = encode(texts, tokenizer).select(F.md5("text").alias("cluster"), F.array_append("token_ids", end_id))
+    cut = balanced_lookup(pieces, ids.toDF("cluster", "ids"), ["cluster"], ["bin_id"], "inner").selectExpr(
+        "bin_id", "struct(bin_offset, slice(ids, int(token_start) + 1, int(piece_tokens)) AS ids) AS part"
+    )
+    in_order = cut.groupBy("bin_id").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    return in_order.selectExpr("bin_id", "flatten(parts.ids) AS token_ids", "parts.bin_offset AS boundaries")
+
+
 def pack_sequences(
     docs: DataFrame,
     capacity: int = CAPACITY,

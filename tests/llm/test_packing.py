@@ -7,8 +7,8 @@ from itertools import accumulate
 import pytest
 
 from starmart.execution import small_table
-from starmart.llm.bpe import Tokenizer
-from starmart.llm.packing import best_fit, pack_documents, pack_sequences
+from starmart.llm.bpe import Tokenizer, decode
+from starmart.llm.packing import best_fit, fill_sequences, pack_documents, pack_sequences
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import documents, in_order, with_clashes
 
@@ -79,3 +79,11 @@ def test_documents_get_an_end_token_and_copies_stay_apart(spark):
     docs = documents(spark, ["hello world", "hello world", None]).selectExpr("*", "string(NULL) AS source")
     first, copy, empty = in_order(pack_documents(docs, Tokenizer.load()))
     assert (first.n_tokens, empty.n_tokens) == (3, 1) and copy.bin_id != first.bin_id == empty.bin_id
+
+
+def test_filled_sequences_decode_to_their_pieces(spark):
+    docs = documents(spark, ["a b c d e f", "x", "x", None]).selectExpr("*", "string(doc_id) AS source")
+    tokenizer = Tokenizer.load()
+    filled = fill_sequences(pack_documents(docs, tokenizer, capacity=5), docs, tokenizer, end_id=0)
+    found = decode(filled, tokenizer).select("decoded", "boundaries")
+    assert_same_rows(rows_of(found), [("a b c d e", [0]), (" f!x!!", [0, 2, 4]), ("x!", [0])])
