@@ -15,6 +15,8 @@ BLOCK_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 RAW_TEXT_TAGS = ("iframe", "noembed", "noframes", "noscript", "script", "style", "textarea", "title")
+# Words in the class or id of an advert, which is skipped even in the middle of a sentence.
+ADVERT_NAMES = frozenset("ad ads adsbygoogle advert advertisement sponsored".split())
 # The open elements that a start tag ends, innermost first, because their end tags are optional.
 _ENDED_BY = {
     "li": ("li",),
@@ -34,6 +36,8 @@ _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?![\w-])[^>]*+>?|\Z", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as has-sidebar or tag-cookies say what an element has or is about, not what it is.
+_DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _OVERLONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -107,7 +111,8 @@ class Page:
         element.unseen, element.in_link = outer.unseen or tag in UNSEEN_TAGS, outer.in_link
         if attributes:
             naming = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-            element.names = frozenset(map(str.lower, _NAME_WORD.findall(naming)))
+            element.names = frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", naming))))
+            element.unseen |= tag in ("a", "ins", "span") and bool(element.names & ADVERT_NAMES)
             element.unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
             element.in_link |= tag == "a" and "href" in attributes
         self._open.append(element)

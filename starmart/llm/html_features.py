@@ -6,16 +6,15 @@ from collections import Counter
 from itertools import accumulate
 from typing import NamedTuple
 
-from starmart.llm.html_blocks import Block, Element, Page
+from starmart.llm.html_blocks import ADVERT_NAMES, Block, Element, Page
 
 # Tags, and words in classes, ids and roles, that mark the furniture around an article, or the article itself.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr header legal "
-    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo rail recommended "
-    "related replies reply search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
+FURNITURE_NAMES = ADVERT_NAMES | frozenset(
+    "adverts advertising alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies copyright dialog discussion disqus foot footer gdpr header legal login masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo rail recommended related replies reply responses search "
+    "share sharing side sidebar signup social sponsor subscribe toolbar topbar widget".split()
 )
 ARTICLE_NAMES = frozenset("article content entry main post story".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -23,10 +22,18 @@ _PARAGRAPH_TAGS = frozenset("p blockquote pre".split())
 # Some pages write their paragraphs straight into these.
 _PLAIN_TAGS = frozenset("article body div main section td".split())
 _NOTICE = re.compile(r"©|all rights reserved|uses? cookies|privacy policy|advertisement|sponsored|subscribe|sign up")
+# Headings, in English, German, French and Spanish, of what is appended to an article.
+_APPENDIX_HEADING = re.compile(
+    r"[\W\d]*+(?:(?:reader |user )?comments?|replies|responses|leave a \w+|related(?: articles| posts| stories)?"
+    r"|you may also like|most read|kommentare|commentaires|comentarios)[\W\d]*+",
+    re.IGNORECASE,
+)
 _MAX_NOTICE_LENGTH = 300
 _SENTENCE_ENDS = tuple('.!?…。！？"”')
 # An element is taken for the article only if it has the headline or this share of the page's prose.
 _MIN_ARTICLE_SHARE = 0.4
+# Less prose than this after a title is taken for a motto or a byline.
+_MIN_STORY_LENGTH = 120
 
 # The features of a block, each with the log odds of content that it adds before any training.
 PRIOR_WEIGHTS = {
@@ -39,6 +46,8 @@ PRIOR_WEIGHTS = {
     "headline": 4.0,
     "before_headline": -2.0,
     "in_densest_element": 3.5,
+    "beside_story": -2.5,
+    "in_appendix": -15.0,
     "notice": -2.5,
 }
 
@@ -54,13 +63,19 @@ class Evidence(NamedTuple):
 
 def gather_evidence(page: Page) -> Evidence:
     """Describe every block. The features ignore how the article is marked up, so they also serve pages without that."""
-    furniture = _furniture(page)
-    prose = [0.0 if unwanted else _prose_length(block) for block, unwanted in zip(page.blocks, furniture)]
+    furniture, appended = _furniture(page), _appendices(page)
+    prose = [0.0 if furniture[n] or appended[n] else _prose_length(block) for n, block in enumerate(page.blocks)]
     titles = [n for n, block in enumerate(page.blocks) if block.element.tag == "h1" and not furniture[n]]
+    # A heading that leads straight into a menu names the site.
+    titles = [n for n in titles if sum(block.link_share > 0.8 for block in page.blocks[n + 1 : n + 4]) < 3]
     article, densest = _marked_article(page, prose, titles), _densest_element(page, prose, titles)
     body = article or densest
     inside, above = [n for n in titles if _holds(body, n)], [n for n in titles if n < body.first]
     headline = inside[0] if inside else above[-1] if above else -1
+    # The story is the smallest element with both the headline and the densest text.
+    story = densest
+    while story is not None and not _holds(story, headline):
+        story = story.parent
 
     features, zones = [], []
     for n, block in enumerate(page.blocks):
@@ -76,6 +91,8 @@ def gather_evidence(page: Page) -> Evidence:
                 n == headline,
                 n < headline,
                 _holds(densest, n),
+                story is not None and not _holds(story, n),
+                appended[n],
                 len(text) < _MAX_NOTICE_LENGTH and bool(_NOTICE.search(text.lower())),
             )
         )
@@ -95,20 +112,20 @@ def _holds(element: Element, block: int) -> bool:
 def _furniture(page: Page) -> list[bool]:
     """For each block, whether it lies in an element that is marked as furniture.
 
-    The mark is ignored on a wrapper of the whole layout, such as ``<div class="has-sidebar">``, and for the
+    The mark is ignored on a wrapper of the whole layout, such as ``<div id="sidebar-layout">``, and for the
     headings in an article's own header.
     """
     prose = [0.0, *accumulate(map(_prose_length, page.blocks))]
     around_main, around_title, within_article, marked, own_headers = set(), set(), set(), set(), set()
     for element in reversed(page.elements):
-        if element.tag == "main" or element in around_main:
-            around_main.add(element.parent)
+        if element.tag == "main" or element in around_main or (element.tag == "article" and element in around_title):
+            around_main |= {element, element.parent}
         if element.tag == "h1" or element in around_title:
             around_title.add(element.parent)
     for element in page.elements:
         marks = (element.names & FURNITURE_NAMES) | ({element.tag} & FURNITURE_TAGS)
         has_story = element in around_title and 2 * (prose[element.end] - prose[element.first]) > prose[-1]
-        wraps_layout = element.tag in ("body", "main") or element in around_main or has_story
+        wraps_layout = element.tag == "body" or element in around_main or has_story
         if element.tag in ("article", "main") or element.names & ARTICLE_NAMES or element.parent in within_article:
             within_article.add(element)
         if element.parent not in marked and marks == {"header"} and element in within_article:
@@ -121,6 +138,20 @@ def _furniture(page: Page) -> list[bool]:
     return [owner in marked or (owner in own_headers and owner.tag not in _HEADINGS) for owner in owners]
 
 
+def _appendices(page: Page) -> list[bool]:
+    """For each block, whether it comes after some prose and belongs to a section headed "Comments" or the like."""
+    appended, section, has_prose = [], None, False
+    for n, block in enumerate(page.blocks):
+        tag = block.element.tag
+        if section is not None and (n >= section.parent.end or (tag in _HEADINGS and tag <= section.tag)):
+            section = None
+        if section is None and has_prose and tag in _HEADINGS - {"h1"} and _APPENDIX_HEADING.fullmatch(block.text):
+            section = block.element
+        has_prose = has_prose or (tag not in _HEADINGS and block.link_share < 0.5)
+        appended.append(section is not None)
+    return appended
+
+
 def _marked_article(page: Page, prose: list[float], titles: list[int]) -> Element | None:
     """The element that the markup calls the article: an ``article`` before a ``main`` before a telling name."""
     before = [0.0, *accumulate(prose)]
@@ -135,7 +166,7 @@ def _marked_article(page: Page, prose: list[float], titles: list[int]) -> Elemen
 
 
 def _densest_element(page: Page, prose: list[float], titles: list[int]) -> Element:
-    """The element with the most prose close below it. Deeper prose counts less, and that near a title counts more."""
+    """The element with the most prose close below it, among those where a title leads into prose if there are any."""
     credit = Counter({page.elements[0]: 0.0})
     for block, amount in zip(page.blocks, prose):
         element = block.element
@@ -144,6 +175,11 @@ def _densest_element(page: Page, prose: list[float], titles: list[int]) -> Eleme
             if holder is not None:
                 credit[holder] += share * amount
                 holder = holder.parent
-    for titled in {page.blocks[title].element.parent for title in titles}:
-        credit[titled] *= 1 if titled.tag == "body" else 1.5
-    return max(credit, key=credit.get)
+    before, boosted = [0.0, *accumulate(prose)], set()
+    for title in titles:
+        holder = page.blocks[title].element.parent
+        if holder.parent is not None and before[holder.end] - before[title + 1] < _MIN_STORY_LENGTH:
+            holder = holder.parent
+        if holder.tag != "body" and before[holder.end] - before[title + 1] >= _MIN_STORY_LENGTH:
+            boosted.add(holder)
+    return max(credit, key=lambda element: (element in boosted, credit[element]))

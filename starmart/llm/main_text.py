@@ -40,15 +40,16 @@ def fit_block_weights(
     No annotation is needed: pages that mark up their article label their own blocks, and what is learned from them
     carries over to pages that do not. Without such pages the weights stay at ``PRIOR_WEIGHTS``.
     """
-    features, is_content = [], []
+    features, is_content, prior = [], [], np.array(list(PRIOR_WEIGHTS.values()))
     for markup in collect_texts(pages.select(text_of(html_column).alias("text")), max_rows, max_bytes)["text"]:
         evidence = gather_evidence(Page(markup.as_py()))
         if ARTICLE in evidence.zones:
             features += evidence.features
-            is_content += [zone == ARTICLE for zone in evidence.zones]
+            # Link lists and comments inside an article are not marked as such, and must not pass for its text.
+            doubtful = np.array(evidence.features) @ prior + ZONE_ODDS[ARTICLE] < 0
+            is_content += [zone == ARTICLE and not doubt for zone, doubt in zip(evidence.zones, doubtful)]
     if not features:
         return dict(PRIOR_WEIGHTS)
-    prior = np.array(list(PRIOR_WEIGHTS.values()))
     weights = fit_logistic(np.array(features), np.array(is_content), prior, _PRIOR_STIFFNESS * len(features))
     return dict(zip(PRIOR_WEIGHTS, weights.tolist(), strict=True))
 

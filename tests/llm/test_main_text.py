@@ -29,6 +29,28 @@ LAYOUTS = {
         '<div class="q4"><h1>{title}</h1>{first}{rest}</div><div class="z7"><div><p>{teaser}</p></div>{menu}</div>'
         '<div class="m3">{legal}</div></div>'
     ),
+    "unnamed_comments": (
+        "<div><div>{site}</div>{menu}</div><div><div><h1>{title}</h1>{first}{rest}</div>"
+        "<div><div><b>{site}</b><p>{comment}</p></div><div><b>{site}</b><p>{comment}</p></div></div></div>"
+        "<div><p>{teaser}</p><p>{teaser}</p></div><div>{legal}</div>"
+    ),
+    "appended_comments": (
+        '<div id="sidebar-layout"><article class="post tag-cookies social-news"><h1>{title}</h1>{first}'
+        '<span class="ad">{advert}</span>{rest}<h3>Related stories</h3>{menu}'
+        "<section><h3>2 Comments</h3><p>{comment}</p><p>{teaser}</p></section></article></div>{legal}"
+    ),
+    "split_body": (
+        "<div>{menu}</div><div><div><h1>{title}</h1></div><div>{first}</div><div class=promo>{advert}</div>"
+        "<div><div>{rest}</div></div></div><div><p>{teaser}</p></div><p>{legal}</p>"
+    ),
+    "site_title": (
+        "<div><div><h1>{site}</h1>{menu}</div><div><div><h1>{title}</h1>{first}{rest}</div>"
+        "<div><p>{teaser}</p>{menu}</div></div><div>{legal}</div></div>"
+    ),
+    "only_the_site_has_a_title": (
+        "<div><div><h1>{site}</h1></div>{menu}<div><h2>{title}</h2>{first}{rest}</div>"
+        "<div><div>{advert}</div></div><div>{legal}</div></div>"
+    ),
     "table": (
         "<table><tr><td colspan=2>{site}<tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<tr><td>{legal}</table>"
     ),
@@ -132,3 +154,4 @@ def test_empty_huge_and_hostile_pages(spark, weights):
     pages = with_clashes(pages_of(spark, expected), "text", "n_blocks")
     assert [row.text for row in in_order(extract_main_text(pages, weights))] == list(expected.values())
     assert extract_main_text(pages.where("false"), weights).isEmpty()
+    assert extract_main_text(pages.limit(1), weights, html_column="text").first().text == "mine"
