@@ -4,14 +4,15 @@ Each stage takes the session, the documents that the stage before it kept, and t
 is stored as Parquet in the shared folder and read again, so a lost executor repeats part of one stage at most.
 """
 
-from functools import partial
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.execution import materialize_result, release
+from starmart.execution import scratch_space, work_folder
 from starmart.llm import bpe, language, packing, quality, secret_scan, simhash
 from starmart.llm.tables import read_table
+from starmart.sources import storage
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SHARE = 0.4
@@ -60,14 +61,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. No documents give an empty result.
+def run(spark: SparkSession, sf_dir: str, output_folder: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` and return the last one's rows. No documents give no rows.
 
-    A stage's input is removed once its output is stored. The redacted documents, to which the packing refers, stay.
+    The stages are stored in ``output_folder``, or else in a new one. Nothing there is overwritten: given the folder
+    of an earlier run, the pipeline resumes after the stages that were finished.
     """
-    docs, stored = read_table(spark, sf_dir, "documents"), []
-    for _, stage in STAGES:
-        release(*stored[:-1])
-        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
-        stored = [*stored[-1:], docs]
+    folder, docs = output_folder or work_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if not storage.list_names(spark, f"{folder}/_finished/{name}"):
+            attempt = uuid.uuid4().hex
+            with scratch_space(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}/{attempt}")
+            storage.write_text(spark, f"{folder}/_finished/{name}/{attempt}", "")
+        docs = stage_output(spark, folder, name)
     return docs
+
+
+def stage_output(spark: SparkSession, output_folder: str, name: str) -> DataFrame:
+    """The stored rows of a finished stage. Those of ``secret_scans`` are the documents that the packing refers to."""
+    (attempt,) = storage.list_names(spark, f"{output_folder}/_finished/{name}")
+    return spark.read.parquet(f"{output_folder}/{name}/{attempt}")

@@ -30,7 +30,7 @@ def store_corpus(spark, folder, texts):
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
+def test_each_stage_removes_its_own_cases_and_nothing_else_and_a_run_resumes(spark, tmp_path, monkeypatch):
     docs, outputs = store_corpus(spark, tmp_path, CLEAN | JUNK | TOO_LITTLE | NO_LANGUAGE | COPIES | SPECIAL), []
     for _, stage in corpus_pipeline.STAGES:
         outputs.append(docs := materialize(stage(spark, docs, str(tmp_path))))
@@ -49,9 +49,15 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert {piece.doc_id for piece in packed.collect()} == set(survivors)
     assert_valid_bins(packed.collect(), 2048, 2)
 
-    before = storage.list_names(spark, shared_folder(spark))
-    assert_same_rows(rows_of(corpus_pipeline.run(spark, str(tmp_path))), rows_of(packed))
-    assert len(storage.list_names(spark, shared_folder(spark))) == len(before) + 2
+    before, output = storage.list_names(spark, shared_folder(spark)), f"{tmp_path}/output"
+    stages, failing = corpus_pipeline.STAGES, [(name, lambda *_: 1 / 0) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:3] + failing[3:])
+    with pytest.raises(ZeroDivisionError):
+        corpus_pipeline.run(spark, str(tmp_path), output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:3] + stages[3:])
+    assert_same_rows(rows_of(corpus_pipeline.run(spark, str(tmp_path), output)), rows_of(packed))
+    assert_same_rows(rows_of(corpus_pipeline.stage_output(spark, output, "secret_scans")), rows_of(redacted))
+    assert set(storage.list_names(spark, shared_folder(spark))) <= set(before)
 
 
 def test_the_language_stage_on_its_own_drops_texts_without_letters(spark, tmp_path):
