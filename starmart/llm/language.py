@@ -51,9 +51,10 @@ class Lexicon(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
-    """The learned languages, their weight for each hashed feature, and the log potential of one after another."""
+    """The languages and letters learned, a weight per language and feature, and the log potentials of transitions."""
 
     languages: list[str]
+    letters: str
     lexicon: Lexicon
     weights: np.ndarray
     transitions: np.ndarray
@@ -77,24 +78,26 @@ def fit_language_model(
     used_texts, text_of_word = np.unique(words.texts, return_inverse=True)
     languages, label_of_text = np.unique(sample["lang"].to_numpy()[used_texts], return_inverse=True)
     if not len(languages):
-        return LanguageModel([], Lexicon(np.zeros(0, np.uint64), np.zeros(0, int)), np.zeros((0, 0)), np.zeros((0, 0)))
+        nothing = np.zeros(0)
+        return LanguageModel([], "", Lexicon(nothing, nothing), nothing, nothing)
     labels = label_of_text[text_of_word]
     lexicon = _build_lexicon(spellings.word_hashes()[words.ids], labels, len(languages))
     order, begins = _code_switched(words.texts)
     fitted = _fit_field(_features(spellings, lexicon), words.ids[order], labels[order], begins, len(languages))
-    return LanguageModel(languages.tolist(), lexicon, *fitted)
+    return LanguageModel(languages.tolist(), "".join(map(chr, np.unique(spellings.codes))), lexicon, *fitted)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
     """Add the language of each whole text, replacing columns of the same names. Only the text is looked at.
 
     - ``lang_pred`` is the language with the largest expected share of the words, and ``score`` is that share. A tie
-      goes to the first language in the alphabet. Words without a letter do not count.
+      goes to the first language in the alphabet. Words without a letter do not count, and those in a script that
+      the model has never seen belong to no language, so they lower the score.
     - ``segments`` lists the stretches of words that have the same most probable language. ``first_word`` and
       ``last_word`` count the text's words from 0.
 
     A text that is null or has no letter is ``und`` with score 0 and no segments, and so is every text if the model
-    knows no language. Repeated rows get equal results.
+    knows no language. Repeated rows get equal results, and an empty table stays empty.
     """
     chunk_bytes = min(CHUNK_BYTES, _BYTES_TIMES_LANGUAGES // max(len(model.languages), 1))
     return annotate(docs, text_of(text_column), lambda texts: _identify(texts, model), _SCHEMA, chunk_bytes)
@@ -107,9 +110,9 @@ def _identify(texts: pa.Array, model: LanguageModel) -> list:
     emissions = _emissions(model.weights, _features(spellings, model.lexicon), words.ids)
     begins = np.diff(words.texts, prepend=-1) != 0
     marginals = Chains(emissions, model.transitions, begins).marginals
-    n_words = words.sum_per_text()
+    n_words, familiar = words.sum_per_text(), spellings.count_of(model.letters)[words.ids] > 0
     # Rounding hides the last bits, which depend on where in a chunk a text lies.
-    shares = np.round(np.stack([words.sum_per_text(row) for row in marginals]) / np.maximum(n_words, 1), 9)
+    shares = np.round(np.stack([words.sum_per_text(row * familiar) for row in marginals]) / np.maximum(n_words, 1), 9)
     names = pa.array([*model.languages, UNDETERMINED])
     best = names.take(np.where(n_words > 0, shares.argmax(axis=0), len(model.languages)))
 

@@ -74,7 +74,8 @@ def test_odd_texts_and_clashing_columns(spark, model):
     texts = [None, "", "12 ?! 😀", "漢", prose(1, 400_000, "south"), "sktr" * 200_000, prose(2), prose(2)]
     rows = in_order(identify_languages(with_clashes(documents(spark, texts), "score", "lang"), model))
     assert [(row.lang_pred, row.score, row.segments) for row in rows[:3]] == [("und", 0, [])] * 3
-    assert rows[3].lang_pred in SYLLABLES and [row.lang_pred for row in rows[4:6]] == ["south", "north"]
+    assert rows[3].lang_pred in SYLLABLES and rows[3].score == 0
+    assert [row.lang_pred for row in rows[4:6]] == ["south", "north"]
     assert rows[6][1:] == rows[7][1:] and identify_languages(documents(spark, []), model).isEmpty()
 
 
