@@ -1,4 +1,9 @@
-"""Operators that turn a raw crawl into training data for language models. Nothing else in the library needs them."""
+"""Operators that turn a raw crawl into training data for language models. Nothing else in the library needs them.
+
+All operators keep the same rules. Texts are processed whole, whatever their length, and a null text is empty. An
+empty table gives an empty result with the usual columns. Columns that an operator adds replace those of the same
+name, and no other column disturbs it. Each docstring says what becomes of nulls, ties and repeated rows.
+"""
 
 import sys
 

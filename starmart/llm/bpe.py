@@ -168,8 +168,8 @@ def encode(
 
     The ids are an array, or if ``packed`` one binary value of little-endian 32-bit integers, as training loaders
     map them into memory. ``with_decoded`` also decodes them again into ``decoded``, for audits. No special token is
-    added, but one that is spelled out in the text gets its id. A null or empty text has no ids, and repeated rows
-    get equal ones.
+    added, but one that is spelled out in the text gets its id. A null or empty text has no ids, repeated rows get
+    equal ones, and an empty table stays empty.
     """
 
     def compute(texts: pa.Array) -> list:

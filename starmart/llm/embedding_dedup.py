@@ -53,7 +53,7 @@ def near_duplicate_vectors(
     least ``min_cosine``. ``n_links`` counts the other rows linked directly, equal ones included. ``component_id`` is
     the lowest id that a chain of links reaches, and the rows with that id are ``kept``. Without a ``label_column``
     all vectors are compared. A null label, and a vector that is null, empty, zero or has a null or non-finite
-    component, links with nothing. Each row counts, even if its id is repeated or null.
+    component, links with nothing. Each row counts, even if its id is repeated or null. No vectors give no rows.
 
     Every vector is entered in ``probes`` cells; more of them raise recall and cost. There are about as many cells
     as the square root of the rows. Their centroids are fitted on a sample of at most ``max_sample_values`` numbers.

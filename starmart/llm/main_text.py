@@ -60,7 +60,8 @@ def extract_main_text(pages: DataFrame, weights: dict[str, float], html_column:
     The text is the article without menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
     reader comments. Character references are decoded, white space within a block becomes one space, and blocks are
     joined by a line break. One ``<br>`` is white space, and two end a block. Broken markup is read as far as it goes.
-    A null or empty page, or one that is all boilerplate, has the empty text. Repeated rows get equal results.
+    A null or empty page, or one that is all boilerplate, has the empty text. Repeated rows get equal results, and an
+    empty table stays empty. Where two labellings cost the same, the one that keeps more text wins.
     """
     vector = np.array([weights[name] for name in PRIOR_WEIGHTS])
 

@@ -80,7 +80,8 @@ def pack_sequences(
     The result has the four named columns and no other of the input's, then ``piece`` (from 0), ``token_start``
     within the document, ``piece_tokens``, ``bin_id`` and ``bin_offset``. Bin ids are unique but not consecutive. A
     document whose length is null, zero or negative gets one row with no tokens and a null bin. Repeated rows are
-    each packed, and equal lengths are taken by id, so the result does not depend on partitioning.
+    each packed, and equal lengths are taken by id, so the result does not depend on partitioning. No documents give
+    no rows.
     """
     if capacity < 1 or (max_per_source is not None and max_per_source < 1):
         raise ValueError("capacity and max_per_source must be at least 1")

@@ -72,7 +72,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text_column: str = "te
     A span has a ``start`` and an exclusive ``end`` in code points, a ``kind`` and a ``probability``. It is ``base``
     if a strict rule found it: a plain email address, an IPv4 address, a card number with a right check digit or an
     international phone number. Those always stay, even where they overlap. The model's spans stay unless they lie
-    inside another span. A null or empty text has none, and repeated rows get equal results.
+    inside another span. A null or empty text has none, repeated rows get equal results, and an empty table stays empty.
     """
     found = F.expr(_selected_spans(model, text_column)).alias("personal_data")
     return append_fields(docs, F.struct(found), ["personal_data"])

@@ -80,7 +80,8 @@ def score_quality(
     - ``kept`` needs the rules to pass and a ``quality_probability`` of ``keep_from``. The ``grade`` of a kept text
       is ``high`` from 0.9, else ``medium``; that of the others is ``low``.
 
-    A null or empty text has no words and fails. Each row is judged alone, so repeated rows get equal results.
+    A null or empty text has no words and fails. Each row is judged alone, so repeated rows get equal results
+    and an empty table stays empty.
     """
 
     def score(texts: pa.Array) -> list[np.ndarray]:

@@ -95,7 +95,8 @@ def find_secrets(
     Offsets count code points and ends are exclusive. The ``base`` spans are values assigned to a name such as
     ``password``, cloud access keys and long hexadecimal strings; kinds may overlap, and no allow-list excuses them.
     Spans of the kind ``entropy`` carry the bits per character of their most random window, and are left out where
-    another span covers them. A null or empty text has no spans, and repeated rows get equal results.
+    another span covers them. A null or empty text has no spans, repeated rows get equal results, and an empty table
+    stays empty.
     """
 
     def scan(texts: pa.Array) -> list[list[list[Secret]]]:

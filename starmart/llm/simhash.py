@@ -76,7 +76,8 @@ def near_duplicate_groups(
 
     Fingerprints link at up to ``max_distance`` differing bits, and ``component_id`` is the lowest id that a chain of
     links reaches. No link is missed. Texts without words have the fingerprint 0 and link like any other. Every row
-    counts by its own text, even if its id is repeated or null; a group of null ids only has a null id.
+    counts by its own text, even if its id is repeated or null; a group of null ids only has a null id. No documents
+    give no rows.
     """
 
     def compute() -> DataFrame:

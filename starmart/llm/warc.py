@@ -49,7 +49,8 @@ def write_archives(
     The payload is the HTML in UTF-8, and empty for null. Among equal payloads of at least ``min_revisit_bytes``, the
     page with the lowest id is the response and the others are revisits of it. Rows that tie for that id are all
     responses, and a null id counts as the highest. Spaces and control characters in URLs are percent-encoded. A page
-    without a capture time is dated 1970-01-01. A new archive begins once one has ``archive_bytes``.
+    without a capture time is dated 1970-01-01. A new archive begins once one has ``archive_bytes``, and no pages give
+    none.
     """
     spark = pages.sparkSession
     page = F.struct(

@@ -16,6 +16,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 from starmart.llm import bpe, queries
+from starmart.llm.__main__ import main
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import in_order
@@ -106,3 +107,8 @@ def test_every_page_is_read_back_from_its_archive(spark, medium_zone):
         record = ("response", None) if original == n else ("revisit", original)
         expected.append((n, len(page.encode()), digest, *record))
     assert_same_rows([row[:5] for row in queries.archived_captures(spark, medium_zone).collect()], expected)
+
+
+def test_the_command_line_stores_a_querys_result(spark, medium_zone, texts, tmp_path):
+    main(["secrets", medium_zone, f"{tmp_path}/found"])
+    assert spark.read.parquet(f"{tmp_path}/found").count() == len(texts)
