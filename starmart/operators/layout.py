@@ -42,28 +42,30 @@ class Sample:
         fair_share = self._rows.count() / self._tasks
         return {value: math.ceil(_PARTS_PER_TASK * n / fair_share) for value, n in largest if n > fair_share}
 
-    def number(self, frame: DataFrame, name: str, order_by: Sequence[str], rough_order: Column) -> DataFrame:
-        """Sort a frame made from the sampled table and count its rows from 1 as ``name``, without storing them.
-
-        The ranges of the tasks come from the sample, where Spark would compute the frame's last stage twice to find
-        them. As they are fixed and ``order_by`` has no ties, a retried task numbers its rows as before.
-        ``rough_order`` is a double that never falls along the order.
-        """
-        cuts = self._cuts(rough_order)
-        ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_rough", outputCol="_range")
-        ranged = ranges.transform(frame.withColumn("_rough", rough_order)).drop("_rough")
-        ranged = ranged.withColumn("_range", F.expr("coalesce(int(_range), 0)"))
-        spread = ranged.repartitionById(len(cuts) + 1, "_range")
-        # A count that looks at every column reads the same shuffle as the sort, instead of getting a narrower one.
-        sizes = spread.groupBy("_range").agg(F.count_if(F.hash(*frame.columns) >= -(2**31)).alias("size"))
-        firsts = sizes.select("_range", (F.sum("size").over(Window.orderBy("_range")) - F.col("size") + 1).alias(name))
-        in_order = spread.join(F.broadcast(firsts), "_range", "left").drop("_range").sortWithinPartitions(*order_by)
-        return in_order.withColumn(name, F.col(name) + position_in_partition())
-
-    def _cuts(self, rough_order: Column) -> list[float]:
+    def cuts(self, rough_order: Column) -> list[float]:
         """At least one value, dividing the rows into about equal ranges."""
         shares = ", ".join(f"{index / self._tasks}D" for index in range(self._tasks))
         summary = ("count(*)", f"percentile_approx(rough, array({shares}), {10 * self._tasks})")
         sampled, quantiles = self._rows.select(rough_order.alias("rough")).selectExpr(*summary).first()
         ranges = min(self._tasks, sampled * ROWS_PER_SAMPLED_ROW // MIN_ROWS_PER_RANGE)
         return sorted({quantiles[index * self._tasks // ranges] for index in range(1, ranges)}) or [0.0]
+
+
+def number_in_ranges(
+    frame: DataFrame, name: str, order_by: Sequence[str], rough_order: Column, cuts: Sequence[float]
+) -> DataFrame:
+    """Sort a frame and count its rows from 1 in the column ``name``, without storing them.
+
+    The tasks' ranges are given by ``cuts`` in ``rough_order``, a double that never falls along the order. Spark would
+    compute the frame's last stage twice to find them. As they are fixed and ``order_by`` must have no ties, a retried
+    task numbers its rows as before.
+    """
+    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_rough", outputCol="_range")
+    ranged = ranges.transform(frame.withColumn("_rough", rough_order)).drop("_rough")
+    ranged = ranged.withColumn("_range", F.expr("coalesce(int(_range), 0)"))
+    spread = ranged.repartitionById(len(cuts) + 1, "_range")
+    # A count that looks at every column reads the same shuffle as the sort, instead of getting a narrower one.
+    sizes = spread.groupBy("_range").agg(F.count_if(F.hash(*frame.columns) >= -(2**31)).alias("size"))
+    firsts = sizes.select("_range", (F.sum("size").over(Window.orderBy("_range")) - F.col("size") + 1).alias(name))
+    in_order = spread.join(F.broadcast(firsts), "_range", "left").drop("_range").sortWithinPartitions(*order_by)
+    return in_order.withColumn(name, F.col(name) + position_in_partition())

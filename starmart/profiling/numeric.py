@@ -33,10 +33,10 @@ def statistics_summary(quartiles: Mapping[ColumnId, Quartiles]) -> Summary:
     """The aggregates of :func:`describe_numeric`."""
 
     def statistics(table: str, field: StructField) -> list[str]:
-        value, known = f"double({number_sql(field)})", quartiles.get((table, field.name))
+        value, known = number_sql(field), quartiles.get((table, field.name))
         middle = known.median if known else None
         median, deviation = literal_sql(middle), f"stddev_samp({distance_sql(field, middle)})"
-        return [f"count({value})", f"avg({value})", median, deviation, f"min({value})", f"max({value})"]
+        return [f"count({value})", f"avg(double({value}))", median, deviation, f"min({value})", f"max({value})"]
 
     schema = "value_count bigint, mean double, median double, std double, min_value double, max_value double"
     return per_column(schema, statistics, numeric_fields)

@@ -93,7 +93,7 @@ def aggregate(table: str, frame: DataFrame, summaries: Mapping[str, Summary], *o
     for name, summary in summaries.items():
         kind = StructType.fromDDL(summary.schema).simpleString()
         rows = ", ".join(f"CAST(struct({', '.join(row)}) AS {kind})" for row in summary.rows(table, frame))
-        arrays.append(F.expr(f"CAST(array({rows}) AS array<{kind}>)").alias(name))
+        arrays.append(F.expr(f"array({rows})" if rows else f"CAST(array() AS array<{kind}>)").alias(name))
     return frame.agg(*arrays, *others)
 
 

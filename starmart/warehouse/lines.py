@@ -5,12 +5,15 @@ repeats, adding up each order and joining its header. That would leave a giant o
 sample is checked first; if it shows one, the lines are spread by order and product, and that order is salted.
 """
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.columns import add_absent_columns
 from starmart.operators.joins import never_broadcast, rough_filter, salted_join, with_keys
-from starmart.operators.layout import ROWS_PER_SAMPLED_ROW, Sample
+from starmart.operators.layout import ROWS_PER_SAMPLED_ROW, Sample, number_in_ranges
+from starmart.operators.skew import is_broadcast_size
 from starmart.sources.datasets import ROW_NO
 from starmart.sources.raw_zone import RawZone
 from starmart.warehouse.consolidation import ROW_ORDER, first_rows, scoped, stack
@@ -27,14 +30,24 @@ class OrderLines:
     def __init__(self, raw: RawZone, by_source: bool = False, orders: DataFrame | None = None):
         self.by_source = by_source
         self.order_key = scoped(by_source, "orderid")
-        wanted = (lambda rows: rows) if orders is None else rough_filter(orders, "orderid")
-        self.with_repeats = stacked = wanted(_identified_lines(raw))
-        drawn = wanted(_identified_lines(raw.with_each(lambda dataset: dataset.sampled(1 / ROWS_PER_SAMPLED_ROW))))
-        self._sample = Sample(drawn.select(*self.order_key, *ROW_ORDER))
-        self._giant_orders = self._sample.hot_values("orderid")
+        self._raw = raw
+        self._wanted = (lambda rows: rows) if orders is None else rough_filter(orders, "orderid")
+        self.with_repeats = stacked = self._wanted(_identified_lines(raw))
+        # In a table small enough to broadcast, no order is too large for a task.
+        self._giant_orders = {} if is_broadcast_size(stacked) else self._sample.hot_values("orderid")
         laid_out = stacked if self._giant_orders else stacked.repartition(*self.order_key)
         self.rows = first_rows(laid_out, ORDER_LINES, by_source)
 
+    @cached_property
+    def _sample(self) -> Sample:
+        drawn = self._raw.with_each(lambda dataset: dataset.sampled(1 / ROWS_PER_SAMPLED_ROW))
+        return Sample(self._wanted(_identified_lines(drawn)).select(*self.order_key, *ROW_ORDER))
+
+    @cached_property
+    def cuts(self) -> list[float]:
+        """Where :meth:`in_source_order` divides its tasks. A caller with other work running may ask for them early."""
+        return self._sample.cuts(_rough_order())
+
     def with_orders(self, orders: DataFrame) -> DataFrame:
         """The lines whose order is among ``orders``, which has one row per order, with that row's columns."""
         if self._giant_orders:
@@ -43,7 +56,11 @@ class OrderLines:
 
     def in_source_order(self, lines: DataFrame, number: str = "fact_id") -> DataFrame:
         """Rows made from these lines, sorted by source and by position in its extract, and numbered from 1."""
-        return self._sample.number(lines, number, ROW_ORDER, F.col("source_rank") * 2.0**64 + F.col(ROW_NO))
+        return number_in_ranges(lines, number, ROW_ORDER, _rough_order(), self.cuts)
+
+
+def _rough_order() -> Column:
+    return F.col("source_rank") * 2.0**64 + F.col(ROW_NO)
 
 
 def _identified_lines(raw: RawZone) -> DataFrame:

@@ -101,10 +101,15 @@ class FactInputs(NamedTuple):
 def fact_inputs(raw: RawZone, by_source: bool = False, guess_dates: bool = False) -> FactInputs:
     """Prepare all inputs side by side. The orders are consolidated once, for both the fact and the date dimension."""
     header = (*scoped(by_source, "orderid"), "customerid", "employeeid", "order_ts", "delivery_status")
-    orders, lines, dimensions = run_concurrently(
+
+    def lines_with_their_cuts() -> tuple[OrderLines, list[float]]:
+        lines = OrderLines(raw, by_source)
+        return lines, lines.cuts
+
+    orders, (lines, _), dimensions = run_concurrently(
         raw.spark,
         lambda: materialize(consolidated_orders(raw, by_source, guess_dates).select(*header)),
-        lambda: OrderLines(raw, by_source),
+        lines_with_their_cuts,
         lambda: clients_and_roster(raw, by_source),
     )
     return FactInputs(orders, lines, *dimensions)
