@@ -81,5 +81,5 @@ def test_odd_texts_and_clashing_columns(spark, model):
 
 @pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0)), ([("word", "only")], ("only", 1))])
 def test_models_of_no_or_one_language(spark, rows, expected):
-    found = identify_languages(documents(spark, ["any text"]), fit_language_model(small_table(spark, rows, LABELLED)))
+    found = identify_languages(documents(spark, ["row word"]), fit_language_model(small_table(spark, rows, LABELLED)))
     assert found.first()[2:4] == expected
