@@ -37,8 +37,10 @@ def balanced_lookup(
     The keys are counted in ``rows``, or in ``counted_in``: a frame that is cheaper to read and has about the same
     keys. Nothing is counted if the table is so small that Spark broadcasts it, since the rows then stay in place.
     """
-    hot = None if is_broadcast_size(table) else _hot_keys(rows if counted_in is None else counted_in, key)
-    if hot is None:
+    # Equal keys of different types hash differently, so the two sides would disagree on which are hot.
+    if is_broadcast_size(table) or rows.select(*key).dtypes != table.select(*key).dtypes:
+        return lookup(rows, table, key, how)
+    if (hot := _hot_keys(rows if counted_in is None else counted_in, key)) is None:
         return lookup(rows, table, key, how)
 
     def with_parts(frame: DataFrame) -> DataFrame:

@@ -90,6 +90,11 @@ def test_a_balanced_lookup_equals_a_plain_one(skewed, how):
     assert_same_rows(rows_of(balanced), rows_of(lookup(skewed, table, ["key"], how)))
 
 
+def test_a_balanced_lookup_matches_keys_of_different_widths(skewed):
+    table = skewed.selectExpr("bigint(key) AS key").distinct()
+    assert balanced_lookup(skewed, table, ["key"], ["id"], "inner").count() == skewed.dropna().count()
+
+
 @pytest.mark.parametrize("limit", [2, 300, 10**6])
 def test_a_rough_filter_keeps_every_wanted_row(spark, monkeypatch, limit):
     monkeypatch.setattr("starmart.operators.joins.MAX_BROADCAST_ID_RANGES", limit)
