@@ -12,11 +12,14 @@ from starmart.plans.build import PHASES, BuildError
 from starmart.plans.dashboard import PANELS, panel, refresh
 from starmart.plans.exploration import explore
 from starmart.plans.merge import merge
+from starmart.plans.onboarding import FlatSource
 from starmart.plans.publish import publish
 from starmart.quality.comparison import compare_warehouses
 from starmart.quality.keys import key_integrity
 from starmart.session import build_session
 from starmart.settings import load_build
+from starmart.sources.datasets import Dataset
+from starmart.sources.errors import UnreadableDatasetError
 from starmart.sources.raw_zone import RawZone, ReadingRules
 from starmart.streaming.landing import LandedLines
 from starmart.streaming.orders import LiveDailyDelivery, LiveOrders
@@ -40,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     run = _run_on_build if "settings" in options else _run_on_raw_zone
     try:
         result = run(SparkSession.getActiveSession() or build_session(), options)
-    except (BuildError, FileNotFoundError) as error:
+    except (BuildError, FileNotFoundError, UnreadableDatasetError) as error:
         log.error("%s", error)
         return 1
     if options.save:
@@ -63,6 +66,8 @@ def _run_on_build(spark: SparkSession, options: argparse.Namespace) -> DataFrame
             return refresh(build.raw_zone(), warehouse, options.folder, options.year)
         case "panel":
             return panel(Star.read(spark, warehouse, options.year), options.name, options.year)
+        case "onboard":
+            return FlatSource(spark, warehouse, options.name, options.folder).add(Dataset.open(spark, options.export))
         case "keys":
             return key_integrity(Star.read(spark, warehouse))
         case "compare":
@@ -115,6 +120,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=PANELS)
     command.add_argument("--year", type=int, help="one order year; by default all years")
 
+    command = commands.add_parser("onboard", parents=[configured], help="add a delivery of a flat text export")
+    command.add_argument("name", help="the source that delivered it")
+    command.add_argument("export", help="a CSV or Parquet file or folder")
+    command.add_argument("folder", help="where the source's own tables are kept")
+
     commands.add_parser("keys", parents=[configured], help="check the warehouse for null, repeated and orphaned keys")
 
     command = commands.add_parser("compare", parents=[configured], help="show what changed since an earlier build")

@@ -83,24 +83,24 @@ class WarehouseBuild:
         """The datasets of the last extract, or all datasets of a raw zone that was filled by other means."""
         raw = RawZone.at(self.spark, self.zones.raw, self.priority, ReadingRules(guess_dates=self.guess_dates))
         manifest = Manifest.read(self.spark, self.zones.raw)
-        if manifest is not None and not manifest.complete:
-            raise RuntimeError("the last extract did not finish; start again from that phase")
         return raw if manifest is None else raw.only(manifest.datasets)
 
     def extract(self) -> DataFrame:
         """Unreachable sources and absent tables are skipped, but a table that broke off would falsify the build."""
-        earlier = Manifest.read(self.spark, self.zones.raw) or Manifest()
+        found = sorted(stored_datasets(self.spark, self.zones.raw))
+        earlier = Manifest.read(self.spark, self.zones.raw) or Manifest(found, complete=True)
         earlier._replace(complete=False).write(self.spark, self.zones.raw)
         copy = partial(extract_matched, self.spark, raw_folder=self.zones.raw)
         results = [result for results in map_concurrently(self.spark, copy, self.sources) for result in results]
         if failed := [f"{result.wanted_name} of {result.source}" for result in results if result.status == FAILED]:
             raise RuntimeError(f"could not copy {', '.join(failed)}")
         if not any(result.status == EXTRACTED for result in results):
+            earlier.write(self.spark, self.zones.raw)
             raise RuntimeError("no source delivered a table")
         if self.reuse_unreachable and earlier.complete:
             results = [reuse_if_unreachable(result, earlier.datasets) for result in results]
         current = sorted(result.dataset for result in results if result.dataset)
-        if left_over := sorted(set(stored_datasets(self.spark, self.zones.raw)) - set(current)):
+        if left_over := [name for name in found if name not in current]:
             log.warning("no longer using %s, which this extract did not renew", ", ".join(left_over))
         Manifest(current, left_over, complete=True).write(self.spark, self.zones.raw)
         return extraction_report(self.spark, self.zones.raw, results)

@@ -5,6 +5,7 @@ it. A writer that dies leaves nothing visible, and a version that is written aga
 That is what lets merges and streams be retried. There must be one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -23,6 +24,8 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
+log = logging.getLogger(__name__)
+
 
 class _Part(NamedTuple):
     version: int
@@ -96,6 +99,7 @@ class KeyedTable:
         base_size, *pending = (storage.size_in_bytes(self.spark, self._path(part)) for part in parts)
         if sum(pending) > base_size or len(pending) >= MAX_PENDING_VERSIONS:
             self._write(self.read(before), parts[-1].version, _SNAPSHOT)
+            log.info("a retention job may now remove %s", ", ".join(self.obsolete_folders()))
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
         part = _Part(version, kind, attempt=sum(known[:2] == (version, kind) for known in self._parts()))

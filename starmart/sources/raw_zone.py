@@ -113,8 +113,10 @@ class RawZone:
 
         Where some prefixes have one of the ``source_tables``, only they are sources, and other files are left alone.
         """
-        left_over = (Manifest.read(spark, folder) or Manifest()).left_over
-        paths = {name: path for name, path in stored_datasets(spark, folder).items() if name not in left_over}
+        manifest = Manifest.read(spark, folder) or Manifest(complete=True)
+        if not manifest.complete:
+            raise UnreadableDatasetError(f"the last extract into {folder} did not finish; start again from that phase")
+        paths = {name: path for name, path in stored_datasets(spark, folder).items() if name not in manifest.left_over}
         sources = set(map(source_of, [name for name in paths if table_of(name) in source_tables] or paths))
         openers = {name: partial(Dataset.open, spark, paths[name]) for name in paths if source_of(name) in sources}
         if not openers:

@@ -136,6 +136,14 @@ def test_an_extract_that_broke_off_cannot_be_transformed(spark, build, tmp_path)
         rerun.run(start="transform")
 
 
+def test_an_extract_that_reached_no_source_leaves_the_raw_zone_usable(spark, build, tmp_path):
+    shutil.copytree(build.zones.raw, tmp_path / "raw")
+    rerun = WarehouseBuild(spark, Zones.under(str(tmp_path)), [ExportFolder("web", f"{tmp_path}/nowhere")])
+    with pytest.raises(BuildError, match="no source delivered"):
+        rerun.run()
+    assert rerun.raw_zone().names == build.raw_zone().names
+
+
 def test_a_stopped_load_resumes_from_staging_alone(spark, build, tmp_path):
     resumed = WarehouseBuild(spark, Zones(f"{tmp_path}/no-raw", build.zones.staging, f"{tmp_path}/warehouse"))
     load(spark, build.zones.staging, resumed.zones.warehouse, [DIM_DATE, DIM_CLIENT])
