@@ -146,10 +146,13 @@ def close_fingerprints(nodes: DataFrame, max_distance: int = MAX_DISTANCE, block
         raise ValueError(f"max_distance must be between 0 and {SEGMENTS - 2}")
     grids = F.expr(f"array({', '.join(f'{axes}L' for axes in grid_axes(nodes.count(), max_distance))})")
     embedded = nodes.select("node", segment_counts(F.col("node")).alias("counts"), F.explode(grids).alias("axes"))
-    members = embedded.selectExpr("xxhash64(axes, counts & axes) AS cell", "node", "counts")
+    members = embedded.selectExpr("xxhash64(axes, counts & axes) AS cell", "node")
 
     def compare(tiles: pa.RecordBatch, offsets: np.ndarray) -> pa.RecordBatch:
-        fingerprints, counts = (tiles[name].to_numpy().view(np.uint64) for name in ("node", "counts"))
+        fingerprints = tiles["node"].to_numpy().view(np.uint64)
+        # The embedding of segment_counts() costs less to compute again than to shuffle.
+        low, high = fingerprints & _LOW_BIT_OF_SEGMENTS, fingerprints >> 1 & _LOW_BIT_OF_SEGMENTS
+        counts = (low & high) << 1 | low | high
         forest, ends = Forest(len(tiles)), np.repeat(offsets[1:], np.diff(offsets))
         these, gap = np.arange(len(tiles)), 1
         while len(these := these[these + gap < ends[these]]):
