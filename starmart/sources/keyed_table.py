@@ -85,7 +85,10 @@ class KeyedTable:
         if any(part[:2] > (version, _CHANGES) for part in self._parts()):
             raise ValueError(f"version {version} of {self.folder} already has successors")
         self._fold_changes(before=version)
-        return self._write(rows, version, _CHANGES).drop("_version")
+        stored = self._write(rows, version, _CHANGES).drop("_version")
+        if obsolete := self.obsolete_folders():
+            log.info("%s no longer needs %d folders, which a retention job may remove", self.folder, len(obsolete))
+        return stored
 
     def obsolete_folders(self) -> list[str]:
         """Folders that neither the current rows nor a retry of the newest version need, for a retention job."""
@@ -99,7 +102,6 @@ class KeyedTable:
         base_size, *pending = (storage.size_in_bytes(self.spark, self._path(part)) for part in parts)
         if sum(pending) > base_size or len(pending) >= MAX_PENDING_VERSIONS:
             self._write(self.read(before), parts[-1].version, _SNAPSHOT)
-            log.info("a retention job may now remove %s", ", ".join(self.obsolete_folders()))
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
         part = _Part(version, kind, attempt=sum(known[:2] == (version, kind) for known in self._parts()))
