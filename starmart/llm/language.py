@@ -90,7 +90,8 @@ def fit_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
     """Add the language of each whole text, replacing columns of the same names. Only the text is looked at.
 
-    - ``lang_pred`` is the language with the largest expected share of the words, and ``score`` is that share. A tie
+    - ``lang_pred`` is the language with the largest expected share of the words' votes, and ``score`` is that share.
+      A word that the text uses n times has 1 + ln n votes, so a refrain cannot outvote the prose around it. A tie
       goes to the first language in the alphabet. Words without a letter do not count, and those in a script that
       the model has never seen belong to no language, so they lower the score.
     - ``segments`` lists the stretches of words that have the same most probable language. ``first_word`` and
@@ -110,11 +111,12 @@ def _identify(texts: pa.Array, model: LanguageModel) -> list:
     emissions = _emissions(model.weights, _features(spellings, model.lexicon), words.ids)
     begins = np.diff(words.texts, prepend=-1) != 0
     marginals = Chains(emissions, model.transitions, begins).marginals
-    n_words, familiar = words.sum_per_text(), spellings.count_of(model.letters)[words.ids] > 0
+    votes = _votes(words)
+    n_votes, familiar = words.sum_per_text(votes), votes * (spellings.count_of(model.letters)[words.ids] > 0)
     # Rounding hides the last bits, which depend on where in a chunk a text lies.
-    shares = np.round(np.stack([words.sum_per_text(row * familiar) for row in marginals]) / np.maximum(n_words, 1), 9)
+    shares = np.round(np.stack([words.sum_per_text(row * familiar) for row in marginals]) / np.maximum(n_votes, 1), 9)
     names = pa.array([*model.languages, UNDETERMINED])
-    best = names.take(np.where(n_words > 0, shares.argmax(axis=0), len(model.languages)))
+    best = names.take(np.where(n_votes > 0, shares.argmax(axis=0), len(model.languages)))
 
     labels = marginals.argmax(axis=0)
     firsts = np.flatnonzero(begins | (np.diff(labels, prepend=-1) != 0))
@@ -127,6 +129,14 @@ def _identify(texts: pa.Array, model: LanguageModel) -> list:
     return [best, shares.max(axis=0), segments]
 
 
+def _votes(words: Words) -> np.ndarray:
+    """The part of its word's votes that falls to each use."""
+    word_in_text = pa.array(words.texts.astype(np.int64) * len(words.vocabulary) + words.ids)
+    entries = word_in_text.dictionary_encode().indices.to_numpy()
+    uses = np.bincount(entries)
+    return ((1 + np.log(uses)) / uses)[entries]
+
+
 def _lettered_words(texts: pa.Array) -> tuple[Words, Spellings, np.ndarray]:
     """The words that have a letter, their letters in lower case, and their positions among all words of the text."""
     words = Words.of(texts)

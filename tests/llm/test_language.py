@@ -64,6 +64,13 @@ def test_code_switched_text_is_cut_where_the_language_changes(spark, model):
     assert (row.lang_pred, row.score) == ("north", pytest.approx(0.6, abs=0.02))
 
 
+@pytest.mark.parametrize("refrain", ["sktr fjud", "anel elan", "漢 字"])
+def test_a_refrain_does_not_outvote_the_prose_around_it(spark, model, refrain):
+    text = " ".join([prose(1, 60, "south"), *[refrain] * 300, prose(2, 60, "south")])
+    row = identify_languages(documents(spark, [text]), model).first()
+    assert row.lang_pred == "south" and row.score > 0.8
+
+
 def test_learned_transitions_settle_a_word_that_two_languages_share(spark, model):
     rows = in_order(identify_languages(documents(spark, ["sktr fjud anel vitr", "malo piña anel ceru"]), model))
     assert [[segment.lang for segment in row.segments] for row in rows] == [["north"], ["south"]]
