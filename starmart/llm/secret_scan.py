@@ -42,6 +42,7 @@ class CharacterClass(NamedTuple):
 # Each threshold lies near the lowest twentieth of random windows over that alphabet.
 CHARACTER_CLASSES = (
     CharacterClass(re.compile("[A-Za-z0-9+/_-]{20,}={0,2}"), 20, 3.75),
+    CharacterClass(re.compile("[A-Za-z0-9]{20,}"), 20, 3.75),
     CharacterClass(re.compile("[A-Z0-9]{20,}|[a-z0-9]{20,}"), 20, 3.5),
     CharacterClass(re.compile("[0-9A-Fa-f]{20,}"), 20, 3.0),
 )
@@ -50,13 +51,16 @@ CHARACTER_CLASSES = (
 class AllowList(NamedTuple):
     """What excuses a random-looking candidate: how it is spelled, what precedes it, or being a known harmless value.
 
-    Known values are given as SHA-256 digests in hexadecimal, so that a configuration need not spell them out.
+    One of the ``markers`` excuses only the stretches that contain it, so a key below the path ``/samples/`` is still
+    found. Known values are given as SHA-256 digests in hexadecimal, so that a configuration need not spell them out.
     """
 
     spellings: tuple[str, ...] = (
         r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",  # UUIDs
         r"^[/_+-]*+(?:(?:(?:[A-Z]{0,6}[a-z]{2,}+)++|[A-Z]++|[a-z])?[0-9]*+(?:[/_+-]++|=*$))++$",  # words and paths
         r"^sha(1|256|384|512)-",  # integrity checksums
+    )
+    markers: tuple[str, ...] = (
         r"(?i)example|sample|dummy|placeholder|changeme|xxxxx",  # documentation
         r"(?i)abcdefgh|01234567|12345678",  # alphabets
     )
@@ -71,6 +75,10 @@ class AllowList(NamedTuple):
             or hashlib.sha256(candidate.encode()).hexdigest() in self.digests
         )
 
+    def excuses_stretch(self, stretch: str) -> bool:
+        """Whether a stretch within a candidate is harmless by itself."""
+        return any(re.search(pattern, stretch) for pattern in self.markers) or self.excuses(stretch, "")
+
 
 DEFAULT_ALLOW_LIST = AllowList()
 _SPANS_TYPE = "array<struct<start: int, end: int, kind: string, value_start: int, entropy: double, base: boolean>>"
@@ -140,7 +148,7 @@ def _random_stretches(text: str, allow_list: AllowList) -> Iterator[Secret]:
         for pattern, window, min_entropy in CHARACTER_CLASSES:
             for stretch in pattern.finditer(text, start, end):
                 entropy = max(window_entropies(stretch[0].encode(), window))
-                if entropy >= min_entropy and not allow_list.excuses(stretch[0], ""):
+                if entropy >= min_entropy and not allow_list.excuses_stretch(stretch[0]):
                     yield Secret(*stretch.span(), "entropy", stretch.start(), entropy, base=False)
 
 

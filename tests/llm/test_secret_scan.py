@@ -64,6 +64,12 @@ def test_the_allow_list_excuses_harmless_strings(text):
     assert secrets_in(text, AllowList()) == []
 
 
+@pytest.mark.parametrize("around", ["https://hooks.test/samples/{}/send", "example_app-{}", "{}/12345678"])
+def test_a_harmless_word_beside_a_key_does_not_excuse_the_key(around):
+    text = around.format(KEY)
+    assert [text[span.start : span.end] for span in secrets_in(text, AllowList())] == [KEY]
+
+
 def test_known_values_are_excused_but_base_spans_never():
     known = AllowList(digests=frozenset({hashlib.sha256(KEY.encode()).hexdigest()}))
     assert secrets_in(KEY, AllowList()) and not secrets_in(KEY, known)
