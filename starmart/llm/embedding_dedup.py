@@ -9,9 +9,10 @@ The members of a very large, tight group of near copies are not even compared: t
 all of its core link with each other, so they are counted, and compared only with the few vectors around them.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import combinations_with_replacement, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,9 @@ from starmart.llm.vector_cells import PRODUCTS_AT_ONCE, fit_cell_index, unit_row
 from starmart.operators.skew import balanced_lookup
 
 MIN_COSINE = 0.93
+MIN_BLOCK_ROWS = 1024
 
+_ROWS_PER_PRODUCT = math.isqrt(PRODUCTS_AT_ONCE)
 _CELL = ("label", "length", "cell")
 _LINKS_SCHEMA = "node bigint, links bigint, root bigint"
 _USABLE = """label IS NOT NULL AND size(array_compact(vector)) = size(vector)
@@ -42,7 +45,7 @@ def near_duplicate_vectors(
     min_cosine: float = MIN_COSINE,
     probes: int = 4,
     max_sample_values: int = 1 << 23,
-    block_rows: int = 1024,
+    block_rows: int | None = None,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     label_column: str | None = "label",
@@ -57,6 +60,7 @@ def near_duplicate_vectors(
 
     Every vector is entered in ``probes`` cells; more of them raise recall and cost. There are about as many cells
     as the square root of the rows. Their centroids are fitted on a sample of at most ``max_sample_values`` numbers.
+    A crowded cell is cut into blocks of ``block_rows``, which by default follow the size of an average cell.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1")
@@ -67,12 +71,14 @@ def near_duplicate_vectors(
         content = F.struct(F.xxhash64("label", "vector").alias("low"), F.xxhash64("vector", "label").alias("high"))
         rows = rows.withColumn("content", F.when(F.expr(_USABLE), content))
         usable = rows.where("content IS NOT NULL")
-        index = fit_cell_index(usable.select("vector"), min_cosine, block_rows // 4, max_sample_values)
+        min_core_rows = (block_rows or MIN_BLOCK_ROWS) // 4
+        index = fit_cell_index(usable.select("vector"), min_cosine, min_core_rows, max_sample_values)
         places = "cells array<int>, core int, shells array<int>"
         placed = annotate(_distinct_vectors(usable), F.col("vector"), partial(index.place, probes=probes), places)
         nodes = materialize(placed)
 
-        met = materialize(_links(nodes, min_cosine, block_rows, has_cores=len(index.pivots) > 0))
+        per_block = block_rows or index.block_rows(probes, MIN_BLOCK_ROWS)
+        met = materialize(_links(nodes, min_cosine, per_block, has_cores=len(index.pivots) > 0))
         degrees = met.groupBy("node").agg(F.sum("links").alias("links"))
         counted = nodes.join(degrees, "node", "left").withColumn("n_links", F.expr("coalesce(links, 0) + copies - 1"))
         in_company = counted.where("n_links > 0").select("node", "content", "first_id", "n_links")
@@ -132,13 +138,15 @@ def _links(nodes: DataFrame, min_cosine: float, block_rows: int, has_cores: bool
 
 
 def _similar_pairs(units: np.ndarray, sides: np.ndarray, min_cosine: float) -> Iterator[Pairs]:
-    """Block by block, the pairs of a tile that are similar enough, each once."""
-    lefts, rights = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-    columns, step = units[rights].T, PRODUCTS_AT_ONCE // (len(rights) + 1) + 1
-    for start in range(0, len(lefts), step):
-        block = lefts[start : start + step]
-        rows, partners = np.nonzero(units[block] @ columns >= min_cosine)
-        these, those = block[rows], rights[partners]
+    """The pairs of a tile that are similar enough, each once, from square products that fit the processor's cache."""
+
+    def slices(side: int) -> list[np.ndarray]:
+        rows = np.flatnonzero(sides == side)
+        return [rows[start : start + _ROWS_PER_PRODUCT] for start in range(0, len(rows), _ROWS_PER_PRODUCT)]
+
+    for lefts, rights in product(slices(-1), slices(1)) if sides[0] else combinations_with_replacement(slices(0), 2):
+        rows, partners = np.nonzero(units[lefts] @ units[rights].T >= min_cosine)
+        these, those = lefts[rows], rights[partners]
         once = (sides[these] != 0) | (these < those)
         if once.any():
             yield these[once], those[once]

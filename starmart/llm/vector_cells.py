@@ -14,6 +14,8 @@ from starmart.llm.sampling import sample_rows
 
 PRODUCTS_AT_ONCE = 1 << 19
 MAX_CORES = 256
+# A task compares two blocks at a time. In double precision, this many numbers take 16 MB.
+MAX_VALUES_PER_BLOCK = 1 << 21
 
 _SAMPLED_PER_CELL = 32
 _ITERATIONS = 8
@@ -28,12 +30,21 @@ class CellIndex(NamedTuple):
 
     A core holds the vectors within half the reach of its pivot, so all of them are within reach of one another.
     Its shell holds the others within one and a half, which are all that could reach into it. Pivots lie more than
-    twice the reach apart, so no two cores touch.
+    twice the reach apart, so no two cores touch. ``n_rows`` is the size of the table that the index is for.
     """
 
     centroids: np.ndarray
     pivots: np.ndarray
     reach: float
+    n_rows: int
+
+    def block_rows(self, probes: int, at_least: int) -> int:
+        """A size of block that holds an average cell, as far as ``MAX_VALUES_PER_BLOCK`` allows.
+
+        A vector is shuffled once for each block of its cell, and cells grow with the table, so blocks must too.
+        """
+        n_cells, length = self.centroids.shape
+        return max(at_least, min(probes * self.n_rows // n_cells, MAX_VALUES_PER_BLOCK // length))
 
     def place(self, vectors: pa.Array, probes: int) -> list[pa.Array]:
         """For each vector the cells of its nearest centroids, its core if it is in one, and the shells it is in."""
@@ -55,13 +66,13 @@ def fit_cell_index(vectors: DataFrame, min_cosine: float, min_core_rows: int, ma
     reach = math.acos(min_cosine)
     commonest = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     if commonest is None:
-        return CellIndex(np.ones((1, 1)), np.ones((0, 1)), reach)
+        return CellIndex(np.ones((1, 1)), np.ones((0, 1)), reach, 0)
     length, n_rows = commonest
     n_sampled = max(1, min(math.isqrt(n_rows) * _SAMPLED_PER_CELL, max_sample_values // length))
     sample = sample_rows(vectors.where(F.size("vector") == length), n_sampled, n_rows).toArrow()
     points = unit_rows(sample["vector"].combine_chunks(), length).astype(np.float32)
     centroids = _spherical_k_means(points, min(math.isqrt(n_rows), math.ceil(len(points) / 4)))
-    return CellIndex(centroids, _pivots(points[:_SEARCHED_FOR_CORES], reach, min_core_rows / n_rows), reach)
+    return CellIndex(centroids, _pivots(points[:_SEARCHED_FOR_CORES], reach, min_core_rows / n_rows), reach, n_rows)
 
 
 def _spherical_k_means(points: np.ndarray, k: int) -> np.ndarray:

@@ -7,6 +7,7 @@ import pytest
 
 from starmart.execution import small_table
 from starmart.llm.embedding_dedup import near_duplicate_vectors
+from starmart.llm.vector_cells import MAX_VALUES_PER_BLOCK, CellIndex
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.brute_force import lowest_reachable, similar_pairs
 from tests.llm.corpus import in_order, with_clashes
@@ -43,6 +44,20 @@ def test_cores_their_shells_and_their_neighbours_lose_no_link(cluster_like):
     assert_equals_brute_force(found, vectors, labels)
 
 
+@pytest.mark.parametrize("block_rows", [None, 1000])
+def test_tiles_that_take_several_products_count_each_pair_once(spark, block_rows):
+    vectors = np.random.default_rng(4).normal(size=(1800, 6)).tolist()
+    found = near_duplicate_vectors(table(spark, vectors, [0] * 1800), max_sample_values=24, block_rows=block_rows)
+    assert_equals_brute_force(found, vectors, [0] * 1800)
+
+
+@pytest.mark.parametrize(("n_rows", "length", "most_blocks"), [(10**4, 64, 1), (10**7, 64, 1), (10**9, 64, 4)])
+def test_blocks_grow_with_the_cells_but_stay_within_their_bound(n_rows, length, most_blocks):
+    n_cells = math.isqrt(n_rows)
+    block_rows = CellIndex(np.empty((n_cells, length)), np.empty((0, length)), 0.4, n_rows).block_rows(4, 1024)
+    assert 4 * n_rows // n_cells <= most_blocks * block_rows and block_rows * length <= MAX_VALUES_PER_BLOCK
+
+
 def test_a_third_of_all_rows_as_near_copies_is_counted_without_comparing_its_pairs(spark):
     """Comparing them would take five billion cosines in each of their cells."""
     component = "hash(id, n) / 2e9 * if(id % 3 = 0, 0.1, 1) + if(id % 3 = 0, 1, 0)"
