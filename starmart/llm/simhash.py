@@ -23,6 +23,7 @@ from starmart.llm.batches import annotate
 from starmart.llm.groups import Forest, lowest_ids
 from starmart.llm.tables import named, text_of, unused_name
 from starmart.llm.tiles import compare_within_cells
+from starmart.operators.ranking import top_k
 from starmart.operators.skew import balanced_lookup, broadcast_if_few
 
 SHINGLE_WORDS = 4
@@ -96,7 +97,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of :func:`near_duplicate_groups`, with all its columns: that with the lowest id.
 
-    A null id loses to any other, equal ids are decided by a hash of the text, and of repeated rows one stays.
+    A null id loses to any other. Equal ids are decided by a hash of the text and then of the whole row, so the same
+    row stays under any partitioning and after any retry. Of repeated rows one stays.
     """
 
     def rows_in_company() -> DataFrame:
@@ -113,7 +115,8 @@ def drop_near_duplicates(
     repeated_winners = affected.where("wins").select(key)
     if not repeated_winners.isEmpty():
         copies = keyed.join(broadcast_if_few(repeated_winners, MAX_BROADCAST_KEYS), key, "left_semi")
-        kept = kept.union(copies.dropDuplicates([key]))
+        whole_row, rank = F.xxhash64(F.to_json(F.struct(*map(named, docs.columns)))), unused_name(docs, "rank")
+        kept = kept.union(top_k(copies, 1, [key], [whole_row], rank).drop(rank))
     return kept.drop(key)
 
 

@@ -94,6 +94,14 @@ def test_exactly_one_row_of_each_group_stays(cluster_like, monkeypatch, max_broa
     assert_same_rows(rows_of(kept.select("doc_id", "text")), stay)
 
 
+def test_of_rows_with_one_id_and_text_the_same_stays_in_any_order(spark):
+    rows = [(1, prose(1), source, {"tag": source}) for source in ("a", "b", None, "c", "c")]
+    schema = "doc_id bigint, text string, source string, tags map<string, string>"
+    tables = (small_table(spark, order, schema).coalesce(1) for order in (rows, rows[::-1]))
+    forward, backward = (simhash.drop_near_duplicates(with_clashes(docs, "rank")).collect() for docs in tables)
+    assert len(forward) == 1 and forward == backward and forward[0]["rank"] == "mine"
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).isEmpty()
     assert simhash.drop_near_duplicates(documents(spark, [])).isEmpty()
