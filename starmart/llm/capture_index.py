@@ -17,9 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.execution import materialize, release, small_table
+from starmart.operators.skew import broadcast_if_few
 
 Item = TypeVar("Item")
 
+# The offsets of up to this many ranges, about 30 MB, are sent to all executors. Beyond it the entries are shuffled.
+MAX_BROADCAST_RANGES = 1_000_000
+
 _ORDER = ("url_key", "micros", "page_order", "archive", "offset")
 _CARRIED = "url captured_at page_id record_type payload_bytes payload_digest refers_to stored_bytes".split()
 # The groups are the host, a port other than the default, the path and the query.
@@ -66,7 +70,7 @@ def build_capture_index(captures: DataFrame, captures_per_range: int = 100_000)
     schema = slices.schema.toNullable().add("position", "long").add("capture_no", "long")
     merged = materialize(slices.mapInArrow(_merge_range, schema))
     release(runs)
-    return merged.join(F.broadcast(_carried_into_ranges(merged)), "range").selectExpr(
+    return merged.join(broadcast_if_few(_carried_into_ranges(merged), MAX_BROADCAST_RANGES), "range").selectExpr(
         "position + captures_before AS position",
         "url_key",
         "capture_no + if(capture_no = position + 1, of_first_key_before, 0) AS capture_no",
@@ -92,9 +96,12 @@ def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _carried_into_ranges(merged: DataFrame) -> DataFrame:
-    """One row per range: how many captures come before it, in all and of its first URL key."""
+    """One row per range: how many captures come before it, in all and of its first URL key.
+
+    One row is collected for each task of the merge. It has digests for keys, so its size does not depend on the URLs.
+    """
     ends = merged.groupBy("range").agg(
-        F.count("*"), F.min("url_key"), F.max("url_key"), F.max_by("capture_no", "position")
+        F.count("*"), F.sha2(F.min("url_key"), 256), F.sha2(F.max("url_key"), 256), F.max_by("capture_no", "position")
     )
     rows, total, open_key, open_count = [], 0, None, 0
     for number, size, first_key, last_key, of_last_key in sorted(ends.collect()):
