@@ -4,16 +4,17 @@ Tasks write their own archives straight to shared storage, under names that no o
 archives is a table that Spark commits, so the files of lost or duplicated attempts never become part of the set.
 """
 
+import gzip
 import uuid
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, groupby
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starmart.execution import materialize, scratch_space
 from starmart.llm.batches import CHUNK_BYTES
@@ -28,10 +29,22 @@ MAX_BROADCAST_BYTES = 16 << 20
 
 _ROWS_AT_ONCE = 64
 _MANIFEST_SCHEMA = "archive string, captures bigint, stored_bytes bigint"
-_CAPTURES_SCHEMA = (
-    "archive string, offset bigint, stored_bytes bigint, page_id bigint, url string, captured_at timestamp, "
-    "record_type string, payload_bytes bigint, payload_digest string, refers_to bigint, payload binary"
+_CAPTURES = pa.schema(
+    {
+        "archive": pa.string(),
+        "offset": pa.int64(),
+        "stored_bytes": pa.int64(),
+        "page_id": pa.int64(),
+        "url": pa.string(),
+        "captured_at": pa.timestamp("us", "UTC"),
+        "record_type": pa.string(),
+        "payload_bytes": pa.int64(),
+        "payload_digest": pa.string(),
+        "refers_to": pa.int64(),
+        "payload": pa.binary(),
+    }
 )
+_CAPTURES_SCHEMA = from_arrow_schema(_CAPTURES)
 
 
 def write_archives(
@@ -121,48 +134,100 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
     page that a revisit ``refers_to``, and a response's ``payload``. Payloads are checked against their digests even
     if they are not asked for. An archive that is missing, damaged or short of records fails the job.
     """
-    manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{folder}/{MANIFEST}")
-    address, schema = _address(spark, folder), to_arrow_schema(StructType.fromDDL(_CAPTURES_SCHEMA))
+    return _read_listed(spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{folder}/{MANIFEST}"), folder, with_payloads)
+
+
+def read_crawl(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
+    """:func:`read_archives` for what a crawler wrote: every ``*.warc.gz`` in a folder or below it, without a manifest.
+
+    Such records have no page ids. Requests, metadata and the like are passed over, and payloads stay as they were
+    transferred. A folder without archives gives no rows.
+    """
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    name = F.substr("path", F.lit(len(_qualified(spark, folder).toString().rstrip("/")) + 2))
+    listed = files.select(name.alias("archive"), F.lit(None).cast("bigint").alias("captures"))
+    return _read_listed(listed, folder, with_payloads)
+
+
+def fetch_captures(entries: DataFrame, folder: str) -> DataFrame:
+    """The rows of :func:`read_archives` for chosen entries of the capture index. Only their own bytes are read.
+
+    A repeated entry gives its row again, and one with a null ``archive``, ``offset`` or ``stored_bytes`` gives none.
+    """
+    address = _address(entries.sparkSession, folder)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, path = FileSystem.from_uri(address)
+        places = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        for name, own in groupby(places, key=lambda place: place[0]):
+            with file_system.open_input_file(f"{path}/{name}") as archive:
+                records = ((offset, size, gzip.decompress(archive.read_at(size, offset))) for _, offset, size in own)
+                yield from _capture_batches(name, records, with_payloads=True)
+
+    located = entries.select("archive", "offset", "stored_bytes").dropna().repartitionByRange("archive", "offset")
+    return located.sortWithinPartitions("archive", "offset").mapInArrow(fetch, _CAPTURES_SCHEMA)
+
+
+def _read_listed(listed: DataFrame, folder: str, with_payloads: bool) -> DataFrame:
+    """The captures of each listed ``archive``, whose number is checked where ``captures`` states it."""
+    address = _address(listed.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            for rows in _read_archive(address, entry["archive"], entry["captures"], with_payloads):
-                yield pa.record_batch(list(zip(*rows)), schema)
+            yield from _read_archive(address, entry["archive"], entry["captures"], with_payloads)
 
-    captures = manifest.repartitionByRange(max(manifest.count(), 1), "archive").mapInArrow(read, _CAPTURES_SCHEMA)
+    captures = listed.repartitionByRange(max(listed.count(), 1), "archive").mapInArrow(read, _CAPTURES_SCHEMA)
     return captures if with_payloads else captures.drop("payload")
 
 
-def _read_archive(address: str, name: str, expected: int, with_payloads: bool) -> Iterator[list[tuple]]:
-    """The captures of one archive, a few megabytes at a time."""
+def _read_archive(address: str, name: str, expected: int | None, with_payloads: bool) -> Iterator[pa.RecordBatch]:
     file_system, path = FileSystem.from_uri(address)
-    rows, size, found = [], 0, 0
+    found = 0
     with file_system.open_input_stream(f"{path}/{name}", compression=None, buffer_size=CHUNK_BYTES) as archive:
-        for offset, stored_bytes, record in members(archive):
-            if capture := parse_capture(record):
-                rows.append((name, offset, stored_bytes, *capture[:-1], capture.payload if with_payloads else None))
-                size, found = size + len(record), found + 1
-            if size >= CHUNK_BYTES:
-                yield rows
-                rows, size = [], 0
-    if found != expected:
+        for batch in _capture_batches(name, members(archive), with_payloads):
+            found += len(batch)
+            yield batch
+    if expected not in (None, found):
         raise ValueError(f"{name} has {found} captures instead of {expected}")
+
+
+def _capture_batches(
+    name: str, records: Iterator[tuple[int, int, bytes]], with_payloads: bool
+) -> Iterator[pa.RecordBatch]:
+    """The captures among some records of one archive, a few megabytes at a time."""
+    rows, size = [], 0
+    for offset, stored_bytes, record in records:
+        if capture := parse_capture(record):
+            rows.append((name, offset, stored_bytes, *capture[:-1], capture.payload if with_payloads else None))
+            size += len(record)
+        if size >= CHUNK_BYTES:
+            yield pa.record_batch(list(zip(*rows)), _CAPTURES)
+            rows, size = [], 0
     if rows:
-        yield rows
+        yield pa.record_batch(list(zip(*rows)), _CAPTURES)
 
 
 def restore_pages(captures: DataFrame) -> DataFrame:
-    """The ``page_id``, ``url``, ``captured_at`` and ``html`` of every capture. A revisit gets its response's HTML."""
+    """The ``page_id``, ``url``, ``captured_at`` and ``html`` of every capture.
+
+    A revisit gets the HTML of its response, or null if that is not among the captures.
+    """
     captures = materialize(captures)
     responses, revisits = captures.where("record_type = 'response'"), captures.where("record_type = 'revisit'")
-    key = ["refers_to", "payload_digest"]
-    payloads = responses.selectExpr("page_id AS refers_to", "payload_digest", "payload").dropDuplicates(key)
-    resolved = balanced_lookup(revisits.drop("payload"), payloads, key, spread_by=["archive", "offset"])
+    # In a struct, null is a value like any other, so records without page ids match by their digests alone.
+    original = "struct({} AS id, payload_digest) AS original"
+    payloads = responses.selectExpr(original.format("page_id"), "payload").dropDuplicates(["original"])
+    referring = revisits.drop("payload").selectExpr("*", original.format("refers_to"))
+    resolved = balanced_lookup(referring, payloads, ["original"], spread_by=["archive", "offset"]).drop("original")
     return responses.unionByName(resolved).selectExpr("page_id", "url", "captured_at", "string(payload) AS html")
 
 
 def _address(spark: SparkSession, folder: str) -> str:
     """The folder as a URI that Arrow's file systems open: on a shared mount, HDFS, S3 or Google Cloud Storage."""
-    file_system, location = storage.locate(spark, folder)
-    scheme, _, rest = file_system.makeQualified(location).toUri().toASCIIString().partition(":")
+    scheme, _, rest = _qualified(spark, folder).toUri().toASCIIString().partition(":")
     return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
+
+
+def _qualified(spark: SparkSession, folder: str) -> JavaObject:
+    file_system, location = storage.locate(spark, folder)
+    return file_system.makeQualified(location)

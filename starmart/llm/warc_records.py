@@ -17,6 +17,7 @@ NO_URL = "about:invalid"
 _GZIP, _COMPRESSION_LEVEL = 16 + zlib.MAX_WBITS, 3
 _READ_BYTES = 1 << 14
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
+_HEXADECIMAL_SHA1 = re.compile("[0-9A-F]{40}")
 _BLANK_LINE = b"\r\n\r\n"
 
 
@@ -28,7 +29,7 @@ class Capture(NamedTuple):
     captured_at: datetime
     record_type: str
     payload_bytes: int | None
-    payload_digest: str
+    payload_digest: str | None
     refers_to: int | None
     payload: bytes | None
 
@@ -104,20 +105,30 @@ def parse_capture(record: bytes) -> Capture | None:
         raise ValueError("a gzip member does not hold exactly one WARC record")
     if fields["warc-type"] not in ("response", "revisit"):
         return None
-    http_fields, payload = _split_head(rest[: -len(_BLANK_LINE)])
-    algorithm, _, digest = fields.get("warc-payload-digest", "").partition(":")
+    block, is_http = rest[: -len(_BLANK_LINE)], fields.get("content-type", "").lower().startswith("application/http")
+    http_fields, payload = _split_head(block) if is_http else ({}, block)
+    digest = _stated_sha1(fields.get("warc-payload-digest", ""))
     if fields["warc-type"] == "revisit":
         size, payload = _number(http_fields.get("content-length")), None
     else:
         size, stated, digest = len(payload), digest, base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        if algorithm == "sha1" and stated != digest:
+        if stated not in (None, digest):
             raise ValueError(f"the payload of {fields['warc-record-id']} does not match its digest")
-    url = fields["warc-target-uri"]
+    # Version 1.0 of the format showed addresses in angle brackets, and some crawlers write them so.
+    url = fields["warc-target-uri"].strip("<>" if record.startswith(b"WARC/1.0") else "")
     page_id, refers_to = _number(fields.get("warc-page-id")), _number(fields.get("warc-refers-to-page-id"))
     date = datetime.fromisoformat(fields["warc-date"])
     return Capture(page_id, None if url == NO_URL else url, date, fields["warc-type"], size, digest, refers_to, payload)
 
 
+def _stated_sha1(field: str) -> str | None:
+    """A record's SHA-1 digest in upper-case base32, even if it is written in hexadecimal. Others give ``None``."""
+    algorithm, _, digest = field.upper().partition(":")
+    if algorithm not in ("SHA1", "SHA-1"):
+        return None
+    return base64.b32encode(bytes.fromhex(digest)).decode() if _HEXADECIMAL_SHA1.fullmatch(digest) else digest
+
+
 def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
     """The fields after a message's first line, by their names in lower case, and its body."""
     head, _, body = message.partition(_BLANK_LINE)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
-from starmart.execution import small_table
+from starmart.execution import materialize, small_table
 from starmart.llm import warc
 from starmart.llm.capture_index import build_capture_index, merge_runs, url_key
 from tests.comparison import assert_same_rows, rows_of
@@ -73,6 +73,47 @@ def test_every_index_entry_points_at_a_record_that_plain_gzip_reads(spark, archi
     assert records[5]["WARC-Refers-To"] == records[2]["WARC-Record-ID"] != records[5]["WARC-Record-ID"]
 
 
+def test_chosen_entries_are_fetched_without_reading_the_rest(spark, archives):
+    captures = materialize(warc.read_archives(spark, str(archives)))
+    chosen = materialize(build_capture_index(captures).where("page_id IN (5, 9)"))
+    # Deliberately corrupted for the test, outside the chosen records.
+    archive = next(archives.glob("*.warc.gz"))
+    archive.write_bytes(bytes(20) + archive.read_bytes()[20:])
+    assert_same_rows(rows_of(warc.fetch_captures(chosen, str(archives))), rows_of(captures.where("page_id IN (5, 9)")))
+    assert warc.fetch_captures(chosen.where("false"), str(archives)).isEmpty()
+
+
+def crawler_record(kind, url, day, block, content_type="application/http;msgtype=response", digest=""):
+    """A record of version 1.0, written without the library."""
+    head = (
+        f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:made-up:{kind}{day}>\r\nWARC-Target-URI: <{url}>\r\n"
+        f"WARC-Date: 2024-05-0{day}T10:00:00Z\r\nWARC-Payload-Digest: {digest}\r\nContent-Type: {content_type}\r\n"
+        f"Content-Length: {len(block)}\r\n\r\n"
+    )
+    return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+
+def test_a_crawlers_archives_are_indexed_and_their_revisits_restored(spark, tmp_path):
+    folder, url, ok = tmp_path / "a crawl é", "http://a.example/", b"HTTP/1.1 200 OK\r\n\r\n"
+    (folder / "later").mkdir(parents=True)
+    assert warc.read_crawl(spark, str(folder)).isEmpty()
+    (folder / "notes.txt").write_text("no archive")
+    (folder / "first.warc.gz").write_bytes(
+        crawler_record("request", url, 1, b"GET / HTTP/1.1\r\n\r\n")
+        + crawler_record("response", url, 1, ok + b"old")
+        + crawler_record("response", "ftp://b.example/", 1, b"one\r\n\r\ntwo", "text/plain")
+    )
+    (folder / "later" / "second.warc.gz").write_bytes(
+        crawler_record("response", url, 3, ok + b"new")
+        + crawler_record("revisit", url, 2, ok, digest=f"sha1:{hashlib.sha1(b'old').hexdigest()}")
+    )
+    index = build_capture_index(warc.read_crawl(spark, f"{folder}/", with_payloads=False))
+    history = index.where(index.url == url).orderBy("position").select("capture_no", "record_type")
+    assert rows_of(history) == [(1, "response"), (2, "revisit"), (3, "response")]
+    restored = warc.restore_pages(warc.fetch_captures(index, str(folder))).orderBy("url", "captured_at")
+    assert [page.html for page in restored.collect()] == ["one\r\n\r\ntwo", "old", "old", "new"]
+
+
 def test_files_of_lost_attempts_are_ignored_and_archives_are_never_overwritten(spark, archives):
     (archives / "lost-attempt.warc.gz").write_bytes(next(archives.glob("*.warc.gz")).read_bytes()[:500])
     with pytest.raises(AnalysisException, match="already exists"):
