@@ -23,6 +23,17 @@ from starmart.llm.tables import named, text_of
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # How byte-level vocabularies cut a text into words before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and digits that came after Unicode 16. Unlike ``regex``, the ``tokenizers`` library takes them for signs.
+_AFTER_UNICODE_16 = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_RECENT = "[" + regex.sub(r"\s*(\w+)\s*", lambda number: chr(int(number[1], 16)), _AFTER_UNICODE_16) + "]"
+# The word pattern with them as signs. It is slower, so it serves only the texts that have one.
+_PINNED_PATTERN = "(?V1)" + regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--{_RECENT}]", WORD_PATTERN)
 # Vocabulary files show these bytes as the characters of the same number, and the others as U+0100 and onward.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -87,12 +98,12 @@ class Tokenizer:
 
     def _split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """All words and special tokens in reading order, and the offset of each text's first one."""
-        find_words = regex.compile(WORD_PATTERN).findall
+        plain, pinned = regex.compile(WORD_PATTERN), regex.compile(_PINNED_PATTERN)
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         around_specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})").split
         per_text = []
-        for text in texts.to_pylist():
-            words = []
+        for text, has_recent in zip(texts.to_pylist(), pc.match_substring_regex(texts, _RECENT).to_pylist()):
+            words, find_words = [], (pinned if has_recent else plain).findall
             for place, part in enumerate(around_specials(text)):
                 words += [part] if place % 2 else find_words(part, concurrent=False)
             per_text.append(pa.array(words, pa.string()))

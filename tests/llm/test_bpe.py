@@ -5,7 +5,9 @@ import random
 import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tokenizers
 
 from starmart.execution import small_table
@@ -36,6 +38,14 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, tokenizer, library
     assert [row.n_tokens for row in in_order(bpe.count_tokens(docs, tokenizer))] == list(map(len, expected))
 
 
+def test_every_assigned_character_is_cut_from_its_neighbours_as_in_the_library(tokenizer, library):
+    characters = regex.findall(r"[^\p{Cn}\p{Cs}\p{Co}]", "".join(map(chr, range(0x110000))))
+    texts = ["'s ".join(characters[start : start + 100]) + "'s" for start in range(0, len(characters), 100)]
+    ids, offsets = tokenizer.encode(pa.array(texts))
+    expected = library.encode_batch(texts, add_special_tokens=False)
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [encoding.ids for encoding in expected]
+
+
 def test_packed_ids_are_the_same_ids(spark, tokenizer):
     docs = with_clashes(documents(spark, ODD_TEXTS), "token_ids", "decoded")
     packed = bpe.encode(docs, tokenizer, packed=True, with_decoded=True)
