@@ -33,6 +33,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?![\w-])[^>]*+>?|\Z", re.IGNORECASE) for tag in RAW_TEXT_TAGS}
+_NEXT_RAW_TEXT_TAG = {tag: re.compile(rf"<(/?){tag}(?![\w-])|\Z", re.IGNORECASE) for tag in RAW_TEXT_TAGS}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -78,8 +79,10 @@ class Page:
             position, tag = token.end(), (token[2] or "").lower()
             if token[1]:
                 self._end(tag)
-            elif tag in _RAW_TEXT_END and not token[3].endswith("/"):
-                position = _RAW_TEXT_END[tag].search(markup, position).end()
+            elif tag in _RAW_TEXT_END:
+                # Browsers ignore the slash in <script/>, so it counts only where no end tag follows, as in XHTML.
+                if not _closes_itself(token[3]) or _NEXT_RAW_TEXT_TAG[tag].search(markup, position)[1]:
+                    position = _RAW_TEXT_END[tag].search(markup, position).end()
             elif tag:
                 self._start(tag, token[3])
         self._add_text(markup[position:])
@@ -102,7 +105,7 @@ class Page:
         for ended in ("p", *_ENDED_BY.get(tag, ())) if tag in BLOCK_TAGS else ():
             if self._open_blocks[-1].tag == ended:
                 self._end(ended)
-        if tag not in VOID_TAGS and not (attributes.endswith("/") and tag != "a"):
+        if tag not in VOID_TAGS and not (_closes_itself(attributes) and tag != "a"):
             self._push(tag, {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)})
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
@@ -140,3 +143,8 @@ class Page:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             self.blocks.append(Block(text, self._open_blocks[-1], min(self._link_length / len(text), 1.0)))
         self._pieces, self._link_length, self._after_break = [], 0, False
+
+
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is no part of an unquoted value such as ``src=/lib/``."""
+    return attributes.endswith("/") and not any(last[-1].endswith("/") for last in _ATTRIBUTE.findall(attributes)[-1:])

@@ -132,6 +132,8 @@ def test_neighbours_keep_a_link_that_would_go_on_its_own(spark):
         ('<script>w("</p>no")</SCRIPT >a<style>p{}</style><svg><path/><text>no</text></svg>b', ["ab"]),
         ('<div hidden><p>no</div><p style="display: none">no<p>yes<button>no</button>', ["yes"]),
         ("<div>before<p>inner</p>after</div><script>never closed", ["before", "inner", "after"]),
+        ("a<script src=/lib/>no</script>b<style/>no</style>c<script/>d<script>no</script>e<title/>f", ["abcdef"]),
+        ("a<div hidden data-path=/x/>no</div>b<svg/>c", ["a", "bc"]),
         (f"&#{'9' * 5000}; <a href='never closed", ["�"]),
     ],
 )
