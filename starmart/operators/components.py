@@ -2,7 +2,8 @@
 
 The graph is shrunk by local contraction (Łącki, Mirrokni and Włodarczyk, "Connected components at scale via
 local contractions", 2018): in each pass every node merges into the node with the lowest hash within two steps of
-it. A star collapses at once, a chain shrinks to about a third, and the graph never grows.
+it. A star collapses at once, a chain shrinks to about a third, and the graph never grows. The edges of a hub
+are spread over many tasks in every join.
 """
 
 from collections.abc import Callable
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.execution import materialize, release
-from starmart.operators.joins import lookup
+from starmart.operators.skew import balanced_lookup
 
 
 def connected_groups(memberships: DataFrame, member: str, link: str) -> DataFrame:
@@ -22,7 +23,7 @@ def connected_groups(memberships: DataFrame, member: str, link: str) -> DataFram
     """
     ends = memberships.groupBy(link).agg(F.min(member).alias("a"), F.max(member).alias("_last"))
     hubs = ends.where("a < _last").drop("_last")
-    spokes = lookup(memberships.select(link, F.col(member).alias("b")), hubs, [link], "inner")
+    spokes = balanced_lookup(memberships.select(link, F.col(member).alias("b")), hubs, [link], ["b"], "inner")
     return connected_components(spokes.select("a", "b")).withColumnRenamed("node", member)
 
 
@@ -38,7 +39,9 @@ def connected_components(
     merges: list[DataFrame] = []
     while (remaining := edges.count()) >= finish_below:
         merges.append(materialize(_lowest_within_two_steps(edges, seed=len(merges))))
-        contracted = _simplified(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1]))
+        # Once their first ends are merged, only the old ones still tell the edges of a hub apart.
+        halfway = _follow(edges.withColumn("_old_a", F.col("a")), "a", merges[-1])
+        contracted = _simplified(_follow(halfway, "b", merges[-1], counted_in=edges))
         release(edges)
         edges = contracted
     if remaining or not merges:
@@ -66,11 +69,11 @@ def _lowest_within_two_steps(edges: DataFrame, seed: int) -> DataFrame:
     a, b = (f"struct(xxhash64({seed}, {end}) AS hash, {end} AS id)" for end in "ab")
     arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", f"least({a}, {b}) AS lowest")
     within_one_step = arcs.groupBy("neighbour").agg(F.min("lowest").alias("lowest"))
-    offers = lookup(arcs.drop("lowest"), within_one_step, ["neighbour"])
+    offers = balanced_lookup(arcs.drop("lowest"), within_one_step, ["neighbour"], spread_by=["node"])
     return offers.groupBy("node").agg(F.min("lowest").getField("id").alias("component"))
 
 
-def _follow(frame: DataFrame, name: str, merges: DataFrame) -> DataFrame:
+def _follow(frame: DataFrame, name: str, merges: DataFrame, counted_in: DataFrame | None = None) -> DataFrame:
     """Replace the nodes in the column ``name`` by those they were merged into."""
-    moved = lookup(frame, merges.toDF(name, "_into"), [name])
+    moved = balanced_lookup(frame, merges.toDF(name, "_into"), [name], frame.columns, counted_in=counted_in)
     return moved.withColumn(name, F.coalesce("_into", name)).drop("_into")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.execution import materialize
-from starmart.operators.joins import match
+from starmart.operators.skew import balanced_match
 
 # The low bits of monotonically_increasing_id() count the rows of a partition from 0.
 _ROW_BITS = 33
@@ -94,8 +94,8 @@ def rank_descending(frame: DataFrame, name: str, within: Sequence[str], value: s
 
     Only distinct values are ordered, so a value that most rows share is no burden.
     """
-    rows = materialize(frame)
+    rows = materialize(frame.withColumn("_row", F.monotonically_increasing_id()))
     ties = rows.groupBy(*within, value).count()
     counted = running_totals(ties, within, [F.desc(value)], {"_through": F.col("count")})
     ranks = counted.select(*within, value, (F.col("_through") - F.col("count") + 1).alias(name))
-    return match(rows, ranks, [*within, value])
+    return balanced_match(rows, ranks, [*within, value], spread_by=["_row"]).drop("_row")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.execution import small_table
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, match
 
 # A key is hot from this fraction of a task's fair share of the rows, but never below a handful of rows.
 HOT_FRACTION_OF_TASK = 0.25
@@ -52,6 +52,15 @@ def balanced_lookup(
     return lookup(dealt.drop("_parts"), repeated.drop("_parts"), [*key, "_part"], how).drop("_part")
 
 
+def balanced_match(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """An inner :func:`balanced_lookup` in which null matches null."""
+    if is_broadcast_size(table):
+        return match(rows, table, key)
+    # In a struct, null is a value like any other.
+    ours, theirs = (side.withColumn("_key", F.struct(*key)) for side in (rows, table))
+    return balanced_lookup(ours, theirs.drop(*key), ["_key"], spread_by, "inner").drop("_key")
+
+
 def is_broadcast_size(frame: DataFrame) -> bool:
     """Whether the optimizer's estimate of the frame is within the session's limit for broadcasts."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

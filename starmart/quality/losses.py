@@ -10,7 +10,7 @@ from starmart.execution import map_concurrently, small_table
 from starmart.functions.dates import parse_timestamp
 from starmart.functions.text import has_text
 from starmart.operators.columns import column, find_column, lenient_cast, union_all, union_labelled
-from starmart.operators.joins import match
+from starmart.operators.skew import balanced_match
 from starmart.sources.raw_zone import RawZone, table_of
 from starmart.warehouse.consolidation import ROW_ORDER, conform
 from starmart.warehouse.entities import PRODUCTS, STAR_ENTITIES, Entity
@@ -61,7 +61,7 @@ def _compare_with_winners(raw: RawZone, entity: Entity) -> DataFrame:
     names = [name for name in entity.types if name not in entity.key]
     rows = conform(raw, entity).select(*entity.key, F.struct(*ROW_ORDER, *names).alias("own"))
     per_key = rows.groupBy(*entity.key).agg(F.min("own").alias("kept"), F.count("*").alias("copies"))
-    dropped = match(rows, per_key.where("copies > 1"), entity.key).where("own > kept")
+    dropped = balanced_match(rows, per_key.where("copies > 1"), entity.key, spread_by=["own"]).where("own > kept")
     counts = [
         F.struct(
             F.lit(name).alias("column_name"),

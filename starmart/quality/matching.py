@@ -7,7 +7,8 @@ from starmart.execution import materialize
 from starmart.functions.text import digits_only, normalize_key
 from starmart.operators.columns import add_absent_columns
 from starmart.operators.components import connected_groups
-from starmart.operators.joins import lookup, with_keys
+from starmart.operators.joins import with_keys
+from starmart.operators.skew import balanced_lookup
 
 MIN_PHONE_DIGITS = 7
 PHONE_COLUMNS = ("phone", "businessphone")
@@ -37,4 +38,4 @@ def match_clients(customers: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("bk_customer_id").alias("group_key"), F.count("*").alias("group_size")
     )
-    return lookup(members, groups, ["component"]).drop("component")
+    return balanced_lookup(members, groups, ["component"], spread_by=["bk_customer_id"]).drop("component")

@@ -9,6 +9,7 @@ from starmart.operators.aggregates import subtotals
 from starmart.operators.components import connected_groups
 from starmart.operators.grids import densify
 from starmart.operators.joins import lookup, with_keys
+from starmart.operators.skew import balanced_lookup
 from starmart.warehouse.territories import TerritoryMap
 
 
@@ -85,4 +86,4 @@ def territory_sharing_groups(assignments: DataFrame) -> DataFrame:
         F.count("*").alias("group_employees"),
         F.sum("owned").alias("group_territories"),
     )
-    return lookup(members, groups, ["component"]).drop("component", "owned")
+    return balanced_lookup(members, groups, ["component"], spread_by=["employeeid"]).drop("component", "owned")

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from starmart.catalog import all_queries
 from starmart.execution import small_table
+from starmart.operators.components import connected_components
 from starmart.operators.joins import lookup, match, rough_filter
 from starmart.operators.quantiles import exact_quantiles
 from starmart.operators.ranking import keep_first
 from starmart.operators.running import number_rows, rank_descending, running_totals
-from starmart.operators.skew import balanced_lookup
+from starmart.operators.skew import balanced_lookup, balanced_match
 from tests.comparison import assert_same_rows, rows_of
 from tests.sessions import session_settings
 
@@ -124,21 +125,14 @@ def hot_zone(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize(
-    ("name", "keys"),
-    [
-        ("star_view", {"customerid", "employeeid", "sk_client", "sk_employee"}),
-        ("master_table", {"customerid", "employeeid", "productid"}),
-        ("outlier_order_lines", {"productid"}),
-        ("stream_fact_sales", {"customerid", "employeeid", "orderid"}),
-    ],
-)
-def test_hot_and_null_keys_are_spread_without_adaptive_help(spark, hot_zone, monkeypatch, name, keys):
-    loads = {}
+@pytest.fixture
+def unaided_loads(spark, monkeypatch):
+    """The key and the rows per task of each balanced lookup, with broadcasts and adaptive splitting off."""
+    loads = []
 
     def measured(rows, table, key, how):
         joined = lookup(rows, table, key, how)
-        loads[key[0]] = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+        loads.append((key[0], [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]))
         return joined
 
     monkeypatch.setattr("starmart.operators.skew.lookup", measured)
@@ -149,6 +143,37 @@ def test_hot_and_null_keys_are_spread_without_adaptive_help(spark, hot_zone, mon
         "spark.sql.adaptive.skewJoin.enabled": "false",
     }
     with session_settings(spark, unaided):
-        all_queries()[name](spark, hot_zone)
-    assert set(loads) == keys
-    assert all(len(rows) == 32 and max(rows) < 2 * np.median(rows) for rows in loads.values())
+        yield loads
+
+
+def is_even(rows_per_task):
+    return len(rows_per_task) == 32 and max(rows_per_task) < 2 * np.median(rows_per_task)
+
+
+@pytest.mark.parametrize(
+    ("name", "keys"),
+    [
+        ("star_view", {"customerid", "employeeid", "sk_client", "sk_employee"}),
+        ("master_table", {"customerid", "employeeid", "productid"}),
+        ("outlier_order_lines", {"productid"}),
+        ("stream_fact_sales", {"customerid", "employeeid", "orderid"}),
+    ],
+)
+def test_hot_and_null_keys_are_spread_without_adaptive_help(spark, hot_zone, unaided_loads, name, keys):
+    all_queries()[name](spark, hot_zone)
+    assert set(dict(unaided_loads)) == keys and all(map(is_even, dict(unaided_loads).values()))
+
+
+@pytest.mark.parametrize("hub", [-1, 10**6])
+def test_the_edges_of_a_hub_are_spread_in_every_join_of_a_contraction(spark, unaided_loads, hub):
+    edges = spark.range(ROWS).selectExpr("id AS a", f"if(id % 3 = 0, {hub}, id + {ROWS}) AS b")
+    sizes = connected_components(edges).groupBy("component").count().groupBy(F.col("count").alias("size")).count()
+    assert_same_rows(rows_of(sizes), [(ROWS // 3 + 1, 1), (2, 2 * ROWS // 3)])
+    assert [key for key, rows in unaided_loads if is_even(rows)] == ["neighbour", "a", "b"]
+
+
+def test_a_hot_key_with_a_null_in_it_is_matched_and_spread(spark, unaided_loads):
+    rows = spark.range(ROWS).selectExpr("id", "1 AS year", "if(id % 3 = 0, NULL, id % 997) AS value")
+    key, table = ["year", "value"], rows.groupBy("year", "value").count()
+    assert_same_rows(rows_of(balanced_match(rows, table, key, ["id"])), rows_of(match(rows, table, key)))
+    assert [is_even(rows) for _, rows in unaided_loads] == [True]

@@ -22,7 +22,15 @@ class TestOnEveryZone:
 
 
 @pytest.mark.parametrize(
-    "name", ["star_view", "employee_scorecard", "client_revenue_concentration", "outlier_order_lines"]
+    "name",
+    [
+        "star_view",
+        "employee_scorecard",
+        "client_revenue_concentration",
+        "outlier_order_lines",
+        "discarded_values",
+        "match_clients_across_sources",
+    ],
 )
 def test_sliced_and_shuffled_plans_give_the_same_rows(cluster_like, odd_zone, name):
     assert_matches_sql(all_queries()[name](cluster_like, odd_zone), standalone_sql(name), odd_zone)
