@@ -1,9 +1,9 @@
 """Groups of near-duplicate embeddings.
 
-Spherical k-means divides the directions into cells. Each vector is entered in the cells of its few nearest
-centroids, so that neighbours on both sides of a border still meet, and blocked matrix products give all cosines
-within a cell. A pair counts only in the lowest cell that it shares. Only each vector's number of links and a
-spanning forest leave a task, never the pairs, and equal vectors take part once.
+Spherical k-means divides the directions into cells. Each vector is entered in every cell within half the angle of
+a link, so any two linked vectors meet, and blocked matrix products give all cosines within a cell. Where cells would
+overlap too much to save work, there is only one. A pair counts only in the lowest cell that it shares. Only each
+vector's number of links and a spanning forest leave a task, never the pairs, and equal vectors take part once.
 
 The members of a very large, tight group of near copies are not even compared: the triangle inequality proves that
 all of its core link with each other, so they are counted, and compared only with the few vectors around them.
@@ -43,7 +43,7 @@ Pairs = tuple[np.ndarray, np.ndarray]
 def near_duplicate_vectors(
     embeddings: DataFrame,
     min_cosine: float = MIN_COSINE,
-    probes: int = 4,
+    probes: int | None = None,
     max_sample_values: int = 1 << 23,
     block_rows: int | None = None,
     id_column: str = "vec_id",
@@ -52,15 +52,18 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """One row per vector: its id, ``n_links``, ``component_id`` and ``kept``, and no other column.
 
-    Vectors of equal label and length are linked if they share a cell and their cosine, in double precision, is at
-    least ``min_cosine``. ``n_links`` counts the other rows linked directly, equal ones included. ``component_id`` is
+    Vectors of equal label and length are linked if their cosine, in double precision, is at least ``min_cosine``,
+    and every link is found. ``n_links`` counts the other rows linked directly, equal ones included. ``component_id`` is
     the lowest id that a chain of links reaches, and the rows with that id are ``kept``. Without a ``label_column``
     all vectors are compared. A null label, and a vector that is null, empty, zero or has a null or non-finite
     component, links with nothing. Each row counts, even if its id is repeated or null. No vectors give no rows.
 
-    Every vector is entered in ``probes`` cells; more of them raise recall and cost. There are about as many cells
-    as the square root of the rows. Their centroids are fitted on a sample of at most ``max_sample_values`` numbers.
-    A crowded cell is cut into blocks of ``block_rows``, which by default follow the size of an average cell.
+    Work is quadratic in the rows of a label if they spread evenly over many dimensions. Given ``probes``, the search
+    is cheaper but approximate: a vector enters only that many cells, and pairs that share none lose their link.
+
+    There are at most as many cells as the square root of the rows. Their centroids are fitted on a sample of at most
+    ``max_sample_values`` numbers. A crowded cell is cut into blocks of ``block_rows``, which by default follow the
+    size of an average cell.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1")
@@ -72,12 +75,12 @@ def near_duplicate_vectors(
         rows = rows.withColumn("content", F.when(F.expr(_USABLE), content))
         usable = rows.where("content IS NOT NULL")
         min_core_rows = (block_rows or MIN_BLOCK_ROWS) // 4
-        index = fit_cell_index(usable.select("vector"), min_cosine, min_core_rows, max_sample_values)
+        index = fit_cell_index(usable.select("vector"), min_cosine, min_core_rows, max_sample_values, probes is None)
         places = "cells array<int>, core int, shells array<int>"
         placed = annotate(_distinct_vectors(usable), F.col("vector"), partial(index.place, probes=probes), places)
         nodes = materialize(placed)
 
-        per_block = block_rows or index.block_rows(probes, MIN_BLOCK_ROWS)
+        per_block = block_rows or index.block_rows(probes or index.overlap, MIN_BLOCK_ROWS)
         met = materialize(_links(nodes, min_cosine, per_block, has_cores=len(index.pivots) > 0))
         degrees = met.groupBy("node").agg(F.sum("links").alias("links"))
         counted = nodes.join(degrees, "node", "left").withColumn("n_links", F.expr("coalesce(links, 0) + copies - 1"))
@@ -109,13 +112,13 @@ def _links(nodes: DataFrame, min_cosine: float, block_rows: int, has_cores: bool
     def compare(tiles: pa.RecordBatch, offsets: np.ndarray) -> pa.RecordBatch:
         forest, links = Forest(len(tiles)), np.zeros(len(tiles), np.int64)
         copies, sides, cell = (tiles[name].to_numpy() for name in ("copies", "side", "cell"))
-        cells = tiles["cells"].flatten().to_numpy().reshape(len(tiles), -1)
         for start, end in pairwise(offsets):
             if end - start < 2:
                 continue
             units = unit_rows(tiles["vector"][start:end], tiles["length"][start].as_py())
-            for these, those in _similar_pairs(units, sides[start:end], min_cosine):
-                these, those = _first_met_here(these + start, those + start, cells, cell[start])
+            lower_cells = _cells_below(tiles["cells"][start:end], cell[start])
+            for pairs in _similar_pairs(units, sides[start:end], min_cosine):
+                these, those = (rows + start for rows in _first_met_here(*pairs, lower_cells))
                 np.add.at(links, these, copies[those])
                 np.add.at(links, those, copies[these])
                 forest.link(these, those)
@@ -145,16 +148,26 @@ def _similar_pairs(units: np.ndarray, sides: np.ndarray, min_cosine: float) -> I
         return [rows[start : start + _ROWS_PER_PRODUCT] for start in range(0, len(rows), _ROWS_PER_PRODUCT)]
 
     for lefts, rights in product(slices(-1), slices(1)) if sides[0] else combinations_with_replacement(slices(0), 2):
-        rows, partners = np.nonzero(units[lefts] @ units[rights].T >= min_cosine)
+        rows, partners = np.divmod(np.flatnonzero(units[lefts] @ units[rights].T >= min_cosine), len(rights))
         these, those = lefts[rows], rights[partners]
         once = (sides[these] != 0) | (these < those)
         if once.any():
             yield these[once], those[once]
 
 
-def _first_met_here(these: np.ndarray, those: np.ndarray, cells: np.ndarray, here: int) -> Pairs:
-    """The pairs that share no cell below ``here``."""
-    for probe in cells.T:
-        met_before = (probe[these] < here) & (probe[these, None] == cells[those]).any(axis=1)
-        these, those = these[~met_before], those[~met_before]
+def _cells_below(cells: pa.Array, here: int) -> np.ndarray:
+    """Each member's cells below ``here`` as bits, with a row for every 64 cells and a column for each member."""
+    numbers, members = cells.flatten().to_numpy(), np.repeat(np.arange(len(cells)), cells.value_lengths().to_numpy())
+    below = numbers < here
+    distinct, bits = np.unique(numbers[below], return_inverse=True)
+    masks = np.zeros((math.ceil(len(distinct) / 64), len(cells)), np.int64)
+    np.bitwise_or.at(masks, (bits // 64, members[below]), 1 << (bits % 64))
+    return masks
+
+
+def _first_met_here(these: np.ndarray, those: np.ndarray, lower_cells: np.ndarray) -> Pairs:
+    """The pairs that share none of their ``lower_cells``."""
+    for mask in lower_cells:
+        fresh = (mask[these] & mask[those]) == 0
+        these, those = these[fresh], those[fresh]
     return these, those

@@ -1,6 +1,7 @@
 """Dividing directions into cells by spherical k-means, and finding the cores of very large groups of copies."""
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,10 @@ MAX_VALUES_PER_BLOCK = 1 << 21
 
 _SAMPLED_PER_CELL = 32
 _ITERATIONS = 8
+# The overlap of the cells is estimated from this many sampled vectors. It decides only the cost of a search.
+_SAMPLED_FOR_OVERLAP = 4096
+# A large table that is one cell is cut into at least this many blocks, so that several tasks share it.
+_MIN_BLOCKS = 8
 # Cores are looked for among this many sampled vectors, of which a core must hold a few.
 _SEARCHED_FOR_CORES, _MIN_SAMPLED_IN_CORE = 4096, 8
 # An angle that is far above any error of rounding.
@@ -30,13 +35,15 @@ class CellIndex(NamedTuple):
 
     A core holds the vectors within half the reach of its pivot, so all of them are within reach of one another.
     Its shell holds the others within one and a half, which are all that could reach into it. Pivots lie more than
-    twice the reach apart, so no two cores touch. ``n_rows`` is the size of the table that the index is for.
+    twice the reach apart, so no two cores touch. ``n_rows`` is the size of the table that the index is for, and
+    ``overlap`` the number of cells within half the reach of an average vector.
     """
 
     centroids: np.ndarray
     pivots: np.ndarray
     reach: float
     n_rows: int
+    overlap: int = 1
 
     def block_rows(self, probes: int, at_least: int) -> int:
         """A size of block that holds an average cell, as far as ``MAX_VALUES_PER_BLOCK`` allows.
@@ -44,25 +51,33 @@ class CellIndex(NamedTuple):
         A vector is shuffled once for each block of its cell, and cells grow with the table, so blocks must too.
         """
         n_cells, length = self.centroids.shape
-        return max(at_least, min(probes * self.n_rows // n_cells, MAX_VALUES_PER_BLOCK // length))
+        return max(at_least, min(probes * self.n_rows // max(n_cells, _MIN_BLOCKS), MAX_VALUES_PER_BLOCK // length))
 
-    def place(self, vectors: pa.Array, probes: int) -> list[pa.Array]:
-        """For each vector the cells of its nearest centroids, its core if it is in one, and the shells it is in."""
+    def place(self, vectors: pa.Array, probes: int | None) -> list[pa.Array]:
+        """For each vector its cells, its core if it is in one, and the shells it is in.
+
+        Its cells are all within half the reach or, given ``probes``, those of that many nearest centroids.
+        """
         units = unit_rows(vectors, self.centroids.shape[1])
-        cells = _nearest(units, self.centroids, min(probes, len(self.centroids)))
+        if probes is None:
+            cells = pa.concat_arrays([_marked(near) for near in _cells_in_reach(units, self.centroids, self.reach)])
+        else:
+            nearest = _nearest(units, self.centroids, min(probes, len(self.centroids)))
+            cells = pa.ListArray.from_arrays(np.arange(len(nearest) + 1) * nearest.shape[1], nearest.ravel())
         angles = np.arccos(np.clip(units @ self.pivots.T, -1, 1))
         angles[pc.list_value_length(vectors).to_numpy() != units.shape[1]] = np.inf
         in_core = angles < self.reach / 2 - _SAFETY
         in_shell = (angles < 1.5 * self.reach + _SAFETY) & ~in_core.any(axis=1, keepdims=True)
-        return [
-            pa.ListArray.from_arrays(np.arange(len(cells) + 1) * cells.shape[1], cells.ravel()),
-            pa.array(in_core @ np.arange(len(self.pivots)), mask=~in_core.any(axis=1)),
-            pa.ListArray.from_arrays(offsets_of(in_shell.sum(axis=1)), np.nonzero(in_shell)[1]),
-        ]
+        return [cells, pa.array(in_core @ np.arange(len(self.pivots)), mask=~in_core.any(axis=1)), _marked(in_shell)]
+
 
+def fit_cell_index(
+    vectors: DataFrame, min_cosine: float, min_core_rows: int, max_sample_values: int, exact: bool
+) -> CellIndex:
+    """Fit to a sample of at most ``max_sample_values`` numbers from the vectors that have the most common length.
 
-def fit_cell_index(vectors: DataFrame, min_cosine: float, min_core_rows: int, max_sample_values: int) -> CellIndex:
-    """Fit to a sample of at most ``max_sample_values`` numbers from the vectors that have the most common length."""
+    An ``exact`` search gets a single cell if the fitted ones overlap too much to spare it half of all pairs.
+    """
     reach = math.acos(min_cosine)
     commonest = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     if commonest is None:
@@ -71,8 +86,13 @@ def fit_cell_index(vectors: DataFrame, min_cosine: float, min_core_rows: int, ma
     n_sampled = max(1, min(math.isqrt(n_rows) * _SAMPLED_PER_CELL, max_sample_values // length))
     sample = sample_rows(vectors.where(F.size("vector") == length), n_sampled, n_rows).toArrow()
     points = unit_rows(sample["vector"].combine_chunks(), length).astype(np.float32)
-    centroids = _spherical_k_means(points, min(math.isqrt(n_rows), math.ceil(len(points) / 4)))
-    return CellIndex(centroids, _pivots(points[:_SEARCHED_FOR_CORES], reach, min_core_rows / n_rows), reach, n_rows)
+    centroids = _apart(_spherical_k_means(points, min(math.isqrt(n_rows), math.ceil(len(points) / 4))), min_cosine)
+    pivots = _pivots(points[:_SEARCHED_FOR_CORES], reach, min_core_rows / n_rows)
+    tried = points[:_SAMPLED_FOR_OVERLAP]
+    shares = sum(near.sum(axis=0) for near in _cells_in_reach(tried, centroids, reach)) / len(tried)
+    if exact and shares @ shares > 0.5:
+        return CellIndex(centroids[:1], pivots, reach, n_rows)
+    return CellIndex(centroids, pivots, reach, n_rows, math.ceil(shares.sum()))
 
 
 def _spherical_k_means(points: np.ndarray, k: int) -> np.ndarray:
@@ -85,6 +105,34 @@ def _spherical_k_means(points: np.ndarray, k: int) -> np.ndarray:
     return centroids
 
 
+def _apart(centroids: np.ndarray, min_cosine: float) -> np.ndarray:
+    """One of each set of centroids that lie within reach, so that a crowd is not compared in many cells over."""
+    kept = np.ones(len(centroids), bool)
+    for number, centroid in enumerate(centroids):
+        if kept[number]:
+            kept[number + 1 :] &= centroids[number + 1 :] @ centroid < min_cosine
+    return centroids[kept]
+
+
+def _cells_in_reach(points: np.ndarray, centroids: np.ndarray, reach: float) -> Iterator[np.ndarray]:
+    """Block by block, a row for each point that marks the cells whose border with its own is within half the reach.
+
+    The midpoint of two linked vectors is within half the reach of both, so both mark the cell that it lies in.
+    """
+    centroids = centroids.astype(np.float64)
+    squares, step = (centroids**2).sum(axis=1), PRODUCTS_AT_ONCE // len(centroids) + 1
+    for start in range(0, len(points), step):
+        cosines = points[start : start + step] @ centroids.T
+        own = cosines.argmax(axis=1)
+        distances = np.sqrt(np.maximum(squares[own, None] + squares - 2 * centroids[own] @ centroids.T, 0))
+        yield cosines.max(axis=1, keepdims=True) - cosines <= math.sin(reach / 2) * distances + _SAFETY
+
+
+def _marked(marks: np.ndarray) -> pa.Array:
+    """For each row, the list of its marked columns."""
+    return pa.ListArray.from_arrays(offsets_of(marks.sum(axis=1)), np.nonzero(marks)[1])
+
+
 def _pivots(points: np.ndarray, reach: float, min_share: float) -> np.ndarray:
     """The mean directions of the crowds that hold at least a share of the points, largest first and well apart."""
     blocks = np.array_split(points, len(points) ** 2 // PRODUCTS_AT_ONCE + 1)

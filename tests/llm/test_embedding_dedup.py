@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starmart.execution import small_table
@@ -75,6 +76,27 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below_is_linked(sp
     assert np.mean(links[:4000]) > 0.97 and max(links) == 1 and not any(links[4000:6000])
 
 
+def test_a_loose_group_of_a_third_of_all_rows_loses_no_link(spark):
+    """Its cosines lie around 0.945: most of its pairs link, but hardly a member is in a core."""
+    vectors = np.random.default_rng(5).normal(size=(51_000, 64))
+    vectors[:17_000] = 1 + 0.24 * vectors[:17_000]
+    units = vectors[:17_000] / np.linalg.norm(vectors[:17_000], axis=1, keepdims=True)
+    expected = np.concatenate([(block @ units.T >= 0.93).sum(axis=1) - 1 for block in np.split(units, 34)])
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(51_000), "embedding": list(vectors)}))
+    links = near_duplicate_vectors(rows, label_column=None).toArrow().sort_by("vec_id")["n_links"].to_numpy()
+    assert links.sum() == expected.sum() and np.array_equal(links[:17_000], expected)
+
+
+@pytest.mark.parametrize(("length", "min_cosine"), [(4, 0.93), (12, 0.99), (256, 0.93)])
+def test_lone_pairs_at_the_threshold_meet_across_the_borders_of_cells(spark, length, min_cosine):
+    units, across = np.linalg.qr(np.random.default_rng(6).normal(size=(3000, length, 2)))[0].transpose(2, 0, 1)
+    cosine = min_cosine + 1e-9
+    vectors = np.vstack([units, cosine * units + math.sqrt(1 - cosine**2) * across]).tolist()
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(6000), "embedding": vectors}))
+    links = [row.n_links for row in in_order(near_duplicate_vectors(rows, min_cosine, label_column=None))]
+    assert np.array_equal(links, similar_pairs(vectors, [0] * 6000, min_cosine).sum(axis=1))
+
+
 def test_a_chain_is_one_group_although_its_ends_are_apart(spark):
     vectors = [[math.cos(step * 0.3), math.sin(step * 0.3)] for step in (3, 0, 2, 1, 4, 10)]
     assert_equals_brute_force(near_duplicate_vectors(table(spark, vectors, [0] * 6)), vectors, [0] * 6)
