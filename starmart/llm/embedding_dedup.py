@@ -10,8 +10,8 @@ all of its core link with each other, so they are counted, and compared only wit
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Mapping
+from functools import partial, reduce
 from itertools import combinations_with_replacement, pairwise, product
 
 import numpy as np
@@ -24,7 +24,7 @@ from starmart.llm.batches import annotate
 from starmart.llm.groups import Forest, lowest_ids
 from starmart.llm.tables import named
 from starmart.llm.tiles import compare_across, compare_within_cells
-from starmart.llm.vector_cells import PRODUCTS_AT_ONCE, fit_cell_index, unit_rows
+from starmart.llm.vector_cells import PRODUCTS_AT_ONCE, CellIndex, fit_cell_indexes, place_by_length, unit_rows
 from starmart.operators.skew import balanced_lookup
 
 MIN_COSINE = 0.93
@@ -61,9 +61,9 @@ def near_duplicate_vectors(
     Work is quadratic in the rows of a label if they spread evenly over many dimensions. Given ``probes``, the search
     is cheaper but approximate: a vector enters only that many cells, and pairs that share none lose their link.
 
-    There are at most as many cells as the square root of the rows. Their centroids are fitted on a sample of at most
-    ``max_sample_values`` numbers. A crowded cell is cut into blocks of ``block_rows``, which by default follow the
-    size of an average cell.
+    Each length has its own cells, at most as many as the square root of its rows. Their centroids are fitted on
+    samples of at most ``max_sample_values`` numbers in all. A crowded cell is cut into blocks of ``block_rows``, which
+    by default follow the size of an average cell.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1")
@@ -75,13 +75,17 @@ def near_duplicate_vectors(
         rows = rows.withColumn("content", F.when(F.expr(_USABLE), content))
         usable = rows.where("content IS NOT NULL")
         min_core_rows = (block_rows or MIN_BLOCK_ROWS) // 4
-        index = fit_cell_index(usable.select("vector"), min_cosine, min_core_rows, max_sample_values, probes is None)
+        indexes = fit_cell_indexes(
+            usable.select("vector"), min_cosine, min_core_rows, max_sample_values, exact=probes is None
+        )
         places = "cells array<int>, core int, shells array<int>"
-        placed = annotate(_distinct_vectors(usable), F.col("vector"), partial(index.place, probes=probes), places)
-        nodes = materialize(placed)
+        place = partial(place_by_length, indexes=indexes, probes=probes)
+        nodes = materialize(annotate(_distinct_vectors(usable), F.col("vector"), place, places))
 
-        per_block = block_rows or index.block_rows(probes or index.overlap, MIN_BLOCK_ROWS)
-        met = materialize(_links(nodes, min_cosine, per_block, has_cores=len(index.pivots) > 0))
+        has_cores = any(len(index.pivots) for index in indexes.values())
+        parts = {block_rows: nodes} if block_rows else _by_block_rows(nodes, indexes, probes)
+        links = (_links(part, min_cosine, per_block, has_cores) for per_block, part in parts.items())
+        met = materialize(reduce(lambda these, those: these.union(those), links))
         degrees = met.groupBy("node").agg(F.sum("links").alias("links"))
         counted = nodes.join(degrees, "node", "left").withColumn("n_links", F.expr("coalesce(links, 0) + copies - 1"))
         in_company = counted.where("n_links > 0").select("node", "content", "first_id", "n_links")
@@ -106,6 +110,16 @@ def _distinct_vectors(usable: DataFrame) -> DataFrame:
     return merged.withColumns({"length": F.size("vector"), "node": F.monotonically_increasing_id()})
 
 
+def _by_block_rows(nodes: DataFrame, indexes: Mapping[int, CellIndex], probes: int | None) -> dict[int, DataFrame]:
+    """The nodes, divided by the size of block that suits their length. Lengths without an index go with the least."""
+    sizes = {length: index.block_rows(probes or index.overlap, MIN_BLOCK_ROWS) for length, index in indexes.items()}
+    least = min(sizes.values(), default=MIN_BLOCK_ROWS)
+    larger = [length for length, size in sizes.items() if size > least]
+    alike = {sizes[length]: [other for other in larger if sizes[other] == sizes[length]] for length in larger}
+    parts = {size: nodes.where(F.col("length").isin(lengths)) for size, lengths in alike.items()}
+    return {least: nodes.where(~F.col("length").isin(larger)), **parts}
+
+
 def _links(nodes: DataFrame, min_cosine: float, block_rows: int, has_cores: bool) -> DataFrame:
     """For each tile or core and each ``node`` linked there: how many rows it ``links`` to, and its tree's ``root``."""
 

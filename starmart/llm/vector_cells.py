@@ -1,12 +1,11 @@
 """Dividing directions into cells by spherical k-means, and finding the cores of very large groups of copies."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +34,8 @@ class CellIndex(NamedTuple):
 
     A core holds the vectors within half the reach of its pivot, so all of them are within reach of one another.
     Its shell holds the others within one and a half, which are all that could reach into it. Pivots lie more than
-    twice the reach apart, so no two cores touch. ``n_rows`` is the size of the table that the index is for, and
-    ``overlap`` the number of cells within half the reach of an average vector.
+    twice the reach apart, so no two cores touch. ``n_rows`` is the number of vectors, all of one length, that the
+    index is for, and ``overlap`` the number of cells within half the reach of an average vector.
     """
 
     centroids: np.ndarray
@@ -65,27 +64,42 @@ class CellIndex(NamedTuple):
             nearest = _nearest(units, self.centroids, min(probes, len(self.centroids)))
             cells = pa.ListArray.from_arrays(np.arange(len(nearest) + 1) * nearest.shape[1], nearest.ravel())
         angles = np.arccos(np.clip(units @ self.pivots.T, -1, 1))
-        angles[pc.list_value_length(vectors).to_numpy() != units.shape[1]] = np.inf
         in_core = angles < self.reach / 2 - _SAFETY
         in_shell = (angles < 1.5 * self.reach + _SAFETY) & ~in_core.any(axis=1, keepdims=True)
         return [cells, pa.array(in_core @ np.arange(len(self.pivots)), mask=~in_core.any(axis=1)), _marked(in_shell)]
 
 
-def fit_cell_index(
+def fit_cell_indexes(
     vectors: DataFrame, min_cosine: float, min_core_rows: int, max_sample_values: int, exact: bool
-) -> CellIndex:
-    """Fit to a sample of at most ``max_sample_values`` numbers from the vectors that have the most common length.
+) -> dict[int, CellIndex]:
+    """An index for each length that at least ``min_core_rows`` vectors have. The samples share ``max_sample_values``.
 
     An ``exact`` search gets a single cell if the fitted ones overlap too much to spare it half of all pairs.
     """
+    counts = vectors.groupBy(F.size("vector").alias("length")).count()
+    sizes = dict(counts.where(F.col("count") >= min_core_rows).collect())
+    wanted = {length: math.isqrt(n_rows) * _SAMPLED_PER_CELL for length, n_rows in sizes.items()}
+    n_values, indexes = sum(length * n_wanted for length, n_wanted in wanted.items()), {}
+    for length, n_rows in sizes.items():
+        n_sampled = max(1, wanted[length] * min(n_values, max_sample_values) // n_values)
+        sample = sample_rows(vectors.where(F.size("vector") == length), n_sampled, n_rows).toArrow()
+        points = unit_rows(sample["vector"].combine_chunks(), length).astype(np.float32)
+        indexes[length] = _fit(points, n_rows, min_cosine, min_core_rows, exact)
+    return indexes
+
+
+def place_by_length(vectors: pa.Array, indexes: Mapping[int, CellIndex], probes: int | None) -> list[pa.Array]:
+    """:meth:`CellIndex.place` by the index of each vector's own length. A length without an index is one cell."""
+    lengths, placed = vectors.value_lengths().to_numpy(), []
+    for length in np.unique(lengths):
+        index = indexes.get(length) or CellIndex(np.eye(1, length), np.empty((0, length)), 0, 0)
+        placed.append(index.place(vectors.filter(lengths == length), probes))
+    original_order = np.argsort(np.argsort(lengths, kind="stable"))
+    return [pa.concat_arrays(column).take(original_order) for column in zip(*placed, strict=True)]
+
+
+def _fit(points: np.ndarray, n_rows: int, min_cosine: float, min_core_rows: int, exact: bool) -> CellIndex:
     reach = math.acos(min_cosine)
-    commonest = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if commonest is None:
-        return CellIndex(np.ones((1, 1)), np.ones((0, 1)), reach, 0)
-    length, n_rows = commonest
-    n_sampled = max(1, min(math.isqrt(n_rows) * _SAMPLED_PER_CELL, max_sample_values // length))
-    sample = sample_rows(vectors.where(F.size("vector") == length), n_sampled, n_rows).toArrow()
-    points = unit_rows(sample["vector"].combine_chunks(), length).astype(np.float32)
     centroids = _apart(_spherical_k_means(points, min(math.isqrt(n_rows), math.ceil(len(points) / 4))), min_cosine)
     pivots = _pivots(points[:_SEARCHED_FOR_CORES], reach, min_core_rows / n_rows)
     tried = points[:_SAMPLED_FOR_OVERLAP]
@@ -150,11 +164,8 @@ def _pivots(points: np.ndarray, reach: float, min_share: float) -> np.ndarray:
 
 
 def unit_rows(vectors: pa.Array, length: int) -> np.ndarray:
-    """A matrix of the vectors, cut or padded to one length and scaled to norm 1. What is zero stays zero."""
-    values = vectors.flatten()
-    if not pc.all(pc.equal(pc.list_value_length(vectors), length)).as_py():
-        values = pc.list_slice(vectors, 0, length, return_fixed_size_list=True).flatten().fill_null(0)
-    matrix = values.to_numpy().astype(np.float64).reshape(-1, length)
+    """A matrix of whole vectors of one length, scaled to norm 1. What is zero stays zero."""
+    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), length)
     # Dividing by the largest component first keeps the squares from overflowing.
     for norm in (np.inf, 2):
         scale = np.linalg.norm(matrix, norm, axis=1, keepdims=True)

@@ -97,6 +97,19 @@ def test_lone_pairs_at_the_threshold_meet_across_the_borders_of_cells(spark, len
     assert np.array_equal(links, similar_pairs(vectors, [0] * 6000, min_cosine).sum(axis=1))
 
 
+@pytest.mark.parametrize(("n_short", "probes"), [(900, 4), (9000, None)])
+def test_longer_vectors_link_by_a_likeness_beyond_the_commonest_length(spark, n_short, probes):
+    rng = np.random.default_rng(7)
+    longer = np.hstack([0.1 * rng.normal(size=(600, 4)), np.tile(rng.normal(size=(300, 36)), (2, 1))])
+    short, rare = rng.normal(size=(n_short, 4)), longer[[0, 1, 300, 301], :30]
+    vectors = [*longer.tolist(), *rare.tolist(), *short.tolist()]
+    rows = small_table(spark, [(n, vectors[n], 0) for n in rng.permutation(len(vectors)).tolist()], SCHEMA)
+    found = near_duplicate_vectors(rows, probes=probes)
+    assert_equals_brute_force(found.where("vec_id < 604"), vectors[:604], [0] * 604)
+    if probes is None:
+        assert_equals_brute_force(found, vectors, [0] * len(vectors))
+
+
 def test_a_chain_is_one_group_although_its_ends_are_apart(spark):
     vectors = [[math.cos(step * 0.3), math.sin(step * 0.3)] for step in (3, 0, 2, 1, 4, 10)]
     assert_equals_brute_force(near_duplicate_vectors(table(spark, vectors, [0] * 6)), vectors, [0] * 6)
