@@ -3,7 +3,7 @@
 Three fixed patterns catch the well-known shapes. Beyond them, every long run of key characters is a candidate. A
 window slides over each of its stretches in one character class, and its Shannon entropy is kept current from the
 one character that enters and the one that leaves. A stretch with a window that looks random is a secret, unless
-the allow-list explains it.
+the allow-list explains it. Entropy cannot tell short or single-case keys from words, so their spelling decides.
 """
 
 import hashlib
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from starmart.llm.batches import annotate
 from starmart.llm.spans import redact
+from starmart.llm.spelling import looks_random
 from starmart.llm.tables import text_of, unused_name
 
 BASE_KINDS = ("assign", "access", "hex")
@@ -27,9 +28,14 @@ MIN_ASSIGNED_LENGTH = 6
 _SECRET_NAMES = "password|passwd|secret|token|api_?key"
 _ASSIGNMENT = re.compile(rf"""(?:{_SECRET_NAMES})["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 _SHAPES = {"access": re.compile("AKIA[A-Z0-9]{16,}"), "hex": re.compile("[0-9a-f]{24,}")}
-_CANDIDATE = re.compile("[A-Za-z0-9+/_-]{20,}={0,2}")
+_CANDIDATE = re.compile("[A-Za-z0-9+/_-]{16,}={0,2}")
 _CONTEXT_LENGTH = 40
 
+_WORDS_AND_PATHS = r"^[/_+-]*+(?:(?:(?:[A-Z]{0,6}[a-z]{2,}+)++|[A-Z]++|[a-z])?[0-9]*+(?:[/_+-]++|=*$))++$"
+_SINGLE_CASE_RUN = re.compile("[a-z0-9]{16,}|[A-Z0-9]{16,}")
+# In shorter windows, the entropy of many an identifier is that of a key.
+_MIN_CONCLUSIVE_WINDOW = 20
+
 
 class CharacterClass(NamedTuple):
     """Stretches of one alphabet, the window that slides over them, and the bits per character that look random."""
@@ -39,12 +45,17 @@ class CharacterClass(NamedTuple):
     min_entropy: float
 
 
-# Each threshold lies near the lowest twentieth of random windows over that alphabet.
+# Each threshold lies near the lowest twentieth of random windows of 20 over that alphabet. A short key has few
+# windows to be found by, so those for windows of 16 lie near the lowest thousandth.
 CHARACTER_CLASSES = (
     CharacterClass(re.compile("[A-Za-z0-9+/_-]{20,}={0,2}"), 20, 3.75),
     CharacterClass(re.compile("[A-Za-z0-9]{20,}"), 20, 3.75),
     CharacterClass(re.compile("[A-Z0-9]{20,}|[a-z0-9]{20,}"), 20, 3.5),
     CharacterClass(re.compile("[0-9A-Fa-f]{20,}"), 20, 3.0),
+    CharacterClass(re.compile("[A-Za-z0-9+/_-]{16,}={0,2}"), 16, 3.15),
+    CharacterClass(re.compile("[A-Za-z0-9]{16,}"), 16, 3.15),
+    CharacterClass(re.compile("[A-Z0-9]{16,}|[a-z0-9]{16,}"), 16, 2.85),
+    CharacterClass(re.compile("[0-9A-Fa-f]{16,}"), 16, 2.4),
 )
 
 
@@ -53,11 +64,12 @@ class AllowList(NamedTuple):
 
     One of the ``markers`` excuses only the stretches that contain it, so a key below the path ``/samples/`` is still
     found. Known values are given as SHA-256 digests in hexadecimal, so that a configuration need not spell them out.
+    The spelling of words and paths does not excuse 16 or more random characters of one case.
     """
 
     spellings: tuple[str, ...] = (
         r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",  # UUIDs
-        r"^[/_+-]*+(?:(?:(?:[A-Z]{0,6}[a-z]{2,}+)++|[A-Z]++|[a-z])?[0-9]*+(?:[/_+-]++|=*$))++$",  # words and paths
+        _WORDS_AND_PATHS,
         r"^sha(1|256|384|512)-",  # integrity checksums
     )
     markers: tuple[str, ...] = (
@@ -70,7 +82,7 @@ class AllowList(NamedTuple):
     def excuses(self, candidate: str, before: str) -> bool:
         """Whether a candidate, which follows the text ``before``, is harmless."""
         return (
-            any(re.search(pattern, candidate) for pattern in self.spellings)
+            any(_spelled_as(pattern, candidate) for pattern in self.spellings)
             or any(re.search(pattern, before) for pattern in self.contexts)
             or hashlib.sha256(candidate.encode()).hexdigest() in self.digests
         )
@@ -143,13 +155,26 @@ def _base_spans(text: str) -> Iterator[Secret]:
 def _random_stretches(text: str, allow_list: AllowList) -> Iterator[Secret]:
     for candidate in _CANDIDATE.finditer(text):
         start, end = candidate.span()
-        if allow_list.excuses(candidate[0], text[max(start - _CONTEXT_LENGTH, 0) : start]):
-            continue
-        for pattern, window, min_entropy in CHARACTER_CLASSES:
-            for stretch in pattern.finditer(text, start, end):
-                entropy = max(window_entropies(stretch[0].encode(), window))
-                if entropy >= min_entropy and not allow_list.excuses_stretch(stretch[0]):
-                    yield Secret(*stretch.span(), "entropy", stretch.start(), entropy, base=False)
+        if not allow_list.excuses(candidate[0], text[max(start - _CONTEXT_LENGTH, 0) : start]):
+            yield from _random_stretches_between(text, start, end, allow_list)
+
+
+def _random_stretches_between(text: str, start: int, end: int, allow_list: AllowList) -> Iterator[Secret]:
+    for pattern, window, min_entropy in CHARACTER_CLASSES:
+        for stretch in pattern.finditer(text, start, end):
+            entropy = max(window_entropies(stretch[0].encode(), window))
+            if entropy < min_entropy or allow_list.excuses_stretch(stretch[0]):
+                continue
+            if window >= _MIN_CONCLUSIVE_WINDOW or looks_random(stretch[0].rstrip("=")):
+                yield Secret(*stretch.span(), "entropy", stretch.start(), entropy, base=False)
+                if stretch.span() == (start, end):
+                    return
+
+
+def _spelled_as(pattern: str, candidate: str) -> bool:
+    if not re.search(pattern, candidate):
+        return False
+    return pattern != _WORDS_AND_PATHS or not any(map(looks_random, _SINGLE_CASE_RUN.findall(candidate)))
 
 
 def window_entropies(characters: bytes, window: int) -> Iterator[float]:

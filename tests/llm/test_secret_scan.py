@@ -4,6 +4,7 @@ import base64
 import hashlib
 import math
 import random
+import string
 from collections import Counter
 
 import pytest
@@ -38,6 +39,30 @@ def test_random_keys_of_every_alphabet_are_found(spell):
     assert sum(bool(secrets_in(f"use {key} here", AllowList())) for key in keys) >= 0.97 * len(keys)
 
 
+@pytest.mark.parametrize("length", [16, 19, 20, 24])
+@pytest.mark.parametrize(
+    ("alphabet", "min_recall"),
+    [
+        (string.ascii_letters + string.digits, 0.99),
+        ("0123456789ABCDEF", 0.99),
+        (string.ascii_lowercase, 0.9),
+        (string.ascii_uppercase, 0.9),
+    ],
+)
+def test_short_and_single_case_keys_are_found(alphabet, min_recall, length):
+    rng = random.Random(4)
+    keys = ["".join(rng.choices(alphabet, k=length)) for _ in range(2000)]
+    assert sum(bool(secrets_in(f"use {key} here", AllowList())) for key in keys) >= min_recall * len(keys)
+
+
+def test_short_and_single_case_keys_are_redacted_but_long_words_stay(spark):
+    # The keys are made up for the test.
+    keys = [KEY[:16], "xkqvzjwhtbmfpdgu", "QZHXVKWJTBMRFPDGYLCS"]
+    words = "internationalization MISUNDERSTANDINGS Geschwindigkeitsbegrenzung getElementsByName 4081726354918273"
+    rows = in_order(redact_secrets(documents(spark, [*(f"use {key} here" for key in keys), words])))
+    assert [row.text for row in rows] == [*["use [SECRET] here"] * 3, words]
+
+
 def test_a_key_inside_a_dull_string_is_found_by_its_window():
     (span,) = secrets_in("a" * 300 + KEY + "a" * 300, AllowList(spellings=()))[:1]
     assert (span.kind, span.start, span.end) == ("entropy", 0, 624) and span.entropy > 4
