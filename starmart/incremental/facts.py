@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.execution import scratch_space
 from starmart.functions.dates import date_key
@@ -11,7 +10,7 @@ from starmart.incremental.ledger import MEASURES_SCHEMA, Ledger, line_rows, orde
 from starmart.incremental.upsert import CHANGE_COLUMNS, upsert, with_latest_changes
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.raw_zone import RawZone
-from starmart.warehouse.consolidation import scoped
+from starmart.warehouse.consolidation import scoped, with_line_amount
 
 _SCHEMA = (
     "fact_id bigint, bk_order_id bigint, productid bigint, customerid string, employeeid bigint, sk_date int, "
@@ -41,11 +40,9 @@ class StoredFacts:
         delivery = raw.with_each(lambda dataset: dataset.as_delivery(version))
         with scratch_space(raw.spark):
             affected = self._ledger.absorb(order_rows(delivery), line_rows(delivery), version)
-            facts = affected.withColumnRenamed("orderid", "bk_order_id").withColumns(
-                {"sk_date": date_key("order_ts"), "arrival": F.struct(*precedence(self._priority))}
-            )
-            stored = (name for name in facts.columns if name in self._facts.columns)
-            upsert(self._facts, facts.select(*stored, "arrival"), "fact_id", version)
+            facts = affected.withColumnRenamed("orderid", "bk_order_id").withColumn("sk_date", date_key("order_ts"))
+            narrow = facts.drop("order_ts", "total_amount")
+            upsert(self._facts, narrow, "fact_id", version, precedence(self._priority), derive=with_line_amount)
 
     def read(self) -> DataFrame:
         """The facts, with what the last merge did to each."""

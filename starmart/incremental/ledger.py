@@ -62,7 +62,7 @@ def precedence(priority: Sequence[str] = ()) -> list[Column]:
 
 def keep_winners(table: KeyedTable, candidates: DataFrame, order_by: Sequence[Column], version: int) -> DataFrame:
     """Commit the candidates that come before the stored row of their key, and return just those."""
-    stored = table.read(before=version, matching=candidates.select(*table.key)).withColumn("_new", F.lit(False))
+    stored = table.read_near(candidates.select(table.key[0]), before=version).withColumn("_new", F.lit(False))
     field = stored.unionByName(candidates.select(*table.columns, F.lit(True).alias("_new")))
     return table.commit(keep_first(field, table.key, [*order_by, "_new"]).where("_new"), version)
 

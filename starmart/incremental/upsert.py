@@ -1,6 +1,8 @@
 """Upserts into a table whose rows keep their surrogate key for good."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.execution import materialize, run_concurrently, scratch_space
@@ -14,16 +16,25 @@ INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 CHANGE_COLUMNS = "change_kind string, changed_in bigint"
 
 
-def upsert(table: KeyedTable, rows: DataFrame, surrogate_key: str, version: int) -> None:
+def upsert(
+    table: KeyedTable,
+    rows: DataFrame,
+    surrogate_key: str,
+    version: int,
+    order_by: Sequence[Column | str] = ("arrival",),
+    derive: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
     """Merge rows, at most one per key, writing only those that are new or differ from the stored ones.
 
-    Stored keys keep their number. New keys get the next numbers in the order of the rows' ``arrival`` column.
+    Stored keys keep their number. New keys get the next numbers in the order of ``order_by``. ``derive`` may add
+    columns that follow from the others; they are then written without being compared or shuffled.
     """
     with scratch_space(table.spark):
         if table.is_empty(before=version):
-            changes = number_rows(rows, surrogate_key, ["arrival"]).withColumn("change_kind", F.lit(INSERTED))
+            changes = number_rows(rows, surrogate_key, order_by).withColumn("change_kind", F.lit(INSERTED))
         else:
-            changes = _changes(table, rows, surrogate_key, version)
+            changes = _changes(table, rows, surrogate_key, version, order_by)
+        changes = derive(changes) if derive else changes
         table.commit(changes.withColumn("changed_in", F.lit(version)), version)
 
 
@@ -35,14 +46,16 @@ def _differing(table: KeyedTable, rows: DataFrame, surrogate_key: str, version:
     return materialize(compared.where(~values.eqNullSafe(F.col("_stored"))).drop("_stored"))
 
 
-def _changes(table: KeyedTable, rows: DataFrame, surrogate_key: str, version: int) -> DataFrame:
+def _changes(
+    table: KeyedTable, rows: DataFrame, surrogate_key: str, version: int, order_by: Sequence[Column | str]
+) -> DataFrame:
     differing, highest = run_concurrently(
         table.spark,
         lambda: _differing(table, materialize(rows), surrogate_key, version),
         lambda: table.highest_ever(surrogate_key, before=version) or 0,
     )
     is_new = F.col(surrogate_key).isNull()
-    inserted = number_rows(differing.where(is_new), surrogate_key, ["arrival"], start=highest + 1)
+    inserted = number_rows(differing.where(is_new), surrogate_key, order_by, start=highest + 1)
     updated = differing.where(~is_new).withColumn("change_kind", F.lit(UPDATED))
     return updated.unionByName(inserted.withColumn("change_kind", F.lit(INSERTED)))
 

@@ -12,17 +12,21 @@ Four things keep the work down, and none of them loses a pair:
 * A crowded meeting place is cut into blocks that go to different tasks.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.execution import materialize
-from starmart.operators.joins import lookup, never_broadcast
+from starmart.operators.joins import lookup, near_keys, never_broadcast
 from starmart.operators.ranking import top_k
 from starmart.operators.skew import balanced_lookup
 
 BLOCK_SIZE = 64
 # An item is widespread if it is in this many large baskets more than the minimum.
 WIDESPREAD_FROM = 6
+# A task sorts its visitors and residents and counts their pairs in memory, so tasks are added as these grow.
+VISITORS_PER_TASK = 400_000
 
 
 def frequent_pairs(contents: DataFrame, minimum: int, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -86,7 +90,11 @@ def _count_pairs(places: DataFrame, block_size: int) -> DataFrame:
     blocks = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
     visitors = places.where("visits").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     residents = places.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
-    meetings = visitors.alias("v").join(never_broadcast(residents.alias("r")), ["basket", "second", "block"])
+    place, tasks = ["basket", "second", "block"], math.ceil(visitors.count() / VISITORS_PER_TASK)
+    if tasks > 1:
+        tasks = max(tasks, places.sparkSession.sparkContext.defaultParallelism)
+        visitors, residents = visitors.repartition(tasks, *place), residents.repartition(tasks, *place)
+    meetings = visitors.alias("v").join(never_broadcast(residents.alias("r")), place)
     pairs = meetings.where("v.item < r.item OR NOT r.visits").groupBy(
         F.least("v.item", "r.item").alias("item_a"), F.greatest("v.item", "r.item").alias("item_b")
     )
@@ -97,15 +105,17 @@ def _count_pairs(places: DataFrame, block_size: int) -> DataFrame:
 def _add_uncounted(candidates: DataFrame, large_contents: DataFrame) -> DataFrame:
     """Add the large baskets that hold both items of a pair, but in which they did not meet.
 
-    Two whole lists are just compared. With a widespread item, the baskets that either sat out are probed.
+    Two whole lists are just compared. With a widespread item, the baskets that either sat out are probed. Probes
+    leave the lists behind, and most of those that would find nothing are dropped before their shuffle.
     """
     by_probing = F.col("widespread_a") | F.col("widespread_b")
     in_both_lists = F.when(by_probing, 0).otherwise(F.size(F.array_intersect("large_a", "large_b")))
     sat_out = F.when(by_probing & (F.col("uncounted") > 0), F.array_union("sat_out_a", "sat_out_b"))
     other_item = F.when(F.array_contains("sat_out_a", F.col("basket")), F.col("item_b")).otherwise(F.col("item_a"))
-    probes = candidates.withColumn("basket", F.explode_outer(sat_out)).withColumn("item", other_item)
-    answered = lookup(probes.where("basket IS NOT NULL"), large_contents, ["basket", "item"])
-    everything = answered.unionByName(probes.where("basket IS NULL"), allowMissingColumns=True)
-    return everything.groupBy("item_a", "item_b", "baskets_a", "baskets_b").agg(
-        (F.max(F.col("shared") + in_both_lists) + F.count("size")).alias("shared")
-    )
+    pair = ("item_a", "item_b", "baskets_a", "baskets_b")
+    probes = candidates.withColumn("basket", F.explode(sat_out)).select(*pair, "basket", other_item.alias("item"))
+    held = large_contents.select("basket", "item")
+    found = lookup(near_keys(probes, held), held, ["basket", "item"], "left_semi")
+    known = candidates.select(*pair, (F.col("shared") + in_both_lists).alias("shared"))
+    everything = known.unionByName(found.select(*pair, F.lit(1).alias("shared")))
+    return everything.groupBy(*pair).agg(F.sum("shared").alias("shared"))

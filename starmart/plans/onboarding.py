@@ -91,9 +91,9 @@ class FlatSource:
         priced = rows.select(ROW_NO, *self._lines.key, "quantity", "unit_price", "discount")
         lines = materialize(_not_yet_in(self._lines, priced))
         headers = self._orders.read(matching=lines.select("orderid"))
-        joined = with_line_amount(balanced_lookup(lines, headers, ["orderid"], [ROW_NO], "inner"))
+        joined = balanced_lookup(lines, headers, ["orderid"], [ROW_NO], "inner")
         start = max(copied, self._lines.highest_ever("fact_id", before=version) or 0) + 1
-        self._lines.commit(number_rows(joined, "fact_id", [ROW_NO], start), version)
+        self._lines.commit(with_line_amount(number_rows(joined, "fact_id", [ROW_NO], start)), version)
         missing = self._lines.read().where(F.col("fact_id") > copied).withColumnRenamed("orderid", "bk_order_id")
         self._append(FACT_SALES, facts, missing.withColumn("source", F.lit(self._name)))
 

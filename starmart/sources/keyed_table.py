@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.execution import materialize, small_table
-from starmart.operators.joins import match
+from starmart.operators.joins import match, near_keys, split_by_keys
 from starmart.operators.ranking import keep_first
+from starmart.operators.skew import is_broadcast_size
 from starmart.sources import storage
 
 # Changes are folded into a new snapshot when they outweigh the last one, or when there are this many.
@@ -68,12 +69,14 @@ class KeyedTable:
         parts = self._live_parts(before)
         if not parts:
             return small_table(self.spark, [], self._schema)
-        restrict = _restriction(matching)
-        base = restrict(self._scan(parts[:1])).drop("_version")
-        if len(parts) == 1:
-            return base
-        newer = keep_first(restrict(self._scan(parts[1:])), self.key, [F.desc("_version")]).drop("_version")
-        return match(base, newer.select(*self.key), self.key, "left_anti").unionByName(newer)
+        return self._newest_rows(parts, None if matching is None else _restriction(matching))
+
+    def read_near(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """A cheaper :meth:`read` of some ``keys`` that also returns a few others, the same ones in every version."""
+        parts = self._live_parts(before)
+        if not parts:
+            return small_table(self.spark, [], self._schema)
+        return self._newest_rows(parts, lambda rows: near_keys(rows, keys))
 
     def highest_ever(self, column: str, before: int) -> int | None:
         """The highest value of a column that rows keep when they are replaced. It takes one narrow scan."""
@@ -95,6 +98,22 @@ class KeyedTable:
         needed = self._live_parts(None)
         return [self._path(part) for part in self._parts() if part not in needed]
 
+    def _newest_rows(self, parts: Sequence[_Part], restrict: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
+        def scan(some: Sequence[_Part]) -> DataFrame:
+            return restrict(self._scan(some)) if restrict else self._scan(some)
+
+        base = scan(parts[:1]).drop("_version")
+        if len(parts) == 1:
+            return base
+        changes = scan(parts[1:])
+        newer = (keep_first(changes, self.key, [F.desc("_version")]) if len(parts) > 2 else changes).drop("_version")
+        replaced = newer.select(*self.key)
+        if restrict or is_broadcast_size(replaced):
+            return match(base, replaced, self.key, "left_anti").unionByName(newer)
+        # Only the rows that may have been replaced are shuffled.
+        doubtful, untouched = split_by_keys(base, changes.select(self.key[0]))
+        return untouched.unionByName(match(doubtful, replaced, self.key, "left_anti")).unionByName(newer)
+
     def _fold_changes(self, before: int) -> None:
         parts = self._live_parts(before)
         if len(parts) < 3:
@@ -126,17 +145,15 @@ class KeyedTable:
         return f"{self.folder}/{part.name}"
 
 
-def _restriction(matching: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+def _restriction(matching: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A filter for scans of the table that keeps the rows with the given keys.
 
     The keys' range lets Parquet skip files and pages. Up to a counted number of keys are broadcast, so that an
-    ordinary batch does not shuffle the table; more than that are joined by shuffle.
+    ordinary batch does not shuffle the table; with more than that, only the rows near them are shuffled.
     """
-    if matching is None:
-        return lambda rows: rows
     keys, name = materialize(matching.distinct()), matching.columns[0]
     count, filled, lowest, highest = keys.agg(F.count("*"), F.count(name), F.min(name), F.max(name)).first()
     in_range = F.col(name).between(lowest, highest) | (F.col(name).isNull() & F.lit(filled < count))
     if count <= MAX_BROADCAST_KEYS:
-        keys = F.broadcast(keys)
-    return lambda rows: match(rows.where(in_range), keys, keys.columns, "left_semi")
+        return lambda rows: match(rows.where(in_range), F.broadcast(keys), keys.columns, "left_semi")
+    return lambda rows: match(near_keys(rows.where(in_range), keys.select(name)), keys, keys.columns, "left_semi")

@@ -1,9 +1,10 @@
 """The order systems that tables are extracted from: JDBC databases, and folders of exported files."""
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -16,6 +17,14 @@ from starmart.sources.raw_zone import RawZone, dataset_name, source_of, table_of
 # TINYINT, SMALLINT, INTEGER and BIGINT in java.sql.Types.
 _JDBC_INTEGER_TYPES = {"-6", "5", "4", "-5"}
 _FETCH_ROWS = "10000"
+# A crowded span of keys is cut finer than needed, so that one count is enough unless its keys are clustered.
+_PIECES_PER_TASK = 4
+
+
+class _Span(NamedTuple):
+    low: int
+    high: int
+    rows: int
 
 
 class SourceSystem(Protocol):
@@ -61,7 +70,8 @@ class ExportFolder:
 class Database:
     """A JDBC database. ``properties`` holds the login and any other options of Spark's JDBC reader.
 
-    Tables of more than ``rows_per_task`` rows are read in parallel, over at most ``max_connections`` each.
+    Tables of more than ``rows_per_task`` rows are read in parallel, over at most ``max_connections`` each. Without
+    an index every statement scans its whole table, so larger tables get longer ranges and not more of them.
     """
 
     name: str
@@ -104,22 +114,42 @@ class Database:
 
     def _ranges(self, connection: JavaObject, table: str, key: str) -> list[str] | None:
         """Conditions that cover every row exactly once, null keys and rows added meanwhile included."""
-        cuts = list(self._cuts(connection, table, key, f"{key} IS NOT NULL"))
+        cuts = list(self._cuts(connection, table, key))
         if not cuts:
             return None
         between = [f"{key} > {low} AND {key} <= {high}" for low, high in zip(cuts, cuts[1:], strict=False)]
         return [f"{key} <= {cuts[0]}", *between, f"{key} > {cuts[-1]}", f"{key} IS NULL"]
 
-    def _cuts(self, connection: JavaObject, table: str, key: str, condition: str) -> Iterator[int]:
-        """Halve a range of keys until it has few enough rows. Ranges of equal width would fail on clustered ids."""
-        with closing(connection.createStatement()) as statement:
-            found = statement.executeQuery(f"SELECT COUNT(*), MIN({key}), MAX({key}) FROM {table} WHERE {condition}")
-            ((count, low, high),) = _rows(found, 1, 2, 3)
-        if int(count) > self.rows_per_task and low != high:
-            middle = (int(low) + int(high)) // 2
-            yield from self._cuts(connection, table, key, f"{key} BETWEEN {low} AND {middle}")
-            yield middle
-            yield from self._cuts(connection, table, key, f"{key} BETWEEN {middle + 1} AND {high}")
+    def _cuts(self, connection: JavaObject, table: str, key: str) -> Iterator[int]:
+        """Divide crowded spans of keys, then join neighbours. Ranges of equal width would fail on clustered ids."""
+        spans = _spans(connection, f"SELECT MIN({key}), MAX({key}), COUNT(*) FROM {table} WHERE {key} IS NOT NULL")
+        # Any two neighbouring ranges exceed the limit together, so there are no more ranges than connections.
+        limit = max(self.rows_per_task, math.ceil(2 * sum(span.rows for span in spans) / self.max_connections))
+        while crowded := [span for span in spans if span.rows > limit and span.low < span.high]:
+            spans = sorted([*(set(spans) - set(crowded)), *_divide(connection, table, key, crowded, limit)])
+        filled = 0
+        for span in spans:
+            if filled and filled + span.rows > limit:
+                yield span.low - 1
+                filled = 0
+            filled += span.rows
+
+
+def _divide(connection: JavaObject, table: str, key: str, spans: Sequence[_Span], limit: int) -> list[_Span]:
+    """Cut each of the rising spans into pieces of equal width, and measure all pieces in one statement."""
+    ends = set()
+    for low, high, rows in spans:
+        pieces = _PIECES_PER_TASK * math.ceil(rows / limit)
+        ends.update(low + (high - low) * piece // pieces for piece in range(1, pieces + 1))
+    cases = " ".join(f"WHEN {key} <= {end} THEN {number}" for number, end in enumerate(sorted(ends)))
+    inside = " OR ".join(f"{key} BETWEEN {span.low} AND {span.high}" for span in spans)
+    placed = f"SELECT {key} AS split_key, CASE {cases} END AS piece FROM {table} WHERE {inside}"
+    return _spans(connection, f"SELECT MIN(split_key), MAX(split_key), COUNT(*) FROM ({placed}) placed GROUP BY piece")
+
+
+def _spans(connection: JavaObject, query: str) -> list[_Span]:
+    with closing(connection.createStatement()) as statement:
+        return [_Span(*map(int, row)) for row in _rows(statement.executeQuery(query), 1, 2, 3) if row[0] is not None]
 
 
 def _quote(connection: JavaObject, name: str) -> str:

@@ -55,11 +55,9 @@ class LiveSourceComparison(LiveTable):
             lambda: keep_winners(lines, line_rows, precedence(), version),
         )
         touched = union_all(rows.select(*_ORDER_KEY) for rows in winners)
-        old, new = run_concurrently(
-            self.spark,
-            lambda: _totals(orders.read(version, touched), lines.read(version, touched)),
-            lambda: _totals(orders.read(matching=touched), lines.read(matching=touched)),
-        )
+        # Other orders that are read along with these are taken off and added again unchanged.
+        old = _totals(orders.read_near(touched, before=version), lines.read_near(touched, before=version))
+        new = _totals(orders.read_near(touched), lines.read_near(touched))
         taken_off = old.withColumns({name: -F.col(name) for name in _MEASURES})
         add_to_totals(self._totals, new.unionByName(taken_off), version)
 
@@ -68,18 +66,19 @@ class LiveSourceComparison(LiveTable):
 
 
 def _typed_rows(raw: RawZone) -> DataFrame:
-    """The rows that have an order id, of every source and ``table``."""
+    """The rows of every source and ``table``."""
     extracts = [(source, table, rows) for table in COMPARED_TABLES for source, rows in raw.extracts(table).items()]
     typed = union_all(
         read_text_rows(rows).withColumns({"source": F.lit(source), "table": F.lit(table)})
         for source, table, rows in extracts or [("", "", small_table(raw.spark, [], f"{ROW_NO} bigint"))]
     )
-    needed = typed.where("orderid IS NOT NULL").drop("company_name", "employee_name", "unreadable", "written")
+    needed = typed.drop("company_name", "employee_name", "unreadable", "written")
     return add_absent_columns(needed, {DELIVERY: "string"})
 
 
 def _orders_and_lines(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A row of a flat export is both."""
+    """The rows that have an order id. A row of a flat export is both."""
+    rows = rows.where("orderid IS NOT NULL")
     return rows.where(F.col("table") != ORDER_LINES.table), rows.where(F.col("table") != ORDERS.table)
 
 

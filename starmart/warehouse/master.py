@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame
 
 from starmart.execution import materialize
-from starmart.operators.skew import balanced_lookup
+from starmart.operators.columns import column
+from starmart.operators.joins import lookup
+from starmart.operators.skew import balanced_lookup, is_broadcast_size
+from starmart.sources.datasets import ROW_NO
 from starmart.warehouse.consolidation import ORIGIN
 from starmart.warehouse.lines import OrderLines
 
@@ -18,7 +21,8 @@ def master_table(
     """Every consolidated line that has an order, with all columns of its order, customer, employee and product.
 
     A column whose name is already taken gets the suffix ``_order``, ``_cust``, ``_emp`` or ``_prod``. Customers
-    and employees are looked up per order, before the lines multiply the rows.
+    and employees are looked up per order, before the lines multiply the rows. Products too many to broadcast are
+    looked up while the lines are still narrow, so the wide rows are never shuffled.
     """
     taken = set(lines.rows.columns)
 
@@ -32,8 +36,11 @@ def master_table(
     for table, key, suffix in ((customers, "customerid", "_cust"), (employees, "employeeid", "_emp")):
         if table is not None:
             headers = balanced_lookup(headers, renamed(table, key, suffix), [key], ["orderid"], counted_in=stored)
-    master = lines.with_orders(headers)
     if products is None:
-        return master
+        return lines.with_orders(headers)
     catalogue = renamed(products, "productid", "_prod")
-    return balanced_lookup(master, catalogue, ["productid"], ["orderid"], counted_in=lines.with_repeats)
+    if is_broadcast_size(catalogue) or "productid" not in lines.with_repeats.columns:
+        return lookup(lines.with_orders(headers), catalogue, ["productid"])
+    master = lines.extended(lambda rows: balanced_lookup(rows, catalogue, ["productid"], [ROW_NO])).with_orders(headers)
+    last = catalogue.drop("productid").columns
+    return master.select(*(column(name) for name in master.columns if name not in last), *map(column, last))

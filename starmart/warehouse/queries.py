@@ -123,7 +123,8 @@ def star_view(spark: SparkSession, raw_folder: str) -> DataFrame:
 def master_table(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The source values behind every fact: its line, order, customer, employee and product."""
     raw = RawZone.at(spark, raw_folder)
-    tables = [consolidate(raw, entity) for entity in (ORDERS, CUSTOMERS, EMPLOYEES, PRODUCTS)]
+    orders, *tables = [consolidate(raw, entity) for entity in (ORDERS, CUSTOMERS, EMPLOYEES, PRODUCTS)]
     traced = [name for names in _TRACED_COLUMNS.values() for name in names]
-    wide = master.master_table(OrderLines(raw), *tables)
+    headers = orders.select(*(name for name in orders.columns if name in traced))
+    wide = master.master_table(OrderLines(raw), headers, *tables)
     return add_absent_columns(wide, dict.fromkeys(traced, "string")).select(*traced)

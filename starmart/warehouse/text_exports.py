@@ -61,6 +61,12 @@ def exact_number(text: Column, kind: str) -> Column:
     """The number that the text spells, or null if it is none or the integer or decimal type would have to round it."""
     scale = getattr(DataType.fromDDL(kind), "scale", 0)
     plain = rf"^[+-]?[0-9]{{1,18}}(?:\.[0-9]{{1,{scale}}})?\z" if scale else r"^[+-]?[0-9]{1,18}\z"
+    # In a lambda, the rare spellings stay out of the generated code, which would be too long for the JVM to compile.
+    unusual = F.transform(F.array(text), lambda value: _any_spelling(value, kind, scale))[0]
+    return F.when(text.rlike(plain), text.try_cast(kind)).when(text.rlike(_NUMBER), unusual)
+
+
+def _any_spelling(text: Column, kind: str, scale: int) -> Column:
     sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, group) for group in (1, 2, 3, 4))
     # The value is digits * 10^power, with no zeros around the digits.
     through_last_digit = F.rtrim(F.concat(whole, fraction), F.lit("0"))
@@ -69,5 +75,4 @@ def exact_number(text: Column, kind: str) -> Column:
     power = stated + F.length(whole) - F.length(through_last_digit)
     fits = (power >= -scale) & (F.length(digits) + power <= _MAX_DIGITS - scale)
     shortest = F.when(digits == "", "0").when(fits, F.concat(sign, digits, F.lit("e"), power))
-    exact = shortest.try_cast(f"decimal({_MAX_DIGITS},{scale})").try_cast(kind)
-    return F.when(text.rlike(plain), text.try_cast(kind)).when(text.rlike(_NUMBER), exact)
+    return shortest.try_cast(f"decimal({_MAX_DIGITS},{scale})").try_cast(kind)
