@@ -14,7 +14,7 @@ from starmart.execution import materialize, run_concurrently
 from starmart.operators.columns import add_absent_columns
 from starmart.operators.joins import match
 from starmart.operators.ranking import keep_first
-from starmart.operators.skew import balanced_lookup
+from starmart.operators.skew import KeyGroups, balanced_lookup
 from starmart.sources.datasets import DELIVERY
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.raw_zone import RawZone
@@ -64,7 +64,9 @@ def keep_winners(table: KeyedTable, candidates: DataFrame, order_by: Sequence[Co
     """Commit the candidates that come before the stored row of their key, and return just those."""
     stored = table.read_near(candidates.select(table.key[0]), before=version).withColumn("_new", F.lit(False))
     field = stored.unionByName(candidates.select(*table.columns, F.lit(True).alias("_new")))
-    return table.commit(keep_first(field, table.key, [*order_by, "_new"]).where("_new"), version)
+    ranking = [*order_by, "_new"]
+    first = KeyGroups(candidates, table.key).reduce(field, lambda rows: keep_first(rows, table.key, ranking))
+    return table.commit(first.where("_new"), version)
 
 
 def orders_table(spark: SparkSession, folder: str, by_source: bool = False) -> KeyedTable:

@@ -8,6 +8,7 @@ from starmart.functions.dates import year_month
 from starmart.functions.measures import exact_total, is_delivered
 from starmart.incremental.ledger import keep_winners, lines_table, orders_table, precedence
 from starmart.operators.columns import add_absent_columns, union_all
+from starmart.operators.joins import match
 from starmart.operators.ranking import keep_first
 from starmart.sources.datasets import DELIVERY, ROW_NO
 from starmart.sources.keyed_table import KeyedTable
@@ -56,8 +57,8 @@ class LiveSourceComparison(LiveTable):
         )
         touched = union_all(rows.select(*_ORDER_KEY) for rows in winners)
         # Other orders that are read along with these are taken off and added again unchanged.
-        old = _totals(orders.read_near(touched, before=version), lines.read_near(touched, before=version))
-        new = _totals(orders.read_near(touched), lines.read_near(touched))
+        earlier = [table.read_near(touched, before=version) for table in self._tables]
+        old, new = _totals(*earlier), _totals(*map(_with_winners, self._tables, earlier, winners))
         taken_off = old.withColumns({name: -F.col(name) for name in _MEASURES})
         add_to_totals(self._totals, new.unionByName(taken_off), version)
 
@@ -82,6 +83,11 @@ def _orders_and_lines(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(F.col("table") != ORDER_LINES.table), rows.where(F.col("table") != ORDERS.table)
 
 
+def _with_winners(table: KeyedTable, earlier: DataFrame, winners: DataFrame) -> DataFrame:
+    """A batch's winners, and those of a table's earlier rows that they did not replace."""
+    return match(earlier, winners.select(*table.key), table.key, "left_anti").unionByName(winners)
+
+
 def _totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     per_order = with_line_amount(lines).groupBy(*_ORDER_KEY).agg(*line_totals())
     period = F.coalesce(year_month(F.col("order_ts").cast("date")), F.lit(UNDATED)).alias("period")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from starmart.functions.measures import delivery_status
-from starmart.functions.text import clean_text
-from starmart.operators.columns import add_absent_columns, normalize_columns, replace_with_null
+from starmart.functions.text import clean_text, strip_text
+from starmart.operators.columns import add_absent_columns, let, normalize_columns
 from starmart.operators.date_guessing import guess_timestamps
 from starmart.sources.datasets import DELIVERY, ROW_NO
 from starmart.warehouse.entities import ORDER_LINES
@@ -39,31 +39,51 @@ def read_text_rows(rows: DataFrame) -> DataFrame:
     named = add_absent_columns(normalize_columns(rows, keep=[ROW_NO, DELIVERY]), dict.fromkeys(_FIELDS, "string"))
     position = [name for name in (DELIVERY, ROW_NO) if name in named.columns]
     texts = named.select(*position, *(F.col(name).cast("string") for name in _FIELDS))
-    texts = replace_with_null(texts.withColumn("written", F.struct(*_FIELDS)), NULL_WORDS)
-    texts = texts.withColumns({name: clean_text(name) for name in _FIELDS})
-    read = guess_timestamps(texts, "orderdate", "read_orderdate", "layout")
-    read = read.withColumns({f"read_{name}": exact_number(F.col(name), kind) for name, kind in _NUMBERS.items()})
-    failed = (F.when(F.isnotnull(name) & F.isnull(f"read_{name}"), name) for name in sorted([*_NUMBERS, "orderdate"]))
+    read = guess_timestamps(texts.withColumn("_date", _value("orderdate")), "_date", "read_orderdate", "layout")
+    read = read.withColumns({f"read_{name}": _written_number(F.col(name), kind) for name, kind in _NUMBERS.items()})
+    checked = sorted([*_NUMBERS, "orderdate"])
+    failed = (F.when(F.isnull(f"read_{name}") & _value(name).isNotNull(), name) for name in checked)
     typed = {
         **{name: F.col(f"read_{name}") for name in _NUMBERS},
-        "customerid": F.upper("customerid"),
-        "company_name": F.col("companyname"),
-        "employee_name": F.col("employeename"),
+        "customerid": F.upper(_value("customerid")),
+        "company_name": _value("companyname"),
+        "employee_name": _value("employeename"),
         "order_ts": F.col("read_orderdate"),
-        "delivery_status": delivery_status("shippeddate"),
+        "delivery_status": delivery_status(_unless_null_word(F.col("shippeddate"))),
         "unit_price": F.col("read_unitprice"),
         "unreadable": F.nullif(F.concat_ws(",", *failed), F.lit("")),
     }
-    return read.select(*position, *(typed[name].alias(name) for name in TYPED_COLUMNS), "written")
+    written = F.struct(*_FIELDS).alias("written")
+    return read.select(*position, *(typed[name].alias(name) for name in TYPED_COLUMNS), written)
+
+
+def _unless_null_word(written: Column) -> Column:
+    return F.when(~written.isin(*NULL_WORDS), written)
+
+
+def _value(name: str) -> Column:
+    return clean_text(_unless_null_word(F.col(name)))
+
+
+def _written_number(written: Column, kind: str) -> Column:
+    """Plain numbers are only cast. The others are stripped first; no null word spells a number."""
+    unusual = let(strip_text(written), lambda text: exact_number(text, kind))
+    return F.when(_is_plain(written, kind), written.try_cast(kind)).when(written.isNotNull(), unusual)
 
 
 def exact_number(text: Column, kind: str) -> Column:
     """The number that the text spells, or null if it is none or the integer or decimal type would have to round it."""
-    scale = getattr(DataType.fromDDL(kind), "scale", 0)
-    plain = rf"^[+-]?[0-9]{{1,18}}(?:\.[0-9]{{1,{scale}}})?\z" if scale else r"^[+-]?[0-9]{1,18}\z"
-    # In a lambda, the rare spellings stay out of the generated code, which would be too long for the JVM to compile.
-    unusual = F.transform(F.array(text), lambda value: _any_spelling(value, kind, scale))[0]
-    return F.when(text.rlike(plain), text.try_cast(kind)).when(text.rlike(_NUMBER), unusual)
+    unusual = let(text, lambda value: _any_spelling(value, kind, _scale(kind)))
+    return F.when(_is_plain(text, kind), text.try_cast(kind)).when(text.rlike(_NUMBER), unusual)
+
+
+def _scale(kind: str) -> int:
+    return getattr(DataType.fromDDL(kind), "scale", 0)
+
+
+def _is_plain(text: Column, kind: str) -> Column:
+    scale = _scale(kind)
+    return text.rlike(rf"^[+-]?[0-9]{{1,18}}(?:\.[0-9]{{1,{scale}}})?\z" if scale else r"^[+-]?[0-9]{1,18}\z")
 
 
 def _any_spelling(text: Column, kind: str, scale: int) -> Column:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.execution import small_table
+from starmart.operators.date_guessing import guess_timestamps
 from starmart.plans.onboarding import FlatSource
 from starmart.plans.queries import onboard_new_source
 from starmart.sources.datasets import Dataset
@@ -17,8 +18,9 @@ from starmart.sources.raw_zone import RawZone
 from starmart.streaming.comparison import COMPARED_TABLES, LiveSourceComparison, compare_sources
 from starmart.warehouse.queries import fact_sales_by_source, read_text_export
 from starmart.warehouse.star import FACT_SALES, Star, Table
-from starmart.warehouse.text_exports import exact_number
+from starmart.warehouse.text_exports import exact_number, read_text_rows
 from tests.comparison import assert_same_rows, rows_of
+from tests.query_runs import plan_of
 from tests.samples import line, zone_of
 from tests.test_raw_zone import write_files
 
@@ -48,6 +50,14 @@ def test_a_number_is_read_only_if_its_type_holds_it_exactly(spark, kind, scale,
     assert dict(rows_of(found)) == {text: by_hand(text) for text in texts}
 
 
+def test_text_is_typed_without_copying_the_rows_for_every_step_of_a_date_guess(spark):
+    written = [(1, "7", "9 March 2021"), (2, "\xa07 ", " 2021-03-09"), (3, "NaN", "NaN"), (4, " NaN", " ")]
+    rows = small_table(spark, written, "row_no bigint, orderid string, orderdate string").repartition(1)
+    typed, day = read_text_rows(rows).select("orderid", "order_ts", "unreadable"), datetime(2021, 3, 9)
+    assert plan_of(guess_timestamps(rows, "orderdate", "moment", "layout")).count("Project") <= 2
+    assert_same_rows(rows_of(typed), [(7, day, None), (7, day, None), (None, None, None), (None, None, "orderid")])
+
+
 def test_null_words_are_missing_and_other_failures_are_named(spark, tmp_path):
     typed = read_text_export(spark, write_files(tmp_path, {"branch_export.csv": HEADER + "".join(ROWS)})).collect()
     assert typed[0][1:] == (1, "A", "Ash", 1, "Bo", datetime(2021, 3, 9), "Not Delivered", 1, 12.5, 2, 0, None)
