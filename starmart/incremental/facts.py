@@ -38,11 +38,13 @@ class StoredFacts:
         """
         version = self._facts.next_version()
         delivery = raw.with_each(lambda dataset: dataset.as_delivery(version))
+        lines = line_rows(delivery)
+        first_load = lines.count() if version == 0 else 0
         with scratch_space(raw.spark):
-            affected = self._ledger.absorb(order_rows(delivery), line_rows(delivery), version)
+            affected = self._ledger.absorb(order_rows(delivery), lines, version)
             facts = affected.withColumnRenamed("orderid", "bk_order_id").withColumn("sk_date", date_key("order_ts"))
             narrow = facts.drop("order_ts", "total_amount")
-            upsert(self._facts, narrow, "fact_id", version, precedence(self._priority), derive=with_line_amount)
+            upsert(self._facts, narrow, "fact_id", version, precedence(self._priority), with_line_amount, first_load)
 
     def read(self) -> DataFrame:
         """The facts, with what the last merge did to each."""

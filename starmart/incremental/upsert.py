@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.execution import materialize, run_concurrently, scratch_space
-from starmart.operators.joins import match
+from starmart.operators.columns import union_all
+from starmart.operators.joins import match, split_by_keys
 from starmart.operators.running import number_rows
 from starmart.sources.keyed_table import KeyedTable
 
@@ -23,15 +24,18 @@ def upsert(
     version: int,
     order_by: Sequence[Column | str] = ("arrival",),
     derive: Callable[[DataFrame], DataFrame] | None = None,
+    expected_rows: int = 0,
 ) -> None:
     """Merge rows, at most one per key, writing only those that are new or differ from the stored ones.
 
     Stored keys keep their number. New keys get the next numbers in the order of ``order_by``. ``derive`` may add
-    columns that follow from the others; they are then written without being compared or shuffled.
+    columns that follow from the others; they are then written without being compared or shuffled. ``expected_rows``,
+    however rough, sizes the sort of a first load.
     """
     with scratch_space(table.spark):
         if table.is_empty(before=version):
-            changes = number_rows(rows, surrogate_key, order_by).withColumn("change_kind", F.lit(INSERTED))
+            numbered = number_rows(rows, surrogate_key, order_by, expected_rows=expected_rows)
+            changes = numbered.withColumn("change_kind", F.lit(INSERTED))
         else:
             changes = _changes(table, rows, surrogate_key, version, order_by)
         changes = derive(changes) if derive else changes
@@ -42,20 +46,24 @@ def _differing(table: KeyedTable, rows: DataFrame, surrogate_key: str, version:
     """The rows that are not stored as they are, with their number if they have one. Other stored rows stay put."""
     stored = table.read(before=version, matching=rows.select(*table.key))
     values = F.struct(*(name for name in table.columns if name in rows.columns))
-    compared = match(rows, stored.select(*table.key, surrogate_key, values.alias("_stored")), table.key, "left")
-    return materialize(compared.where(~values.eqNullSafe(F.col("_stored"))).drop("_stored"))
+    known = materialize(stored.select(*table.key, surrogate_key, values.alias("_stored")))
+    # Only the rows whose key may be stored are shuffled for the comparison.
+    doubtful, new = split_by_keys(rows, known.select(*table.key))
+    compared = match(doubtful, known, table.key, "left")
+    return union_all([materialize(compared.where(~values.eqNullSafe(F.col("_stored"))).drop("_stored")), new])
 
 
 def _changes(
     table: KeyedTable, rows: DataFrame, surrogate_key: str, version: int, order_by: Sequence[Column | str]
 ) -> DataFrame:
+    rows = materialize(rows)
     differing, highest = run_concurrently(
         table.spark,
-        lambda: _differing(table, materialize(rows), surrogate_key, version),
+        lambda: _differing(table, rows, surrogate_key, version),
         lambda: table.highest_ever(surrogate_key, before=version) or 0,
     )
     is_new = F.col(surrogate_key).isNull()
-    inserted = number_rows(differing.where(is_new), surrogate_key, order_by, start=highest + 1)
+    inserted = number_rows(differing.where(is_new), surrogate_key, order_by, highest + 1, rows.count())
     updated = differing.where(~is_new).withColumn("change_kind", F.lit(UPDATED))
     return updated.unionByName(inserted.withColumn("change_kind", F.lit(INSERTED)))
 

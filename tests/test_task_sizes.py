@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.incremental.facts import StoredFacts
 from starmart.operators.ranking import keep_first
 from starmart.operators.skew import KeyGroups
 from starmart.sources.raw_zone import RawZone
@@ -74,3 +75,12 @@ def test_a_large_batch_is_ranked_in_more_tasks_and_its_winners_are_not_searched_
     totals, plans = plans_run_by(spark, lambda: LiveSourceComparison(spark, str(tmp_path)).catch_up(raw))
     assert tasks_of(plans, "orderid, productid, source") == {TASKS} and "bit_or" not in plans
     assert_same_rows(rows_of(totals), rows_of(compare_sources(raw)))
+
+
+def test_a_large_merge_joins_and_numbers_its_lines_in_more_tasks(spark, zone, tmp_path):
+    stored = StoredFacts(spark, str(tmp_path))
+    facts, plans = plans_run_by(spark, lambda: stored.merge(RawZone.at(spark, zone)) or stored.read())
+    winners = [line for line in range(LINES) if line % 4 < 3]
+    assert tasks_of(plans, "greatest.*?") == {len(winners) // ROWS_PER_TASK}
+    assert tasks_of(plans, "source ASC.*?") == {TASKS}
+    assert sorted(rows_of(facts.select("fact_id", "unit_price"))) == list(enumerate(winners, 1))
