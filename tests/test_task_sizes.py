@@ -10,6 +10,8 @@ from starmart.operators.ranking import keep_first
 from starmart.operators.skew import KeyGroups
 from starmart.sources.raw_zone import RawZone
 from starmart.streaming.comparison import LiveSourceComparison, compare_sources
+from starmart.warehouse.lines import OrderLines
+from starmart.warehouse.queries import master_table
 from tests.comparison import assert_same_rows, rows_of
 from tests.query_runs import inspecting_stored_frames, plan_of
 from tests.sessions import session_settings
@@ -84,3 +86,20 @@ def test_a_large_merge_joins_and_numbers_its_lines_in_more_tasks(spark, zone, tm
     assert tasks_of(plans, "greatest.*?") == {len(winners) // ROWS_PER_TASK}
     assert tasks_of(plans, "source ASC.*?") == {TASKS}
     assert sorted(rows_of(facts.select("fact_id", "unit_price"))) == list(enumerate(winners, 1))
+
+
+def test_the_lines_of_a_large_master_table_are_sorted_in_more_tasks(spark, zone):
+    wide = master_table(spark, zone)
+    assert largest_task(wide) < 2 * ROWS_PER_TASK
+    expected = [(line, str(line // 4 % 500), str(line // 4 % 50 * 3 + line % 4)) for line in range(LINES)]
+    found = rows_of(wide.select("row_no", "customerid", "productname"))
+    assert sorted(found) == [row for row in expected if row[0] % 4 < 3]
+
+
+def test_lines_with_a_giant_order_also_get_more_tasks(spark):
+    key = ("if(id % 4 = 0, id, 1) AS orderid", "if(id % 4 = 1, 1, id) AS productid")
+    rows = spark.range(0, 4 * LINES, 1, 2).selectExpr("id AS row_no", *key, "1 AS unitprice")
+    lines = OrderLines(RawZone.of(spark, {"a_order_details": rows}))
+    joined = lines.with_orders(spark.range(4 * LINES).toDF("orderid"))
+    assert largest_task(joined) < 3 * ROWS_PER_TASK
+    assert sorted(rows_of(joined.select("row_no"))) == [(n,) for n in range(4 * LINES) if n == 1 or n % 4 != 1]
