@@ -18,15 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.execution import materialize
-from starmart.operators.joins import lookup, near_keys, never_broadcast
+from starmart.operators.joins import in_tasks, lookup, near_keys, never_broadcast
 from starmart.operators.ranking import top_k
-from starmart.operators.skew import balanced_lookup
+from starmart.operators.skew import balanced_lookup, tasks_for
 
 BLOCK_SIZE = 64
 # An item is widespread if it is in this many large baskets more than the minimum.
 WIDESPREAD_FROM = 6
 # A task sorts its visitors and residents and counts their pairs in memory, so tasks are added as these grow.
 VISITORS_PER_TASK = 400_000
+# Only two items that are both in this many baskets can meet often enough to crowd a task.
+POPULAR_FROM = 100_000
 
 
 def frequent_pairs(contents: DataFrame, minimum: int, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -46,7 +48,8 @@ def frequent_pairs(contents: DataFrame, minimum: int, block_size: int = BLOCK_SI
     for side, other in ("ab", "ba"):
         described = items.toDF(*(f"{name}_{side}" for name in items.columns))
         candidates = balanced_lookup(candidates, described, [f"item_{side}"], [f"item_{other}"], counted_in=stored)
-    return _add_uncounted(candidates, sized.where("size IS NOT NULL")).where(F.col("shared") >= minimum)
+    tasks = tasks_for(contents.sparkSession, stored.count())
+    return _add_uncounted(candidates, sized.where("size IS NOT NULL"), tasks).where(F.col("shared") >= minimum)
 
 
 def _with_size_if_large(members: DataFrame, place: list[str], block_size: int) -> DataFrame:
@@ -70,7 +73,7 @@ def _frequent_items(sized: DataFrame, minimum: int) -> DataFrame:
 
 def _meeting_places(members: DataFrame, minimum: int, block_size: int) -> DataFrame:
     """Where each item is: in a ``basket``, or in that and a different ``second``. Only one that ``visits`` proposes."""
-    about_item = ("item", "widespread", "size(large) AS n_large", "size(sat_out) AS n_sat_out")
+    about_item = ("item", "baskets", "widespread", "size(large) AS n_large", "size(sat_out) AS n_sat_out")
     singles = members.where("NOT array_contains(sat_out, basket)").selectExpr(
         "basket", "basket AS second", *about_item, "size IS NULL OR widespread AS visits", "size"
     )
@@ -85,7 +88,8 @@ def _meeting_places(members: DataFrame, minimum: int, block_size: int) -> DataFr
 def _count_pairs(places: DataFrame, block_size: int) -> DataFrame:
     """Each proposed pair's ``shared`` baskets so far, and how many more may have gone ``uncounted``.
 
-    Each visitor is sent to every block of its place; no block has many more than ``block_size`` residents.
+    Each visitor is sent to every block of its place; no block has many more than ``block_size`` residents. The pairs
+    are added up in as many tasks as proposed them, but those of popular items already where they meet.
     """
     blocks = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
     visitors = places.where("visits").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
@@ -95,14 +99,25 @@ def _count_pairs(places: DataFrame, block_size: int) -> DataFrame:
         tasks = max(tasks, places.sparkSession.sparkContext.defaultParallelism)
         visitors, residents = visitors.repartition(tasks, *place), residents.repartition(tasks, *place)
     meetings = visitors.alias("v").join(never_broadcast(residents.alias("r")), place)
-    pairs = meetings.where("v.item < r.item OR NOT r.visits").groupBy(
-        F.least("v.item", "r.item").alias("item_a"), F.greatest("v.item", "r.item").alias("item_b")
-    )
     uncounted = F.expr("if(v.widespread AND r.widespread, v.n_sat_out + r.n_sat_out, least(v.n_large, r.n_large))")
-    return pairs.agg(F.expr("count_if(basket = second) AS shared"), F.max(uncounted).alias("uncounted"))
+
+    def add_up(some: DataFrame, adding_tasks: int | None = None) -> DataFrame:
+        pairs = some.where("v.item < r.item OR NOT r.visits").select(
+            F.least("v.item", "r.item").alias("item_a"),
+            F.greatest("v.item", "r.item").alias("item_b"),
+            F.expr("basket = second AS counts"),
+            uncounted.alias("uncounted"),
+        )
+        grouped = in_tasks(pairs, adding_tasks, "item_a", "item_b").groupBy("item_a", "item_b")
+        return grouped.agg(F.count_if("counts").alias("shared"), F.max("uncounted").alias("uncounted"))
+
+    if tasks <= 1:
+        return add_up(meetings)
+    popular = (F.col("v.baskets") >= POPULAR_FROM) & (F.col("r.baskets") >= POPULAR_FROM)
+    return add_up(meetings.where(~popular), tasks).unionByName(add_up(meetings.where(popular)))
 
 
-def _add_uncounted(candidates: DataFrame, large_contents: DataFrame) -> DataFrame:
+def _add_uncounted(candidates: DataFrame, large_contents: DataFrame, tasks: int | None) -> DataFrame:
     """Add the large baskets that hold both items of a pair, but in which they did not meet.
 
     Two whole lists are just compared. With a widespread item, the baskets that either sat out are probed. Probes
@@ -118,4 +133,4 @@ def _add_uncounted(candidates: DataFrame, large_contents: DataFrame) -> DataFram
     found = lookup(near_keys(probes, held), held, ["basket", "item"], "left_semi")
     known = candidates.select(*pair, (F.col("shared") + in_both_lists).alias("shared"))
     everything = known.unionByName(found.select(*pair, F.lit(1).alias("shared")))
-    return everything.groupBy(*pair).agg(F.sum("shared").alias("shared"))
+    return in_tasks(everything, tasks, "item_a", "item_b").groupBy(*pair).agg(F.sum("shared").alias("shared"))

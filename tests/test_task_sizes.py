@@ -1,11 +1,15 @@
 """Large shuffles get more tasks instead of larger ones, and give the same rows."""
 
 import re
+from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.execution import small_table
 from starmart.incremental.facts import StoredFacts
+from starmart.operators.pairs import frequent_pairs
 from starmart.operators.ranking import keep_first
 from starmart.operators.skew import KeyGroups
 from starmart.sources.raw_zone import RawZone
@@ -103,3 +107,15 @@ def test_lines_with_a_giant_order_also_get_more_tasks(spark):
     joined = lines.with_orders(spark.range(4 * LINES).toDF("orderid"))
     assert largest_task(joined) < 3 * ROWS_PER_TASK
     assert sorted(rows_of(joined.select("row_no"))) == [(n,) for n in range(4 * LINES) if n == 1 or n % 4 != 1]
+
+
+def test_many_pairs_are_added_up_in_more_tasks_whether_popular_or_not(spark, monkeypatch):
+    monkeypatch.setattr("starmart.operators.pairs.VISITORS_PER_TASK", ROWS_PER_TASK)
+    monkeypatch.setattr("starmart.operators.pairs.POPULAR_FROM", 100)
+    baskets = [(-2, -1, number % 1000, 1000 + number % 700) for number in range(LINES // 4)]
+    contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    found, plans = plans_run_by(spark, lambda: frequent_pairs(small_table(spark, contents, "basket int, item int"), 3))
+    assert TASKS in tasks_of(plans, "item_a, item_b") and largest_task(found) < 2 * ROWS_PER_TASK
+    shared = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+    expected = [(*pair, count) for pair, count in shared.items() if count >= 3]
+    assert_same_rows(rows_of(found.select("item_a", "item_b", "shared")), expected)
