@@ -49,7 +49,9 @@ class FlatSource:
         if not star.by_source:
             raise ValueError("a further source needs a warehouse whose keys are scoped by source")
         with scratch_space(self._spark):
-            rows = materialize(read_text_rows(delivery.in_order()).withColumn("source", F.lit(self._name)))
+            # The values as they were written are needed only for the rows that are set aside.
+            kept = {"source": F.lit(self._name), "written": F.when(F.isnull("orderid"), F.col("written"))}
+            rows = materialize(read_text_rows(delivery.in_order()).withColumns(kept))
             usable = rows.where("orderid IS NOT NULL").drop("written")
             unassigned = {"sales_region": F.lit(NO_REGION), "territories": F.lit(NO_TERRITORY)}
             clients = usable.withColumnRenamed("customerid", "bk_customer_id")
@@ -93,7 +95,7 @@ class FlatSource:
         headers = self._orders.read(matching=lines.select("orderid"))
         joined = balanced_lookup(lines, headers, ["orderid"], [ROW_NO], "inner")
         start = max(copied, self._lines.highest_ever("fact_id", before=version) or 0) + 1
-        self._lines.commit(with_line_amount(number_rows(joined, "fact_id", [ROW_NO], start)), version)
+        self._lines.commit(with_line_amount(number_rows(joined, "fact_id", [ROW_NO], start, lines.count())), version)
         missing = self._lines.read().where(F.col("fact_id") > copied).withColumnRenamed("orderid", "bk_order_id")
         self._append(FACT_SALES, facts, missing.withColumn("source", F.lit(self._name)))
 

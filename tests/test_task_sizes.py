@@ -12,10 +12,13 @@ from starmart.incremental.facts import StoredFacts
 from starmart.operators.pairs import frequent_pairs
 from starmart.operators.ranking import keep_first
 from starmart.operators.skew import KeyGroups
+from starmart.plans.onboarding import FlatSource
+from starmart.sources.datasets import Dataset
 from starmart.sources.raw_zone import RawZone
 from starmart.streaming.comparison import LiveSourceComparison, compare_sources
 from starmart.warehouse.lines import OrderLines
 from starmart.warehouse.queries import master_table
+from starmart.warehouse.star import Star
 from tests.comparison import assert_same_rows, rows_of
 from tests.query_runs import inspecting_stored_frames, plan_of
 from tests.sessions import session_settings
@@ -119,3 +122,16 @@ def test_many_pairs_are_added_up_in_more_tasks_whether_popular_or_not(spark, mon
     shared = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     expected = [(*pair, count) for pair, count in shared.items() if count >= 3]
     assert_same_rows(rows_of(found.select("item_a", "item_b", "shared")), expected)
+
+
+def test_a_large_delivery_is_numbered_in_more_tasks(spark, zone, tmp_path):
+    folder, stored_facts = str(tmp_path), 3 * LINES // 4
+    Star.plan(RawZone.at(spark, zone), by_source=True).write(folder)
+    texts = (f"if(id < {LINES}, string(id DIV 4), 'none given') AS orderid", "string(id) AS productid")
+    delivery = Dataset(spark.range(LINES + 1).selectExpr("id AS row_no", *texts))
+    source = FlatSource(spark, folder, "b", f"{folder}/sources/b")
+    _, plans = plans_run_by(spark, lambda: source.add(delivery))
+    assert TASKS in tasks_of(plans, "row_no ASC NULLS FIRST")
+    added = Star.read(spark, folder).facts.where("source = 'b'").select("fact_id", "bk_order_id")
+    assert sorted(rows_of(added)) == [(stored_facts + line + 1, line // 4) for line in range(LINES)]
+    assert rows_of(source.set_aside().select("row_no", "orderid", "productid")) == [(LINES, "none given", str(LINES))]
