@@ -5,13 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.execution import map_concurrently
+from starmart.execution import map_concurrently, materialize
 from starmart.functions.measures import total_count
 from starmart.functions.text import strip_text
 from starmart.operators.aggregates import overall
 from starmart.operators.columns import add_absent_columns, column, union_labelled
 from starmart.operators.grids import densify
 from starmart.operators.joins import near_keys
+from starmart.operators.skew import KeyGroups
 from starmart.sources.datasets import ROW_NO
 from starmart.sources.raw_zone import RawZone
 from starmart.warehouse.consolidation import conform, consolidate, stack
@@ -28,23 +29,34 @@ def duplicate_key_audit(raw: RawZone) -> DataFrame:
 def _audit(raw: RawZone, entity: Entity) -> DataFrame:
     """A key is in conflict when it has more distinct versions than sources, so that some source has two.
 
-    Keys are counted without their content. Whole rows are compared only near the keys that repeat within a source.
+    Keys are counted once, without their content, and only those that repeat are kept. Whole rows are compared only near
+    the keys that repeat within a source.
     """
     # Only a key is normalized. An order's customer id is content, in which case and padding make a difference.
     rows = conform(raw, entity) if entity is CUSTOMERS else add_absent_columns(stack(raw, entity), entity.types)
     content = [column(name) for name in rows.columns if name not in (ROW_NO, "source")]
     in_source = [F.max((F.col("source_rank") == rank).cast("int")) for rank in range(len(raw.sources))]
     sources = sum(in_source, F.lit(0)).alias("sources")
-    keys = rows.groupBy(*entity.key).agg(F.count("*").alias("copies"), sources)
-    repeats = near_keys(rows, keys.where("copies > sources").select(*entity.key))
-    versions = repeats.select(*content).distinct().groupBy(*entity.key).agg(F.count("*").alias("versions"), sources)
-    return keys.agg(
-        total_count("copies").alias("raw_rows"),
-        F.count("*").alias("kept_rows"),
+
+    def repeated_keys(some: DataFrame) -> DataFrame:
+        return some.groupBy(*entity.key).agg(F.count("*").alias("copies"), sources).where("copies > 1")
+
+    groups = KeyGroups(rows, entity.key)
+    repeated = materialize(groups.reduce(rows, repeated_keys))
+    repeats = near_keys(rows, repeated.where("copies > sources").select(*entity.key))
+    versions = groups.reduce(repeats.select(*content), lambda some: repeated_keys(some.distinct()))
+    counts = repeated.agg(
         total_count(F.col("copies") - 1).alias("dropped_rows"),
-        F.count_if(F.col("copies") > 1).alias("repeated_keys"),
+        F.count("*").alias("repeated_keys"),
         F.count_if(F.col("sources") > 1).alias("cross_source_keys"),
-    ).withColumn("conflicting_keys", overall(versions, F.count_if(F.col("versions") > F.col("sources"))))
+    )
+    raw_rows = F.lit(rows.count()).cast("bigint")
+    return counts.select(
+        raw_rows.alias("raw_rows"),
+        (raw_rows - F.col("dropped_rows")).alias("kept_rows"),
+        "*",
+        overall(versions, F.count_if(F.col("copies") > F.col("sources"))).alias("conflicting_keys"),
+    )
 
 
 def employee_id_conflicts(raw: RawZone, winner: str, loser: str) -> DataFrame:

@@ -13,6 +13,7 @@ from starmart.operators.pairs import frequent_pairs
 from starmart.operators.ranking import keep_first
 from starmart.operators.skew import KeyGroups
 from starmart.plans.onboarding import FlatSource
+from starmart.quality.repeats import duplicate_key_audit
 from starmart.sources.datasets import Dataset
 from starmart.sources.raw_zone import RawZone
 from starmart.streaming.comparison import LiveSourceComparison, compare_sources
@@ -135,3 +136,10 @@ def test_a_large_delivery_is_numbered_in_more_tasks(spark, zone, tmp_path):
     added = Star.read(spark, folder).facts.where("source = 'b'").select("fact_id", "bk_order_id")
     assert sorted(rows_of(added)) == [(stored_facts + line + 1, line // 4) for line in range(LINES)]
     assert rows_of(source.set_aside().select("row_no", "orderid", "productid")) == [(LINES, "none given", str(LINES))]
+
+
+def test_the_keys_of_a_large_table_are_audited_in_more_tasks(spark, zone):
+    audit, plans = plans_run_by(spark, lambda: duplicate_key_audit(RawZone.at(spark, zone)))
+    assert tasks_of(plans, "orderid, productid") == {TASKS}
+    repeats = LINES // 4
+    assert ("order_details", LINES, LINES - repeats, repeats, repeats, 0, repeats) in rows_of(audit)
