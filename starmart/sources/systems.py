@@ -89,8 +89,8 @@ class Database:
     def read(self, spark: SparkSession, table: str) -> Dataset:
         with closing(self._connect(spark)) as connection:
             qualified = ".".join(_quote(connection, part) for part in (self.schema, table) if part)
-            key = self._split_column(connection, table)
-            ranges = self._ranges(connection, qualified, _quote(connection, key)) if key else None
+            key, unique = self._split_column(connection, table)
+            ranges = self._ranges(connection, qualified, _quote(connection, key), unique) if key else None
         options = {"fetchsize": _FETCH_ROWS, "preferTimestampNTZ": "true", **self.properties}
         rows = spark.read.jdbc(self.url, qualified, predicates=ranges, properties=options)
         return Dataset(rows.coalesce(self.max_connections))
@@ -104,27 +104,34 @@ class Database:
             settings.setProperty(name, value)
         return spark._jvm.java.sql.DriverManager.getConnection(self.url, settings)
 
-    def _split_column(self, connection: JavaObject, table: str) -> str | None:
-        """An integer column to divide the table by, preferring one whose values do not repeat."""
+    def _split_column(self, connection: JavaObject, table: str) -> tuple[str | None, bool]:
+        """An integer column to divide the table by, preferably one whose values do not repeat, and whether it is."""
         catalog = connection.getMetaData()
         described = _rows(catalog.getColumns(None, self.schema, table, "%"), "TABLE_NAME", "COLUMN_NAME", "DATA_TYPE")
         integers = [name for owner, name, kind in described if owner == table and kind in _JDBC_INTEGER_TYPES]
         primary = [name for (name,) in _rows(catalog.getPrimaryKeys(None, self.schema, table), "COLUMN_NAME")]
-        return next((name for name in (ROW_NO, *primary, *integers) if name in integers), None)
+        key = next((name for name in (ROW_NO, *primary, *integers) if name in integers), None)
+        return key, key == ROW_NO or primary == [key]
 
-    def _ranges(self, connection: JavaObject, table: str, key: str) -> list[str] | None:
+    def _ranges(self, connection: JavaObject, table: str, key: str, unique: bool) -> list[str] | None:
         """Conditions that cover every row exactly once, null keys and rows added meanwhile included."""
-        cuts = list(self._cuts(connection, table, key))
+        cuts = list(self._cuts(connection, table, key, unique))
         if not cuts:
             return None
         between = [f"{key} > {low} AND {key} <= {high}" for low, high in zip(cuts, cuts[1:], strict=False)]
         return [f"{key} <= {cuts[0]}", *between, f"{key} > {cuts[-1]}", f"{key} IS NULL"]
 
-    def _cuts(self, connection: JavaObject, table: str, key: str) -> Iterator[int]:
+    def _cuts(self, connection: JavaObject, table: str, key: str, unique: bool) -> Iterator[int]:
         """Divide crowded spans of keys, then join neighbours. Ranges of equal width would fail on clustered ids."""
         spans = _spans(connection, f"SELECT MIN({key}), MAX({key}), COUNT(*) FROM {table} WHERE {key} IS NOT NULL")
         # Any two neighbouring ranges exceed the limit together, so there are no more ranges than connections.
         limit = max(self.rows_per_task, math.ceil(2 * sum(span.rows for span in spans) / self.max_connections))
+        if unique and spans:
+            low, high, rows = spans[0]
+            # A range has no more unique keys than its width. Where they fill half their span, that saves counting.
+            if limit < rows <= high - low + 1 <= 2 * rows:
+                yield from range(low + limit - 1, high, limit)
+                return
         while crowded := [span for span in spans if span.rows > limit and span.low < span.high]:
             spans = sorted([*(set(spans) - set(crowded)), *_divide(connection, table, key, crowded, limit)])
         filled = 0

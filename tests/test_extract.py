@@ -1,11 +1,13 @@
 """Extraction from a JDBC database: an in-memory Derby inside the test's own JVM."""
 
 from contextlib import closing
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans.extract import extract_listed, extract_matched, extraction_report, match_table
+from starmart.sources import systems
 from starmart.sources.raw_zone import RawZone
 from starmart.sources.systems import Database
 from tests.comparison import assert_same_rows, rows_of
@@ -63,3 +65,25 @@ def test_parallel_reads_stay_small_on_clustered_ids_and_lose_no_row(spark, url):
     orders = Database("shop", url, schema="APP", rows_per_task=10).read(spark, "ORDERS").rows
     assert_same_rows(rows_of(orders), [(number,) for number in CLUSTERED_IDS])
     assert max(count for _, count in orders.groupBy(F.spark_partition_id()).count().collect()) <= 10
+
+
+@pytest.mark.parametrize(
+    ("table", "column", "keys", "measured_once"),
+    [
+        ("NUMBERED", '"row_no" BIGINT', [*range(1, 61), None], True),
+        ("GAPS", "ID BIGINT PRIMARY KEY", [number for number in range(-30, 60) if number % 3], True),
+        ("CLUSTERS", "ID BIGINT PRIMARY KEY", CLUSTERED_IDS[:-2], False),
+        ("NUMBERED_TWICE", '"row_no" BIGINT', [*range(30)] * 2, False),
+        ("NO_KEY", "ID BIGINT", [*range(10)] * 5 + [60], False),
+    ],
+)
+def test_only_dense_unique_keys_are_split_without_a_second_scan(spark, url, table, column, keys, measured_once):
+    values = ", ".join(f"({'NULL' if key is None else key})" for key in keys)
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+        connection.createStatement().execute(f"CREATE TABLE SPLITS.{table} ({column})")
+        connection.createStatement().execute(f"INSERT INTO SPLITS.{table} VALUES {values}")
+    with patch.object(systems, "_spans", wraps=systems._spans) as scans:
+        rows = Database("shop", url, schema="SPLITS", rows_per_task=10).read(spark, table).rows
+    assert (scans.call_count == 1) == measured_once
+    assert_same_rows(rows_of(rows), [(key,) for key in keys])
+    assert max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()) <= 10
